@@ -7,15 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-TABLES = (
-    "ledger",
-    "user_profiles",
-    "fund_yields",
-    "bank_rates",
-    "ledger_lines",
-    "profile_lines",
-    "rate_lines",
-)
+from tests.builders import TABLES
+
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -31,8 +24,8 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for each table of a data folder."""
     connection = duckdb.connect()
     for table in TABLES:
-        path = Path(data_dir, f"{table}.parquet")
-        connection.execute(f"CREATE VIEW {table} AS FROM '{path}'").fetchall()
+        path = Path(data_dir, f"{table.name}.parquet")
+        connection.execute(f"CREATE VIEW {table.name} AS FROM '{path}'").fetchall()
     return connection
 
 

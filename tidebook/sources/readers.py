@@ -11,8 +11,13 @@ from tidebook.sources.schemas import LEDGER, LINE_TYPES, PROFILES, RATES, YIELDS
 from tidebook.storage.files import SharedPath, child
 from tidebook.storage.scratch import materialize
 
-# Standard CSV: quotes are doubled, backslashes are ordinary and white space is data.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# Standard CSV: quotes are doubled, no other character escapes, and white space is data.
+CSV_DIALECT = {
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

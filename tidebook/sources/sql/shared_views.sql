@@ -51,12 +51,16 @@ csv_lines AS (
           UNION ALL SELECT 'profile_lines', * FROM profile_lines
           UNION ALL SELECT 'rate_lines', * FROM rate_lines)
 ),
+csv_headers AS (
+    SELECT *, list_transform(fields, lambda name: lower(name)) AS names,
+           list_transform(names, lambda name, i: if(list_position(names, name) = i, name, '#' || i)) AS keys
+    FROM csv_lines WHERE line_no = 1
+),
 csv_rows AS (
-    SELECT l.*, len(l.fields) <> len(h.fields) AS is_ragged,
-           map(list_transform(h.fields, lambda name: lower(name)),
-               list_transform(list_resize(l.fields, len(h.fields)), lambda f: nullif(f, ''))) AS field
-    FROM csv_lines l JOIN csv_lines h USING (source_table, file_name)
-    WHERE h.line_no = 1 AND l.line_text NOT IN ('', h.line_text)
+    SELECT l.*, len(l.fields) <> len(h.keys) AS is_ragged,
+           map(h.keys, list_transform(list_resize(l.fields, len(h.keys)), lambda f: nullif(f, ''))) AS field
+    FROM csv_lines l JOIN csv_headers h USING (source_table, file_name)
+    WHERE l.line_text NOT IN ('', h.line_text)
 ),
 -- For each line, the fields that are 64-bit integers and those that are plain decimal numbers.
 csv_values AS (

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidebook import defaults
 from tidebook.functions.balances import latest_balance
+from tidebook.operators.ranking import top_ranks
 from tidebook.periods import Period
 from tidebook.plans.analysis.grains import user_months
-from tidebook.plans.reports.standard import city_top_users, registered_residents, user_turnover
+from tidebook.plans.reports.standard import user_turnover
 from tidebook.sources.readers import read_profiles
 from tidebook.sources.records import cities, user_records
 from tidebook.storage.files import child
@@ -66,11 +67,11 @@ def start_city_balance(
         user_records(ledger.where("balance IS NOT NULL"))
         .groupBy("user_id")
         .agg(latest_balance()["balance"].alias("balance"))
+        .join(cities(profiles), "user_id")
     )
 
     def publish(current: DataFrame, batch: int) -> None:
-        by_city = cities(profiles).join(current, "user_id").groupBy("city")
-        figures = by_city.agg(
+        figures = current.groupBy("city").agg(
             F.count("*").alias("n_users"),
             F.sum("balance").alias("total_balance"),
             F.expr("sum(balance) / count(*) AS average_balance"),
@@ -105,10 +106,10 @@ def start_city_top_users(
     spark = ledger.sparkSession
     schema = "city int, user_id bigint, flow_total bigint, user_rank int"
     table = StoredTable(spark, child(out_dir, "live_city_top_users"), schema)
-    turnover = user_turnover(user_records(ledger, period))
+    turnover = user_turnover(user_records(ledger, period)).join(cities(profiles), "user_id")
 
     def publish(current: DataFrame, batch: int) -> None:
-        table.replace(city_top_users(current, registered_residents(profiles), ranks), batch)
+        table.replace(top_ranks(current, ["city"], "flow_total", ranks), batch)
 
     with large_state(spark):
         return RunningStream(table, [maintain(table, turnover, "complete", publish, every)])
