@@ -99,7 +99,8 @@ class Fund:
     def series(self, through: date = date.max) -> list[dict]:
         """The fund-wide totals of each date with records, with the linear models' ``features``."""
         series = []
-        for day, rows in sorted(grouped(within(self.dated, Period.through(through)), lambda r: r["day"]).items()):
+        by_day = grouped(within(self.dated, Period.through(through)), lambda row: row["day"])
+        for day, rows in sorted(by_day.items()):
             known = {flow: [row[name] for row in complete(rows, [name])] for flow, name in FLOWS.items()}
             series.append({"day": day, **{flow: sum(v) if v else None for flow, v in known.items()}})
         return self._with_features(series)

@@ -15,10 +15,10 @@ class Stop(Exception):
 def _stopping(table_name: str, number: int, committed: bool) -> Iterator[None]:
     commit = StoredTable._commit
 
-    def interrupted(table: StoredTable, previous, *arguments) -> None:
-        is_due = table.path.endswith(table_name) and previous.number + 1 == number
+    def interrupted(table: StoredTable, position: int, *arguments) -> None:
+        is_due = table.path.endswith(table_name) and position == number
         if committed or not is_due:
-            commit(table, previous, *arguments)
+            commit(table, position, *arguments)
         if is_due:
             raise Stop
 

@@ -46,7 +46,7 @@ def test_one_step_forecast(spark, data, tmp_path):
     assert_same_rows(
         forecast.select(*FITS), [(r["day"], r["purchase_fit"], r["redeem_fit"]) for r in expected], TOLERANCE
     )
-    lines = [f"{day:%Y%m%d},{int(bought)},{int(sold)}" for day, bought, sold in forecast.select(*FITS).collect()]
+    lines = [f"{r.report_date:%Y%m%d},{int(r.purchase_fit)},{int(r.redeem_fit)}" for r in forecast.collect()]
     written = (tmp_path / "forecast_linear.csv").read_text().splitlines()
     assert written == ["report_date,purchase,redeem", *sorted(lines)]
 
@@ -74,7 +74,8 @@ def test_a_short_series_starts_the_horizon_from_its_mean(spark, tmp_path):
 
 def test_the_horizon_forecast_does_not_look_ahead(spark, awkward_dir):
     ledger, _, yields, rates = Star.read(spark, awkward_dir)
-    past = [ledger.where("report_date < '201409'"), *[t.where("mfd_date < '201409'") for t in (yields, rates)]]
+    past = [ledger.where("report_date < '201409'")]
+    past += [quotes.where("mfd_date < '201409'") for quotes in (yields, rates)]
     whole = fund_wide.linear_horizon_forecast(ledger, yields, rates, DAILY_TRAINING, HORIZON)
     assert_same_rows(whole, fund_wide.linear_horizon_forecast(*past, DAILY_TRAINING, HORIZON).collect())
 
@@ -96,7 +97,8 @@ def test_an_empty_training_period_is_a_clear_error(spark, tiny_dir):
 def test_the_weekday_forecast_is_one_file_without_header(spark, tmp_path):
     mondays = [record(1, "20140804", purchase=1, redeem=-1), record(1, "20140811", purchase=2, redeem=-2)]
     data = write_tables(tmp_path / "data", ledger=[*mondays, record(1, "20140630", purchase=99)])
-    fund_wide.run_forecast_weekday_profile(spark, data, tmp_path, horizon=Period.parse("2014-09-01:2014-09-02"))
+    two_days = Period.parse("2014-09-01:2014-09-02")
+    fund_wide.run_forecast_weekday_profile(spark, data, tmp_path, horizon=two_days)
     assert (tmp_path / "forecast_weekday.csv").read_text() == "20140901,1,-1\n20140902,,\n"
 
 
@@ -109,7 +111,8 @@ def test_stored_models_are_the_fitted_ones_and_can_score(spark, data, tmp_path):
 
     stored = fund_wide.load_models(spark, tmp_path)
     scored = fund_wide.score_days(fund_wide.read_daily_features(spark, data), stored, DAILY_TRAINING)
-    assert_same_rows(scored.select(*FITS), [(d["day"], d["purchase_fit"], d["redeem_fit"]) for d in days], TOLERANCE)
+    fits = [(day["day"], day["purchase_fit"], day["redeem_fit"]) for day in days]
+    assert_same_rows(scored.select(*FITS), fits, TOLERANCE)
 
 
 def test_single_steps_of_the_linear_model(spark, awkward_dir):
@@ -166,10 +169,10 @@ def test_city_forecasts(spark, data):
 
 
 def test_user_forecasts(spark, data):
-    fund = plain.fund(data)
+    fund, span = plain.fund(data), DAILY_TRAINING.reaching_back(7)
     expected = [
         (user, *map(sum, zip(*plain.forecast_day_by_day(fund, series, DAILY_TRAINING, 30))))
-        for user, series in regular_series(data, fund.user_records, "user_id", DAILY_TRAINING.reaching_back(7))
+        for user, series in regular_series(data, fund.user_records, "user_id", span)
     ]
     assert expected
     assert_same_rows(grouped.run_user_forecast_horizon(spark, data), expected, TOLERANCE)

@@ -45,18 +45,20 @@ def test_distinct_users_with_subtotals(spark, data):
         for level in levels
         for key, rows in plain.grouped(plain.fund(data).profiled, level).items()
     }
-    assert {row[:3]: row[3:] for row in estimates.run_approx_distinct_users(spark, data).collect()} == expected
+    estimated = estimates.run_approx_distinct_users(spark, data).collect()
+    assert {row[:3]: row[3:] for row in estimated} == expected
 
 
 def test_rolling_users_come_from_stored_sketches(spark, data, tmp_path):
     records = plain.fund(data).user_records
     by_day = plain.grouped(records, lambda row: row["day"])
     expected = {
-        (day, length): about_the_users_of(row for back in range(length) for row in by_day[day - timedelta(back)])
+        (day, length): about_the_users_of(row for n in range(length) for row in by_day[day - timedelta(n)])
         for day in plain.days_of(HISTORY)
         for length in (1, 7, 30)
     }
-    assert {r[:2]: r[2] for r in estimates.run_approx_rolling_users(spark, data, tmp_path).collect()} == expected
+    estimated = estimates.run_approx_rolling_users(spark, data, tmp_path).collect()
+    assert {row[:2]: row.users_estimate for row in estimated} == expected
     august = estimates.users_between(spark.read.parquet(str(tmp_path / "daily_user_sketches")), REPORT_MONTH)
     assert august.first().users_estimate == about_the_users_of(plain.within(records, REPORT_MONTH))
 
@@ -81,7 +83,8 @@ def test_sampled_active_users(spark, data):
     sampled = estimates.run_approx_active_user_count(spark, data).collect()
     assert len(sampled) == 15
     for month, n_sampled, estimate in sampled:
-        assert estimate == 10 * n_sampled == pytest.approx(exact[month], abs=20 + 15 * math.sqrt(exact[month]))
+        assert estimate == 10 * n_sampled
+        assert abs(estimate - exact[month]) <= 20 + 15 * math.sqrt(exact[month])
     everyone = estimates.run_approx_active_user_count(spark, data, fraction=1.0)
     assert_same_rows(everyone, [(month, exact[month], exact[month]) for month, _, _ in sampled])
 
@@ -113,7 +116,7 @@ def test_a_side_depends_only_on_the_pair_and_the_seed(spark, awkward_dir):
 def test_segments_are_tight_and_numbered_by_size(spark, data):
     users = run_user_segments(spark, data).collect()
     expected = [
-        (user, len({row["day"] for row in rows}), *[sum(row[name] or 0 for row in rows) for name in FLOWS.values()])
+        (user, len({r["day"] for r in rows}), *[sum(r[name] or 0 for r in rows) for name in FLOWS.values()])
         for user, rows in plain.grouped(plain.fund(data).user_records, lambda row: row["user_id"]).items()
     ]
     assert_same_rows([user[:4] for user in users], expected)
@@ -131,7 +134,12 @@ def test_segments_are_tight_and_numbered_by_size(spark, data):
 
 @pytest.mark.parametrize(
     ("purchases", "sizes"),
-    [([], []), ([5, 5, 5], [3]), ([1, 9, 9, -4, 0], [2, 2, 1]), ([0, 0, *range(10**6, 10**6 + 4)], [2, 1, 1, 1, 1])],
+    [
+        ([], []),
+        ([5, 5, 5], [3]),
+        ([1, 9, 9, -4, 0], [2, 2, 1]),
+        ([0, 0, *range(10**6, 10**6 + 4)], [2, 1, 1, 1, 1]),
+    ],
 )
 def test_few_distinct_users_each_get_a_segment(spark, tmp_path, purchases, sizes):
     rows = [record(user, "20140801", purchase=amount) for user, amount in enumerate(purchases)]

@@ -33,7 +33,8 @@ def test_ingest_stores_records_by_month_and_quarantines_the_rest(spark, tmp_path
     assert run_ledger_ingest(spark, data, tmp_path).count() == 2
 
     store = LedgerStore(spark, tmp_path / "ledger")
-    assert_same_rows(store.quarantine(), [("a.csv", n, *reject) for n, reject in enumerate(rejects.items(), 2)])
+    quarantined = [("a.csv", line_no, *reject) for line_no, reject in enumerate(rejects.items(), start=2)]
+    assert_same_rows(store.quarantine(), quarantined)
     august = date(2014, 8, 1)
     first = ("a.csv", 6, 1, august, 1, 2, 3, 4, 5, 6, 7, ' a "b"', august)
     assert_same_rows(store.records().where("user_id = 1"), [first])
@@ -80,7 +81,8 @@ def reasons(spark, path):
 
 def test_profile_files_apply_once_and_rejects_say_why(spark, awkward_dir, tmp_path):
     merged = upserts.run_profile_upsert(spark, awkward_dir, tmp_path).drop("outcome").collect()
-    again = upserts.merge_profiles(read_profiles(spark, tmp_path), read_table(spark, awkward_dir, PROFILE_LINES))
+    lines = read_table(spark, awkward_dir, PROFILE_LINES)
+    again = upserts.merge_profiles(read_profiles(spark, tmp_path), lines)
     assert_same_rows(again.rows, [(*row, "unchanged") for row in merged])
     assert reasons(spark, tmp_path / "quarantine" / "user_profiles") == {
         "21,1,unknown,leo": "bad_city",

@@ -117,7 +117,7 @@ def test_least_squares_finds_a_best_fit_in_every_group(spark):
         "constant": lambda x: (0.1, x, 0.0),
         "collinear": lambda x: (x, 3 * x + 1, rng.random()),
     }
-    rows = [(name, *shape(rng.random()), rng.gauss(0, 1)) for name, shape in shapes.items() for _ in range(40)]
+    rows = [(name, *shapes[name](rng.random()), rng.gauss(0, 1)) for name in shapes for _ in range(40)]
     rows += [("too few", 1.0, 2.0, 4.0, 1.0), ("too few", 3.0, 1.0, 0.0, 5.0), (None, 1.0, 1.0, 1.0, 9.0)]
     frame = spark.createDataFrame(rows, "name string, a double, b double, c double, y double")
     models = {row.name: row.y_model for row in fit_least_squares(frame, ["name"], "abc", ["y"]).collect()}

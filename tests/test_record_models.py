@@ -4,7 +4,6 @@ from collections import Counter
 from statistics import fmean, pstdev
 
 import pytest
-from pyspark.ml import Pipeline
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -38,10 +37,10 @@ def test_a_tree_on_cells_is_the_tree_on_records(spark, tiny_dir):
     features = FeatureSet(numeric=("month", "weekday"), one_hot=("sex", "constellation"))
     star = Star.read(spark, tiny_dir)
     training = TrainingSet.of_records(star, features, ["purchase"], RECORD_TRAINING)
-    records = star.records(RECORD_TRAINING).dropna(subset=[LABEL, *features.names])
+    records = training.encode(star.records(RECORD_TRAINING).dropna(subset=[LABEL]))
 
     def tree(rows, **columns):
-        return Pipeline(stages=[training.encoder, DecisionTreeRegressor(maxDepth=3, **columns)]).fit(rows)
+        return DecisionTreeRegressor(maxDepth=3, **columns).fit(rows)
 
     on_cells = tree(training.cells, labelCol="purchase", weightCol="n_rows")
     expected = tree(records, labelCol=LABEL).transform(records).select(LABEL, "prediction").collect()
@@ -97,7 +96,8 @@ def test_the_linear_baseline_has_the_least_squares_fit(spark, request, folder):
 def test_the_linear_fit_by_profile_group(spark, tiny_dir):
     groups = plain.grouped(linear_fits(tiny_dir), lambda row: (row["sex"], row["constellation"]))
     expected = [(*key, len(rows), fmean(row["fit"] for row in rows)) for key, rows in groups.items()]
-    assert_same_rows(model_steps.run_fit_stages(spark, tiny_dir).drop("mean_purchase", "rmse"), expected, 1e-7)
+    fitted = model_steps.run_fit_stages(spark, tiny_dir)
+    assert_same_rows(fitted.drop("mean_purchase", "rmse"), expected, 1e-7)
 
 
 def test_the_forest_fit_by_city_beats_the_mean(spark, tiny_dir):
@@ -109,7 +109,10 @@ def test_the_forest_fit_by_city_beats_the_mean(spark, tiny_dir):
 
 @pytest.mark.parametrize(
     ("job", "features"),
-    [(forests.run_forecast_forest, PROFILE_FEATURES), (forests.run_forecast_forest_encoded, ONE_HOT_FEATURES)],
+    [
+        (forests.run_forecast_forest, PROFILE_FEATURES),
+        (forests.run_forecast_forest_encoded, ONE_HOT_FEATURES),
+    ],
 )
 def test_forest_forecasts(spark, small_dir, tmp_path, job, features):
     rows = training_rows(small_dir, features, FLOWS.values())
@@ -163,7 +166,8 @@ def test_a_stored_forest_scores_later_records_better_than_the_mean(spark, small_
 
 def test_records_that_cannot_be_scored_stay(spark, awkward_dir):
     rows = plain.within(plain.fund(awkward_dir).joined, HORIZON)
-    usable = known_categories(plain.complete(rows, PROFILE_FEATURES.names), training_rows(awkward_dir, PROFILE_FEATURES))
+    training = training_rows(awkward_dir, PROFILE_FEATURES)
+    usable = known_categories(plain.complete(rows, PROFILE_FEATURES.names), training)
     result = record_models.run_forest_batch_scoring(spark, awkward_dir)
     expected = [(row["user_id"], row["day"], row[LABEL], row in usable, row in usable) for row in rows]
     assert 0 < len(usable) < len(rows)
@@ -181,7 +185,8 @@ def test_city_is_among_the_most_important_features(spark, small_dir):
 
 def test_tuning_chooses_the_lowest_validation_error(spark, small_dir):
     training = training_rows(small_dir, PROFILE_FEATURES, period=TUNING_TRAINING)
-    validation = known_categories(training_rows(small_dir, PROFILE_FEATURES, period=TUNING_VALIDATION), training)
+    later = training_rows(small_dir, PROFILE_FEATURES, period=TUNING_VALIDATION)
+    validation = known_categories(later, training)
     mean = fmean(row[LABEL] for row in training)
     best, *others = record_models.run_forest_tuning(spark, small_dir).orderBy("rmse").collect()
     assert best.chosen and [other.chosen for other in others] == [False] * 5
@@ -190,11 +195,13 @@ def test_tuning_chooses_the_lowest_validation_error(spark, small_dir):
 
 
 def test_the_best_of_four_forecasts_is_published(spark, tiny_dir, tmp_path):
-    scores = comparison.run_forecast_model_comparison(spark, tiny_dir, tmp_path).orderBy("relative_error").collect()
+    result = comparison.run_forecast_model_comparison(spark, tiny_dir, tmp_path)
+    scores = result.orderBy("relative_error").collect()
     assert {score.model for score in scores} == {"linear", "weekday", "forest", "forest_encoded"}
     assert [score.chosen for score in scores] == [True, False, False, False]
     published = [line.split(",") for line in (tmp_path / "forecast_best.csv").read_text().splitlines()]
     purchases = {plain.real_date(day): int(purchase) for day, purchase, _ in published}
     actual = plain.within(plain.fund(tiny_dir).series(), HORIZON)
     assert list(purchases) == plain.days_of(HORIZON)
-    assert scores[0].purchase_rmse == pytest.approx(plain.rmse(purchases[d["day"]] - d["purchase"] for d in actual))
+    errors = [purchases[day["day"]] - day["purchase"] for day in actual]
+    assert scores[0].purchase_rmse == pytest.approx(plain.rmse(errors))

@@ -76,7 +76,7 @@ def test_daily_flow_is_written_in_date_order_with_bad_lines_aside(spark, data, t
 
 
 def test_fractions_are_added_exactly_before_truncating(spark, tmp_path):
-    (tmp_path / "ledger_lines.csv").write_text("\n".join([LEDGER_HEADER, *["1,20140801,,,0.1,,,,-0.19"] * 10]))
+    (tmp_path / "ledger_lines.csv").write_text(LEDGER_HEADER + "\n1,20140801,,,0.1,,,,-0.19" * 10)
     assert delivered.run_daily_fund_flow(spark, tmp_path).first().report_line == "20140801 1 -1"
 
 

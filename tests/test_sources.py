@@ -12,12 +12,15 @@ from tidebook.plans.features.lagged import run_daily_feature_table
 from tidebook.plans.loading.export import run_ledger_csv_export
 from tidebook.sources import writers
 from tidebook.sources.readers import read_csv, read_ledger, read_lines
-from tidebook.sources.schemas import YIELDS
+from tidebook.sources.schemas import TENORS, YIELDS
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    files = {"big.csv": [f"line {n}" * (n % 4) for n in range(1, 1500)], "in folder/a+b 100%.csv": ["é", "", "x"]}
+    files = {
+        "big.csv": [f"line {n}" * (n % 4) for n in range(1, 1500)],
+        "in folder/a+b 100%.csv": ["é", "", "x"],
+    }
     for name, lines in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text("\r\n".join(lines), encoding="utf-8")
@@ -28,13 +31,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
 def test_csv_is_text_unless_types_are_inferred(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b,c\n1,2.5,"x,""y"""\n3000000000,,z\n')
     assert read_csv(spark, tmp_path).collect() == [("1", "2.5", 'x,"y"'), ("3000000000", None, "z")]
-    assert dict(read_csv(spark, tmp_path, infer_types=True).dtypes) == {"a": "bigint", "b": "double", "c": "string"}
+    inferred = read_csv(spark, tmp_path, infer_types=True)
+    assert dict(inferred.dtypes) == {"a": "bigint", "b": "double", "c": "string"}
 
 
 def test_jobs_run_on_csv_tables_with_columns_in_any_case(spark, tmp_path):
-    tenors = "Interest_O_N,Interest_1_W,Interest_2_W,Interest_1_M,Interest_3_M,Interest_6_M,Interest_9_M,Interest_1_Y"
+    tenors = ",".join(TENORS).title()
+    header = "User_Id,extra,REPORT_DATE,balance,total_purchase_amt,total_redeem_amt"
     tables = {
-        "ledger": "User_Id,extra,REPORT_DATE,balance,total_purchase_amt,total_redeem_amt\n1,x,20140801,0,5,N/A\n",
+        "ledger": f"{header}\n1,x,20140801,0,5,N/A\n",
         "fund_yields": "mfd_date,mfd_daily_yield\n20140801,1.5\n",
         "bank_rates": f"mfd_date,{tenors}\n20140801,2,3,4,5,6,7,8,9\n",
     }

@@ -55,9 +55,8 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, table):
 
 
 def test_the_second_of_two_racing_writers_fails(spark, table, monkeypatch):
-    stale = table._latest()
     reopened(table).append(spark.range(1), "winner")
-    monkeypatch.setattr(table, "_latest", lambda: stale)
+    monkeypatch.setattr(table, "_read_log", list)
     with pytest.raises(Py4JJavaError, match="already exists"):
         table.append(spark.range(5), "loser")
     assert reopened(table).batches() == ["winner"]
@@ -68,5 +67,5 @@ def test_only_its_own_superseded_versions_are_removed(spark, table):
     (inherited,) = table.folders()
     for batch in range(4):
         table.replace(spark.range(1), batch)
-    assert Path(inherited).exists()
+    assert Path(table.path, inherited).exists()
     assert len(list(Path(table.path).glob("version=*"))) == 3

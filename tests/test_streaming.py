@@ -20,8 +20,7 @@ STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_a_stream_resumes_from_a_stop_on_either_side_of_a_commit(spark, awkward_dir, tmp_path, configure, name):
-    configure({"spark.sql.shuffle.partitions": "2"})
+def test_a_stream_resumes_from_a_stop_on_either_side_of_a_commit(spark, awkward_dir, tmp_path, name):
     for stop in (stop_before_commit, stop_after_commit):
         with stop(number=2), pytest.raises(StreamingQueryException):
             STREAMS[name](spark, awkward_dir, tmp_path)
@@ -60,10 +59,11 @@ def test_a_user_is_announced_with_the_fifth_day_and_only_then(deliver, tmp_path)
 
 
 def test_a_reversal_takes_a_user_off_the_leaderboard(spark, deliver, tmp_path):
-    profiles = read_profiles(spark, write_tables(tmp_path / "data", user_profiles=[profile(1, 5), profile(2, 5)]))
+    data = write_tables(tmp_path / "data", user_profiles=[profile(1, 5), profile(2, 5)])
+    profiles = read_profiles(spark, data)
 
     def leaders(*rows):
-        return accounts.start_city_top_users(deliver(*rows), profiles, tmp_path, ranks=1).finish().collect()
+        return accounts.start_city_top_users(deliver(*rows), tmp_path, profiles, ranks=1).finish().collect()
 
     assert leaders(record(1, "20140801", purchase=9), record(2, "20140801", purchase=5)) == [(5, 1, 9, 1)]
     assert leaders(record(1, "20140802", purchase=-8)) == [(5, 2, 5, 1)]
@@ -72,9 +72,10 @@ def test_a_reversal_takes_a_user_off_the_leaderboard(spark, deliver, tmp_path):
 def test_balances_are_kept_while_the_register_is_empty(spark, deliver, tmp_path):
     nobody = read_profiles(spark, write_tables(tmp_path / "before"))
     somebody = read_profiles(spark, write_tables(tmp_path / "after", user_profiles=[profile(1, 5)]))
-    assert accounts.start_city_balance(deliver(record(1, "20140802", 70)), nobody, tmp_path).finish().isEmpty()
+    first = deliver(record(1, "20140802", 70))
+    assert accounts.start_city_balance(first, tmp_path, nobody).finish().isEmpty()
     late = deliver(record(1, "20140801", 10, loaded="2014-10-30 00:00"))
-    assert accounts.start_city_balance(late, somebody, tmp_path).finish().collect() == [(5, 1, 70, 70.0)]
+    assert accounts.start_city_balance(late, tmp_path, somebody).finish().collect() == [(5, 1, 70, 70.0)]
 
 
 def test_a_week_closes_at_midnight_and_late_records_are_kept(spark, deliver, tmp_path):

@@ -1,5 +1,6 @@
 """Compact ``yyyyMMdd`` dates and calendar arithmetic."""
 
+from collections.abc import Collection
 from datetime import date, datetime, time, timezone
 
 from pyspark.sql import Column
@@ -57,6 +58,12 @@ def distinct_days_of_month(column: str = "report_date") -> Column:
     return F.expr(f"bit_count(bit_or(shiftleft(1L, dayofmonth(`{column}`))))")
 
 
+def is_one_of_days(column: str, days: Collection[date]) -> Column:
+    """Like ``isin``, without one call into the JVM per day."""
+    listed = ", ".join(f"DATE'{day}'" for day in days)
+    return F.expr(f"`{column}` IN ({listed})") if days else F.lit(False)
+
+
 def utc_midnight(day: date) -> Column:
     """The instant at which ``day`` starts in UTC, whatever the session's time zone."""
     return F.lit(datetime.combine(day, time.min, timezone.utc))

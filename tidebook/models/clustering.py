@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from tidebook.concurrency import map_concurrently
 from tidebook.storage.scratch import checkpoint
 
-# Cells per unit of a standardised coordinate.
+# Cells per unit of a standardised coordinate, and the power of that at which doubles run out.
 _GRID_RESOLUTION = 16
+_FINEST_POWER = 13
 _MIN_CELLS_PER_CLUSTER = 20
 _GRID_PARTITIONS = 2
-_STARTS = 4
+_STARTS = 6
+_SEEDING_STEPS = 5
 _MAX_ITERATIONS = 100
-_TOLERANCE = 1e-3
+_TOLERANCE = 0.005
 
 
 def standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
@@ -30,32 +32,47 @@ def standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _weighted_points(points: DataFrame, cell: Sequence[Column]) -> DataFrame:
+def _cell(points: DataFrame, resolution: float | None) -> Column:
+    """The point's grid cell; the point itself without a resolution."""
+    if resolution is None:
+        return F.struct(*points.columns)
+    return F.struct(*[F.rint(F.col(axis) * resolution) + 0.0 for axis in points.columns])
+
+
+def _weighted_cells(points: DataFrame, resolution: float | None) -> DataFrame:
     mean = array_to_vector(F.array(*[F.avg(axis) for axis in points.columns]))
-    cells = points.groupBy(F.struct(*cell).alias("cell")).agg(
+    cells = points.groupBy(_cell(points, resolution).alias("cell")).agg(
         mean.alias("features"), F.count("*").alias("weight")
     )
     return checkpoint(cells.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell"))
 
 
+def _finer_resolution(points: DataFrame, min_cells: int) -> float | None:
+    """The first of ever finer grids with ``min_cells`` cells; none if there are not that many points."""
+    resolutions = [float(_GRID_RESOLUTION**power) for power in range(2, _FINEST_POWER + 1)]
+    counts = points.agg(*[F.approx_count_distinct(_cell(points, r)) for r in resolutions]).first()
+    return next((r for r, n_cells in zip(resolutions, counts) if n_cells >= min_cells), None)
+
+
 def fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     """Up to ``k`` centres for standardised points, one per row with a column per axis.
 
     Every point counts toward the mean and weight of its grid cell, and the best of several starts
-    is kept. Where the grid would be too coarse, each distinct point is a cell of its own.
+    is kept. The grid is refined where it would leave too few cells to choose from.
     """
-    axes = [F.col(name) for name in points.columns]
-    cells = _weighted_points(points, [F.floor(axis * _GRID_RESOLUTION) for axis in axes])
+    cells = _weighted_cells(points, _GRID_RESOLUTION)
     if cells.count() < k * _MIN_CELLS_PER_CLUSTER:
-        cells = _weighted_points(points, axes)
+        cells = _weighted_cells(points, _finer_resolution(points, k * _MIN_CELLS_PER_CLUSTER))
         if len(few := cells.take(k + 1)) <= k:
             return [cell.features.toArray().tolist() for cell in few]
 
     def fit(start: int) -> KMeansModel:
+        # One start picks cells at random, since only that is sure to find k distinct centres.
         return KMeans(
             k=k,
             weightCol="weight",
             initMode="k-means||" if start else "random",
+            initSteps=_SEEDING_STEPS,
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
             seed=seed + start,

@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from tidebook.functions.dates import CALENDAR_FEATURES
 from tidebook.sources.schemas import PROFILE_COLUMNS, RATE_COLUMNS
 
-# A model carries its categories to every executor, so their number is checked.
-MAX_CATEGORIES = 100_000
-
 
 @dataclass(frozen=True)
 class FeatureSet:
@@ -87,8 +84,6 @@ def fit_encoder(rows: DataFrame, features: FeatureSet) -> PipelineModel:
 
 
 def _fit_indexer(rows: DataFrame, columns: Sequence[str]) -> list[Transformer]:
-    if max(rows.agg(*map(F.approx_count_distinct, columns)).first()) > MAX_CATEGORIES:
-        raise ValueError(f"one of {columns} has over {MAX_CATEGORIES} values; clean it first")
     # MLlib names vector slots after the categories and refuses empty text as a name.
     named = ", ".join(f"'{name}=' || string({name}) AS {name}_category" for name in columns)
     naming = SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")

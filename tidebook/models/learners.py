@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import StandardScaler, StringIndexerModel, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,9 @@ N_TREES = 20
 MAX_DEPTH = 5
 N_BINS = 32
 
+# A model carries its categories to every executor, so their number is checked.
+MAX_CATEGORIES = 100_000
+
 _CELLS_PER_PARTITION = 20_000
 # The normal equations are solved directly. These only apply if features depend on each other, when
 # MLlib iterates on the same small matrix, and are set for that to be just as exact.
@@ -39,20 +42,23 @@ class TrainingSet:
 
     def __init__(self, cells: DataFrame, features: FeatureSet) -> None:
         flows = [flow for flow in FLOWS if flow in cells.columns]
-        n_cells, n_rows, *means = cells.agg(
-            F.count("*"), F.sum("n_rows"), *[record_mean(flow) for flow in flows]
+        summary = cells.agg(
+            F.count("*").alias("n_cells"),
+            F.sum("n_rows").alias("n_rows"),
+            *[record_mean(flow).alias(flow) for flow in flows],
+            *[F.approx_count_distinct(name, 0.1).alias(name) for name in features.categorical],
         ).first()
-        if not n_cells:
+        if not summary.n_cells:
             raise NothingToTrainOn("no record has a profile, quotes and all features and labels")
+        if sprawling := [name for name in features.categorical if summary[name] > MAX_CATEGORIES]:
+            raise ValueError(f"{sprawling} must be cleaned down to {MAX_CATEGORIES} categories")
         self.features = features
-        self.n_rows: int = n_rows
-        self.means: dict[str, float] = dict(zip(flows, means))
+        self.n_rows: int = summary.n_rows
+        self.means: dict[str, float] = {flow: summary[flow] for flow in flows}
         self.encoder = fit_encoder(cells, features)
         content = ["report_date", *features.names, "n_rows", *flows]
-        n_partitions = math.ceil(n_cells / _CELLS_PER_PARTITION)
-        self.cells = checkpoint(
-            cells.repartition(n_partitions, *content).sortWithinPartitions(*content)
-        )
+        laid_out = cells.repartition(math.ceil(summary.n_cells / _CELLS_PER_PARTITION), *content)
+        self.cells = checkpoint(self.encode(laid_out.sortWithinPartitions(*content)))
 
     @classmethod
     def of_records(
@@ -69,35 +75,37 @@ class TrainingSet:
         """Aggregate over cells: the error of always predicting the training mean."""
         return record_rmse(flow, F.lit(self.means[flow]))
 
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the ``features`` vector that the fitted models read, skipping rows that have none."""
+        return self.encoder.transform(rows).select(*rows.columns, "features")
+
+    def with_encoder(self, model: Transformer) -> PipelineModel:
+        """The encoding and a fitted model as one unit, which can be stored and scores plain records."""
+        return PipelineModel([*self.encoder.stages, model])
+
     def fit_forest(
         self, flow: str, seed: int, max_depth: int = MAX_DEPTH, n_trees: int = N_TREES
-    ) -> PipelineModel:
-        """The encoder and a regression forest for one record's ``flow``, as one model."""
-        return self._fit(
-            RandomForestRegressor(
-                labelCol=flow,
-                weightCol="n_rows",
-                numTrees=n_trees,
-                maxDepth=max_depth,
-                maxBins=max([N_BINS, *category_counts(self.encoder.stages)]),
-                seed=seed,
-            )
-        )
+    ) -> RandomForestRegressionModel:
+        """A regression forest for one record's ``flow``."""
+        return RandomForestRegressor(
+            labelCol=flow,
+            weightCol="n_rows",
+            numTrees=n_trees,
+            maxDepth=max_depth,
+            maxBins=max([N_BINS, *category_counts(self.encoder.stages)]),
+            seed=seed,
+        ).fit(self.cells)
 
     def fit_linear(self, flow: str) -> PipelineModel:
-        """The encoder and unpenalised least squares for one record's ``flow``, as one model.
+        """Unpenalised least squares for one record's ``flow``.
 
         Features are centred first: a year near 2014 would otherwise cost half of the digits.
         """
-        return self._fit(
+        stages = [
             StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False),
-            LinearRegression(
-                featuresCol="centred", labelCol=flow, weightCol="n_rows", **_SINGULAR_SOLVE
-            ),
-        )
-
-    def _fit(self, *stages: Estimator) -> PipelineModel:
-        return Pipeline(stages=[*self.encoder.copy().stages, *stages]).fit(self.cells)
+            LinearRegression(featuresCol="centred", labelCol=flow, weightCol="n_rows", **_SINGULAR_SOLVE),
+        ]
+        return Pipeline(stages=stages).fit(self.cells)
 
 
 def score_all(model: PipelineModel, rows: DataFrame) -> DataFrame:

@@ -10,8 +10,6 @@ from tidebook.operators.ordered import running_totals
 from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive
 
-_LEVEL = "_level"
-
 
 def top_ranks(
     rows: DataFrame, keys: Sequence[str], measure: str, ranks: int, name: str = "user_rank"
@@ -26,20 +24,17 @@ def top_ranks(
     return rows.withColumn(name, F.dense_rank().over(by_measure)).where(F.col(name) <= ranks)
 
 
-def with_dense_rank(
-    rows: DataFrame,
-    keys: Sequence[str],
-    measure: str,
-    name: str = "user_rank",
-    among: DataFrame | None = None,
-) -> DataFrame:
-    """Add every row's rank in its group, however low, without sorting a group in one task.
+def rank_levels(rows: DataFrame, keys: Sequence[str], measure: str, name: str = "user_rank") -> DataFrame:
+    """The rank of each distinct value in each group, counted off in blocks rather than in one task.
 
-    The distinct values are counted off in blocks and looked up by the rows. ``among`` is the whole
-    population when ``rows`` is only a part of it. Both are read more than once.
+    The keys and the value come as one struct, ``level``, which matches in a join even on nulls.
     """
-    levels = (rows if among is None else among).select(*keys, measure).distinct()
+    levels = rows.select(*keys, measure).distinct()
     ranked = running_totals(levels, keys, [F.desc_nulls_last(measure)], {name: F.lit(1)})
-    level = F.struct(*keys, measure)
-    ranks = materialize(ranked.select(level.alias(_LEVEL), name))
-    return lookup_join(rows.withColumn(_LEVEL, level), ranks, _LEVEL).drop(_LEVEL)
+    return ranked.select(F.struct(*keys, measure).alias("level"), name)
+
+
+def with_dense_rank(rows: DataFrame, keys: Sequence[str], measure: str, name: str = "user_rank") -> DataFrame:
+    """Add every row's rank in its group, however low or widely shared. ``rows`` is read twice."""
+    ranks = materialize(rank_levels(rows, keys, measure, name))
+    return lookup_join(rows.withColumn("level", F.struct(*keys, measure)), ranks, "level").drop("level")

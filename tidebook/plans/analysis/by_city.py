@@ -9,7 +9,7 @@ from tidebook import defaults
 from tidebook.functions.balances import latest_balance
 from tidebook.functions.flows import FLOWS, flow_totals, gross_flow, totals_of
 from tidebook.functions.grouping import grouping_label
-from tidebook.operators.ranking import top_ranks, with_dense_rank
+from tidebook.operators.ranking import rank_levels, top_ranks
 from tidebook.operators.series import by_date, fill_gaps, to_date_of
 from tidebook.periods import Period
 from tidebook.plans.analysis.grains import user_days, user_months
@@ -105,12 +105,13 @@ def city_monthly_top_users(ledger: DataFrame, profiles: DataFrame, ranks: int) -
         .join(cities(profiles), "user_id")
         .select(*group, "user_id", "flow_total")
     )
-    leaders = top_ranks(totals, group, "flow_total", ranks)
+    leaders = materialize(top_ranks(totals, group, "flow_total", ranks))
     user_month = ["user_id", "month_start"]
     wanted = leaders.withColumn("month_start", F.add_months("month_start", -1))
-    earlier = totals.join(wanted, user_month, "left_semi")
-    previous = with_dense_rank(earlier, group, "flow_total", among=totals).selectExpr(
-        "user_id", "add_months(month_start, 1) AS month_start", "int(user_rank) AS previous_rank"
+    previous = (
+        totals.join(wanted, user_month, "left_semi")
+        .join(rank_levels(totals, group, "flow_total"), F.struct(*group, "flow_total") == F.col("level"))
+        .selectExpr("user_id", "add_months(month_start, 1) AS month_start", "int(user_rank) AS previous_rank")
     )
     return leaders.join(previous, user_month, "left").select(*leaders.columns, "previous_rank")
 

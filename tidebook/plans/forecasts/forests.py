@@ -24,28 +24,24 @@ def forest_forecast(training: TrainingSet, horizon: Period, seed: int) -> DataFr
 
     A day's total is each profile group's predicted record times its usual number of records a day.
     """
-    purchase, redeem = map_concurrently(
-        training.cells.sparkSession, lambda flow: training.fit_forest(flow, seed), FLOWS
-    )
-    grid = training.encoder.transform(
-        horizon_grid(training.cells, training.features.categorical, horizon)
-    )
-    for flow, model in zip(FLOWS, (purchase, redeem)):
-        grid = model.stages[-1].transform(grid).withColumnRenamed("prediction", flow)
+    cells = training.cells
+    fitted = map_concurrently(cells.sparkSession, lambda flow: training.fit_forest(flow, seed), FLOWS)
+    forests = dict(zip(FLOWS, fitted))
+    grid = training.encode(horizon_grid(cells, training.features.categorical, horizon))
+    for flow, forest in forests.items():
+        grid = forest.transform(grid).withColumnRenamed("prediction", flow)
     # Decimal sums do not depend on the order of adding, so days with equal features come out equal.
     totals = [
         truncate(F.expr(f"sum(CAST({flow} * weight AS DECIMAL(38, 9)))")).alias(flow) for flow in FLOWS
     ]
-    label_sd, train_rmse = (
-        purchase.transform(training.cells)
-        .agg(training.baseline_rmse("purchase"), record_rmse("purchase"))
-        .first()
+    errors = F.struct(
+        training.baseline_rmse("purchase").alias("label_sd"), record_rmse("purchase").alias("train_rmse")
     )
-    return grid.groupBy("report_date").agg(
-        *totals,
-        training.size("n_train"),
-        F.lit(label_sd).alias("label_sd"),
-        F.lit(train_rmse).alias("train_rmse"),
+    return (
+        grid.groupBy("report_date")
+        .agg(*totals)
+        .withColumn("errors", forests["purchase"].transform(cells).agg(errors).scalar())
+        .select("report_date", *FLOWS, training.size("n_train"), "errors.*")
     )
 
 

@@ -61,7 +61,8 @@ def holdout_errors(cells: DataFrame, features: FeatureSet, seed: int) -> DataFra
     """One row: the sizes of the sides, and the test error of the forest and of the training mean."""
     training = TrainingSet(cells.where(F.col("side") == TRAIN), features)
     n_rows, mean = cells.agg(F.sum("n_rows"), record_mean("purchase")).first()
-    tested = training.fit_forest("purchase", seed).transform(cells.where(F.col("side") == TEST))
+    unseen = training.encode(cells.where(F.col("side") == TEST))
+    tested = training.fit_forest("purchase", seed).transform(unseen)
     return tested.agg(
         F.lit(n_rows).cast("bigint").alias("n_rows"),
         F.lit(cells.agg(record_rmse("purchase", F.lit(mean))).first()[0]).alias("label_sd"),

@@ -17,5 +17,5 @@ def publish_file(forecast: DataFrame, path: str, *, header: bool) -> None:
 
 
 def publish_folder(forecast: DataFrame, path: str) -> None:
-    """Write the forecast as a new CSV folder with headers."""
-    write_csv_folder(_published_columns(forecast).orderBy("report_date"), path)
+    """Write the forecast as a new CSV folder with a header. One row per day makes one file."""
+    write_csv_folder(_published_columns(forecast).coalesce(1).sortWithinPartitions("report_date"), path)

@@ -49,7 +49,7 @@ def store_purchase_forest(star: Star, path: str, training: Period, seed: int) ->
     """Train the purchase forest and store it, with its category encoding, in a new folder."""
     require_absent(star.ledger.sparkSession, path)
     cells = TrainingSet.of_records(star, PROFILE_FEATURES, [LABEL], training)
-    cells.fit_forest(LABEL, seed).save(str(path))
+    cells.with_encoder(cells.fit_forest(LABEL, seed)).save(str(path))
 
 
 def score_records(star: Star, model_path: str, period: Period) -> DataFrame:
@@ -77,7 +77,7 @@ def run_forest_batch_scoring(
 def feature_importance(star: Star, period: Period, seed: int) -> DataFrame:
     """Each feature's share of the squared error that the purchase forest's splits remove."""
     training = TrainingSet.of_records(star, PROFILE_FEATURES, [LABEL], period)
-    shares = training.fit_forest(LABEL, seed).stages[-1].featureImportances.toArray().tolist()
+    shares = training.fit_forest(LABEL, seed).featureImportances.toArray().tolist()
     by_feature = F.map_from_arrays(F.lit(list(PROFILE_FEATURES.names)), F.lit(shares))
     return star.ledger.sparkSession.range(0, 1, 1, 1).select(
         F.explode(by_feature).alias("feature", "importance"), training.size("n_train")
@@ -116,11 +116,11 @@ def tune_forest(
     models = map_concurrently(
         cells.sparkSession, lambda shape: training.fit_forest(LABEL, seed, *shape), shapes
     )
-    scored = training.encoder.transform(cells.where(validation.contains()))
+    scored = training.encode(cells.where(validation.contains()))
     results = []
     for (depth, size), model in zip(shapes, models):
         prediction = f"prediction_{depth}_{size}"
-        scored = model.stages[-1].transform(scored).withColumnRenamed("prediction", prediction)
+        scored = model.transform(scored).withColumnRenamed("prediction", prediction)
         results.append(
             F.struct(
                 F.lit(depth).alias("max_depth"),

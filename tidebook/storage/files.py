@@ -37,10 +37,12 @@ class SharedPath:
         """The number of names in the absolute form of the path."""
         return self._system.makeQualified(self._path).depth()
 
+    def size(self) -> int:
+        """The number of bytes in this file or folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
-        """The sorted names in this folder; none if it does not exist."""
-        if not self.exists():
-            return []
+        """The sorted names in this folder."""
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
     def read_text(self) -> str:

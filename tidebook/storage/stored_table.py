@@ -1,10 +1,8 @@
 """A Parquet table that changes one whole batch at a time."""
 
-from __future__ import annotations
-
 import json
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +11,10 @@ from pyspark.sql.types import StructType
 from tidebook.storage.files import OwnFolder, SharedPath, child
 
 
-@dataclass(frozen=True)
-class _Commit:
-    number: int = 0
-    batches: list[str] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
+class _Commit(NamedTuple):
+    batch: str
+    folder: str
+    replaces: bool
 
 
 def read_folders(
@@ -33,11 +30,11 @@ def read_folders(
 
 
 class StoredTable:
-    """Plain Parquet folders, plus a small file per batch that says which of them are current.
+    """Plain Parquet folders, plus one small numbered file per batch that puts a folder in force.
 
     A batch is written to a new folder and only then recorded under ``_commits``. A stop at any
     moment therefore leaves the table as it was before the batch or after it, and a restart can
-    ask which batches are in. Of two writers racing for one commit, the second fails.
+    ask which batches are in. Of two writers racing for the same number, the second fails.
     """
 
     def __init__(
@@ -47,29 +44,28 @@ class StoredTable:
         self.path = str(path)
         self.schema = StructType.fromDDL(schema)
         self._partition_by = list(partition_by)
-        self._commits = child(self.path, "_commits")
+        self._log: list[_Commit] = []
         self._written: list[OwnFolder] = []
 
     def batches(self) -> list[str]:
         """The labels of the applied batches, oldest first."""
-        return self._latest().batches
+        return [commit.batch for commit in self._read_log()]
 
     def has_batch(self, batch: object) -> bool:
         """Whether a batch with this label was applied."""
         return str(batch) in self.batches()
 
     def folders(self) -> list[str]:
-        """The paths of the folders that hold the current rows."""
-        return [child(self.path, name) for name in self._latest().folders]
+        """The names of the folders below ``path`` that hold the current rows."""
+        return _in_force(self._read_log())
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
-        return read_folders(self.spark, self.path, self._latest().folders, self.schema)
+        return read_folders(self.spark, self.path, self.folders(), self.schema)
 
     def append(self, rows: DataFrame, batch: object) -> None:
         """Add ``rows`` to the table."""
-        latest = self._latest()
-        self._commit(latest, batch, [*latest.folders, self._write(rows)])
+        self._apply(rows, batch, replaces=False)
 
     def replace(self, rows: DataFrame, batch: object) -> None:
         """Make ``rows``, which may derive from :meth:`read`, the whole table.
@@ -77,31 +73,42 @@ class StoredTable:
         The previous version stays for readers that are still on it. Older versions are removed
         if this object wrote them.
         """
-        latest = self._latest()
-        current = self._write(rows)
-        self._commit(latest, batch, [current])
-        for folder in [f for f in self._written if f.name not in (current, *latest.folders)]:
+        self._apply(rows, batch, replaces=True)
+        kept = {*_in_force(self._log), *_in_force(self._log[:-1])}
+        for folder in [folder for folder in self._written if folder.name not in kept]:
             folder.remove()
             self._written.remove(folder)
 
-    def _write(self, rows: DataFrame) -> str:
+    def _apply(self, rows: DataFrame, batch: object, replaces: bool) -> None:
+        number = len(self._read_log()) + 1
         folder = OwnFolder(self.spark, self.path, "version=v")
         typed = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
         typed.write.mode("append").partitionBy(*self._partition_by).parquet(folder.path)
+        self._commit(number, _Commit(str(batch), folder.name, replaces))
         self._written.append(folder)
-        return folder.name
-
-    def _latest(self) -> _Commit:
-        names = [n for n in SharedPath(self.spark, self._commits).names() if n.endswith(".json")]
-        if not names:
-            return _Commit()
-        newest = SharedPath(self.spark, child(self._commits, names[-1]))
-        return _Commit(**json.loads(newest.read_text()))
-
-    def _commit(self, previous: _Commit, batch: object, folders: list[str]) -> None:
-        commit = _Commit(previous.number + 1, [*previous.batches, str(batch)], folders)
-        draft = SharedPath(self.spark, child(self._commits, f"{folders[-1]}.draft"))
-        draft.write_text(json.dumps(asdict(commit)))
-        draft.rename_to(SharedPath(self.spark, child(self._commits, f"{commit.number:012d}.json")))
+
+    def _commit(self, number: int, commit: _Commit) -> None:
+        draft = SharedPath(self.spark, child(self.path, "_commits", f"{commit.folder}.draft"))
+        draft.write_text(json.dumps(commit._asdict()))
+        draft.rename_to(self._commit_file(number))
+        self._log.append(commit)
+
+    def _read_log(self) -> list[_Commit]:
+        """All commits, of which only those not seen before are read from storage."""
+        while (file := self._commit_file(len(self._log) + 1)).exists():
+            self._log.append(_Commit(**json.loads(file.read_text())))
+        return self._log
+
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, child(self.path, "_commits", f"{number:012d}.json"))
+
+
+def _in_force(log: Sequence[_Commit]) -> list[str]:
+    folders = []
+    for commit in log:
+        if commit.replaces:
+            folders.clear()
+        folders.append(commit.folder)
+    return folders

@@ -16,7 +16,6 @@ from tidebook.plans.reports.standard import user_turnover
 from tidebook.sources.readers import read_profiles
 from tidebook.sources.records import cities, user_records
 from tidebook.storage.files import child
-from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
 from tidebook.streaming.sinks import RunningStream, append_new, large_state, maintain
 from tidebook.streaming.source import replay_ledger
@@ -52,12 +51,11 @@ def run_stream_active_users(
     min_days: int = defaults.MIN_ACTIVE_DAYS,
 ) -> DataFrame:
     """Announce each user once per month, as soon as their records reach enough distinct days."""
-    out_dir = output_dir(spark, out_dir)
-    return start_active_users(replay_ledger(spark, data_dir, out_dir), out_dir, min_days).finish()
+    return replay_ledger(spark, data_dir, out_dir, start_active_users, min_days=min_days)
 
 
 def start_city_balance(
-    ledger: DataFrame, profiles: DataFrame, out_dir: str, every: str | None = None
+    ledger: DataFrame, out_dir: str, profiles: DataFrame, every: str | None = None
 ) -> RunningStream:
     """Keep each city's holders and their total and mean current balance in a stored table."""
     spark = ledger.sparkSession
@@ -86,15 +84,14 @@ def run_stream_city_balance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each city's total and mean current balance up to date while records stream in."""
-    out_dir = output_dir(spark, out_dir)
-    ledger = replay_ledger(spark, data_dir, out_dir)
-    return start_city_balance(ledger, read_profiles(spark, data_dir), out_dir).finish()
+    profiles = read_profiles(spark, data_dir)
+    return replay_ledger(spark, data_dir, out_dir, start_city_balance, profiles=profiles)
 
 
 def start_city_top_users(
     ledger: DataFrame,
-    profiles: DataFrame,
     out_dir: str,
+    profiles: DataFrame,
     period: Period = defaults.REPORT_MONTH,
     ranks: int = defaults.TOP_RANKS,
     every: str | None = None,
@@ -124,6 +121,7 @@ def run_stream_city_top_users(
     ranks: int = defaults.TOP_RANKS,
 ) -> DataFrame:
     """Keep each city's turnover leaderboard current while records stream in."""
-    out_dir = output_dir(spark, out_dir)
-    ledger, profiles = replay_ledger(spark, data_dir, out_dir), read_profiles(spark, data_dir)
-    return start_city_top_users(ledger, profiles, out_dir, period, ranks).finish()
+    profiles = read_profiles(spark, data_dir)
+    return replay_ledger(
+        spark, data_dir, out_dir, start_city_top_users, profiles=profiles, period=period, ranks=ranks
+    )

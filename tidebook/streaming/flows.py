@@ -35,8 +35,7 @@ def run_stream_daily_fund_flow(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep daily purchase and redemption totals current while records stream in."""
-    out_dir = output_dir(spark, out_dir)
-    return start_daily_flow(replay_ledger(spark, data_dir, out_dir), out_dir).finish()
+    return replay_ledger(spark, data_dir, out_dir, start_daily_flow)
 
 
 def start_weekly_flow(
@@ -75,9 +74,7 @@ def run_stream_weekly_flow(
     closes_after_days: int = WEEK_CLOSES_AFTER_DAYS,
 ) -> DataFrame:
     """Total each week's flows up to its cut-off, accounting apart for records that miss it."""
-    out_dir = output_dir(spark, out_dir)
-    ledger = replay_ledger(spark, data_dir, out_dir)
-    return start_weekly_flow(ledger, out_dir, closes_after_days).finish()
+    return replay_ledger(spark, data_dir, out_dir, start_weekly_flow, closes_after_days=closes_after_days)
 
 
 def fixed_city_forecast(
@@ -106,9 +103,9 @@ def compare_with_forecast(flows: DataFrame, forecast: DataFrame) -> DataFrame:
 
 def start_forecast_monitor(
     ledger: DataFrame,
+    out_dir: str,
     profiles: DataFrame,
     forecast: DataFrame,
-    out_dir: str,
     period: Period = defaults.HORIZON,
     every: str | None = None,
 ) -> RunningStream:
@@ -148,5 +145,6 @@ def run_stream_forecast_monitor(
     out_dir = output_dir(spark, out_dir)
     profiles = read_profiles(spark, data_dir)
     forecast = fixed_city_forecast(read_ledger(spark, data_dir), profiles, out_dir, training)
-    ledger = replay_ledger(spark, data_dir, out_dir)
-    return start_forecast_monitor(ledger, profiles, forecast, out_dir, period).finish()
+    return replay_ledger(
+        spark, data_dir, out_dir, start_forecast_monitor, profiles=profiles, forecast=forecast, period=period
+    )

@@ -8,7 +8,6 @@ from tidebook.operators.projection import with_column_once
 from tidebook.sources.records import user_records
 from tidebook.sources.schemas import RECORD_COLUMNS, RECORD_TYPES, ddl
 from tidebook.storage.files import child
-from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
 from tidebook.streaming.sinks import RunningStream, append_new, maintain, set_aside
 from tidebook.streaming.source import replay_ledger
@@ -39,5 +38,4 @@ def run_stream_ledger_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the ledger stream with every record once, although the source repeats and re-sends."""
-    out_dir = output_dir(spark, out_dir)
-    return start_ledger_dedup(replay_ledger(spark, data_dir, out_dir), out_dir).finish()
+    return replay_ledger(spark, data_dir, out_dir, start_ledger_dedup)

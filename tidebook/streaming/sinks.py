@@ -1,13 +1,15 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tidebook.functions.dates import is_one_of_days
+from tidebook.operators.joins import fits_broadcast
 from tidebook.storage.files import child
 from tidebook.storage.stored_table import StoredTable
 
@@ -43,16 +45,25 @@ class RunningStream:
 
 
 @contextmanager
-def large_state(spark: SparkSession) -> Iterator[None]:
-    """Queries started in this block keep their state on the executors' disks."""
-    added = [key for key in _LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in added:
-        spark.conf.set(key, _LARGE_STATE_SETTINGS[key])
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Queries started in this block keep these settings, while the session gets its own back."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def large_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Queries started in this block keep their state on the executors' disks."""
+    unset = {k: v for k, v in _LARGE_STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
+    return starting_with(spark, unset)
 
 
 def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
@@ -91,14 +102,25 @@ def set_aside(stream: DataFrame, path: str, every: str | None) -> StreamingQuery
 def append_new(table: StoredTable, rows: DataFrame, day: str, batch: int) -> None:
     """Append the distinct rows that the table does not hold yet; null equals null.
 
-    Only stored rows on the batch's own days can match. Those days, at most one per calendar day,
-    go into the scan as a filter, and files are written in ``day`` order so that it skips the rest.
+    Only stored rows of the batch's own days and users can match. The days, at most one per calendar
+    day, go into the scan as a filter, and files are written in ``day`` order so that it skips the
+    rest. The users narrow the scan further if they are few enough to broadcast.
     """
-    offered = rows.select(*table.schema.names).distinct().persist()
+    columns = table.schema.names
+    offered = rows.select(*columns).persist()
     try:
         days = [row[0] for row in offered.select(day).distinct().collect()]
-        known = table.read().where(F.col(day).isin(days))
-        same = [offered[name].eqNullSafe(known[name]) for name in offered.columns]
-        table.append(offered.join(known, same, "left_anti").sortWithinPartitions(day), batch)
+        known = table.read().where(is_one_of_days(day, days))
+        users = offered.select(day, "user_id")
+        if table.folders() and fits_broadcast(users):
+            known = known.join(F.broadcast(users), users.columns, "left_semi")
+        new = (
+            offered.withColumn("is_known", F.lit(False))
+            .unionByName(known.withColumn("is_known", F.lit(True)))
+            .groupBy(*columns)
+            .agg(F.bool_or("is_known").alias("is_known"))
+            .where("NOT is_known")
+        )
+        table.append(new.sortWithinPartitions(day), batch)
     finally:
         offered.unpersist()

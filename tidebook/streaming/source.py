@@ -1,6 +1,6 @@
 """The ledger as a stream."""
 
-import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,13 @@ from tidebook.sources.readers import read_ledger
 from tidebook.sources.records import with_compact_date
 from tidebook.sources.schemas import LEDGER, ddl
 from tidebook.storage.files import SharedPath, child
+from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
+from tidebook.streaming.sinks import RunningStream, starting_with
 
 _REPLAY_BATCHES = len(defaults.LOAD_CUTOFFS) + 1
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_PARTITION = 4 * 2**20
 
 
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -22,18 +26,29 @@ def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int) -> Dat
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
-def replay_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """A data folder's ledger as a stream of several batches.
+def replay_ledger(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    start: Callable[..., RunningStream],
+    **parameters: object,
+) -> DataFrame:
+    """Stream a data folder's ledger through a ``start_*`` job in several batches; return its table.
 
     A folder of Parquet files with the declared types is streamed where it lies. Any other ledger,
-    such as a single file, is first filed by load batch under ``out_dir``, once.
+    such as a single file, is first filed by load batch under ``out_dir``, once. Spark cannot merge
+    a stream's partitions as it runs, so a small ledger is given fewer than the session has.
     """
+    out_dir = output_dir(spark, out_dir)
     folder = child(data_dir, f"{LEDGER.name}.parquet")
     stored = spark.read.parquet(folder) if SharedPath(spark, folder).is_folder() else None
     if stored is None or not _is_streamable(stored):
         folder, stored = _filed_by_load_batch(read_ledger(spark, data_dir), out_dir)
-    files_per_batch = math.ceil(len(stored.inputFiles()) / _REPLAY_BATCHES)
-    return ledger_stream(spark, folder, max(files_per_batch, 1))
+    ledger = ledger_stream(spark, folder, max(len(stored.inputFiles()) // _REPLAY_BATCHES, 1))
+    useful = SharedPath(spark, folder).size() // _BYTES_PER_PARTITION + 1
+    with starting_with(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}):
+        running = start(ledger, out_dir, **parameters)
+    return running.finish()
 
 
 def _is_streamable(stored: DataFrame) -> bool:
@@ -50,4 +65,4 @@ def _filed_by_load_batch(ledger: DataFrame, out_dir: str) -> tuple[str, DataFram
     if not inbox.batches():
         passed = [(F.col("loaded_at") >= utc_midnight(d)).cast("int") for d in defaults.LOAD_CUTOFFS]
         inbox.append(with_compact_date(ledger).withColumn("load_batch", sum(passed, 1)), "replay")
-    return inbox.folders()[0], inbox.read()
+    return child(inbox.path, *inbox.folders()), inbox.read()
