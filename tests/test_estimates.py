@@ -13,7 +13,7 @@ from tests.compare import assert_same_rows
 from tidebook.defaults import HISTORY, REPORT_MONTH
 from tidebook.functions.flows import FLOWS
 from tidebook.plans.analysis import estimates
-from tidebook.plans.analysis.segments import run_user_segments
+from tidebook.plans.analysis.segments import run_segment_daily_flow, run_user_segments
 from tidebook.plans.basics.totals import run_split_train_test
 from tidebook.plans.features.record_level import holdout_assignment, run_holdout_split
 from tidebook.sources.readers import read_ledger
@@ -132,6 +132,16 @@ def test_segments_are_tight_and_numbered_by_size(spark, data):
     assert ((points - means[segments]) ** 2).sum() <= 0.3 * (points**2).sum()
 
 
+def test_daily_flows_by_segment(spark, awkward_dir):
+    segments = dict(run_user_segments(spark, awkward_dir).select("user_id", "segment").collect())
+    groups = plain.grouped(plain.fund(awkward_dir).user_records, lambda r: (r["day"], segments[r["user_id"]]))
+    expected = [
+        (*key, len(rows), *[sum(row[name] or 0 for row in rows) for name in FLOWS.values()])
+        for key, rows in groups.items()
+    ]
+    assert_same_rows(run_segment_daily_flow(spark, awkward_dir), expected)
+
+
 @pytest.mark.parametrize(
     ("purchases", "sizes"),
     [

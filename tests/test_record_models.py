@@ -1,6 +1,7 @@
 """Models trained on weighted cells behave as if trained on the single records."""
 
 from collections import Counter
+from datetime import date
 from statistics import fmean, pstdev
 
 import pytest
@@ -135,6 +136,23 @@ def test_forest_forecasts(spark, small_dir, tmp_path, job, features):
         job(spark, small_dir, training=Period.month(2001, 1))
 
 
+def test_the_all_days_forest_is_closer_to_the_held_out_month(spark, small_dir):
+    actual = {row["day"]: row for row in plain.within(plain.fund(small_dir).series(), HORIZON)}
+
+    def error(job):
+        days = [day for day in job(spark, small_dir).collect() if day.report_date in actual]
+        return plain.rmse(day[flow] - actual[day.report_date][flow] for day in days for flow in FLOWS)
+
+    assert error(forests.run_forecast_forest_all_days) < error(forests.run_forecast_forest)
+
+
+def test_carried_quotes_keep_the_records_of_every_day(spark, awkward_dir):
+    star = Star.read(spark, awkward_dir).quoted_daily(date(2014, 12, 31))
+    period = Period(date(2014, 1, 1), date(2014, 12, 31))
+    kept = star.records(period).dropna(subset=[YIELD, *TENORS])
+    assert kept.count() == len(plain.within(plain.fund(awkward_dir).profiled, period))
+
+
 def test_the_holdout_error_beats_the_mean_without_leaking(spark, small_dir, tmp_path):
     rows = plain.complete(plain.fund(small_dir).joined, [LABEL, *holdout.HOLDOUT_FEATURES])
     result = holdout.run_forest_holdout(spark, small_dir, tmp_path).first()

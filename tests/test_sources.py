@@ -9,9 +9,10 @@ from tests.builders import lines_of, numbered, record, write_tables
 from tests.compare import assert_same_rows
 from tidebook import SchemaMismatch
 from tidebook.plans.features.lagged import run_daily_feature_table
-from tidebook.plans.loading.export import run_ledger_csv_export
+from tidebook.plans.loading.export import export_ledger, run_ledger_csv_export
 from tidebook.sources import writers
 from tidebook.sources.readers import read_csv, read_ledger, read_lines
+from tidebook.sources.records import dated
 from tidebook.sources.schemas import TENORS, YIELDS
 
 
@@ -88,6 +89,13 @@ def test_any_memo_survives_the_export(spark, tmp_path):
     assert_same_rows(run_ledger_csv_export(spark, data).select("user_id", "memo"), enumerate(memos))
 
 
+def test_an_export_serves_as_a_ledger_although_memos_break_lines(spark, awkward_dir, tmp_path):
+    ledger = read_ledger(spark, awkward_dir)
+    export_ledger(ledger, tmp_path / "ledger.csv")
+    columns = ["user_id", "balance"]
+    assert_same_rows(read_ledger(spark, tmp_path).select(columns), dated(ledger).select(columns).collect())
+
+
 @pytest.mark.usefixtures("at_scale")
 def test_the_export_is_sorted_across_files_that_each_have_a_header(spark, tmp_path):
     rng = random.Random(6)

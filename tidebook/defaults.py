@@ -22,5 +22,6 @@ LOAD_CUTOFFS = (date(2014, 8, 1), date(2014, 9, 1))
 MIN_ACTIVE_DAYS = 5
 MIN_PURCHASE_DAYS = 10
 TOP_RANKS = 3
+N_SEGMENTS = 5
 HOLDOUT_WEIGHTS = (0.7, 0.3)
 SEED = 42

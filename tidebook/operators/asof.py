@@ -1,39 +1,45 @@
-"""As-of lookup of daily quotes."""
+"""As-of lookup of daily quotes. A table of quotes has one row per ``report_date``."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import calendar_join
 from tidebook.operators.series import by_date, to_date_of
 from tidebook.storage.scratch import materialize
 
 _DAY = "_day"
 
 
+def carry_forward(quotes: DataFrame, columns: Iterable[str], through: date | None = None) -> DataFrame:
+    """Every day from the first quoted to the last, or to ``through`` if that is later.
+
+    Each of ``columns`` becomes its latest non-null ``value`` with the ``report_date`` of that.
+    """
+    latest = {
+        name: F.last(F.expr(f"IF({name} IS NULL, NULL, struct(report_date, {name} AS value))"), True)
+        for name in columns
+    }
+    day_before_next = F.date_sub(F.lead("report_date").over(by_date()), 1)
+    return (
+        quotes.withColumns({name: quote.over(to_date_of()) for name, quote in latest.items()})
+        .withColumn("valid_until", F.coalesce(day_before_next, F.greatest("report_date", F.lit(through))))
+        .select(F.explode(F.sequence("report_date", "valid_until")).alias("report_date"), *latest)
+    )
+
+
 def with_latest_quotes(rows: DataFrame, quotes: DataFrame, ages: Mapping[str, str]) -> DataFrame:
     """Give each row the latest non-null quotes dated on or before its ``report_date``.
 
-    ``quotes`` has one row per ``report_date``. ``ages`` maps each wanted quote column to the name
-    for its age in days. Quotes are carried forward onto every day up to the last one quoted, and
-    later rows look up that last day. The inequality so becomes an equi-join with a calendar-sized
-    table, and ``rows`` is never sorted.
+    ``ages`` maps each wanted quote column to the name for its age in days. Quotes are carried
+    forward onto every day up to the last one quoted, and later rows look up that last day. This
+    turns the inequality into an equi-join with a calendar-sized table, and ``rows`` is never sorted.
     """
-    latest = [
-        F.last(F.expr(f"IF({name} IS NULL, NULL, struct(report_date, {name} AS value))"), True)
-        .over(to_date_of())
-        .alias(name)
-        for name in ages
-    ]
-    valid_until = F.coalesce(F.date_sub(F.lead("report_date").over(by_date()), 1), "report_date")
-    calendar = materialize(
-        quotes.select("report_date", valid_until.alias("valid_until"), *latest).select(
-            F.explode(F.sequence("report_date", "valid_until")).alias(_DAY), *ages
-        )
-    )
-    last_quoted = F.lit(calendar.agg(F.max(_DAY)).first()[0]).cast("date")
-    keyed = rows.withColumn(_DAY, F.least("report_date", last_quoted))
+    calendar = materialize(carry_forward(quotes, ages).withColumnRenamed("report_date", _DAY))
+    (last_quoted,) = calendar.agg(F.max(_DAY)).first()
+    keyed = rows.withColumn(_DAY, F.least("report_date", F.lit(last_quoted)))
     found = [
         column
         for name, age in ages.items()
@@ -42,4 +48,4 @@ def with_latest_quotes(rows: DataFrame, quotes: DataFrame, ages: Mapping[str, st
             F.datediff("report_date", f"{name}.report_date").alias(age),
         )
     ]
-    return lookup_join(keyed, calendar, _DAY, "left").select(*rows.columns, *found)
+    return calendar_join(keyed, calendar, "left", _DAY).select(*rows.columns, *found)

@@ -10,16 +10,16 @@ from tidebook.operators.skew import hot_keys, key_hash
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
 _WORD_BYTES = 8
+_CALENDAR_BYTES = 8 * 2**20
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether ``frame`` is within the session's ``autoBroadcastJoinThreshold``.
+def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
+    """Whether ``frame`` is within the session's ``autoBroadcastJoinThreshold`` or ``allowance`` bytes.
 
     Spark's estimate ignores filters and aggregation, so a frame it deems too large is measured.
     """
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    if limit < 0:
-        return False
+    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = max(threshold, allowance)
     if int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
         return True
     overhead = _WORD_BYTES * (len(frame.columns) + 1)
@@ -28,21 +28,30 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", allowance: int = 0
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, without piling a hot key on one task.
 
-    A lookup that passes the size check is broadcast and ``rows`` is not shuffled at all. Beyond
-    that size the join is salted. Filter ``rows`` first: filters do not pass through a salt.
+    A lookup that passes :func:`fits_broadcast` is broadcast and ``rows`` is not shuffled at all.
+    Beyond that size the join is salted. Filter ``rows`` first: filters do not pass through a salt.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a lookup join is one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup, allowance):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
+def calendar_join(rows: DataFrame, days: DataFrame, how: str, on: str = "report_date") -> DataFrame:
+    """A :func:`lookup_join` to a table with one row per day.
+
+    Such a table does not grow with the ledger, and a shuffle by date would make every key hot. It
+    is therefore broadcast even where the session's threshold is lower, up to centuries of days.
+    """
+    return lookup_join(rows, days, on, how, _CALENDAR_BYTES)
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over several tasks, and copy only its lookup rows to each of them.
 

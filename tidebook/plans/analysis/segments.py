@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tidebook import defaults
 from tidebook.functions.flows import FLOWS, flow_totals, totals_of
 from tidebook.models.clustering import fit_centres, nearest_centre, standardised
+from tidebook.operators.joins import lookup_join
 from tidebook.plans.analysis.grains import user_months
 from tidebook.sources.readers import read_ledger
+from tidebook.sources.records import user_records
 from tidebook.storage.scratch import materialize
 
 _MEASURES = ("active_days", *FLOWS)
@@ -41,7 +43,24 @@ def user_segments(ledger: DataFrame, n_segments: int, seed: int) -> DataFrame:
 
 
 def run_user_segments(
-    spark: SparkSession, data_dir: str, *, n_segments: int = 5, seed: int = defaults.SEED
+    spark: SparkSession, data_dir: str, *, n_segments: int = defaults.N_SEGMENTS, seed: int = defaults.SEED
 ) -> DataFrame:
     """Group users into segments, so that flows can be reported and forecast per segment."""
     return user_segments(read_ledger(spark, data_dir), n_segments, seed)
+
+
+def segment_daily_flows(ledger: DataFrame, segments: DataFrame) -> DataFrame:
+    """Records, purchases and redemptions per date and segment of their user."""
+    return (
+        lookup_join(user_records(ledger), segments.select("user_id", "segment"), "user_id")
+        .groupBy("report_date", "segment")
+        .agg(F.count("*").alias("n_rows"), *flow_totals())
+    )
+
+
+def run_segment_daily_flow(
+    spark: SparkSession, data_dir: str, *, n_segments: int = defaults.N_SEGMENTS, seed: int = defaults.SEED
+) -> DataFrame:
+    """Split daily purchases and redemptions by user segment, to see which kind of user moves them."""
+    ledger = read_ledger(spark, data_dir)
+    return segment_daily_flows(ledger, user_segments(ledger, n_segments, seed))

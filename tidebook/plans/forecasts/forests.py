@@ -83,3 +83,22 @@ def run_forecast_forest_encoded(
     path = child(output_dir(spark, out_dir), "forecast_forest_encoded")
     star = Star.read(spark, data_dir)
     return _publish_forecast(star, ONE_HOT_FEATURES, path, training, horizon, seed)
+
+
+def run_forecast_forest_all_days(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    training: Period = defaults.DAILY_TRAINING,
+    horizon: Period = defaults.HORIZON,
+    seed: int = defaults.SEED,
+) -> DataFrame:
+    """Forecast daily flows with forests that learn from recent days, weekends and holidays included.
+
+    Joined on their own date's rates, records from days when the banks are closed drop out. Here
+    they take the last quotes instead. Recent days alone keep a growing fund's volume current.
+    """
+    path = child(output_dir(spark, out_dir), "forecast_forest_all_days")
+    star = Star.read(spark, data_dir).quoted_daily(training.end)
+    return _publish_forecast(star, PROFILE_FEATURES, path, training, horizon, seed)

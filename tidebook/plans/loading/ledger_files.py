@@ -90,10 +90,20 @@ class LedgerStore:
         return read_folders(self.spark, self._lines, loads, StructType.fromDDL(ddl(_STORED_TYPES)))
 
 
+def _load_all(spark: SparkSession, data_dir: str, out_dir: str | None, runs: int = 1) -> LedgerStore:
+    """Offer the store an ever larger share of the files, and all of them in the last run."""
+    require_positive(runs=runs)
+    lines = read_table(spark, data_dir, LEDGER_LINES)
+    store = LedgerStore(spark, child(output_dir(spark, out_dir), "ledger"))
+    for run in range(1, runs):
+        store.load(lines.where(stable_draw(0, "file_name") < run / runs))
+    store.load(lines)
+    return store
+
+
 def run_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Turn ledger files into a typed table stored by month, with bad lines in quarantine."""
-    store = LedgerStore(spark, child(output_dir(spark, out_dir), "ledger"))
-    store.load(read_table(spark, data_dir, LEDGER_LINES))
+    store = _load_all(spark, data_dir, out_dir)
     return store.records().select(
         "file_name",
         "line_no",
@@ -106,18 +116,16 @@ def run_ledger_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     )
 
 
+def run_ledger_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load any new ledger files, and list every rejected line with its reason for the sender to fix."""
+    return _load_all(spark, data_dir, out_dir).quarantine()
+
+
 def run_ledger_resumable_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, runs: int = 2
 ) -> DataFrame:
     """Load a backlog of ledger files in several runs, and return what each file contributed.
 
-    Each run is offered a larger share of the files and the last is offered all, so a stop costs
-    one run's work at most.
+    Each run commits on its own, so a stop costs one run's work at most.
     """
-    require_positive(runs=runs)
-    lines = read_table(spark, data_dir, LEDGER_LINES)
-    store = LedgerStore(spark, child(output_dir(spark, out_dir), "ledger"))
-    for run in range(1, runs):
-        store.load(lines.where(stable_draw(0, "file_name") < run / runs))
-    store.load(lines)
-    return store.manifest.read()
+    return _load_all(spark, data_dir, out_dir, runs).manifest.read()

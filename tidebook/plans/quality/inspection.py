@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tidebook.functions.dates import month_start
 from tidebook.functions.flows import FLOWS, flow_totals
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import calendar_join, lookup_join
 from tidebook.sources.readers import read_ledger
 from tidebook.sources.records import Star, dated, quotes, with_parsed_date
 from tidebook.sources.schemas import MONEY_COLUMNS, PROFILE_COLUMNS, TENORS, YIELD
@@ -64,14 +64,11 @@ def join_loss_audit(star: Star) -> DataFrame:
     Each dimension is cut down to one flag before it is joined: null where it has no matching row,
     false where that row lacks a value.
     """
-    rows = with_parsed_date(star.ledger)
-    for dimension, key, flag, columns in (
-        (star.profiles, "user_id", "profile_ok", PROFILE_COLUMNS),
-        (quotes(star.yields), "report_date", "yield_ok", (YIELD,)),
-        (quotes(star.rates), "report_date", "rates_ok", TENORS),
-    ):
-        flags = dimension.selectExpr(key, f"{_complete(*columns)} AS {flag}")
-        rows = lookup_join(rows, flags, key, "left")
+    profiles = star.profiles.selectExpr("user_id", f"{_complete(*PROFILE_COLUMNS)} AS profile_ok")
+    yields = quotes(star.yields).selectExpr("report_date", f"{_complete(YIELD)} AS yield_ok")
+    rates = quotes(star.rates).selectExpr("report_date", f"{_complete(*TENORS)} AS rates_ok")
+    rows = lookup_join(with_parsed_date(star.ledger), profiles, "user_id", "left")
+    rows = calendar_join(calendar_join(rows, yields, "left"), rates, "left")
     outcome = F.expr(
         f"""CASE WHEN report_date IS NULL THEN 'bad_date'
                  WHEN user_id IS NULL THEN 'no_user'

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from tidebook.sources.records import Star, with_parsed_date
 
 MONTHLY_CITY_FLOWS = """
-WITH city_month AS (
-    SELECT trunc(l.report_date, 'month') AS month_start, p.city, count(*) AS n_rows,
-           coalesce(sum(l.total_purchase_amt), 0) - coalesce(sum(l.total_redeem_amt), 0) AS net_inflow
-    FROM ledger l JOIN user_profiles p ON p.user_id = l.user_id
-    WHERE l.report_date IS NOT NULL
+WITH user_month AS (
+    SELECT user_id, trunc(report_date, 'month') AS month_start, count(*) AS n_rows,
+           sum(coalesce(total_purchase_amt, 0) - coalesce(total_redeem_amt, 0)) AS net_inflow
+    FROM ledger WHERE report_date IS NOT NULL
+    GROUP BY ALL
+),
+city_month AS (
+    SELECT u.month_start, p.city, sum(u.n_rows) AS n_rows, sum(u.net_inflow) AS net_inflow
+    FROM user_month u JOIN user_profiles p ON p.user_id = u.user_id
     GROUP BY ALL
 ),
 market_month AS (

@@ -49,13 +49,16 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
-def read_csv(spark: SparkSession, path: str, *, infer_types: bool = False) -> DataFrame:
-    """Header CSV with one record per line; all text unless inferring, which costs a second pass.
+def read_csv(
+    spark: SparkSession, path: str, *, infer_types: bool = False, line_breaks: bool = False
+) -> DataFrame:
+    """Header CSV, all text unless types are inferred, which costs a second pass.
 
-    Files whose headers disagree are an error rather than silently misaligned.
+    Allowing ``line_breaks`` inside quotes gives each file to a single task. Files whose headers
+    disagree are an error rather than silently misaligned.
     """
     reader = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT)
-    return reader.csv(str(path), inferSchema=infer_types)
+    return reader.csv(str(path), inferSchema=infer_types, multiLine=line_breaks)
 
 
 def read_exported_csv(
@@ -74,9 +77,13 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     parquet, csv = (child(data_dir, f"{table.name}.{suffix}") for suffix in ("parquet", "csv"))
     if SharedPath(spark, parquet).exists():
         return table.conform(spark.read.parquet(parquet))
-    if SharedPath(spark, csv).exists():
-        return table.conform((read_lines if table.types == LINE_TYPES else read_csv)(spark, csv))
-    raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
+    if not SharedPath(spark, csv).exists():
+        raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
+    if table.types == LINE_TYPES:
+        return read_lines(spark, csv)
+    rows = table.conform(read_csv(spark, csv))
+    has_free_text = "memo" in rows.columns
+    return table.conform(read_csv(spark, csv, line_breaks=True)) if has_free_text else rows
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,8 @@ from pyspark.sql.types import DateType
 
 from tidebook.functions.dates import calendar_features, format_compact_date, parse_compact_date
 from tidebook.functions.numbers import nan_to_null
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.asof import carry_forward
+from tidebook.operators.joins import calendar_join, lookup_join
 from tidebook.operators.projection import with_column_once
 from tidebook.periods import Period, compact
 from tidebook.sources.readers import read_ledger, read_profiles, read_rates, read_yields
@@ -76,8 +78,7 @@ def all_quotes(yields: DataFrame, rates: DataFrame) -> DataFrame:
 
 def with_quotes(rows: DataFrame, yields: DataFrame, rates: DataFrame, how: str) -> DataFrame:
     """Add the yield and interbank rates of each row's own date."""
-    with_yield = lookup_join(rows, quotes(yields), "report_date", how)
-    return lookup_join(with_yield, quotes(rates), "report_date", how)
+    return calendar_join(calendar_join(rows, quotes(yields), how), quotes(rates), how)
 
 
 class Star(NamedTuple):
@@ -94,6 +95,16 @@ class Star(NamedTuple):
         readers = (read_ledger, read_profiles, read_yields, read_rates)
         return cls(*[read(spark, data_dir) for read in readers])
 
+    def quoted_daily(self, through: date) -> Star:
+        """The same tables with the last quotes repeated on unquoted days, so that joins keep those."""
+
+        def daily(table: DataFrame) -> DataFrame:
+            values = [name for name in table.columns if name != "mfd_date"]
+            carried = carry_forward(quotes(table), values, through)
+            return carried.selectExpr("report_date AS mfd_date", *[f"{v}.value AS {v}" for v in values])
+
+        return self._replace(yields=daily(self.yields), rates=daily(self.rates))
+
     def records(self, period: Period | None = None) -> DataFrame:
         """The ledger rows that match all three dimensions, with their columns and the calendar."""
         return self.with_day_features(self.profiled(PROFILE_COLUMNS, period))
@@ -105,7 +116,7 @@ class Star(NamedTuple):
         columns are added after it by :meth:`with_day_features`.
         """
         banking_days = quotes(self.rates).select("report_date")
-        rows = lookup_join(user_records(self.ledger, period), banking_days, "report_date", "left_semi")
+        rows = calendar_join(user_records(self.ledger, period), banking_days, "left_semi")
         return lookup_join(rows, self.profiles.select("user_id", *columns), "user_id")
 
     def with_day_features(self, rows: DataFrame) -> DataFrame:
