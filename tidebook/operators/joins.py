@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from tidebook.operators.skew import hot_keys, key_hash
 
+# What any executor can hold: the allowance for tables that are tiny beside the rows they join.
+SMALL_TABLE_BYTES = 32 * 2**20
+
+# Spark estimates the size of files, which may expand this many times in memory.
+_COMPRESSION = 8
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
 _WORD_BYTES = 8
-_CALENDAR_BYTES = 8 * 2**20
 
 
 def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
@@ -19,12 +23,12 @@ def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
     Spark's estimate ignores filters and aggregation, so a frame it deems too large is measured.
     """
     threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    limit = max(threshold, allowance)
-    if int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit:
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimate <= max(threshold, allowance // _COMPRESSION):
         return True
     overhead = _WORD_BYTES * (len(frame.columns) + 1)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max(threshold, allowance)
 
 
 def lookup_join(
@@ -49,7 +53,7 @@ def calendar_join(rows: DataFrame, days: DataFrame, how: str, on: str = "report_
     Such a table does not grow with the ledger, and a shuffle by date would make every key hot. It
     is therefore broadcast even where the session's threshold is lower, up to centuries of days.
     """
-    return lookup_join(rows, days, on, how, _CALENDAR_BYTES)
+    return lookup_join(rows, days, on, how, SMALL_TABLE_BYTES)
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = "spark.tidebook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_AT_THRESHOLD = 100
+# Pieces are hashed to partitions, so it takes several per partition to even them out.
+_PIECES_PER_PARTITION = 8
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -17,7 +19,7 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """For the hash of each hot key, the number of tasks its rows should be spread over.
+    """For the hash of each hot key, the number of pieces its rows should be cut into.
 
     A key is hot from about ``spark.tidebook.hotKeyRows`` rows, judged on a sample of the key
     columns. At most one key per shuffle partition is listed, heaviest first; any other key holds
@@ -36,7 +38,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         .orderBy(F.desc("load"))
         .take(partitions)
     )
-    return {key.hash: min(partitions, math.ceil(key.load) + 1) for key in heaviest}
+    return {key.hash: min(math.ceil(key.load) + 1, _PIECES_PER_PARTITION * partitions) for key in heaviest}
 
 
 def split_hot_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

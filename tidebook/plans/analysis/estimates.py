@@ -10,7 +10,7 @@ from tidebook.functions.dates import month_start
 from tidebook.functions.flows import totals_of, volume
 from tidebook.functions.grouping import grouping_label
 from tidebook.functions.numbers import stable_draw
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.operators.series import date_spine, month_spine
 from tidebook.periods import Period
 from tidebook.plans.analysis.grains import user_months
@@ -131,7 +131,7 @@ def heavy_users(ledger: DataFrame, profiles: DataFrame, min_share: float) -> Dat
     )
     totals = users.groupBy("city_month").agg(F.sum("volume_estimate").alias("city_volume"))
     return (
-        lookup_join(users, totals, "city_month")
+        lookup_join(users, totals, "city_month", allowance=SMALL_TABLE_BYTES)
         .where(F.col("volume_estimate") / F.col("city_volume") >= min_share)
         .select("city_month.*", "user_id", "volume_estimate", "city_volume")
     )

@@ -9,7 +9,7 @@ from tidebook import defaults
 from tidebook.functions.dates import calendar_features, format_compact_date
 from tidebook.functions.flows import FLOWS, totals_of
 from tidebook.functions.numbers import stable_draw
-from tidebook.models.cells import to_cells, training_cells
+from tidebook.models.cells import training_cells
 from tidebook.models.encoding import (
     ONE_HOT_FEATURES,
     PROFILE_FEATURES,
@@ -17,13 +17,13 @@ from tidebook.models.encoding import (
     one_hot_slots,
 )
 from tidebook.operators.asof import with_latest_quotes
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.operators.series import each_day
 from tidebook.operators.splits import TEST, TRAIN, holdout_side
 from tidebook.periods import Period
 from tidebook.plans.analysis.grains import user_days
 from tidebook.sources.readers import read_ledger, read_rates, read_yields
-from tidebook.sources.records import Star, all_quotes, dated, user_records
+from tidebook.sources.records import Star, all_quotes, dated, user_records, with_quotes
 from tidebook.sources.schemas import OVERNIGHT, PROFILE_COLUMNS, RATE_COLUMNS, YIELD
 from tidebook.sources.writers import write_table
 from tidebook.storage.files import child
@@ -64,7 +64,9 @@ def run_ledger_rates_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_index(star: Star, columns: Sequence[str] = PROFILE_COLUMNS) -> DataFrame:
     """Each profile column's values, numbered by how many joined records hold them."""
-    return index_categories(to_cells(star, star.profiled(columns), columns, flows=()), columns)
+    quoted = with_quotes(user_records(star.ledger), star.yields, star.rates, "left_semi")
+    users = quoted.groupBy("user_id").agg(F.count("*").alias("n_rows"))
+    return index_categories(users.join(star.profiles, "user_id"), columns)
 
 
 def run_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +84,8 @@ def encoded_records(star: Star) -> DataFrame:
     slots = materialize(one_hot_slots(category_index(star, features.one_hot)))
     rows = star.with_day_features(star.profiled(features.one_hot)).dropna(subset=features.numeric)
     for name in features.one_hot:
-        own = slots.where(F.col("feature") == name)
-        rows = lookup_join(rows, own.selectExpr(f"category AS {name}", f"slots AS {name}_slots"), name)
+        own = slots.where(F.col("feature") == name).select("category", "slots").toDF(name, f"{name}_slots")
+        rows = lookup_join(rows, own, name, allowance=SMALL_TABLE_BYTES)
     vector = F.concat(
         F.array(*features.numeric).cast("array<double>"),
         *[f"{name}_slots" for name in features.one_hot],

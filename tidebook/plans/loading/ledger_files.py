@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tidebook.functions.dates import month_start, parse_compact_date
 from tidebook.functions.numbers import parse_integer, stable_draw
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.sources.lines import (
     ACCEPTED,
     FIELD_COUNT,
@@ -73,7 +73,8 @@ class LedgerStore:
     def load(self, lines: DataFrame) -> None:
         """Load those of the offered files that the manifest does not list yet."""
         if self.manifest.batches():
-            lines = lookup_join(lines, self.manifest.read().select("file_name"), "file_name", "left_anti")
+            listed = self.manifest.read().select("file_name")
+            lines = lookup_join(lines, listed, "file_name", "left_anti", SMALL_TABLE_BYTES)
         outcome = F.col("outcome")
         checked = check_lines(lines, LEDGER_FIELDS).withColumns(
             {

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.delimited import csv_fields, header_names, plain_fields, unquote
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.operators.projection import with_column_once
 from tidebook.sources.schemas import LINE_COLUMNS
 
@@ -27,7 +27,7 @@ def header_lines(lines: DataFrame) -> DataFrame:
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Remove every line equal to its file's first line, or to its entry in ``headers``."""
     headers = header_lines(lines) if headers is None else headers
-    kept = lookup_join(lines, headers, ["file_name", "line_text"], "left_anti")
+    kept = lookup_join(lines, headers, ["file_name", "line_text"], "left_anti", SMALL_TABLE_BYTES)
     return kept.select(*lines.columns)
 
 
@@ -60,7 +60,7 @@ def with_csv_fields(lines: DataFrame, layout: Mapping[str, Column]) -> DataFrame
             *[value.alias(name) for name, value in layout.items()],
         )
     )
-    joined = lookup_join(lines, headers, "file_name", "left")
+    joined = lookup_join(lines, headers, "file_name", "left", SMALL_TABLE_BYTES)
     return with_column_once(joined, "fields", csv_fields("line_text")).selectExpr(
         *LINE_COLUMNS,
         "fields",
