@@ -139,9 +139,9 @@ _RATE_FILES = {
 }
 
 
-def build() -> dict[str, list[dict]]:
-    """The rows of all seven tables; the same on every call."""
-    rng = random.Random(2014)
+def build(seed: int = 2014) -> dict[str, list[dict]]:
+    """The rows of all seven tables; the same for the same seed."""
+    rng = random.Random(seed)
     return {
         "ledger": _ledger(rng),
         "user_profiles": _profiles(rng),

@@ -21,9 +21,7 @@ TABLES = (
     schemas.PROFILES,
     schemas.YIELDS,
     schemas.RATES,
-    schemas.LEDGER_LINES,
-    schemas.PROFILE_LINES,
-    schemas.RATE_LINES,
+    *[schemas.Table(name, schemas.LINE_TYPES) for name in ("ledger_lines", "profile_lines", "rate_lines")],
 )
 LEDGER_HEADER = ",".join(schemas.RECORD_COLUMNS)
 

@@ -25,3 +25,10 @@ def test_a_job_runs_and_its_result_is_stored_and_shown(spark, tiny_dir, tmp_path
     main(["ledger_preview", tiny_dir, "--n-rows", "3", "--result", str(tmp_path / "preview")])
     assert "row_no" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "preview")).count() == 3
+
+
+def test_a_refused_job_exits_with_the_reason(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["ledger_preview", str(tmp_path)])
+    assert stop.value.code == 1
+    assert "ledger.parquet" in capsys.readouterr().err

@@ -14,7 +14,7 @@ from tidebook.operators.splits import load_batches
 from tidebook.plans.loading import merges, upserts
 from tidebook.plans.loading.ledger_files import LedgerStore, run_ledger_ingest
 from tidebook.plans.reports.standard import daily_flow
-from tidebook.sources.readers import read_ledger, read_profiles, read_table, read_yields
+from tidebook.sources.readers import read_delivery, read_ledger, read_profiles, read_yields
 from tidebook.sources.records import dated
 from tidebook.sources.schemas import PROFILE_LINES, RATE_LINES
 
@@ -81,7 +81,7 @@ def reasons(spark, path):
 
 def test_profile_files_apply_once_and_rejects_say_why(spark, awkward_dir, tmp_path):
     merged = upserts.run_profile_upsert(spark, awkward_dir, tmp_path).drop("outcome").collect()
-    lines = read_table(spark, awkward_dir, PROFILE_LINES)
+    lines = read_delivery(spark, awkward_dir, PROFILE_LINES)
     again = upserts.merge_profiles(read_profiles(spark, tmp_path), lines)
     assert_same_rows(again.rows, [(*row, "unchanged") for row in merged])
     assert reasons(spark, tmp_path / "quarantine" / "user_profiles") == {
@@ -98,7 +98,7 @@ def test_profile_files_apply_once_and_rejects_say_why(spark, awkward_dir, tmp_pa
 
 def test_quote_files_apply_once_and_rejects_say_why(spark, awkward_dir, tmp_path):
     upserts.run_rates_upsert(spark, awkward_dir, tmp_path)
-    lines = read_table(spark, awkward_dir, RATE_LINES).where("file_name LIKE 'yields%'")
+    lines = read_delivery(spark, awkward_dir, RATE_LINES).where("file_name LIKE 'yields%'")
     again = upserts.merge_quotes(read_yields(spark, tmp_path), lines)
     assert {row.outcome for row in again.rows.collect()} == {"unchanged"}
     assert reasons(spark, tmp_path / "quarantine" / "bank_rates") == {"20140805,1,2,3,4,5,6,7,x": "bad_rate"}

@@ -80,6 +80,12 @@ def test_fractions_are_added_exactly_before_truncating(spark, tmp_path):
     assert delivered.run_daily_fund_flow(spark, tmp_path).first().report_line == "20140801 1 -1"
 
 
+def test_the_reports_also_read_the_csv_form_of_the_tables(spark, tmp_path):
+    (tmp_path / "ledger.csv").write_text(f"{LEDGER_HEADER}\n1,20140301,250,,,,,,,\n")
+    (tmp_path / "user_profiles.csv").write_text("user_id,sex,city,constellation\n1,0,100,leo\n")
+    assert delivered.run_city_average_balance(spark, tmp_path).collect() == [(100, 250.0)]
+
+
 def test_active_users_are_counted_by_distinct_days_into_a_replaceable_file(spark, data, tmp_path):
     delivered.run_active_user_count(spark, data, tmp_path)
     assert (tmp_path / "active_users.txt").read_text() == "1"

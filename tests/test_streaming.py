@@ -49,6 +49,16 @@ def deliver(spark, tmp_path, configure):
     return add
 
 
+def test_a_running_stream_picks_up_new_files(deliver, tmp_path):
+    running = flows.start_daily_flow(deliver(record(1, "20140801", purchase=2)), tmp_path, every="1 second")
+    try:
+        deliver(record(None, "20140801", purchase=3))
+        running.queries[0].processAllAvailable()
+        assert running.table.read().collect() == [(date(2014, 8, 1), 2, 5, 0)]
+    finally:
+        running.stop()
+
+
 def test_a_user_is_announced_with_the_fifth_day_and_only_then(deliver, tmp_path):
     def announced(*days):
         stream = deliver(*[record(1, f"201408{day:02d}") for day in days])

@@ -54,9 +54,13 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
     job, result_path, shown = options.pop("job"), options.pop("result"), options.pop("show")
-    result = job(build_session(), **options)
+    try:
+        result = job(build_session(), **options)
+    except (FileExistsError, FileNotFoundError, IsADirectoryError, ValueError) as refusal:
+        parser.exit(1, f"{parser.prog}: {refusal}\n")
     if result_path:
         result = write_table(result, result_path)
     if shown:

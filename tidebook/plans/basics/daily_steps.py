@@ -9,7 +9,7 @@ from tidebook.models.daily import MARKET_FEATURES, daily_series, with_market_rat
 from tidebook.operators.series import date_spine, with_filled_lags, with_lags
 from tidebook.periods import Period
 from tidebook.plans.reports import delivered, standard
-from tidebook.sources.readers import read_ledger, read_rates, read_table, read_yields
+from tidebook.sources.readers import read_delivery, read_ledger, read_rates, read_yields
 from tidebook.sources.records import dated, with_quotes
 from tidebook.sources.schemas import LEDGER_LINES
 
@@ -62,6 +62,6 @@ def run_fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_join_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set the loaded daily totals beside those still in delivered files, on the days both have."""
-    pending = delivered.daily_fund_flow(read_table(spark, data_dir, LEDGER_LINES)).rows
+    pending = delivered.daily_fund_flow(read_delivery(spark, data_dir, LEDGER_LINES)).rows
     renamed = [F.col(f"daily_{flow}").alias(f"delivered_{flow}") for flow in FLOWS]
     return _series(spark, data_dir).join(pending.select("report_date", *renamed), "report_date")

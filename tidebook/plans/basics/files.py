@@ -11,7 +11,7 @@ from tidebook.models.daily import daily_series
 from tidebook.plans.analysis.grains import user_months
 from tidebook.plans.reports.delivered import POSITIONS
 from tidebook.sources.lines import drop_header_lines, positional_fields
-from tidebook.sources.readers import read_exported_csv, read_ledger, read_table
+from tidebook.sources.readers import read_delivery, read_exported_csv, read_ledger
 from tidebook.sources.records import dated, with_parsed_date
 from tidebook.sources.schemas import LEDGER_LINES
 from tidebook.sources.writers import (
@@ -26,12 +26,12 @@ from tidebook.storage.scratch import materialize, output_dir
 
 def run_drop_header_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ledger files' lines without their headers, wherever those are repeated."""
-    return drop_header_lines(read_table(spark, data_dir, LEDGER_LINES))
+    return drop_header_lines(read_delivery(spark, data_dir, LEDGER_LINES))
 
 
 def run_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the raw-line reports read from each line: user, date and both amounts."""
-    fields = positional_fields(read_table(spark, data_dir, LEDGER_LINES), POSITIONS)
+    fields = positional_fields(read_delivery(spark, data_dir, LEDGER_LINES), POSITIONS)
     amounts = {flow: parse_decimal(flow) for flow in FLOWS}
     return with_parsed_date(fields.drop("line_text")).withColumns(amounts)
 

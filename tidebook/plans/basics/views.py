@@ -11,7 +11,7 @@ from tidebook.functions.flows import FLOWS, gross_flow, net_flow, volume
 from tidebook.functions.numbers import parse_decimal, truncate
 from tidebook.periods import Period, compact
 from tidebook.sources.lines import named_fields
-from tidebook.sources.readers import read_ledger, read_table
+from tidebook.sources.readers import read_delivery, read_ledger
 from tidebook.sources.records import dated, with_compact_date
 from tidebook.sources.schemas import LEDGER_LINES
 
@@ -108,7 +108,7 @@ def run_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each delivered balance beside the number it is read as, null if it is not one."""
-    lines = named_fields(read_table(spark, data_dir, LEDGER_LINES), ["balance"])
+    lines = named_fields(read_delivery(spark, data_dir, LEDGER_LINES), ["balance"])
     return lines.where("NOT is_filler").select(
         "file_name",
         "line_no",

@@ -1,10 +1,8 @@
 """How well a forest predicts records that it has not seen."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook import defaults
@@ -12,7 +10,7 @@ from tidebook.concurrency import run_concurrently
 from tidebook.functions.flows import FLOWS
 from tidebook.models.cells import record_mean, record_rmse, to_cells
 from tidebook.models.encoding import RATE_FEATURES, FeatureSet
-from tidebook.models.learners import N_BINS, TrainingSet
+from tidebook.models.learners import TrainingSet
 from tidebook.operators.splits import TEST, TRAIN, holdout_side
 from tidebook.periods import Period
 from tidebook.plans.forecasts.forests import forest_forecast
@@ -24,16 +22,15 @@ from tidebook.storage.files import child
 from tidebook.storage.scratch import materialize, output_dir
 
 HOLDOUT_FEATURES = (FLOWS["redeem"], *RATE_COLUMNS)
-_QUANTILE_ERROR = 0.001
+_STEPS_PER_DOUBLING = 4
 
 
-def _with_bins(ledger: DataFrame, amount: str) -> DataFrame:
-    """Add ``<amount>_bin``: the quantile bin, which is all that a tree sees of a number anyway."""
-    levels = [step / N_BINS for step in range(1, N_BINS)]
-    # An edge just above each quantile gives a very common amount, such as 0, a bin that it ends.
-    edges = {q + 0.5 for q in ledger.approxQuantile(amount, levels, _QUANTILE_ERROR) or [0]}
-    splits = [-math.inf, *sorted(edges), math.inf]
-    return Bucketizer(splits=splits, inputCol=amount, outputCol=f"{amount}_bin").transform(ledger)
+def _size_step(amount: str) -> Column:
+    """The amount's step on a logarithmic scale, which keeps its order and bounds the number of cells.
+
+    A tree only compares a feature with a few thresholds, and these steps are finer than those.
+    """
+    return F.expr(f"signum({amount}) * floor({_STEPS_PER_DOUBLING} * log2(1 + abs(double({amount}))))")
 
 
 def split_cells(
@@ -47,25 +44,24 @@ def split_cells(
     if FLOWS["purchase"] in features:
         raise ValueError(f"the label {FLOWS['purchase']} must not be one of the features")
     amounts = [name for name in features if name in MONEY_COLUMNS]
-    ledger = star.ledger.dropna(subset=amounts)
-    for amount in amounts:
-        ledger = _with_bins(ledger, amount)
-    ledger = ledger.withColumn("side", holdout_side(F.rand(seed), weights))
-    binned = FeatureSet(numeric=tuple(f"{n}_bin" if n in amounts else n for n in features))
-    keys = ["side", *[f"{amount}_bin" for amount in amounts]]
-    cells = to_cells(star, star._replace(ledger=ledger).profiled(columns=()), keys, list(FLOWS))
-    return materialize(cells.dropna(subset=binned.names)), binned
+    steps = {f"{amount}_step": _size_step(amount) for amount in amounts}
+    ledger = star.ledger.dropna(subset=amounts).withColumn("side", holdout_side(F.rand(seed), weights))
+    records = star._replace(ledger=ledger).profiled(columns=()).withColumns(steps)
+    stepped = FeatureSet(numeric=tuple(f"{name}_step" if name in amounts else name for name in features))
+    cells = to_cells(star, records, ["side", *steps], list(FLOWS))
+    return materialize(cells.dropna(subset=stepped.names)), stepped
 
 
 def holdout_errors(cells: DataFrame, features: FeatureSet, seed: int) -> DataFrame:
     """One row: the sizes of the sides, and the test error of the forest and of the training mean."""
     training = TrainingSet(cells.where(F.col("side") == TRAIN), features)
     n_rows, mean = cells.agg(F.sum("n_rows"), record_mean("purchase")).first()
+    (label_sd,) = cells.agg(record_rmse("purchase", F.lit(mean))).first()
     unseen = training.encode(cells.where(F.col("side") == TEST))
     tested = training.fit_forest("purchase", seed).transform(unseen)
     return tested.agg(
         F.lit(n_rows).cast("bigint").alias("n_rows"),
-        F.lit(cells.agg(record_rmse("purchase", F.lit(mean))).first()[0]).alias("label_sd"),
+        F.lit(label_sd).alias("label_sd"),
         training.size("n_train"),
         F.zeroifnull(F.sum("n_rows")).alias("n_test"),
         record_rmse("purchase").alias("rmse"),
@@ -91,11 +87,11 @@ def run_forest_holdout(
     """
     path = child(output_dir(spark, out_dir), "forecast_from_rates")
     require_absent(spark, path)
-    cells, binned = split_cells(Star.read(spark, data_dir), features, weights, seed)
+    cells, stepped = split_cells(Star.read(spark, data_dir), features, weights, seed)
 
     def publish_forecast() -> None:
         past = cells.where(training.contains()).dropna(subset=RATE_FEATURES.names)
         publish_folder(forest_forecast(TrainingSet(past, RATE_FEATURES), horizon, seed), path)
 
-    errors, _ = run_concurrently(spark, lambda: holdout_errors(cells, binned, seed), publish_forecast)
+    errors, _ = run_concurrently(spark, lambda: holdout_errors(cells, stepped, seed), publish_forecast)
     return errors

@@ -17,7 +17,7 @@ from tidebook.sources.lines import (
     check_lines,
     rejected,
 )
-from tidebook.sources.readers import read_table
+from tidebook.sources.readers import read_delivery
 from tidebook.sources.schemas import LEDGER_LINES, LINE_TYPES, MONEY_COLUMNS, RECORD_TYPES, ddl
 from tidebook.storage.files import OwnFolder, child
 from tidebook.storage.scratch import output_dir
@@ -94,7 +94,7 @@ class LedgerStore:
 def _load_all(spark: SparkSession, data_dir: str, out_dir: str | None, runs: int = 1) -> LedgerStore:
     """Offer the store an ever larger share of the files, and all of them in the last run."""
     require_positive(runs=runs)
-    lines = read_table(spark, data_dir, LEDGER_LINES)
+    lines = read_delivery(spark, data_dir, LEDGER_LINES)
     store = LedgerStore(spark, child(output_dir(spark, out_dir), "ledger"))
     for run in range(1, runs):
         store.load(lines.where(stable_draw(0, "file_name") < run / runs))

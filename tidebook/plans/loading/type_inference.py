@@ -9,7 +9,7 @@ from tidebook.functions.delimited import unquote
 from tidebook.functions.numbers import ANY_DECIMAL, parse_integer
 from tidebook.operators.projection import with_column_once
 from tidebook.sources.lines import with_csv_fields
-from tidebook.sources.readers import read_table
+from tidebook.sources.readers import read_delivery
 from tidebook.sources.schemas import LEDGER_LINES, PROFILE_LINES, RATE_LINES
 
 # From narrowest to widest. A column has the widest type among its values.
@@ -52,9 +52,9 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 def run_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the column types of every ledger, profile and rate file from all its values."""
     inferred = [
-        infer_column_types(read_table(spark, data_dir, table)).select(
-            F.lit(table.name).alias("source_table"), "*"
+        infer_column_types(read_delivery(spark, data_dir, delivery)).select(
+            F.lit(delivery.name).alias("source_table"), "*"
         )
-        for table in (LEDGER_LINES, PROFILE_LINES, RATE_LINES)
+        for delivery in (LEDGER_LINES, PROFILE_LINES, RATE_LINES)
     ]
     return reduce(DataFrame.unionByName, inferred)

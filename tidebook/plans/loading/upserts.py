@@ -16,7 +16,7 @@ from tidebook.functions.dates import format_compact_date, parse_compact_date
 from tidebook.functions.numbers import parse_decimal, parse_integer
 from tidebook.operators.upsert import upsert
 from tidebook.sources.lines import Field, accepted, check_lines, rejected
-from tidebook.sources.readers import read_profiles, read_table
+from tidebook.sources.readers import read_delivery, read_profiles, read_table
 from tidebook.sources.records import all_quotes, with_parsed_date
 from tidebook.sources.schemas import PROFILE_LINES, PROFILES, RATE_LINES, RATES, YIELDS, Table
 from tidebook.sources.writers import require_absent, write_table
@@ -63,7 +63,7 @@ def merge_profiles(profiles: DataFrame, lines: DataFrame) -> Merge:
 
 def run_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the profile files into the register, keeping one row per user."""
-    merge = merge_profiles(read_profiles(spark, data_dir), read_table(spark, data_dir, PROFILE_LINES))
+    merge = merge_profiles(read_profiles(spark, data_dir), read_delivery(spark, data_dir, PROFILE_LINES))
     return _store(merge, PROFILES, output_dir(spark, out_dir))
 
 
@@ -83,7 +83,7 @@ def merge_quotes(stored: DataFrame, lines: DataFrame) -> Merge:
 
 def run_rates_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge new and restated quote files into the yield and rate tables, and show them by date."""
-    lines = read_table(spark, data_dir, RATE_LINES)
+    lines = read_delivery(spark, data_dir, RATE_LINES)
     out_dir = output_dir(spark, out_dir)
 
     def update(feed: tuple[str, Table]) -> DataFrame:

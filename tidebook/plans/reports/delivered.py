@@ -23,7 +23,7 @@ from tidebook.sources.lines import (
     named_fields,
     positional_fields,
 )
-from tidebook.sources.readers import read_table
+from tidebook.sources.readers import read_delivery
 from tidebook.sources.schemas import LEDGER_LINES, LINE_COLUMNS, PROFILE_LINES
 from tidebook.sources.writers import require_absent, write_number, write_table, write_text_folder
 from tidebook.storage.files import child
@@ -90,7 +90,7 @@ def run_daily_fund_flow(spark: SparkSession, data_dir: str, out_dir: str | None
     out_dir = output_dir(spark, out_dir)
     report_path, bad_path = child(out_dir, "daily_fund_flow"), child(out_dir, "bad_lines")
     require_absent(spark, report_path, bad_path)
-    report, bad_lines = daily_fund_flow(read_table(spark, data_dir, LEDGER_LINES))
+    report, bad_lines = daily_fund_flow(read_delivery(spark, data_dir, LEDGER_LINES))
     write_table(bad_lines, bad_path)
     write_text_folder(report.select("report_line"), report_path)
     return report
@@ -121,7 +121,7 @@ def run_active_user_count(
 ) -> DataFrame:
     """Count a month's active users; write that and the bad line count as one-number files."""
     out_dir = output_dir(spark, out_dir)
-    report, bad_lines = active_user_count(read_table(spark, data_dir, LEDGER_LINES), month, min_days)
+    report, bad_lines = active_user_count(read_delivery(spark, data_dir, LEDGER_LINES), month, min_days)
     n_bad = bad_lines.count()
     log.info("ignored %d bad ledger lines", n_bad)
     write_number(spark, n_bad, child(out_dir, "bad_line_count.txt"))
@@ -151,8 +151,8 @@ def run_city_average_balance(
     spark: SparkSession, data_dir: str, *, day: date = defaults.BALANCE_DAY
 ) -> DataFrame:
     """Report each city's mean balance on one day from the ledger and profile files."""
-    ledger_lines = read_table(spark, data_dir, LEDGER_LINES)
-    return city_average_balance(ledger_lines, read_table(spark, data_dir, PROFILE_LINES), day)
+    ledger_lines = read_delivery(spark, data_dir, LEDGER_LINES)
+    return city_average_balance(ledger_lines, read_delivery(spark, data_dir, PROFILE_LINES), day)
 
 
 def city_top_users(
@@ -185,5 +185,5 @@ def run_city_top_users(
     ranks: int = defaults.TOP_RANKS,
 ) -> DataFrame:
     """Report each city's top users by a month's turnover from the ledger and profile files."""
-    ledger_lines = read_table(spark, data_dir, LEDGER_LINES)
-    return city_top_users(ledger_lines, read_table(spark, data_dir, PROFILE_LINES), month, ranks)
+    ledger_lines = read_delivery(spark, data_dir, LEDGER_LINES)
+    return city_top_users(ledger_lines, read_delivery(spark, data_dir, PROFILE_LINES), month, ranks)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidebook.operators.joins import lookup_join
-from tidebook.sources.schemas import LEDGER, LINE_TYPES, PROFILES, RATES, YIELDS, Table
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tidebook.sources.schemas import LEDGER, LINE_TYPES, PROFILES, RATES, YIELDS, Delivery, Table
 from tidebook.storage.files import SharedPath, child
 from tidebook.storage.scratch import materialize
 
@@ -45,7 +45,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
         .select("file_name", "split", (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    numbered = lookup_join(lines, shifts, ["file_name", "split"])
+    numbered = lookup_join(lines, shifts, ["file_name", "split"], allowance=SMALL_TABLE_BYTES)
     return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
 
 
@@ -72,18 +72,30 @@ def read_exported_csv(
     return reader.csv(str(path), multiLine=True, lineSep="\n", nullValue=never_a_value)
 
 
+def _first_present(spark: SparkSession, data_dir: str, *names: str) -> str:
+    for name in names:
+        if SharedPath(spark, child(data_dir, name)).exists():
+            return child(data_dir, name)
+    raise FileNotFoundError(f"{data_dir} has none of {', '.join(names)}")
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table from ``NAME.parquet`` or else ``NAME.csv``, each a file or a folder of files."""
-    parquet, csv = (child(data_dir, f"{table.name}.{suffix}") for suffix in ("parquet", "csv"))
-    if SharedPath(spark, parquet).exists():
-        return table.conform(spark.read.parquet(parquet))
-    if not SharedPath(spark, csv).exists():
-        raise FileNotFoundError(f"neither {parquet} nor {csv} exists")
-    if table.types == LINE_TYPES:
-        return read_lines(spark, csv)
-    rows = table.conform(read_csv(spark, csv))
+    path = _first_present(spark, data_dir, f"{table.name}.parquet", f"{table.name}.csv")
+    if path.endswith(".parquet"):
+        return table.conform(spark.read.parquet(path))
+    rows = table.conform(read_csv(spark, path))
     has_free_text = "memo" in rows.columns
-    return table.conform(read_csv(spark, csv, line_breaks=True)) if has_free_text else rows
+    return table.conform(read_csv(spark, path, line_breaks=True)) if has_free_text else rows
+
+
+def read_delivery(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
+    """Numbered lines from ``NAME.parquet``, or else from the files in ``NAME.csv`` or ``TABLE.csv``."""
+    own_table = [f"{delivery.table.name}.csv"] if delivery.table else []
+    path = _first_present(spark, data_dir, f"{delivery.name}.parquet", f"{delivery.name}.csv", *own_table)
+    if path.endswith(".parquet"):
+        return Table(delivery.name, LINE_TYPES).conform(spark.read.parquet(path))
+    return read_lines(spark, path)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

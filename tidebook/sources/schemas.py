@@ -100,6 +100,15 @@ PROFILES = Table(
 YIELDS = Table("fund_yields", {"mfd_date": "string", YIELD: "double"})
 RATES = Table("bank_rates", {"mfd_date": "string", **dict.fromkeys(TENORS, "double")})
 
-LEDGER_LINES = Table("ledger_lines", LINE_TYPES)
-PROFILE_LINES = Table("profile_lines", LINE_TYPES)
-RATE_LINES = Table("rate_lines", LINE_TYPES)
+
+@dataclass(frozen=True)
+class Delivery:
+    """Delivered CSV files, read as numbered lines, and the table whose own CSV form they are."""
+
+    name: str
+    table: Table | None = None
+
+
+LEDGER_LINES = Delivery("ledger_lines", LEDGER)
+PROFILE_LINES = Delivery("profile_lines", PROFILES)
+RATE_LINES = Delivery("rate_lines")

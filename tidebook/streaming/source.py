@@ -15,14 +15,16 @@ from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
 from tidebook.streaming.sinks import RunningStream, starting_with
 
-_REPLAY_BATCHES = len(defaults.LOAD_CUTOFFS) + 1
+_SCHEMA = ddl(LEDGER.types)
+_MIN_BATCHES = 3
+_MAX_FILES_PER_BATCH = 5000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 4 * 2**20
 
 
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in or below ``folder``, under the ledger's declared schema."""
-    reader = spark.readStream.schema(ddl(LEDGER.types)).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
@@ -41,28 +43,28 @@ def replay_ledger(
     """
     out_dir = output_dir(spark, out_dir)
     folder = child(data_dir, f"{LEDGER.name}.parquet")
-    stored = spark.read.parquet(folder) if SharedPath(spark, folder).is_folder() else None
-    if stored is None or not _is_streamable(stored):
-        folder, stored = _filed_by_load_batch(read_ledger(spark, data_dir), out_dir)
-    ledger = ledger_stream(spark, folder, max(len(stored.inputFiles()) // _REPLAY_BATCHES, 1))
+    if not _is_streamable(spark, folder):
+        folder = _file_by_load_batch(read_ledger(spark, data_dir), out_dir)
+    files = spark.read.schema(_SCHEMA).parquet(folder, recursiveFileLookup=True).inputFiles()
+    ledger = ledger_stream(spark, folder, min(max(len(files) // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH))
     useful = SharedPath(spark, folder).size() // _BYTES_PER_PARTITION + 1
     with starting_with(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}):
         running = start(ledger, out_dir, **parameters)
     return running.finish()
 
 
-def _is_streamable(stored: DataFrame) -> bool:
+def _is_streamable(spark: SparkSession, folder: str) -> bool:
     """Whether there are several files, and they hold every column themselves as declared."""
-    files = stored.inputFiles()
-    if len(files) < 2:
+    if not SharedPath(spark, folder).is_folder():
         return False
-    return LEDGER.types.items() <= set(stored.sparkSession.read.parquet(files[0]).dtypes)
+    stored = spark.read.parquet(folder, recursiveFileLookup=True)
+    return len(stored.inputFiles()) >= _MIN_BATCHES and LEDGER.types.items() <= set(stored.dtypes)
 
 
-def _filed_by_load_batch(ledger: DataFrame, out_dir: str) -> tuple[str, DataFrame]:
+def _file_by_load_batch(ledger: DataFrame, out_dir: str) -> str:
     schema = ddl({**dict(ledger.dtypes), "report_date": "string", "load_batch": "int"})
     inbox = StoredTable(ledger.sparkSession, child(out_dir, "inbox"), schema, ["load_batch"])
     if not inbox.batches():
         passed = [(F.col("loaded_at") >= utc_midnight(d)).cast("int") for d in defaults.LOAD_CUTOFFS]
         inbox.append(with_compact_date(ledger).withColumn("load_batch", sum(passed, 1)), "replay")
-    return child(inbox.path, *inbox.folders()), inbox.read()
+    return child(inbox.path, *inbox.folders())
