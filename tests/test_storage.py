@@ -46,6 +46,13 @@ def test_batches_append_and_replace(spark, table):
     assert reopened(table).batches() == ["first", "second", "3"]
 
 
+def test_an_existing_table_opens_without_its_schema(spark, table):
+    with pytest.raises(FileNotFoundError):
+        StoredTable(spark, table.path)
+    table.append(spark.range(1), "first")
+    assert StoredTable(spark, table.path).read().collect() == [(0,)]
+
+
 def test_a_failed_batch_leaves_the_table_as_it_was(spark, table):
     table.replace(spark.range(1), "good")
     with pytest.raises(PySparkException):

@@ -13,7 +13,6 @@ from tidebook.periods import Period
 from tidebook.plans.reports import standard
 from tidebook.sources.readers import read_ledger, read_profiles
 from tidebook.sources.records import dated, user_records
-from tidebook.sources.schemas import ddl
 from tidebook.storage.files import child
 from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
@@ -75,7 +74,7 @@ def run_report_batch_run(
     out_dir = output_dir(spark, out_dir)
 
     def finish(report: Report) -> DataFrame:
-        table = StoredTable(spark, child(out_dir, report.name), ddl(dict(report.rows.dtypes)))
+        table = StoredTable(spark, child(out_dir, report.name), report.rows.schema)
         label = f"{data_dir}: {report.parameters}"
         if table.batches()[-1:] != [label]:
             table.replace(report.rows, label)

@@ -37,15 +37,13 @@ class StoredTable:
     ask which batches are in. Of two writers racing for the same number, the second fails.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: Sequence[str] = ()
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self.schema = StructType.fromDDL(schema)
-        self._partition_by = list(partition_by)
         self._log: list[_Commit] = []
         self._written: list[OwnFolder] = []
+        schema = schema or self._stored_schema()
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batches(self) -> list[str]:
         """The labels of the applied batches, oldest first."""
@@ -63,9 +61,9 @@ class StoredTable:
         """The current rows; none before the first batch."""
         return read_folders(self.spark, self.path, self.folders(), self.schema)
 
-    def append(self, rows: DataFrame, batch: object) -> None:
-        """Add ``rows`` to the table."""
-        self._apply(rows, batch, replaces=False)
+    def append(self, rows: DataFrame, batch: object, **options: object) -> None:
+        """Add ``rows`` to the table, with any ``options`` for the Parquet writer."""
+        self._apply(rows, batch, replaces=False, **options)
 
     def replace(self, rows: DataFrame, batch: object) -> None:
         """Make ``rows``, which may derive from :meth:`read`, the whole table.
@@ -79,13 +77,18 @@ class StoredTable:
             folder.remove()
             self._written.remove(folder)
 
-    def _apply(self, rows: DataFrame, batch: object, replaces: bool) -> None:
+    def _stored_schema(self) -> StructType:
+        if not (folders := self.folders()):
+            raise FileNotFoundError(f"{self.path} holds no stored table; a new one needs a schema")
+        return self.spark.read.parquet(child(self.path, folders[-1])).schema
+
+    def _apply(self, rows: DataFrame, batch: object, replaces: bool, **options: object) -> None:
         number = len(self._read_log()) + 1
         folder = OwnFolder(self.spark, self.path, "version=v")
         typed = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
-        typed.write.mode("append").partitionBy(*self._partition_by).parquet(folder.path)
+        typed.write.mode("append").options(**options).parquet(folder.path)
         self._commit(number, _Commit(str(batch), folder.name, replaces))
         self._written.append(folder)
 

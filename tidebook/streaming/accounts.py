@@ -4,11 +4,14 @@ Each is a built-in aggregation, which reduces a hot account within every task be
 Profiles are joined after it, when each user is down to one row.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook import defaults
 from tidebook.functions.balances import latest_balance
+from tidebook.functions.flows import FLOWS
 from tidebook.operators.ranking import top_ranks
 from tidebook.periods import Period
 from tidebook.plans.analysis.grains import user_months
@@ -51,7 +54,8 @@ def run_stream_active_users(
     min_days: int = defaults.MIN_ACTIVE_DAYS,
 ) -> DataFrame:
     """Announce each user once per month, as soon as their records reach enough distinct days."""
-    return replay_ledger(spark, data_dir, out_dir, start_active_users, min_days=min_days)
+    start = partial(start_active_users, min_days=min_days)
+    return replay_ledger(spark, data_dir, out_dir, start, ["user_id", "report_date"])
 
 
 def start_city_balance(
@@ -84,8 +88,8 @@ def run_stream_city_balance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each city's total and mean current balance up to date while records stream in."""
-    profiles = read_profiles(spark, data_dir)
-    return replay_ledger(spark, data_dir, out_dir, start_city_balance, profiles=profiles)
+    start = partial(start_city_balance, profiles=read_profiles(spark, data_dir))
+    return replay_ledger(spark, data_dir, out_dir, start, ["user_id", "report_date", "loaded_at", "balance"])
 
 
 def start_city_top_users(
@@ -122,6 +126,5 @@ def run_stream_city_top_users(
 ) -> DataFrame:
     """Keep each city's turnover leaderboard current while records stream in."""
     profiles = read_profiles(spark, data_dir)
-    return replay_ledger(
-        spark, data_dir, out_dir, start_city_top_users, profiles=profiles, period=period, ranks=ranks
-    )
+    start = partial(start_city_top_users, profiles=profiles, period=period, ranks=ranks)
+    return replay_ledger(spark, data_dir, out_dir, start, ["user_id", "report_date", *FLOWS.values()])

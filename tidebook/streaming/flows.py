@@ -1,5 +1,7 @@
 """Flow totals per day, week and city. Their state is bounded by the calendar."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,6 @@ from tidebook.plans.analysis.by_city import city_daily_flows
 from tidebook.plans.reports.standard import daily_flow
 from tidebook.sources.readers import read_ledger, read_profiles
 from tidebook.sources.records import dated
-from tidebook.sources.schemas import ddl
 from tidebook.storage.files import child
 from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
@@ -25,17 +26,16 @@ _SECONDS_PER_DAY = 86_400
 
 def start_daily_flow(ledger: DataFrame, out_dir: str, every: str | None = None) -> RunningStream:
     """Keep each date's record count, purchases and redemptions in a stored table."""
-    schema = "report_date date, n_rows bigint, daily_purchase bigint, daily_redeem bigint"
-    table = StoredTable(ledger.sparkSession, child(out_dir, "live_daily_flow"), schema)
-    query = maintain(table, daily_flow(dated(ledger)), "complete", table.replace, every)
-    return RunningStream(table, [query])
+    totals = daily_flow(dated(ledger))
+    table = StoredTable(ledger.sparkSession, child(out_dir, "live_daily_flow"), totals.schema)
+    return RunningStream(table, [maintain(table, totals, "complete", table.replace, every)])
 
 
 def run_stream_daily_fund_flow(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Keep daily purchase and redemption totals current while records stream in."""
-    return replay_ledger(spark, data_dir, out_dir, start_daily_flow)
+    return replay_ledger(spark, data_dir, out_dir, start_daily_flow, ["report_date", *FLOWS.values()])
 
 
 def start_weekly_flow(
@@ -58,7 +58,7 @@ def start_weekly_flow(
         *[total(F.when(~late, F.col(amount))).alias(flow) for flow, amount in FLOWS.items()],
         *[total(F.when(late, F.col(amount))).alias(f"late_{flow}") for flow, amount in FLOWS.items()],
     )
-    table = StoredTable(ledger.sparkSession, child(out_dir, "live_weekly_flow"), ddl(dict(totals.dtypes)))
+    table = StoredTable(ledger.sparkSession, child(out_dir, "live_weekly_flow"), totals.schema)
     queries = [
         maintain(table, totals, "complete", table.replace, every),
         set_aside(records.where(late), child(out_dir, "late_records"), every),
@@ -74,7 +74,8 @@ def run_stream_weekly_flow(
     closes_after_days: int = WEEK_CLOSES_AFTER_DAYS,
 ) -> DataFrame:
     """Total each week's flows up to its cut-off, accounting apart for records that miss it."""
-    return replay_ledger(spark, data_dir, out_dir, start_weekly_flow, closes_after_days=closes_after_days)
+    start = partial(start_weekly_flow, closes_after_days=closes_after_days)
+    return replay_ledger(spark, data_dir, out_dir, start)
 
 
 def fixed_city_forecast(
@@ -82,7 +83,7 @@ def fixed_city_forecast(
 ) -> DataFrame:
     """Each city's weekday means over ``training``. Stored once, so a restart cannot move them."""
     means = weekday_means(city_daily_flows(ledger, profiles, training), ["city"])
-    table = StoredTable(ledger.sparkSession, child(out_dir, "city_forecast"), ddl(dict(means.dtypes)))
+    table = StoredTable(ledger.sparkSession, child(out_dir, "city_forecast"), means.schema)
     if not table.batches():
         table.replace(means, training)
     return table.read()
@@ -145,6 +146,5 @@ def run_stream_forecast_monitor(
     out_dir = output_dir(spark, out_dir)
     profiles = read_profiles(spark, data_dir)
     forecast = fixed_city_forecast(read_ledger(spark, data_dir), profiles, out_dir, training)
-    return replay_ledger(
-        spark, data_dir, out_dir, start_forecast_monitor, profiles=profiles, forecast=forecast, period=period
-    )
+    start = partial(start_forecast_monitor, profiles=profiles, forecast=forecast, period=period)
+    return replay_ledger(spark, data_dir, out_dir, start, ["user_id", "report_date", *FLOWS.values()])

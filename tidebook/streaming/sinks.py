@@ -45,7 +45,7 @@ class RunningStream:
 
 
 @contextmanager
-def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def starting_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
     """Queries started in this block keep these settings, while the session gets its own back."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:

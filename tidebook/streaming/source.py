@@ -1,12 +1,10 @@
 """The ledger as a stream."""
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tidebook import defaults
-from tidebook.functions.dates import utc_midnight
 from tidebook.sources.readers import read_ledger
 from tidebook.sources.records import with_compact_date
 from tidebook.sources.schemas import LEDGER, ddl
@@ -19,7 +17,7 @@ _SCHEMA = ddl(LEDGER.types)
 _MIN_BATCHES = 3
 _MAX_FILES_PER_BATCH = 5000
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 4 * 2**20
+_BYTES_PER_PARTITION = 2 * 2**20
 
 
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -32,39 +30,40 @@ def replay_ledger(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
-    start: Callable[..., RunningStream],
-    **parameters: object,
+    start: Callable[[DataFrame, str], RunningStream],
+    columns: Sequence[str] = tuple(LEDGER.types),
 ) -> DataFrame:
     """Stream a data folder's ledger through a ``start_*`` job in several batches; return its table.
 
-    A folder of Parquet files with the declared types is streamed where it lies. Any other ledger,
-    such as a single file, is first filed by load batch under ``out_dir``, once. Spark cannot merge
-    a stream's partitions as it runs, so a small ledger is given fewer than the session has.
+    A folder of Parquet files is streamed where it lies. Of any other ledger, such as a single file,
+    the ``columns`` that the job reads are first cut into files under ``out_dir``, once. Spark cannot
+    merge a stream's partitions as it runs, so a small ledger is given fewer than the session has.
     """
     out_dir = output_dir(spark, out_dir)
     folder = child(data_dir, f"{LEDGER.name}.parquet")
-    if not _is_streamable(spark, folder):
-        folder = _file_by_load_batch(read_ledger(spark, data_dir), out_dir)
+    if not _is_streamable(spark, folder, columns):
+        folder = _cut_into_files(with_compact_date(read_ledger(spark, data_dir)).select(*columns), out_dir)
     files = spark.read.schema(_SCHEMA).parquet(folder, recursiveFileLookup=True).inputFiles()
     ledger = ledger_stream(spark, folder, min(max(len(files) // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH))
     useful = SharedPath(spark, folder).size() // _BYTES_PER_PARTITION + 1
-    with starting_with(spark, {_PARTITIONS: str(min(useful, int(spark.conf.get(_PARTITIONS))))}):
-        running = start(ledger, out_dir, **parameters)
+    with starting_with(spark, {_PARTITIONS: min(useful, int(spark.conf.get(_PARTITIONS)))}):
+        running = start(ledger, out_dir)
     return running.finish()
 
 
-def _is_streamable(spark: SparkSession, folder: str) -> bool:
-    """Whether there are several files, and they hold every column themselves as declared."""
+def _is_streamable(spark: SparkSession, folder: str, columns: Sequence[str]) -> bool:
+    """Whether there are several files, and they themselves hold the columns as declared."""
     if not SharedPath(spark, folder).is_folder():
         return False
     stored = spark.read.parquet(folder, recursiveFileLookup=True)
-    return len(stored.inputFiles()) >= _MIN_BATCHES and LEDGER.types.items() <= set(stored.dtypes)
+    as_declared = {(name, LEDGER.types[name]) for name in columns} <= set(stored.dtypes)
+    return as_declared and len(stored.inputFiles()) >= _MIN_BATCHES
 
 
-def _file_by_load_batch(ledger: DataFrame, out_dir: str) -> str:
-    schema = ddl({**dict(ledger.dtypes), "report_date": "string", "load_batch": "int"})
-    inbox = StoredTable(ledger.sparkSession, child(out_dir, "inbox"), schema, ["load_batch"])
+def _cut_into_files(ledger: DataFrame, out_dir: str) -> str:
+    """The folder of the files. Jobs that share ``out_dir`` share it if they read the same columns."""
+    inbox = StoredTable(ledger.sparkSession, child(out_dir, "inbox", "-".join(ledger.columns)), ledger.schema)
     if not inbox.batches():
-        passed = [(F.col("loaded_at") >= utc_midnight(d)).cast("int") for d in defaults.LOAD_CUTOFFS]
-        inbox.append(with_compact_date(ledger).withColumn("load_batch", sum(passed, 1)), "replay")
+        rows_per_file = math.ceil(ledger.count() / _MIN_BATCHES)
+        inbox.append(ledger, "replay", maxRecordsPerFile=rows_per_file)
     return child(inbox.path, *inbox.folders())
