@@ -1,0 +1 @@
+"""Tests of the library, and their helpers."""

@@ -16,6 +16,7 @@ from tidebook.operators.ordered import running_totals, sort_evenly, with_previou
 from tidebook.operators.ranking import top_ranks, with_dense_rank
 from tidebook.operators.series import fill_gaps
 from tidebook.operators.skew import split_hot_rows
+from tidebook.operators.splits import load_batches
 from tidebook.periods import Period
 
 N_ROWS = 3000
@@ -48,6 +49,11 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, how):
     assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how).collect())
 
 
+def test_a_salted_join_matches_keys_of_different_widths(spark, skewed):
+    lookup = spark.range(5).selectExpr("int(id) AS key")
+    assert_same_rows(lookup_join(skewed, lookup, "key"), skewed.join(lookup, "key").collect())
+
+
 def test_a_salted_join_spreads_even_exact_copies(spark, skewed):
     copies = skewed.where("key = 0").select("key")
     joined = lookup_join(copies, spark.range(5).toDF("key"), "key")
@@ -81,9 +87,8 @@ def test_previous_values_carry_across_blocks_even_when_null(skewed):
 
 
 def test_rows_tied_in_order_share_their_running_sum(skewed):
-    rows = skewed.dropna()
-    expected = rows.select("*", F.sum("id").over(Window.partitionBy("key").orderBy("value")))
-    assert_same_rows(with_running_sum(rows, ["key"], ["value"], "id", "sum"), expected.collect())
+    expected = skewed.select("*", F.sum("id").over(Window.partitionBy("key").orderBy("value")))
+    assert_same_rows(with_running_sum(skewed, ["key"], ["value"], "id", "sum"), expected.collect())
 
 
 def test_dense_ranks_keep_ties_and_put_null_last(skewed):
@@ -93,6 +98,12 @@ def test_dense_ranks_keep_ties_and_put_null_last(skewed):
     assert_same_rows(top_ranks(skewed, ["key"], "value", 3), expected.where("rank <= 3").collect())
 
 
+def test_load_batches_hold_every_row_once(spark):
+    times = "NULL, TIMESTAMP'2014-07-31 23:59:59Z', TIMESTAMP'2014-08-01 00:00:00Z'"
+    batches = load_batches(spark.sql(f"SELECT explode(array({times})) AS loaded_at"), [date(2014, 8, 1)])
+    assert {number: rows.count() for number, rows in batches.items()} == {1: 2, 2: 1}
+
+
 def test_gaps_are_filled_before_between_and_after(spark):
     series = spark.createDataFrame(
         [(None, date(2014, 1, 2), 5), (None, date(2014, 1, 4), 7)], "city int, report_date date, n long"

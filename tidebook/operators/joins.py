@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.skew import hot_keys, key_hash
@@ -65,9 +65,15 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str)
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.join(lookup, keys, how)
-    spread_by_hash = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
-    hashed = key_hash(keys)
-    spread = F.when(hashed.isin(*hot), spread_by_hash[hashed]).otherwise(1)
-    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), spread))
-    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), spread - 1)))
+    pieces_by_hash = F.expr(f"map({', '.join(f'{key}L, {n}' for key, n in hot.items())})")
+    row_types = dict(rows.dtypes)
+
+    def pieces(side: DataFrame) -> Column:
+        # A hash depends on the type, so both sides hash their keys as the types of the rows.
+        types = dict(side.dtypes)
+        hashed = key_hash([k if types[k] == row_types[k] else F.col(k).try_cast(row_types[k]) for k in keys])
+        return F.when(hashed.isin(*hot), pieces_by_hash[hashed]).otherwise(1)
+
+    salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), pieces(rows)))
+    copied = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces(lookup) - 1)))
     return salted.join(copied, [*keys, _SALT], how).drop(_SALT)

@@ -15,6 +15,7 @@ from tidebook.operators.skew import split_hot_rows
 from tidebook.storage.scratch import materialize
 
 _BLOCK = "_block"
+_STEP = "_step"
 
 
 def sort_evenly(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
@@ -75,7 +76,7 @@ def with_previous(
 def with_running_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
-    """Add the group's sum of ``value`` so far; rows tied in order share it. No input may be null.
+    """Add the group's sum of ``value`` so far; tied rows share it. Values must not be null.
 
     Ordinary groups take one shuffle and a window. Hot groups are reduced to one step per place in
     the order, summed in blocks, and looked up again by their rows.
@@ -85,5 +86,6 @@ def with_running_sum(
     if hot is None:
         return result
     steps = hot.groupBy(*keys, *order).agg(F.sum(value).alias(value))
-    sums = materialize(running_totals(steps, keys, order, {name: F.col(value)}).drop(value))
-    return result.unionByName(lookup_join(hot, sums, [*keys, *order]))
+    step = F.struct(*keys, *order).alias(_STEP)
+    sums = materialize(running_totals(steps, keys, order, {name: F.col(value)}).select(step, name))
+    return result.unionByName(lookup_join(hot.select("*", step), sums, _STEP).drop(_STEP))

@@ -13,7 +13,7 @@ _SAMPLED_ROWS_AT_THRESHOLD = 100
 _PIECES_PER_PARTITION = 8
 
 
-def key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[Column | str]) -> Column:
     """What identifies a hot key. A collision only sends an ordinary key down the hot route."""
     return F.xxhash64(*keys)
 

@@ -19,10 +19,13 @@ def holdout_side(draw: Column, weights: Sequence[float]) -> Column:
 
 
 def load_batches(ledger: DataFrame, cutoffs: Sequence[date]) -> dict[int, DataFrame]:
-    """The ledger's rows by load batch, numbered from 1. A batch starts at each cutoff (UTC)."""
+    """The ledger's rows by load batch, numbered from 1.
+
+    A batch starts at midnight UTC on each cutoff. Rows without a load time are in the first.
+    """
     if list(cutoffs) != sorted(set(cutoffs)):
         raise ValueError("load cutoffs must be strictly ascending")
     loaded_at = F.col("loaded_at")
     starts = [F.lit(True), *[loaded_at >= utc_midnight(day) for day in cutoffs]]
-    ends = [*[loaded_at < utc_midnight(day) for day in cutoffs], F.lit(True)]
+    ends = [*[loaded_at.isNull() | (loaded_at < utc_midnight(day)) for day in cutoffs], F.lit(True)]
     return {n: ledger.where(start & end) for n, (start, end) in enumerate(zip(starts, ends), 1)}

@@ -50,7 +50,7 @@ def start_weekly_flow(
     record's own load time, so unlike a watermark it does not depend on the order of arrival.
     """
     closes_at = f"(bigint(unix_date(week_start)) + {closes_after_days}) * {_SECONDS_PER_DAY}"
-    late = F.expr(f"unix_seconds(loaded_at) >= {closes_at}")
+    late = F.expr(f"(unix_seconds(loaded_at) >= {closes_at}) IS TRUE")
     records = dated(ledger).select("*", week_start())
     totals = records.groupBy("week_start").agg(
         F.count_if(~late).alias("n_on_time"),
