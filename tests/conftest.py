@@ -12,6 +12,15 @@ from tests.builders import write_tables
 from tidebook.operators.skew import HOT_KEY_ROWS
 from tidebook.session import build_session
 
+# These send small data down the routes of large data: shuffle joins, hot keys and many blocks.
+AT_SCALE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.files.maxPartitionBytes": "32768",
+    "spark.sql.files.openCostInBytes": "4096",
+    HOT_KEY_ROWS: "200",
+}
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -47,16 +56,7 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def at_scale(configure: Callable[[dict[str, str]], None]) -> None:
-    """Send small data down the routes of large data: no broadcasts, hot keys and many blocks."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.files.maxPartitionBytes": "32768",
-            "spark.sql.files.openCostInBytes": "4096",
-            HOT_KEY_ROWS: "200",
-        }
-    )
+    configure(AT_SCALE)
 
 
 @pytest.fixture(scope="session")

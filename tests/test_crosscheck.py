@@ -1,8 +1,14 @@
-"""Every job that SQL can state gives the same result as DuckDB."""
+"""Every job that SQL can state gives the same result as DuckDB.
+
+Each runs on the sample tables, and on odd rows by the routes of large data in a time zone far from UTC.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.conftest import AT_SCALE
 from tidebook.catalog import jobs
 from tidebook.crosscheck import crosscheck_sql
 
@@ -10,13 +16,28 @@ JOBS = jobs()
 STATEMENTS = crosscheck_sql()
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, tiny_dir, name):
-    assert_matches_sql(JOBS[name](spark, tiny_dir), STATEMENTS[name], tiny_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, tiny_dir, awkward_dir):
+    """The selected comparisons, started side by side, each in a session of its own."""
+    setups = {
+        "sample": (tiny_dir, {}),
+        "odd": (awkward_dir, AT_SCALE | {"spark.sql.session.timeZone": "America/Los_Angeles"}),
+    }
+
+    def compare(name, tables):
+        data_dir, settings = setups[tables]
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        assert_matches_sql(JOBS[name](session, data_dir), STATEMENTS[name], data_dir)
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("tables", ["sample", "odd"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_rows_by_the_routes_of_large_data_far_from_utc(spark, awkward_dir, configure, name):
-    configure({"spark.sql.session.timeZone": "America/Los_Angeles"})
-    assert_matches_sql(JOBS[name](spark, awkward_dir), STATEMENTS[name], awkward_dir)
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -51,6 +51,13 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(spark, awkward_dir, tm
     assert_matches_sql(job(spark, awkward_dir, tmp_path), crosscheck_sql()[name], awkward_dir)
 
 
+@pytest.mark.usefixtures("at_scale")
+@pytest.mark.parametrize("name", ["daily_fund_flow", "ledger_resumable_load", "ledger_rates_asof"])
+def test_even_headers_and_calendars_need_no_broadcast(spark, awkward_dir, monkeypatch, name):
+    monkeypatch.setattr("tidebook.operators.joins.fits_broadcast", lambda frame, allowance: False)
+    assert_matches_sql(jobs()[name](spark, awkward_dir), crosscheck_sql()[name], awkward_dir)
+
+
 def test_rows_of_a_stopped_load_are_never_read(spark, awkward_dir, tmp_path):
     with stop_before_commit(), pytest.raises(Stop):
         run_ledger_ingest(spark, awkward_dir, tmp_path)

@@ -14,7 +14,7 @@ from tests.compare import assert_same_rows
 from tidebook import NothingToTrainOn, Period
 from tidebook.defaults import HORIZON, RECORD_TRAINING, TUNING_TRAINING, TUNING_VALIDATION
 from tidebook.functions.flows import FLOWS
-from tidebook.models.cells import record_rmse
+from tidebook.models.cells import coarsen, record_rmse, to_cells, training_cells
 from tidebook.models.encoding import ONE_HOT_FEATURES, PROFILE_FEATURES, FeatureSet
 from tidebook.models.learners import TrainingSet
 from tidebook.plans.basics import model_steps
@@ -50,6 +50,13 @@ def test_a_tree_on_cells_is_the_tree_on_records(spark, tiny_dir):
     assert error == pytest.approx(plain.rmse(label - prediction for label, prediction in expected))
 
 
+def test_coarsened_cells_equal_those_made_from_the_records(spark, awkward_dir):
+    star = Star.read(spark, awkward_dir)
+    fine = to_cells(star, star.profiled(PROFILE_COLUMNS), PROFILE_COLUMNS, list(FLOWS))
+    direct = training_cells(star, ONE_HOT_FEATURES, list(FLOWS), None)
+    assert_same_rows(coarsen(fine, ONE_HOT_FEATURES).select(*direct.columns), direct.collect(), 1e-6)
+
+
 def test_a_seed_gives_one_forest_however_the_ledger_is_partitioned(spark, tiny_dir):
     star = Star.read(spark, tiny_dir)
     shuffled = star._replace(ledger=star.ledger.repartition(5))
@@ -136,6 +143,28 @@ def test_forest_forecasts(spark, small_dir, tmp_path, job, features):
         job(spark, small_dir, training=Period.month(2001, 1))
 
 
+def test_a_forest_forecast_does_not_look_ahead(spark, awkward_dir):
+    star = Star.read(spark, awkward_dir)
+    quotes = [table.where("mfd_date < '201409'") for table in (star.yields, star.rates)]
+    past = Star(star.ledger.where("report_date < '201409'"), star.profiles, *quotes)
+
+    def forecast(tables):
+        training = TrainingSet.of_records(tables, ONE_HOT_FEATURES, list(FLOWS), RECORD_TRAINING)
+        return forests.forest_forecast(training, HORIZON, seed=1).collect()
+
+    assert_same_rows(forecast(star), forecast(past))
+
+
+def test_constant_amounts_give_no_importance_and_an_exact_forecast(spark, redundant_dir):
+    star = Star.read(spark, redundant_dir)
+    flat = star._replace(ledger=star.ledger.withColumn(LABEL, F.lit(50)))
+    shares = record_models.feature_importance(flat, RECORD_TRAINING, seed=1)
+    assert {row.importance for row in shares.collect()} == {0}
+    training = TrainingSet.of_records(flat, PROFILE_FEATURES, list(FLOWS), RECORD_TRAINING)
+    forecast = forests.forest_forecast(training, HORIZON, seed=1)
+    assert {day[1:] for day in forecast.collect()} == {(300, 0, 24, 0, 0)}
+
+
 def test_the_all_days_forest_is_closer_to_the_held_out_month(spark, small_dir):
     actual = {row["day"]: row for row in plain.within(plain.fund(small_dir).series(), HORIZON)}
 

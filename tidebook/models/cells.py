@@ -47,11 +47,32 @@ def training_cells(
     return to_cells(star, records, features.categorical, flows).dropna(subset=features.names)
 
 
+def coarsen(cells: DataFrame, features: FeatureSet) -> DataFrame:
+    """The cells of ``features`` from finer cells of both flows, without reading the records again."""
+    statistics = [
+        column
+        for flow in FLOWS
+        for column in (
+            record_mean(flow).alias(flow),
+            F.sum(f"{flow}_sum").alias(f"{flow}_sum"),
+            record_variance(flow).alias(f"{flow}_variance"),
+        )
+    ]
+    complete = cells.dropna(subset=features.names)
+    return complete.groupBy("report_date", *features.names).agg(F.sum("n_rows").alias("n_rows"), *statistics)
+
+
 def record_mean(flow: str) -> Column:
     """Aggregate over cells: the mean of the flow over their records."""
     return F.expr(f"try_divide(sum({flow}_sum), sum(n_rows))")
 
 
+def record_variance(flow: str) -> Column:
+    """Aggregate over cells: the population variance of the flow over their records."""
+    mean_square = F.expr(f"try_divide(sum(n_rows * ({flow}_variance + {flow} * {flow})), sum(n_rows))")
+    return F.abs(mean_square - record_mean(flow) ** 2)
+
+
 def record_rmse(flow: str, prediction: Column | None = None) -> Column:
     """Aggregate over cells: the root mean squared error over their records."""
     miss = F.col(flow) - (F.col("prediction") if prediction is None else prediction)

@@ -14,6 +14,7 @@ from tidebook.models.encoding import (
     ONE_HOT_FEATURES,
     PROFILE_FEATURES,
     RATE_FEATURES,
+    FeatureSet,
     fit_encoder,
     index_categories,
     one_hot_slots,
@@ -92,6 +93,10 @@ def run_evaluate_rmse(
     )
 
 
+def _purchases(spark: SparkSession, data_dir: str, features: FeatureSet, period: Period) -> TrainingSet:
+    return TrainingSet.of_records(Star.read(spark, data_dir), features, ["purchase"], period)
+
+
 def _fit_by(scored_cells: DataFrame, *keys: str) -> DataFrame:
     return scored_cells.groupBy(*keys).agg(
         F.sum("n_rows").alias("n_rows"),
@@ -105,8 +110,8 @@ def run_fit_stages(
     spark: SparkSession, data_dir: str, *, training: Period = defaults.RECORD_TRAINING
 ) -> DataFrame:
     """Fit encoders and a linear model as one unit, and show its fit per sex and star sign."""
-    cells = TrainingSet.of_records(Star.read(spark, data_dir), ONE_HOT_FEATURES, ["purchase"], training)
-    return _fit_by(cells.fit_linear("purchase").transform(cells.cells), *ONE_HOT_FEATURES.one_hot)
+    purchases = _purchases(spark, data_dir, ONE_HOT_FEATURES, training)
+    return _fit_by(purchases.fit_linear("purchase").transform(purchases.cells), *ONE_HOT_FEATURES.one_hot)
 
 
 def run_fit_forest(
@@ -117,5 +122,5 @@ def run_fit_forest(
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Fit the purchase forest, and show its fit to the training records of each city."""
-    cells = TrainingSet.of_records(Star.read(spark, data_dir), PROFILE_FEATURES, ["purchase"], training)
-    return _fit_by(cells.fit_forest("purchase", seed).transform(cells.cells), "city")
+    purchases = _purchases(spark, data_dir, PROFILE_FEATURES, training)
+    return _fit_by(purchases.fit_forest("purchase", seed).transform(purchases.cells), "city")

@@ -9,7 +9,8 @@ from tidebook import defaults
 from tidebook.concurrency import run_concurrently
 from tidebook.functions.flows import FLOWS
 from tidebook.functions.numbers import root_mean_square
-from tidebook.models.daily import daily_series
+from tidebook.models.cells import coarsen, to_cells
+from tidebook.models.daily import daily_series, require_adjoining
 from tidebook.models.encoding import ONE_HOT_FEATURES, PROFILE_FEATURES, FeatureSet
 from tidebook.models.learners import TrainingSet
 from tidebook.periods import Period
@@ -17,28 +18,31 @@ from tidebook.plans.forecasts.forests import forest_forecast
 from tidebook.plans.forecasts.fund_wide import linear_horizon_forecast, weekday_forecast
 from tidebook.plans.forecasts.publishing import publish_file
 from tidebook.sources.records import Star
+from tidebook.sources.schemas import PROFILE_COLUMNS
 from tidebook.storage.files import child
 from tidebook.storage.scratch import materialize, output_dir
 
 
-def all_forecasts(star: Star, training: Period, horizon: Period, seed: int) -> DataFrame:
+def all_forecasts(star: Star, series: DataFrame, training: Period, horizon: Period, seed: int) -> DataFrame:
     """Per ``model`` and horizon day: both flows, from data up to the end of ``training`` only.
 
-    The daily models learn from ``training``, the forests from all history up to its end.
+    The daily models learn from ``training`` in the daily ``series``. The forests learn from all
+    history up to its end, and share one pass over the records.
     """
+    records = star.profiled(PROFILE_COLUMNS, Period.through(training.end))
+    cells = materialize(to_cells(star, records, PROFILE_COLUMNS, list(FLOWS)))
 
     def forest(features: FeatureSet) -> DataFrame:
-        cells = TrainingSet.of_records(star, features, list(FLOWS), Period.through(training.end))
-        return forest_forecast(cells, horizon, seed)
+        return forest_forecast(TrainingSet(materialize(coarsen(cells, features)), features), horizon, seed)
 
-    ledger, _, yields, rates = star
+    day_ledger = series.withColumnsRenamed(FLOWS)
     models = {
-        "linear": partial(linear_horizon_forecast, ledger, yields, rates, training, horizon),
-        "weekday": partial(weekday_forecast, ledger, training, horizon),
+        "linear": partial(linear_horizon_forecast, day_ledger, star.yields, star.rates, training, horizon),
+        "weekday": partial(weekday_forecast, day_ledger, training, horizon),
         "forest": partial(forest, PROFILE_FEATURES),
         "forest_encoded": partial(forest, ONE_HOT_FEATURES),
     }
-    forecasts = run_concurrently(ledger.sparkSession, *models.values())
+    forecasts = run_concurrently(series.sparkSession, *models.values())
     named = [
         forecast.select(F.lit(name).alias("model"), "report_date", *FLOWS)
         for name, forecast in zip(models, forecasts)
@@ -80,9 +84,11 @@ def run_forecast_model_comparison(
     seed: int = defaults.SEED,
 ) -> DataFrame:
     """Score four forecasts against the actual totals, and publish the best as one CSV file."""
+    require_adjoining(training, horizon)
     star = Star.read(spark, data_dir)
-    forecasts = materialize(all_forecasts(star, training, horizon, seed))
-    scores = materialize(score_forecasts(forecasts, daily_series(star.ledger, horizon)))
+    series = materialize(daily_series(star.ledger, Period.through(horizon.end)))
+    forecasts = materialize(all_forecasts(star, series, training, horizon, seed))
+    scores = materialize(score_forecasts(forecasts, series))
     if best := scores.where("chosen").first():
         path = child(output_dir(spark, out_dir), "forecast_best.csv")
         publish_file(forecasts.where(F.col("model") == best.model), path, header=False)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidebook import defaults
 from tidebook.concurrency import run_concurrently
 from tidebook.functions.flows import FLOWS
-from tidebook.models.cells import record_mean, record_rmse, to_cells
+from tidebook.models.cells import coarsen, record_rmse, record_variance, to_cells
 from tidebook.models.encoding import RATE_FEATURES, FeatureSet
 from tidebook.models.learners import TrainingSet
 from tidebook.operators.splits import TEST, TRAIN, holdout_side
@@ -55,8 +55,7 @@ def split_cells(
 def holdout_errors(cells: DataFrame, features: FeatureSet, seed: int) -> DataFrame:
     """One row: the sizes of the sides, and the test error of the forest and of the training mean."""
     training = TrainingSet(cells.where(F.col("side") == TRAIN), features)
-    n_rows, mean = cells.agg(F.sum("n_rows"), record_mean("purchase")).first()
-    (label_sd,) = cells.agg(record_rmse("purchase", F.lit(mean))).first()
+    n_rows, label_sd = cells.agg(F.sum("n_rows"), F.sqrt(record_variance("purchase"))).first()
     unseen = training.encode(cells.where(F.col("side") == TEST))
     tested = training.fit_forest("purchase", seed).transform(unseen)
     return tested.agg(
@@ -90,7 +89,7 @@ def run_forest_holdout(
     cells, stepped = split_cells(Star.read(spark, data_dir), features, weights, seed)
 
     def publish_forecast() -> None:
-        past = cells.where(training.contains()).dropna(subset=RATE_FEATURES.names)
+        past = coarsen(cells.where(training.contains()), RATE_FEATURES)
         publish_folder(forest_forecast(TrainingSet(past, RATE_FEATURES), horizon, seed), path)
 
     errors, _ = run_concurrently(spark, lambda: holdout_errors(cells, stepped, seed), publish_forecast)
