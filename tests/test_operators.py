@@ -98,6 +98,12 @@ def test_dense_ranks_keep_ties_and_put_null_last(skewed):
     assert_same_rows(top_ranks(skewed, ["key"], "value", 3), expected.where("rank <= 3").collect())
 
 
+def test_a_huge_tie_for_first_place_stays_spread_out(skewed):
+    leaders = top_ranks(skewed.selectExpr("id", "0 AS key", "0 AS value"), ["key"], "value", 1)
+    assert leaders.count() == N_ROWS
+    assert largest_partition(leaders) <= N_ROWS * 2 / 3
+
+
 def test_load_batches_hold_every_row_once(spark):
     times = "NULL, TIMESTAMP'2014-07-31 23:59:59Z', TIMESTAMP'2014-08-01 00:00:00Z'"
     batches = load_batches(spark.sql(f"SELECT explode(array({times})) AS loaded_at"), [date(2014, 8, 1)])

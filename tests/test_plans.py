@@ -56,5 +56,6 @@ def test_shuffles_are_few_and_all_work_stays_in_the_jvm(plan, name, shuffles):
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
-def test_leaders_are_picked_before_the_shuffle(plan):
-    assert re.search("WindowGroupLimit .*Partial", plan("city_top_users"))
+def test_leaders_are_picked_before_the_shuffle(plan, monkeypatch):
+    monkeypatch.setattr("tidebook.operators.ranking.materialize", lambda frame: frame)
+    assert re.search(r"WindowGroupLimit \[city#\d+, _piece.*Partial", plan("city_top_users"))

@@ -7,7 +7,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.compare import assert_same_rows
-from tidebook.storage.scratch import CHECKPOINT_DIR, materialize, scratch_root
+from tidebook.storage.files import SharedPath
+from tidebook.storage.scratch import CHECKPOINT_DIR, materialize, scratch_root, scratch_scope
 from tidebook.storage.stored_table import StoredTable
 
 
@@ -25,6 +26,15 @@ def test_scratch_tables_go_to_the_sessions_checkpoint_folder(spark):
     assert scratch_root(spark).removeprefix("file:") in file
 
 
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        (file, *_) = materialize(spark.range(3)).inputFiles()
+        assert SharedPath(spark, file).exists()
+    assert not SharedPath(spark, file).exists()
+    assert outside.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.conf, "get", lambda key, default: default)
     monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)

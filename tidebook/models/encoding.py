@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import CALENDAR_FEATURES
+from tidebook.operators.ordered import running_totals
 from tidebook.sources.schemas import PROFILE_COLUMNS, RATE_COLUMNS
 
 
@@ -46,17 +47,18 @@ RATE_FEATURES = FeatureSet(numeric=RATE_COLUMNS)
 def index_categories(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Number each column's non-null values from 0: most frequent first, ties in code point order.
 
-    Each row of ``groups`` stands for ``n_rows`` records.
+    Each row of ``groups`` stands for ``n_rows`` records. Free text can make any number of values,
+    so they are counted off in blocks.
     """
     as_text = [F.col(name).cast("string").alias(name) for name in columns]
-    by_frequency = Window.partitionBy("feature").orderBy(F.desc("n_rows"), "category")
-    return (
+    counts = (
         groups.unpivot("n_rows", as_text, "feature", "category")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
         .agg(F.sum("n_rows").alias("n_rows"))
-        .withColumn("category_index", F.row_number().over(by_frequency) - 1)
     )
+    placed = running_totals(counts, ["feature"], [F.desc("n_rows"), "category"], {"place": F.lit(1)})
+    return placed.selectExpr(*counts.columns, "int(place - 1) AS category_index")
 
 
 def one_hot_slots(index: DataFrame) -> DataFrame:

@@ -5,23 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidebook.operators.joins import lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.operators.ordered import running_totals
 from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive
 
+_PIECE = "_piece"
+
+
+def _keep_leaders(rows: DataFrame, keys: Sequence[str], measure: str, ranks: int, name: str) -> DataFrame:
+    """Spark applies this filter before the shuffle too, so a map task sends only its own leaders."""
+    by_measure = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(measure))
+    return rows.withColumn(name, F.dense_rank().over(by_measure)).where(F.col(name) <= ranks)
+
 
 def top_ranks(
     rows: DataFrame, keys: Sequence[str], measure: str, ranks: int, name: str = "user_rank"
 ) -> DataFrame:
     """The rows with one of their group's highest ``ranks`` distinct values, with their rank.
 
-    Spark applies a filter on the rank before the shuffle too, so each map task sends only its own
-    leaders however large the group is.
+    Each input partition puts up its own leaders. Only the distinct values of those candidates meet
+    in one task, so neither a large group nor a huge tie is gathered.
     """
     require_positive(ranks=ranks)
-    by_measure = Window.partitionBy(*keys).orderBy(F.desc_nulls_last(measure))
-    return rows.withColumn(name, F.dense_rank().over(by_measure)).where(F.col(name) <= ranks)
+    pieces = rows.withColumn(_PIECE, F.spark_partition_id())
+    candidates = materialize(_keep_leaders(pieces, [*keys, _PIECE], measure, ranks, name).drop(_PIECE, name))
+    levels = _keep_leaders(candidates.select(*keys, measure).distinct(), keys, measure, ranks, name)
+    level = F.struct(*keys, measure).alias("level")
+    keyed, leading = candidates.select("*", level), levels.select(level, name)
+    return lookup_join(keyed, leading, "level", allowance=SMALL_TABLE_BYTES).drop("level")
 
 
 def rank_levels(rows: DataFrame, keys: Sequence[str], measure: str, name: str = "user_rank") -> DataFrame:

@@ -1,7 +1,8 @@
 """One restartable run of the four standard reports over the loaded tables."""
 
+from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,12 @@ from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
 from tidebook.validation import require_positive
 
+_SCHEMAS = {
+    "daily_flow": "report_date date, daily_purchase bigint, daily_redeem bigint",
+    "active_users": "active_users bigint",
+    "city_balance": "city int, average_balance double",
+    "city_top_users": "city int, user_id bigint, flow_total bigint, user_rank int",
+}
 _SUMMARY_COLUMNS = ("report", "report_date", "city", "user_id", "amount", "redeem", "average_balance")
 _SUMMARY_NAMES = {
     "daily_purchase": "amount",
@@ -28,11 +35,11 @@ _SUMMARY_NAMES = {
 
 
 class Report(NamedTuple):
-    """A report yet to be computed, and the parameters that its result depends on."""
+    """How to compute a report, and the parameters that its result depends on."""
 
     name: str
     parameters: str
-    rows: DataFrame
+    compute: Callable[[], DataFrame]
 
 
 def standard_reports(
@@ -42,14 +49,13 @@ def standard_reports(
     month.require_month()
     require_positive(min_days=min_days, ranks=ranks)
     residents = standard.registered_residents(profiles)
-    month_records = user_records(ledger, month)
-    active = standard.count_active(standard.active_days(month_records), min_days)
-    balances = standard.city_average_balance(user_records(ledger, Period.day(day)), residents)
-    leaders = standard.city_top_users(standard.user_turnover(month_records), residents, ranks)
+    day_records, month_records = user_records(ledger, Period.day(day)), user_records(ledger, month)
+    active = partial(standard.count_active, standard.active_days(month_records), min_days)
+    leaders = partial(standard.city_top_users, standard.user_turnover(month_records), residents, ranks)
     return [
-        Report("daily_flow", "all days", standard.daily_flow(dated(ledger))),
+        Report("daily_flow", "all days", partial(standard.daily_flow, dated(ledger))),
         Report("active_users", f"month {month}, {min_days} days", active),
-        Report("city_balance", f"day {day}", balances),
+        Report("city_balance", f"day {day}", partial(standard.city_average_balance, day_records, residents)),
         Report("city_top_users", f"month {month}, {ranks} ranks", leaders),
     ]
 
@@ -74,10 +80,10 @@ def run_report_batch_run(
     out_dir = output_dir(spark, out_dir)
 
     def finish(report: Report) -> DataFrame:
-        table = StoredTable(spark, child(out_dir, report.name), report.rows.schema)
+        table = StoredTable(spark, child(out_dir, report.name), _SCHEMAS[report.name])
         label = f"{data_dir}: {report.parameters}"
         if table.batches()[-1:] != [label]:
-            table.replace(report.rows, label)
+            table.replace(report.compute(), label)
         named = table.read().withColumn("report", F.lit(report.name))
         return named.withColumnsRenamed(_SUMMARY_NAMES)
 

@@ -1,6 +1,9 @@
 """Scratch space in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +11,8 @@ from tidebook.storage.files import OwnFolder, child
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[OwnFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -21,12 +26,31 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """A new, empty folder that lasts until the application ends."""
+    """A new, empty folder that lasts until the enclosing scope ends, or else the application."""
     folder = OwnFolder(spark, scratch_root(spark), "tidebook-")
-    folder.remove_at_exit()
+    if (scope := _scope.get()) is None:
+        folder.remove_at_exit()
+    else:
+        scope.append(folder)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in the block, for long-lived applications.
+
+    Results must be written or collected inside the block, since they may read from those folders.
+    """
+    folders: list[OwnFolder] = []
+    token = _scope.set(folders)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def output_dir(spark: SparkSession, out_dir: str | None) -> str:
     """Where a job writes: the caller's folder, or scratch space when none is given."""
     return scratch_dir(spark) if out_dir is None else str(out_dir)

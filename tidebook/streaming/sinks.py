@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tidebook.functions.dates import is_one_of_days
 from tidebook.operators.joins import fits_broadcast
 from tidebook.storage.files import child
+from tidebook.storage.scratch import scratch_scope
 from tidebook.storage.stored_table import StoredTable
 
 # State with a row per user does not fit the heap. These apply unless the session has its own.
@@ -89,7 +90,8 @@ def maintain(
         if table.has_batch(batch):
             rows.write.format("noop").mode("append").save()
         else:
-            apply(rows, batch)
+            with scratch_scope():
+                apply(rows, batch)
 
     return _start(stream.writeStream.outputMode(output_mode).foreachBatch(on_batch), table.path, every)
 
