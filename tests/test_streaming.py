@@ -27,6 +27,12 @@ def test_a_stream_resumes_from_a_stop_on_either_side_of_a_commit(spark, awkward_
     assert_matches_sql(STREAMS[name](spark, awkward_dir, tmp_path), crosscheck_sql()[name], awkward_dir)
 
 
+def test_batches_too_large_to_broadcast_land_once_too(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tidebook.streaming.sinks.MAX_BROADCAST_KEYS", 0)
+    landed = landing.run_stream_ledger_dedup(spark, awkward_dir)
+    assert_matches_sql(landed, crosscheck_sql()["stream_ledger_dedup"], awkward_dir)
+
+
 def test_a_folder_of_files_is_streamed_without_a_copy(spark, awkward_dir, tmp_path):
     rows = awkward_tables.build()["ledger"]
     for part in range(3):

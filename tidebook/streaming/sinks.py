@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tidebook.functions.dates import is_one_of_days
-from tidebook.operators.joins import fits_broadcast
 from tidebook.storage.files import child
-from tidebook.storage.scratch import scratch_scope
+from tidebook.storage.scratch import materialize, scratch_scope
 from tidebook.storage.stored_table import StoredTable
 
 # State with a row per user does not fit the heap. These apply unless the session has its own.
@@ -20,8 +19,12 @@ _LARGE_STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A key is a date and a user id, so this many take about 10 MB.
+MAX_BROADCAST_KEYS = 250_000
+
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -109,20 +112,16 @@ def append_new(table: StoredTable, rows: DataFrame, day: str, batch: int) -> Non
     rest. The users narrow the scan further if they are few enough to broadcast.
     """
     columns = table.schema.names
-    offered = rows.select(*columns).persist()
-    try:
-        days = [row[0] for row in offered.select(day).distinct().collect()]
-        known = table.read().where(is_one_of_days(day, days))
-        users = offered.select(day, "user_id")
-        if table.folders() and fits_broadcast(users):
-            known = known.join(F.broadcast(users), users.columns, "left_semi")
-        new = (
-            offered.withColumn("is_known", F.lit(False))
-            .unionByName(known.withColumn("is_known", F.lit(True)))
-            .groupBy(*columns)
-            .agg(F.bool_or("is_known").alias("is_known"))
-            .where("NOT is_known")
-        )
-        table.append(new.sortWithinPartitions(day), batch)
-    finally:
-        offered.unpersist()
+    offered = materialize(rows.select(*columns))
+    rows_by_day = dict(offered.groupBy(day).count().collect())
+    known = table.read().where(is_one_of_days(day, rows_by_day))
+    if sum(rows_by_day.values()) <= MAX_BROADCAST_KEYS:
+        known = known.join(F.broadcast(offered.select(day, "user_id")), [day, "user_id"], "left_semi")
+    new = (
+        offered.withColumn("is_known", F.lit(False))
+        .unionByName(known.withColumn("is_known", F.lit(True)))
+        .groupBy(*columns)
+        .agg(F.bool_or("is_known").alias("is_known"))
+        .where("NOT is_known")
+    )
+    table.append(new.sortWithinPartitions(day), batch)
