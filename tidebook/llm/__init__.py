@@ -14,5 +14,8 @@ import sys
 
 from pyspark import cloudpickle
 
+from tidebook import validation
+
 # Tasks carry the code they run, so executors need NumPy, pandas and Arrow but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(validation)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidebook.llm.documents import KEY, attach, keyed, read_corpus_table, text
+from tidebook.llm.documents import KEY, attach, keyed, read_corpus_table, text, unused_name
 from tidebook.operators.joins import lookup_join
 from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive
@@ -29,21 +29,10 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     A null text stays null; it has no lines, nor has an empty one. Repeated rows do not cut each
     other. Different texts under one id are ordered by their hash, and null ids come last.
     """
-    require_positive(window=window)
-    windows = materialize(_windows(keyed(docs), window))
-    place = F.struct(F.isnull("doc_id").alias("no_id"), *KEY, "start")
-    repeated = materialize(
-        windows.groupBy(*_WINDOW_HASH)
-        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
-        .where("n > 1")
-        .drop("n")
-    )
-    later = lookup_join(windows, repeated, _WINDOW_HASH).where(place != F.col("first"))
-
     removed = F.coalesce("removed", F.expr(_NO_SPANS))
     line_feeds = F.octet_length(text()) - F.octet_length(F.replace(text(), F.lit("\n")))
     n_removed = F.aggregate(removed, F.lit(0), lambda total, span: total + span["end"] - span["start"])
-    return attach(docs, _covered(later)).withColumns(
+    return attach(docs, _repeated_spans(docs, window)).withColumns(
         {
             "text": F.when(F.isnull("removed"), text()).otherwise(_without(text(), F.col("removed"))),
             "n_lines": F.when(text() != "", line_feeds + 1).otherwise(0).cast("long"),
@@ -53,6 +42,35 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     )
 
 
+def drop_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFrame:
+    """Like :func:`remove_repeated_lines`, but with the columns of ``docs`` and no others.
+
+    An ``n_chars`` column is brought up to date, and a document with only blank lines left is dropped.
+    """
+    name = unused_name()
+    marked = attach(docs, _repeated_spans(docs, window).withColumnRenamed("removed", name))
+    untouched = F.isnull(name)
+    cut = marked.withColumn("text", F.when(untouched, text()).otherwise(_without(text(), F.col(name))))
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(untouched, F.col("n_chars")).otherwise(length))
+    return cut.where(untouched | text().rlike(r"\S")).drop(name)
+
+
+def _repeated_spans(docs: DataFrame, window: int) -> DataFrame:
+    """The key of each document that loses lines, with their spans as ``removed``."""
+    require_positive(window=window)
+    windows = materialize(_windows(keyed(docs), window))
+    place = F.struct(F.isnull("doc_id").alias("no_id"), *KEY, "start")
+    repeated = materialize(
+        windows.groupBy(*_WINDOW_HASH)
+        .agg(F.min(place).alias("first"), F.count("*").alias("n"))
+        .where("n > 1")
+        .drop("n")
+    )
+    return _covered(lookup_join(windows, repeated, _WINDOW_HASH).where(place != F.col("first")))
+
+
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once per row and not once per array element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
