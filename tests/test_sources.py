@@ -29,6 +29,15 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert read_lines(spark, tmp_path / "big.csv").select("file_name").distinct().collect() == [("big.csv",)]
 
 
+def test_lines_are_read_in_place_and_keep_their_numbers_if_the_splits_would_change(spark, tmp_path, configure):
+    (tmp_path / "a.csv").write_text("".join(f"old {n}\n" for n in range(1, 900)))
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    lines = read_lines(spark, tmp_path).where("line_no > 1")
+    configure({"spark.sql.files.maxPartitionBytes": "700"})
+    (tmp_path / "a.csv").write_text("".join(f"new {n}\n" for n in range(1, 900)))
+    assert_same_rows(lines, [("a.csv", n, f"new {n}") for n in range(2, 900)])
+
+
 def test_csv_is_text_unless_types_are_inferred(spark, tmp_path):
     (tmp_path / "t.csv").write_text('a,b,c\n1,2.5,"x,""y"""\n3000000000,,z\n')
     assert read_csv(spark, tmp_path).collect() == [("1", "2.5", 'x,"y"'), ("3000000000", None, "z")]
@@ -75,9 +84,9 @@ def test_a_single_file_never_replaces_a_folder(spark, tmp_path):
         writers.write_number(spark, 1, tmp_path)
 
 
-def test_a_large_result_is_refused_as_a_single_file(spark, tmp_path):
+def test_a_large_result_can_be_refused_as_a_single_file(spark, tmp_path):
     with pytest.raises(ValueError, match="too many"):
-        writers.write_single_csv(spark.range(writers.MAX_SINGLE_FILE_ROWS + 1), tmp_path / "t.csv", ["id"])
+        writers.write_single_csv(spark.range(11), tmp_path / "t.csv", ["id"], max_rows=10)
 
 
 def test_any_memo_survives_the_export(spark, tmp_path):

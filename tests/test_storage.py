@@ -73,7 +73,7 @@ def test_a_failed_batch_leaves_the_table_as_it_was(spark, table):
 
 def test_the_second_of_two_racing_writers_fails(spark, table, monkeypatch):
     reopened(table).append(spark.range(1), "winner")
-    monkeypatch.setattr(table, "_read_log", list)
+    monkeypatch.setattr(table, "_count_commits", lambda: 0)
     with pytest.raises(Py4JJavaError, match="already exists"):
         table.append(spark.range(5), "loser")
     assert reopened(table).batches() == ["winner"]
@@ -86,3 +86,13 @@ def test_only_its_own_superseded_versions_are_removed(spark, table):
         table.replace(spark.range(1), batch)
     assert Path(table.path, inherited).exists()
     assert len(list(Path(table.path).glob("version=*"))) == 3
+    assert reopened(table).superseded_folders() == [inherited]
+
+
+def test_opening_a_table_reads_only_the_commits_in_force(spark, table, monkeypatch):
+    for batch in range(6):
+        table.replace(spark.range(batch), batch, note={"n": batch})
+        assert reopened(table).last_commit().note == {"n": batch}
+    read, read_text = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: read.append(path) or read_text(path))
+    assert reopened(table).read().count() == 5 and len(read) == 1

@@ -1,6 +1,7 @@
 """Reports, loads, forecasts and streams over a fund's ledger of purchases and redemptions."""
 
-from tidebook.errors import NothingToTrainOn, SchemaMismatch
+from tidebook.errors import NothingToTrainOn, SchemaMismatch, SourceChanged
 from tidebook.periods import Period
+from tidebook.sources.inputs import Inputs
 
-__all__ = ["NothingToTrainOn", "Period", "SchemaMismatch"]
+__all__ = ["Inputs", "NothingToTrainOn", "Period", "SchemaMismatch", "SourceChanged"]

@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,10 +14,10 @@ Job = Callable[..., DataFrame]
 _ENTRY_POINT = "run_"
 
 
-def jobs() -> dict[str, Job]:
-    """Every ``run_<job>`` entry point of the batch and streaming packages, by job name."""
+def jobs(*packages: ModuleType) -> dict[str, Job]:
+    """Every ``run_<job>`` entry point of some packages, by job name; by default, those on the ledger."""
     found = {}
-    for package in (plans, streaming):
+    for package in packages or (plans, streaming):
         for entry in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
             module = importlib.import_module(entry.name)
             for name, function in inspect.getmembers(module, inspect.isfunction):

@@ -1,23 +1,38 @@
-"""The command line: ``python -m tidebook JOB DATA_DIR [options]``.
+"""The command line: ``python -m tidebook JOB [DATA_DIR] [--input TABLE=PATH ...] [options]``.
 
 A job's options are the keyword parameters of its entry point.
 """
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import Any, get_args, get_origin
 
 from tidebook.catalog import Job, jobs
 from tidebook.periods import Period
 from tidebook.session import build_session
+from tidebook.sources.inputs import Inputs
 from tidebook.sources.writers import write_table
 
-_PARSERS = {Period: Period.parse, date: date.fromisoformat, str | None: str}
+_PARSERS = {Period: Period.parse, date: date.fromisoformat}
+
+
+def _named_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not (name and path):
+        raise argparse.ArgumentTypeError(f"expected NAME=PATH, got {text!r}")
+    return name, path
+
+
+_NAMED_PATHS = {"type": _named_path, "action": "append", "default": [], "metavar": "NAME=PATH"}
 
 
 def _option(parameter: inspect.Parameter) -> dict[str, Any]:
+    if parameter.name == "out_dir":
+        return {"required": True, "help": "folder for what the job writes"}
+    if parameter.name == "views":
+        return _NAMED_PATHS | {"help": "a view and the path of its CSV files; may be repeated"}
     kind = parameter.annotation
     many = get_origin(kind) is Sequence
     if many:
@@ -27,7 +42,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         "type": _PARSERS.get(kind, kind),
         "nargs": "+" if many else None,
         "default": parameter.default,
-        "help": f"default: {'scratch space' if shown is None else shown}".replace("%", "%%"),
+        "help": f"default: {shown}".replace("%", "%%"),
     }
 
 
@@ -35,7 +50,8 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
     description = inspect.getdoc(job)
     command = commands.add_parser(name, help=description.splitlines()[0], description=description)
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="folder with the input tables")
+    command.add_argument("data_dir", nargs="?", help="folder with the input tables")
+    command.add_argument("--input", **_NAMED_PATHS, help="a table that has a path of its own; may be repeated")
     command.add_argument("--result", help="write the returned rows as a new Parquet table")
     command.add_argument("--show", type=int, default=20, help="how many rows to print")
     for parameter in inspect.signature(job).parameters.values():
@@ -43,22 +59,26 @@ def _add_job(commands: argparse.Action, name: str, job: Job) -> None:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(offered: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job; by default, per job on the ledger."""
     parser = argparse.ArgumentParser(prog="tidebook", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(jobs().items()):
+    for name, job in sorted((offered or jobs()).items()):
         _add_job(commands, name, job)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
     """Run the job that the arguments name."""
-    parser = build_parser()
+    parser = build_parser(offered)
     options = vars(parser.parse_args(arguments))
     job, result_path, shown = options.pop("job"), options.pop("result"), options.pop("show")
+    folder, paths = options.pop("data_dir"), dict(options.pop("input"))
+    inputs = folder if folder and not paths else Inputs(paths, folder)
+    if "views" in options:
+        options["views"] = dict(options["views"])
     try:
-        result = job(build_session(), **options)
+        result = job(build_session(), inputs, **options)
     except (FileExistsError, FileNotFoundError, IsADirectoryError, ValueError) as refusal:
         parser.exit(1, f"{parser.prog}: {refusal}\n")
     if result_path:

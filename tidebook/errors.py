@@ -5,5 +5,9 @@ class SchemaMismatch(ValueError):
     """An input table lacks a required column, or holds one twice."""
 
 
+class SourceChanged(ValueError):
+    """A job was asked to resume, but the input that it took in earlier is no longer the same."""
+
+
 class NothingToTrainOn(ValueError):
     """A model was asked to learn from a period without usable rows."""

@@ -13,7 +13,7 @@ from tidebook.plans.reports.delivered import POSITIONS
 from tidebook.sources.lines import drop_header_lines, positional_fields
 from tidebook.sources.readers import read_delivery, read_exported_csv, read_ledger
 from tidebook.sources.records import dated, with_parsed_date
-from tidebook.sources.schemas import LEDGER_LINES
+from tidebook.sources.schemas import IS_HEADER, LEDGER_LINES
 from tidebook.sources.writers import (
     write_csv_folder,
     write_number,
@@ -33,7 +33,7 @@ def run_split_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the raw-line reports read from each line: user, date and both amounts."""
     fields = positional_fields(read_delivery(spark, data_dir, LEDGER_LINES), POSITIONS)
     amounts = {flow: parse_decimal(flow) for flow in FLOWS}
-    return with_parsed_date(fields.drop("line_text")).withColumns(amounts)
+    return with_parsed_date(fields.drop("line_text", IS_HEADER)).withColumns(amounts)
 
 
 def run_format_line(spark: SparkSession, data_dir: str) -> DataFrame:

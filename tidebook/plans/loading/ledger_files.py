@@ -62,9 +62,9 @@ class LedgerStore:
         self.manifest = StoredTable(spark, child(path, "manifest"), ddl(_MANIFEST_TYPES))
         self._lines = child(path, "lines")
 
-    def records(self) -> DataFrame:
-        """The accepted records with all their columns, their position and ``month_start``."""
-        return accepted(self._read(self.manifest.batches()))
+    def records(self, loads: list[str] | None = None) -> DataFrame:
+        """The accepted records of some or all loads, with all columns, their position and ``month_start``."""
+        return accepted(self._read(self.manifest.batches() if loads is None else loads))
 
     def quarantine(self) -> DataFrame:
         """The rejected lines with their position, text and reason."""
@@ -72,9 +72,22 @@ class LedgerStore:
 
     def load(self, lines: DataFrame) -> None:
         """Load those of the offered files that the manifest does not list yet."""
-        if self.manifest.batches():
-            listed = self.manifest.read().select("file_name")
-            lines = lookup_join(lines, listed, "file_name", "left_anti", SMALL_TABLE_BYTES)
+        self._append(self._unlisted(lines))
+
+    def load_delivery(self, data_dir: str, share: float = 1.0) -> None:
+        """Load the unlisted ones among a fixed ``share`` of the delivered files. No other CSV file is opened."""
+
+        def choose(files: DataFrame) -> DataFrame:
+            return self._unlisted(files.where(stable_draw(0, "file_name") < share))
+
+        self._append(read_delivery(self.spark, data_dir, LEDGER_LINES, choose))
+
+    def _unlisted(self, rows: DataFrame) -> DataFrame:
+        if not self.manifest.last_commit():
+            return rows
+        return lookup_join(rows, self.manifest.read().select("file_name"), "file_name", "left_anti", SMALL_TABLE_BYTES)
+
+    def _append(self, lines: DataFrame) -> None:
         outcome = F.col("outcome")
         checked = check_lines(lines, LEDGER_FIELDS).withColumns(
             {
@@ -94,11 +107,9 @@ class LedgerStore:
 def _load_all(spark: SparkSession, data_dir: str, out_dir: str | None, runs: int = 1) -> LedgerStore:
     """Offer the store an ever larger share of the files, and all of them in the last run."""
     require_positive(runs=runs)
-    lines = read_delivery(spark, data_dir, LEDGER_LINES)
     store = LedgerStore(spark, child(output_dir(spark, out_dir), "ledger"))
-    for run in range(1, runs):
-        store.load(lines.where(stable_draw(0, "file_name") < run / runs))
-    store.load(lines)
+    for run in range(1, runs + 1):
+        store.load_delivery(data_dir, run / runs)
     return store
 
 

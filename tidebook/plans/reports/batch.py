@@ -82,7 +82,7 @@ def run_report_batch_run(
     def finish(report: Report) -> DataFrame:
         table = StoredTable(spark, child(out_dir, report.name), _SCHEMAS[report.name])
         label = f"{data_dir}: {report.parameters}"
-        if table.batches()[-1:] != [label]:
+        if not (commit := table.last_commit()) or commit.batch != label:
             table.replace(report.compute(), label)
         named = table.read().withColumn("report", F.lit(report.name))
         return named.withColumnsRenamed(_SUMMARY_NAMES)

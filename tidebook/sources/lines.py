@@ -11,24 +11,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.delimited import csv_fields, header_names, plain_fields, unquote
-from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, fits_broadcast, lookup_join
 from tidebook.operators.projection import with_column_once
-from tidebook.sources.schemas import LINE_COLUMNS
+from tidebook.sources.schemas import IS_HEADER, LINE_COLUMNS
+from tidebook.storage.scratch import materialize
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 FIELD_COUNT = "field_count"
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every file's first line."""
-    return lines.where("line_no = 1").select("file_name", "line_text")
+    """The ``file_name`` and ``line_text`` of every file's first line, stored so that they are sought once."""
+    is_header = IS_HEADER if IS_HEADER in lines.columns else "line_no = 1"
+    return materialize(lines.where(is_header).select("file_name", "line_text"))
 
 
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Remove every line equal to its file's first line, or to its entry in ``headers``."""
     headers = header_lines(lines) if headers is None else headers
     kept = lookup_join(lines, headers, ["file_name", "line_text"], "left_anti", SMALL_TABLE_BYTES)
-    return kept.select(*lines.columns)
+    return kept.select(*lines.columns).drop(IS_HEADER)
 
 
 def lines_containing(lines: DataFrame, text: str) -> DataFrame:
@@ -43,24 +45,27 @@ def positional_fields(lines: DataFrame, positions: Mapping[str, int]) -> DataFra
     )
 
 
-def with_csv_fields(lines: DataFrame, layout: Mapping[str, Column]) -> DataFrame:
+def with_csv_fields(lines: DataFrame, layout: Mapping[str, Column], headers: DataFrame | None = None) -> DataFrame:
     """Add each line's raw ``fields`` and what its file's header says about them.
 
     ``is_filler`` marks empty lines and copies of the header, and ``is_ragged`` a field count other
     than the header's. The ``layout`` columns are computed once per file from its column ``names``.
+    A caller who has the :func:`header_lines` already passes them as ``headers``.
     """
-    headers = (
-        header_lines(lines)
-        .select("file_name", F.col("line_text").alias("header"))
-        .withColumn("names", header_names("header"))
-        .select(
-            "file_name",
-            "header",
-            F.size("names").alias("width"),
-            *[value.alias(name) for name, value in layout.items()],
-        )
-    )
-    joined = lookup_join(lines, headers, "file_name", "left", SMALL_TABLE_BYTES)
+    headers = (header_lines(lines) if headers is None else headers).withColumnRenamed("line_text", "header")
+
+    def described(rows: DataFrame) -> DataFrame:
+        columns = [F.size("names").alias("width"), *[value.alias(name) for name, value in layout.items()]]
+        return rows.withColumn("names", header_names("header")).select(*rows.columns, *columns)
+
+    if fits_broadcast(headers, SMALL_TABLE_BYTES):
+        joined = lookup_join(lines, described(headers), "file_name", "left", SMALL_TABLE_BYTES)
+    else:
+        # Very many files still have few distinct headers. A key per file is far narrower than its header.
+        keyed = headers.withColumn("header_key", F.xxhash64("header"))
+        joined = lookup_join(lines, keyed.drop("header"), "file_name", "left", SMALL_TABLE_BYTES)
+        distinct = materialize(described(keyed.drop("file_name").distinct()))
+        joined = lookup_join(joined, distinct, "header_key", "left", SMALL_TABLE_BYTES)
     return with_column_once(joined, "fields", csv_fields("line_text")).selectExpr(
         *LINE_COLUMNS,
         "fields",
@@ -85,6 +90,21 @@ def named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.withColumns({name: F.expr(f"IF({name} = '', NULL, {name})") for name in columns})
 
 
+def as_text_table(lines: DataFrame) -> DataFrame:
+    """The files' records with one text column for every name that any header has, in lower case.
+
+    Values are as delivered but for their quotes. Empty and missing fields are null, extra ones are
+    ignored, and a file without a line 1 has no records.
+    """
+    headers = header_lines(lines)
+    named = headers.select(F.posexplode(header_names("line_text")).alias("place", "name")).where("name != ''")
+    names = [name for _, name in sorted(row[::-1] for row in named.groupBy("name").min("place").collect())]
+    places = F.array(*[F.array_position("names", name) - 1 for name in names]).cast("array<int>")
+    records = with_csv_fields(lines, {"places": places}, headers).where("NOT is_filler AND places IS NOT NULL")
+    picked = records.selectExpr(*[f"get(fields, places[{n}]) AS field_{n}" for n in range(len(names))])
+    return picked.select(*[F.nullif(unquote(field), F.lit("")) for field in picked.columns]).toDF(*names)
+
+
 @dataclass(frozen=True)
 class Field:
     """How one CSV column is read, and the reason for rejecting a line where that fails."""

@@ -1,14 +1,17 @@
 """Reading text files, CSV files and the tables of a data folder."""
 
+import re
 import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
-from tidebook.sources.schemas import LEDGER, LINE_TYPES, PROFILES, RATES, YIELDS, Delivery, Table
-from tidebook.storage.files import SharedPath, child
+from tidebook.sources.inputs import Source, list_files, locate
+from tidebook.sources.schemas import IS_HEADER, LEDGER, LINE_TYPES, PROFILES, RATES, YIELDS, Delivery, Table
+from tidebook.storage.files import SharedPath
 from tidebook.storage.scratch import materialize
 
 # Standard CSV: quotes are doubled, no other character escapes, and white space is data.
@@ -19,38 +22,71 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Takes rows with a ``file_name`` and returns those of the files to read.
+FileChoice = Callable[[DataFrame], DataFrame]
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def read_lines(spark: SparkSession, path: str, choose: FileChoice | None = None) -> DataFrame:
     """One row per line of a text file or folder: ``file_name``, ``line_no`` from 1, ``line_text``.
 
-    File names are relative to ``path``. A large file is still read by many tasks: each numbers its
-    own split, and the line counts of the splits shift those numbers into place.
+    File names are relative to ``path``. Files that ``choose`` leaves out are never opened.
     """
-    root = SharedPath(spark, path)
-    leading_names = root.depth() if root.is_folder() else root.depth() - 1
-    relative = F.regexp_replace(
-        "_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{leading_names}}}/", ""
-    )
-    lines = materialize(
-        spark.read.text(str(path), recursiveFileLookup=True).select(
-            F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
+    return _text_lines(spark, path, choose).drop(IS_HEADER)
+
+
+def _text_lines(spark: SparkSession, path: str, choose: FileChoice | None) -> DataFrame:
+    """A large file is read by many tasks, each of which numbers the lines of its own split.
+
+    A first pass stores one row per split, from which follow the shift that puts those numbers in place
+    and the file's header. The lines themselves are neither copied nor shuffled.
+    """
+    file_name = _relative_name(spark, path).alias("file_name")
+    text = spark.read.text(str(path), recursiveFileLookup=True)
+    if choose is not None:
+        chosen = choose(list_files(spark, path).select(file_name)).select(F.md5("file_name")).collect()
+        listed = ", ".join(f"'{digest}'" for (digest,) in chosen) or "NULL"
+        text = text.select("value", "_metadata", file_name).where(f"md5(file_name) IN ({listed})")
+    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    lines = _with_fixed_partitions(
+        text.select(
+            file_name,
+            split,
+            F.col("_metadata.file_block_start").alias("offset"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
     )
-    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = materialize(
-        lines.groupBy("file_name", "split")
-        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last_position"))
-        .select("file_name", "split", (lines_so_far - F.col("last_position")).alias("shift"))
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("offset"))
+    splits = materialize(
+        lines.groupBy("split", "file_name", "offset")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.max("position").alias("last_position"),
+            F.min_by("line_text", "position").alias("first_line"),
+        )
+        .withColumn("shift", lines_so_far - F.col("last_position"))
     )
-    numbered = lookup_join(lines, shifts, ["file_name", "split"], allowance=SMALL_TABLE_BYTES)
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text")
+    headers = splits.where("offset = 0").selectExpr("file_name", "1L AS line_no", "first_line AS line_text")
+    numbered = lookup_join(lines, splits.select("split", "shift"), "split", allowance=SMALL_TABLE_BYTES)
+    body = numbered.selectExpr("file_name", "position + shift AS line_no", "line_text").where("line_no > 1")
+    return body.withColumn(IS_HEADER, F.lit(False)).union(headers.withColumn(IS_HEADER, F.lit(True)))
+
+
+def _relative_name(spark: SparkSession, path: str) -> Column:
+    root = SharedPath(spark, path)
+    leading_names = root.depth() if root.is_folder() else root.depth() - 1
+    relative = F.regexp_replace("_metadata.file_path", f"^[^/]*(?://[^/]*)?(?:/[^/]+){{{leading_names}}}/", "")
+    return F.url_decode(F.replace(relative, F.lit("+"), F.lit("%2B")))
+
+
+def _with_fixed_partitions(frame: DataFrame) -> DataFrame:
+    """The same rows, planned once. Spark would otherwise cut files anew if the cluster grew between passes."""
+    spark, rows = frame.sparkSession, frame._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.javaRDD(), rows.schema()), spark)
 
 
 def read_csv(
-    spark: SparkSession, path: str, *, infer_types: bool = False, line_breaks: bool = False
+    spark: SparkSession, *paths: str, infer_types: bool = False, line_breaks: bool = False
 ) -> DataFrame:
     """Header CSV, all text unless types are inferred, which costs a second pass.
 
@@ -58,7 +94,7 @@ def read_csv(
     disagree are an error rather than silently misaligned.
     """
     reader = spark.read.options(header=True, enforceSchema=False, **CSV_DIALECT)
-    return reader.csv(str(path), inferSchema=infer_types, multiLine=line_breaks)
+    return reader.csv([*map(str, paths)], inferSchema=infer_types, multiLine=line_breaks)
 
 
 def read_exported_csv(
@@ -72,30 +108,36 @@ def read_exported_csv(
     return reader.csv(str(path), multiLine=True, lineSep="\n", nullValue=never_a_value)
 
 
-def _first_present(spark: SparkSession, data_dir: str, *names: str) -> str:
-    for name in names:
-        if SharedPath(spark, child(data_dir, name)).exists():
-            return child(data_dir, name)
-    raise FileNotFoundError(f"{data_dir} has none of {', '.join(names)}")
+def read_source(spark: SparkSession, source: Source, table: Table, files: Sequence[str] = ()) -> DataFrame:
+    """A table in its declared form, from all of a source or from just some of its ``files``."""
+    paths = [re.sub(r"([\\*?\[\]{}])", r"\\\1", file) for file in files] or [source.path]
+    if source.is_parquet:
+        partitioned = {"basePath": source.path} if files and SharedPath(spark, source.path).is_folder() else {}
+        return table.conform(spark.read.options(**partitioned).parquet(*paths))
+    rows = table.conform(read_csv(spark, *paths))
+    has_free_text = "memo" in rows.columns
+    return table.conform(read_csv(spark, *paths, line_breaks=True)) if has_free_text else rows
 
 
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """A table from ``NAME.parquet`` or else ``NAME.csv``, each a file or a folder of files."""
-    path = _first_present(spark, data_dir, f"{table.name}.parquet", f"{table.name}.csv")
-    if path.endswith(".parquet"):
-        return table.conform(spark.read.parquet(path))
-    rows = table.conform(read_csv(spark, path))
-    has_free_text = "memo" in rows.columns
-    return table.conform(read_csv(spark, path, line_breaks=True)) if has_free_text else rows
+    return read_source(spark, locate(spark, data_dir, table.name), table)
+
 
+def read_delivered(spark: SparkSession, source: Source, choose: FileChoice | None = None) -> DataFrame:
+    """Numbered lines, from text files or from a Parquet table of them, with each line 1 marked ``is_header``."""
+    if not source.is_parquet:
+        return _text_lines(spark, source.path, choose)
+    lines = Table(source.path, LINE_TYPES).conform(spark.read.parquet(source.path))
+    return (choose(lines) if choose else lines).withColumn(IS_HEADER, F.col("line_no") == 1)
 
-def read_delivery(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
+
+def read_delivery(
+    spark: SparkSession, data_dir: str, delivery: Delivery, choose: FileChoice | None = None
+) -> DataFrame:
     """Numbered lines from ``NAME.parquet``, or else from the files in ``NAME.csv`` or ``TABLE.csv``."""
-    own_table = [f"{delivery.table.name}.csv"] if delivery.table else []
-    path = _first_present(spark, data_dir, f"{delivery.name}.parquet", f"{delivery.name}.csv", *own_table)
-    if path.endswith(".parquet"):
-        return Table(delivery.name, LINE_TYPES).conform(spark.read.parquet(path))
-    return read_lines(spark, path)
+    source = locate(spark, data_dir, delivery.name, csv_of=delivery.table and delivery.table.name)
+    return read_delivered(spark, source, choose)
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:

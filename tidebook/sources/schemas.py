@@ -36,6 +36,8 @@ RATE_COLUMNS = (YIELD, *TENORS)
 
 LINE_TYPES = {"file_name": "string", "line_no": "bigint", "line_text": "string"}
 LINE_COLUMNS = tuple(LINE_TYPES)
+# An optional mark on each line 1, by which the readers let headers be fetched without the other lines.
+IS_HEADER = "is_header"
 
 # A ledger record once its date is parsed.
 RECORD_TYPES = {

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from tidebook.sources.readers import CSV_DIALECT
 from tidebook.storage.files import OwnFolder, SharedPath, child
 
-MAX_SINGLE_FILE_ROWS = 1_000_000
-
 
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Raise if an output exists, so that a job fails before its work and not after."""
@@ -43,14 +41,14 @@ def write_csv_folder(frame: DataFrame, path: str) -> None:
 
 
 def write_single_csv(
-    frame: DataFrame, path: str, order: Sequence[str], *, header: bool = True
+    frame: DataFrame, path: str, order: Sequence[str], *, header: bool = True, max_rows: int | None = None
 ) -> None:
     """Write a report as one sorted CSV file, replacing an earlier one.
 
-    One file means one task, so anything beyond a report's size is refused.
+    One file means one task. A caller who is unsure of the size can have more than ``max_rows`` refused.
     """
-    if frame.count() > MAX_SINGLE_FILE_ROWS:
-        raise ValueError(f"over {MAX_SINGLE_FILE_ROWS} rows are too many for one file: {path}")
+    if max_rows is not None and frame.limit(max_rows + 1).count() > max_rows:
+        raise ValueError(f"over {max_rows} rows are too many for one file: {path}")
     with _replacing(frame.sparkSession, path) as draft:
         in_order = frame.repartition(1).sortWithinPartitions(*order)
         _csv_writer(in_order, header).option("maxRecordsPerFile", 0).save(draft)

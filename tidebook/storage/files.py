@@ -37,9 +37,13 @@ class SharedPath:
         """The number of names in the absolute form of the path."""
         return self._system.makeQualified(self._path).depth()
 
-    def size(self) -> int:
-        """The number of bytes in this file or folder."""
-        return self._system.getContentSummary(self._path).getLength()
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system."""
+        return self._system.makeQualified(self._path).toString()
+
+    def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path)
 
     def names(self) -> list[str]:
         """The sorted names in this folder."""
@@ -80,7 +84,7 @@ class OwnFolder(SharedPath):
         self.name = f"{label}{uuid.uuid4().hex}"
         self.path = child(parent, self.name)
         super().__init__(spark, self.path)
-        self._system.mkdirs(self._path)
+        self.make_folder()
 
     def remove(self) -> None:
         """Remove the folder and its content now."""

@@ -21,7 +21,9 @@ def scratch_root(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tidebook-"))
+    folder = OwnFolder(spark, tempfile.gettempdir(), "tidebook-")
+    folder.remove_at_exit()
+    context.setCheckpointDir(folder.path)
     return context.getCheckpointDir()
 
 
@@ -68,7 +70,11 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but keeps the partitions and the order of rows within them."""
+    """Like :func:`materialize`, but keeps the partitions and the order of rows within them.
+
+    These files are Spark's own. It removes them once the result is no longer referenced, if the
+    session has ``spark.cleaner.referenceTracking.cleanCheckpoints`` on.
+    """
     spark = frame.sparkSession
     root = scratch_root(spark)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -1,8 +1,9 @@
 """A Parquet table that changes one whole batch at a time."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +11,16 @@ from pyspark.sql.types import StructType
 
 from tidebook.storage.files import OwnFolder, SharedPath, child
 
+_VERSION = "version=v"
+
+
+class Commit(NamedTuple):
+    """One applied batch. ``note`` is any small JSON value that its writer wants to find again."""
 
-class _Commit(NamedTuple):
     batch: str
     folder: str
     replaces: bool
+    note: Any = None
 
 
 def read_folders(
@@ -40,78 +46,101 @@ class StoredTable:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None = None) -> None:
         self.spark = spark
         self.path = str(path)
-        self._log: list[_Commit] = []
+        self._seen: dict[int, Commit] = {}
+        self._n_commits = 0
         self._written: list[OwnFolder] = []
         schema = schema or self._stored_schema()
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
     def batches(self) -> list[str]:
         """The labels of the applied batches, oldest first."""
-        return [commit.batch for commit in self._read_log()]
+        return [self._commit_at(number).batch for number in range(1, self._count_commits() + 1)]
 
-    def has_batch(self, batch: object) -> bool:
-        """Whether a batch with this label was applied."""
-        return str(batch) in self.batches()
+    def last_commit(self) -> Commit | None:
+        """The latest batch, if there is one. Unlike :meth:`batches`, it does not read the history."""
+        number = self._count_commits()
+        return self._commit_at(number) if number else None
 
     def folders(self) -> list[str]:
         """The names of the folders below ``path`` that hold the current rows."""
-        return _in_force(self._read_log())
+        return self._in_force(self._count_commits())
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that earlier runs left behind. With no writer running, they are safe to delete."""
+        root = SharedPath(self.spark, self.path)
+        needed = self._needed()
+        return [name for name in root.names() if name.startswith(_VERSION) and name not in needed]
 
     def read(self) -> DataFrame:
         """The current rows; none before the first batch."""
         return read_folders(self.spark, self.path, self.folders(), self.schema)
 
-    def append(self, rows: DataFrame, batch: object, **options: object) -> None:
-        """Add ``rows`` to the table, with any ``options`` for the Parquet writer."""
-        self._apply(rows, batch, replaces=False, **options)
+    def append(self, rows: DataFrame, batch: object, note: Any = None) -> None:
+        """Add ``rows`` to the table."""
+        self._apply(rows, batch, note, replaces=False)
 
-    def replace(self, rows: DataFrame, batch: object) -> None:
+    def replace(self, rows: DataFrame, batch: object, note: Any = None) -> None:
         """Make ``rows``, which may derive from :meth:`read`, the whole table.
 
         The previous version stays for readers that are still on it. Older versions are removed
         if this object wrote them.
         """
-        self._apply(rows, batch, replaces=True)
-        kept = {*_in_force(self._log), *_in_force(self._log[:-1])}
-        for folder in [folder for folder in self._written if folder.name not in kept]:
+        self._apply(rows, batch, note, replaces=True)
+        needed = self._needed()
+        for folder in [folder for folder in self._written if folder.name not in needed]:
             folder.remove()
             self._written.remove(folder)
 
+    def _needed(self) -> set[str]:
+        number = self._count_commits()
+        current = self._in_force(number)
+        return {*current, *self._in_force(number - len(current))}
+
+    def _in_force(self, number: int) -> list[str]:
+        folders = []
+        for commit in map(self._commit_at, range(number, 0, -1)):
+            folders.append(commit.folder)
+            if commit.replaces:
+                break
+        return folders[::-1]
+
     def _stored_schema(self) -> StructType:
-        if not (folders := self.folders()):
+        if not (commit := self.last_commit()):
             raise FileNotFoundError(f"{self.path} holds no stored table; a new one needs a schema")
-        return self.spark.read.parquet(child(self.path, folders[-1])).schema
+        return self.spark.read.parquet(child(self.path, commit.folder)).schema
 
-    def _apply(self, rows: DataFrame, batch: object, replaces: bool, **options: object) -> None:
-        number = len(self._read_log()) + 1
-        folder = OwnFolder(self.spark, self.path, "version=v")
+    def _apply(self, rows: DataFrame, batch: object, note: Any, replaces: bool) -> None:
+        number = self._count_commits() + 1
+        folder = OwnFolder(self.spark, self.path, _VERSION)
         typed = rows.selectExpr(
             *[f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.schema]
         )
-        typed.write.mode("append").options(**options).parquet(folder.path)
-        self._commit(number, _Commit(str(batch), folder.name, replaces))
+        typed.write.mode("append").parquet(folder.path)
+        self._commit(number, Commit(str(batch), folder.name, replaces, note))
         self._written.append(folder)
 
-    def _commit(self, number: int, commit: _Commit) -> None:
+    def _commit(self, number: int, commit: Commit) -> None:
         draft = SharedPath(self.spark, child(self.path, "_commits", f"{commit.folder}.draft"))
         draft.write_text(json.dumps(commit._asdict()))
         draft.rename_to(self._commit_file(number))
-        self._log.append(commit)
+        self._n_commits = number
 
-    def _read_log(self) -> list[_Commit]:
-        """All commits, of which only those not seen before are read from storage."""
-        while (file := self._commit_file(len(self._log) + 1)).exists():
-            self._log.append(_Commit(**json.loads(file.read_text())))
-        return self._log
+    def _count_commits(self) -> int:
+        """Commits are numbered without gaps, so a search from the last known one finds the latest."""
 
-    def _commit_file(self, number: int) -> SharedPath:
-        return SharedPath(self.spark, child(self.path, "_commits", f"{number:012d}.json"))
+        def is_absent(number: int) -> bool:
+            return not self._commit_file(number).exists()
+
+        step = 1
+        while not is_absent(self._n_commits + step):
+            self._n_commits, step = self._n_commits + step, 2 * step
+        self._n_commits += bisect_left(range(self._n_commits + 1, self._n_commits + step), True, key=is_absent)
+        return self._n_commits
 
+    def _commit_at(self, number: int) -> Commit:
+        if number not in self._seen:
+            self._seen[number] = Commit(**json.loads(self._commit_file(number).read_text()))
+        return self._seen[number]
 
-def _in_force(log: Sequence[_Commit]) -> list[str]:
-    folders = []
-    for commit in log:
-        if commit.replaces:
-            folders.clear()
-        folders.append(commit.folder)
-    return folders
+    def _commit_file(self, number: int) -> SharedPath:
+        return SharedPath(self.spark, child(self.path, "_commits", f"{number:012d}.json"))
