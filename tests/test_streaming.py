@@ -1,5 +1,6 @@
 """Streams: restarts, side outputs, and what each batch changes."""
 
+import os
 from datetime import date
 
 import pytest
@@ -8,11 +9,14 @@ from pyspark.errors import StreamingQueryException
 from tests import awkward_tables
 from tests.builders import profile, record, write_rows, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.stops import stop_after_commit, stop_before_commit
+from tests.stops import Stop, stop_after_commit, stop_before_commit
+from tidebook import SourceChanged
 from tidebook.catalog import jobs
 from tidebook.crosscheck import crosscheck_sql
+from tidebook.defaults import HORIZON
 from tidebook.sources.readers import read_profiles
-from tidebook.sources.schemas import LEDGER
+from tidebook.sources.schemas import LEDGER, PROFILES
+from tidebook.storage.stored_table import StoredTable
 from tidebook.streaming import accounts, flows, landing
 from tidebook.streaming.source import ledger_stream
 
@@ -28,7 +32,7 @@ def test_a_stream_resumes_from_a_stop_on_either_side_of_a_commit(spark, awkward_
 
 
 def test_batches_too_large_to_broadcast_land_once_too(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr("tidebook.streaming.sinks.MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr("tidebook.operators.joins.fits_broadcast", lambda frame, allowance: False)
     landed = landing.run_stream_ledger_dedup(spark, awkward_dir)
     assert_matches_sql(landed, crosscheck_sql()["stream_ledger_dedup"], awkward_dir)
 
@@ -39,7 +43,62 @@ def test_a_folder_of_files_is_streamed_without_a_copy(spark, awkward_dir, tmp_pa
         write_rows(tmp_path / "ledger.parquet" / f"{part}.parquet", LEDGER, rows[part::3])
     totals = flows.run_stream_daily_fund_flow(spark, tmp_path, tmp_path / "out")
     assert_matches_sql(totals, crosscheck_sql()["stream_daily_fund_flow"], awkward_dir)
-    assert [folder.name for folder in (tmp_path / "out").iterdir()] == ["live_daily_flow"]
+    assert not list((tmp_path / "out").glob("**/delivery-*"))
+
+
+def september(n_files):
+    """What each stream holds after one-record files with purchases of 1, 10, 100 on following days."""
+    days = [(date(2014, 9, n + 1), 10**n) for n in range(n_files)]
+    total = sum(purchase for _, purchase in days)
+    return {
+        "stream_active_users": ({"min_days": 3}, [(date(2014, 9, 1), 1)] * (n_files >= 3)),
+        "stream_city_balance": ({}, [(5, 1, n_files, float(n_files))]),
+        "stream_city_top_users": ({"period": HORIZON}, [(5, 1, total, 1)]),
+        "stream_daily_fund_flow": ({}, [(day, 1, purchase, 0) for day, purchase in days]),
+        "stream_forecast_monitor": ({}, [(5, day, purchase, 0, *[None] * 4) for day, purchase in days]),
+        "stream_ledger_dedup": ({}, [(1, day, day.day, None, bought, *[None] * 3, 0, None) for day, bought in days]),
+        "stream_weekly_flow": ({}, [(date(2014, 9, 1), 0, n_files, 0, 0, total, 0)]),
+    }
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_rerun_takes_in_the_files_added_since(spark, tmp_path, configure, name):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    write_rows(tmp_path / "user_profiles.parquet", PROFILES, [profile(1, 5)])
+    for n_files in range(1, 5):
+        file = tmp_path / "ledger.parquet" / f"{n_files}.parquet"
+        write_rows(file, LEDGER, [record(1, f"2014090{n_files}", n_files, 10 ** (n_files - 1))])
+        if n_files == 4:
+            os.utime(file, (1e9, 1e9))
+        options, expected = september(n_files)[name]
+        assert_same_rows(STREAMS[name](spark, tmp_path, tmp_path / "out", **options), expected)
+    assert {part.name for part in tmp_path.glob("out/*/_checkpoint/state/0/[0-9]*")} in (set(), {"0", "1"})
+
+
+def test_new_csv_files_are_taken_in_once_even_after_a_stop(spark, tmp_path):
+    def add(name, purchase):
+        header = "user_id,report_date,balance,total_purchase_amt,total_redeem_amt"
+        (tmp_path / "ledger.csv" / name).write_text(f"{header}\n1,20140801,0,{purchase},0\n")
+
+    def total():
+        return flows.run_stream_daily_fund_flow(spark, tmp_path, tmp_path / "out").first().daily_purchase
+
+    (tmp_path / "ledger.csv").mkdir()
+    add("a.csv", 1)
+    assert total() == 1
+    add("b [copy].csv", 10)
+    with stop_before_commit("files", 2), pytest.raises(Stop):
+        total()
+    with stop_after_commit("files", 2), pytest.raises(Stop):
+        total()
+    assert total() == 11
+
+
+def test_a_changed_file_or_another_ledger_is_refused(spark, tmp_path):
+    flows.run_stream_daily_fund_flow(spark, write_tables(tmp_path / "a", ledger=[record(1, "20140801")]), tmp_path)
+    for folder in ("a", "b"):
+        with pytest.raises(SourceChanged):
+            flows.run_stream_daily_fund_flow(spark, write_tables(tmp_path / folder), tmp_path)
 
 
 @pytest.fixture
@@ -85,6 +144,33 @@ def test_a_reversal_takes_a_user_off_the_leaderboard(spark, deliver, tmp_path):
     assert leaders(record(1, "20140802", purchase=-8)) == [(5, 2, 5, 1)]
 
 
+def test_leaders_and_balances_follow_rises_falls_ties_and_voids(spark, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidebook.streaming.user_log.BATCHES_PER_COMPACTION", 2)
+    profiles = read_profiles(spark, write_tables(tmp_path / "data", user_profiles=[profile(n, None) for n in range(4)]))
+    batches = [
+        ({0: 9, 1: 5, 2: 3, 3: None}, [(0, 9, 1), (1, 5, 2)]),
+        ({1: 4}, [(0, 9, 1), (1, 9, 1), (2, 3, 2)]),
+        ({2: 6}, [(0, 9, 1), (1, 9, 1), (2, 9, 1), (3, None, 2)]),
+        ({0: -10}, [(1, 9, 1), (2, 9, 1), (0, -1, 2)]),
+    ]
+    for day, (purchases, leaders) in enumerate(batches, 1):
+        stream = deliver(*[record(user, f"2014080{day}", day, amount) for user, amount in purchases.items()])
+        board = accounts.start_city_top_users(stream, tmp_path, profiles, ranks=2).finish()
+        assert_same_rows(board.drop("city"), leaders)
+    assert accounts.start_city_balance(stream, tmp_path, profiles).finish().collect() == [(None, 4, 10, 2.5)]
+
+
+@pytest.mark.parametrize("start", [accounts.start_city_balance, accounts.start_city_top_users])
+def test_a_small_batch_on_a_large_state_handles_only_its_own_users(spark, deliver, tmp_path, monkeypatch, start):
+    monkeypatch.delattr("tidebook.streaming.user_log.UserLog.current_in")
+    profiles = read_profiles(spark, write_tables(tmp_path / "data", user_profiles=[profile(n, 5) for n in range(3000)]))
+    start(deliver(*[record(n, "20140801", n, n) for n in range(3000)]), tmp_path, profiles).finish()
+    running = start(deliver(record(7, "20140802", 1, 1)), tmp_path, profiles)
+    running.finish()
+    log = StoredTable(spark, f"{running.table.path}/_users").read()
+    assert_same_rows(log.groupBy("batch").count(), [(0, 3000), (1, 1)])
+
+
 def test_balances_are_kept_while_the_register_is_empty(spark, deliver, tmp_path):
     nobody = read_profiles(spark, write_tables(tmp_path / "before"))
     somebody = read_profiles(spark, write_tables(tmp_path / "after", user_profiles=[profile(1, 5)]))

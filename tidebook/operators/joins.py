@@ -13,6 +13,7 @@ SMALL_TABLE_BYTES = 32 * 2**20
 # Spark estimates the size of files, which may expand this many times in memory.
 _COMPRESSION = 8
 _ROW_PRESERVING_JOINS = ("inner", "left", "left_semi", "left_anti")
+_LISTED_KEYS = 1000
 _SALT = "_salt"
 _WORD_BYTES = 8
 
@@ -56,6 +57,17 @@ def calendar_join(rows: DataFrame, days: DataFrame, how: str, on: str = "report_
     return lookup_join(rows, days, on, how, SMALL_TABLE_BYTES)
 
 
+def rows_with_keys(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose integer ``key`` occurs in ``wanted``.
+
+    A few keys go into the scan as a filter, which skips the files and row groups without them.
+    """
+    keys = wanted.select(key).dropna()
+    if len(listed := keys.take(_LISTED_KEYS + 1)) > _LISTED_KEYS:
+        return rows.join(keys, key, "left_semi")
+    return rows.where(f"{key} IN ({', '.join(f'{value}L' for (value,) in listed)})" if listed else "FALSE")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over several tasks, and copy only its lookup rows to each of them.
 

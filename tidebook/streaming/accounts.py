@@ -1,27 +1,30 @@
 """Streams that keep one small row of state per user.
 
 Each is a built-in aggregation, which reduces a hot account within every task before the shuffle.
-Profiles are joined after it, when each user is down to one row.
+It hands on only the users that a batch touched, and only they are joined to the register.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook import defaults
 from tidebook.functions.balances import latest_balance
-from tidebook.functions.flows import FLOWS
+from tidebook.functions.dates import month_start
+from tidebook.functions.flows import FLOWS, totals_of
 from tidebook.operators.ranking import top_ranks
 from tidebook.periods import Period
-from tidebook.plans.analysis.grains import user_months
 from tidebook.plans.reports.standard import user_turnover
 from tidebook.sources.readers import read_profiles
-from tidebook.sources.records import cities, user_records
+from tidebook.sources.records import user_records
 from tidebook.storage.files import child
+from tidebook.storage.scratch import materialize
 from tidebook.storage.stored_table import StoredTable
-from tidebook.streaming.sinks import RunningStream, append_new, large_state, maintain
+from tidebook.streaming.sinks import RunningStream, large_state, maintain
 from tidebook.streaming.source import replay_ledger
+from tidebook.streaming.user_log import UserLog
+from tidebook.validation import require_positive
 
 
 def start_active_users(
@@ -32,18 +35,24 @@ def start_active_users(
 ) -> RunningStream:
     """Append each user and month once, in the batch that brings their ``min_days``-th day.
 
-    The state is one word of day bits per user and month.
+    For each day of a user's month, the state holds the time of the batch that first brought it. That
+    tells how many days the user had before this batch, so earlier announcements are never read.
     """
+    require_positive(min_days=min_days)
     spark = ledger.sparkSession
-    schema = "month_start date, user_id bigint"
-    table = StoredTable(spark, child(out_dir, "announced_users"), schema)
-    active = user_months(ledger).where(F.col("active_days") >= min_days)
-
-    def announce(changed: DataFrame, batch: int) -> None:
-        append_new(table, changed, "month_start", batch)
-
+    table = StoredTable(spark, child(out_dir, "announced_users"), "month_start date, user_id bigint")
+    # In a stream this is the batch's own time, which Spark restores when it repeats the batch.
+    batch_time = "unix_millis(current_timestamp())"
+    arrivals = [f"first(IF(day = {day}, batch_time, NULL), TRUE)" for day in range(1, 32)]
+    crossing = (
+        user_records(ledger)
+        .select("user_id", month_start(), F.dayofmonth("report_date").alias("day"), F.expr(f"{batch_time} AS batch_time"))
+        .groupBy("user_id", "month_start")
+        .agg(F.expr(f"array_compact(array({', '.join(arrivals)})) AS arrivals"))
+        .where(f"size(arrivals) >= {min_days} AND size(array_remove(arrivals, {batch_time})) < {min_days}")
+    )
     with large_state(spark):
-        return RunningStream(table, [maintain(table, active, "update", announce, every)])
+        return RunningStream(table, [maintain(table, crossing, "update", table.append, every)])
 
 
 def run_stream_active_users(
@@ -61,27 +70,36 @@ def run_stream_active_users(
 def start_city_balance(
     ledger: DataFrame, out_dir: str, profiles: DataFrame, every: str | None = None
 ) -> RunningStream:
-    """Keep each city's holders and their total and mean current balance in a stored table."""
+    """Keep each city's holders and their total and mean current balance in a stored table.
+
+    A batch takes its users' old balances out of the stored figures and puts the new ones in. A user
+    counts in the city that the register gave when their last record arrived.
+    """
     spark = ledger.sparkSession
     schema = "city int, n_users bigint, total_balance bigint, average_balance double"
     table = StoredTable(spark, child(out_dir, "live_city_balance"), schema)
+    log = UserLog(spark, child(table.path, "_users"))
     balances = (
         user_records(ledger.where("balance IS NOT NULL"))
         .groupBy("user_id")
-        .agg(latest_balance()["balance"].alias("balance"))
-        .join(cities(profiles), "user_id")
+        .agg(latest_balance()["balance"].alias("value"))
     )
 
-    def publish(current: DataFrame, batch: int) -> None:
-        figures = current.groupBy("city").agg(
-            F.count("*").alias("n_users"),
-            F.sum("balance").alias("total_balance"),
-            F.expr("sum(balance) / count(*) AS average_balance"),
+    def publish(changed: DataFrame, batch: int) -> None:
+        new = log.record(changed, profiles, batch)
+        figures = (
+            table.read()
+            .select("city", "n_users", "total_balance")
+            .union(new.selectExpr("city", "1", "value"))
+            .union(log.before(new, batch).selectExpr("city", "-1", "-value"))
+            .groupBy("city")
+            .agg(*totals_of("n_users", "total_balance"))
+            .where("n_users > 0")
         )
-        table.replace(figures, batch)
+        table.replace(figures.selectExpr("*", "total_balance / n_users AS average_balance"), batch)
 
     with large_state(spark):
-        return RunningStream(table, [maintain(table, balances, "complete", publish, every)])
+        return RunningStream(table, [maintain(table, balances, "update", publish, every)])
 
 
 def run_stream_city_balance(
@@ -102,18 +120,47 @@ def start_city_top_users(
 ) -> RunningStream:
     """Keep each city's turnover leaders for ``period`` in a stored table.
 
-    A reversal can lower a leader's total and promote anyone, so every user's total is kept.
+    A batch ranks its own users against the stored leaders. Only if that lowers a city's bar, as a
+    reversal or a new tie can, may anyone else move up, and that city is ranked again in full.
     """
     spark = ledger.sparkSession
     schema = "city int, user_id bigint, flow_total bigint, user_rank int"
     table = StoredTable(spark, child(out_dir, "live_city_top_users"), schema)
-    turnover = user_turnover(user_records(ledger, period)).join(cities(profiles), "user_id")
-
-    def publish(current: DataFrame, batch: int) -> None:
-        table.replace(top_ranks(current, ["city"], "flow_total", ranks), batch)
+    log = UserLog(spark, child(table.path, "_users"))
+    turnover = user_turnover(user_records(ledger, period)).withColumnRenamed("flow_total", "value")
+
+    def leaders(entries: DataFrame) -> DataFrame:
+        return top_ranks(entries.selectExpr("city", "user_id", "value AS flow_total"), ["city"], "flow_total", ranks)
+
+    def publish(changed: DataFrame, batch: int) -> None:
+        new, before = log.record(changed, profiles, batch), table.read()
+        untouched = before.join(new, "user_id", "left_anti").withColumnRenamed("flow_total", "value")
+        board = leaders(untouched.unionByName(new, allowMissingColumns=True))
+        unsettled = materialize(_cities_with_lower_bar(before, board, ranks))
+        if not unsettled.isEmpty():
+            settled = board.join(unsettled.toDF("unsettled"), F.expr("city <=> unsettled"), "left_anti")
+            board = settled.unionByName(leaders(log.current_in(unsettled)))
+        table.replace(board, batch)
 
     with large_state(spark):
-        return RunningStream(table, [maintain(table, turnover, "complete", publish, every)])
+        return RunningStream(table, [maintain(table, turnover, "update", publish, every)])
+
+
+def _cities_with_lower_bar(before: DataFrame, after: DataFrame, ranks: int) -> DataFrame:
+    """The cities whose last rank takes less than it did. Null is least, as no one can be below it."""
+
+    def bar(board: str) -> Column:
+        return F.max(F.when(F.col("board") == board, F.col("flow_total")))
+
+    return (
+        before.withColumn("board", F.lit("before"))
+        .unionByName(after.withColumn("board", F.lit("after")))
+        .where(F.col("user_rank") == ranks)
+        .groupBy("city")
+        .agg(bar("before").alias("before"), bar("after").alias("after"))
+        .where("before IS NOT NULL AND (after IS NULL OR after < before)")
+        .select("city")
+    )
 
 
 def run_stream_city_top_users(

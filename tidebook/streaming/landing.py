@@ -3,29 +3,35 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.functions.dates import parse_compact_date
+from tidebook.functions.dates import is_one_of_days, parse_compact_date
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.operators.projection import with_column_once
 from tidebook.sources.records import user_records
 from tidebook.sources.schemas import RECORD_COLUMNS, RECORD_TYPES, ddl
 from tidebook.storage.files import child
+from tidebook.storage.scratch import materialize
 from tidebook.storage.stored_table import StoredTable
-from tidebook.streaming.sinks import RunningStream, append_new, maintain, set_aside
+from tidebook.streaming.sinks import RunningStream, maintain, set_aside
 from tidebook.streaming.source import replay_ledger
 
+ROW_HASH = "row_hash"
+
 
 def start_ledger_dedup(ledger: DataFrame, out_dir: str, every: str | None = None) -> RunningStream:
     """Append each new record; rows without a user or a real date go to ``unusable_records``.
 
     Rows equal in all but ``loaded_at`` are one record however far apart they arrive, so a state
-    store would have to hold the whole ledger. The table itself is the memory instead.
+    store would have to hold the whole ledger. The table itself is the memory instead, and keeps a
+    ``row_hash`` beside each record for that.
     """
-    table = StoredTable(ledger.sparkSession, child(out_dir, "landed_records"), ddl(RECORD_TYPES))
-    records = user_records(ledger).select(*RECORD_COLUMNS)
+    schema = ddl({**RECORD_TYPES, ROW_HASH: "bigint"})
+    table = StoredTable(ledger.sparkSession, child(out_dir, "landed_records"), schema)
+    records = user_records(ledger).select(*RECORD_COLUMNS, F.xxhash64(*RECORD_COLUMNS).alias(ROW_HASH))
     is_usable = F.col("user_id").isNotNull() & parse_compact_date("report_date").isNotNull()
     unusable = with_column_once(ledger, "is_usable", is_usable).where("NOT is_usable")
 
     def land(rows: DataFrame, batch: int) -> None:
-        append_new(table, rows, "report_date", batch)
+        table.append(_new_records(materialize(rows), table.read()).sortWithinPartitions("report_date"), batch)
 
     queries = [
         maintain(table, records, "append", land, every),
@@ -34,8 +40,30 @@ def start_ledger_dedup(ledger: DataFrame, out_dir: str, every: str | None = None
     return RunningStream(table, queries)
 
 
+def _new_records(offered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct offered rows that are not stored yet; null equals null.
+
+    Files are in date order, so the scan skips all but the batch's own days. Of those it takes only the
+    hashes at first. Whole rows are compared just where a hash matches, which is for true repeats.
+    """
+    days = [day for (day,) in offered.select("report_date").distinct().collect()]
+    nearby = stored.where(is_one_of_days("report_date", days))
+
+    def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
+        return lookup_join(rows, others.select(ROW_HASH).distinct(), ROW_HASH, "left_semi", SMALL_TABLE_BYTES)
+
+    known = matching(nearby, materialize(matching(nearby.select(ROW_HASH), offered)))
+    return (
+        offered.withColumn("is_known", F.lit(False))
+        .unionByName(known.withColumn("is_known", F.lit(True)))
+        .groupBy(*offered.columns)
+        .agg(F.bool_or("is_known").alias("is_known"))
+        .where("NOT is_known")
+    )
+
+
 def run_stream_ledger_dedup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Land the ledger stream with every record once, although the source repeats and re-sends."""
-    return replay_ledger(spark, data_dir, out_dir, start_ledger_dedup)
+    return replay_ledger(spark, data_dir, out_dir, start_ledger_dedup).drop(ROW_HASH)

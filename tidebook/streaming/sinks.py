@@ -1,16 +1,14 @@
 """Running a stream into stored tables, exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tidebook.functions.dates import is_one_of_days
 from tidebook.storage.files import child
-from tidebook.storage.scratch import materialize, scratch_scope
+from tidebook.storage.scratch import scratch_scope
 from tidebook.storage.stored_table import StoredTable
 
 # State with a row per user does not fit the heap. These apply unless the session has its own.
@@ -22,9 +20,6 @@ _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-# A key is a date and a user id, so this many take about 10 MB.
-MAX_BROADCAST_KEYS = 250_000
-
 
 @dataclass(frozen=True)
 class RunningStream:
@@ -49,25 +44,22 @@ class RunningStream:
 
 
 @contextmanager
-def starting_with(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Queries started in this block keep these settings, while the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def large_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started in this block keep their state on the executors' disks. The session is left as it was."""
+    unset = {key: value for key, value in _LARGE_STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
     try:
-        for key, value in settings.items():
+        for key, value in unset.items():
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        for key in unset:
+            spark.conf.unset(key)
 
 
-def large_state(spark: SparkSession) -> AbstractContextManager[None]:
-    """Queries started in this block keep their state on the executors' disks."""
-    unset = {k: v for k, v in _LARGE_STATE_SETTINGS.items() if spark.conf.get(k, None) is None}
-    return starting_with(spark, unset)
+def is_applied(table: StoredTable, batch: int) -> bool:
+    """Whether a table that a stream commits to in order has this micro-batch already."""
+    commit = table.last_commit()
+    return commit is not None and int(commit.batch) >= batch
 
 
 def _start(writer: DataStreamWriter, path: str, every: str | None) -> StreamingQuery:
@@ -90,7 +82,7 @@ def maintain(
     """
 
     def on_batch(rows: DataFrame, batch: int) -> None:
-        if table.has_batch(batch):
+        if is_applied(table, batch):
             rows.write.format("noop").mode("append").save()
         else:
             with scratch_scope():
@@ -102,26 +94,3 @@ def maintain(
 def set_aside(stream: DataFrame, path: str, every: str | None) -> StreamingQuery:
     """Append the stream's rows to a Parquet folder, through Spark's exactly-once file sink."""
     return _start(stream.writeStream.format("parquet").option("path", path), path, every)
-
-
-def append_new(table: StoredTable, rows: DataFrame, day: str, batch: int) -> None:
-    """Append the distinct rows that the table does not hold yet; null equals null.
-
-    Only stored rows of the batch's own days and users can match. The days, at most one per calendar
-    day, go into the scan as a filter, and files are written in ``day`` order so that it skips the
-    rest. The users narrow the scan further if they are few enough to broadcast.
-    """
-    columns = table.schema.names
-    offered = materialize(rows.select(*columns))
-    rows_by_day = dict(offered.groupBy(day).count().collect())
-    known = table.read().where(is_one_of_days(day, rows_by_day))
-    if sum(rows_by_day.values()) <= MAX_BROADCAST_KEYS:
-        known = known.join(F.broadcast(offered.select(day, "user_id")), [day, "user_id"], "left_semi")
-    new = (
-        offered.withColumn("is_known", F.lit(False))
-        .unionByName(known.withColumn("is_known", F.lit(True)))
-        .groupBy(*columns)
-        .agg(F.bool_or("is_known").alias("is_known"))
-        .where("NOT is_known")
-    )
-    table.append(new.sortWithinPartitions(day), batch)

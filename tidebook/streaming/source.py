@@ -5,24 +5,26 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.sources.readers import read_ledger
+from tidebook.errors import SourceChanged
+from tidebook.sources.inputs import Source, list_files, locate
+from tidebook.sources.readers import read_source
 from tidebook.sources.records import with_compact_date
 from tidebook.sources.schemas import LEDGER, ddl
-from tidebook.storage.files import SharedPath, child
+from tidebook.storage.files import OwnFolder, SharedPath, child
 from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
-from tidebook.streaming.sinks import RunningStream, starting_with
+from tidebook.streaming.sinks import RunningStream
 
 _SCHEMA = ddl(LEDGER.types)
-_MIN_BATCHES = 3
+_REPLAY_BATCHES = 3
 _MAX_FILES_PER_BATCH = 5000
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_BYTES_PER_PARTITION = 2 * 2**20
+# By default Spark ignores a new file that is a week older than the newest, as a moved one can be.
+_ANY_AGE = "36500d"
 
 
 def ledger_stream(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The Parquet files that arrive in or below ``folder``, under the ledger's declared schema."""
-    reader = spark.readStream.schema(_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(_SCHEMA).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
@@ -33,37 +35,68 @@ def replay_ledger(
     start: Callable[[DataFrame, str], RunningStream],
     columns: Sequence[str] = tuple(LEDGER.types),
 ) -> DataFrame:
-    """Stream a data folder's ledger through a ``start_*`` job in several batches; return its table.
+    """Stream a data folder's ledger through a ``start_*`` job, file by file; return the job's table.
 
-    A folder of Parquet files is streamed where it lies. Of any other ledger, such as a single file,
-    the ``columns`` that the job reads are first cut into files under ``out_dir``, once. Spark cannot
-    merge a stream's partitions as it runs, so a small ledger is given fewer than the session has.
+    Running it again on the same ``out_dir`` takes in the files that were added since. It is refused
+    with :class:`SourceChanged` if a file that was taken in has changed or gone.
     """
     out_dir = output_dir(spark, out_dir)
-    folder = child(data_dir, f"{LEDGER.name}.parquet")
-    if not _is_streamable(spark, folder, columns):
-        folder = _cut_into_files(with_compact_date(read_ledger(spark, data_dir)).select(*columns), out_dir)
-    files = spark.read.schema(_SCHEMA).parquet(folder, recursiveFileLookup=True).inputFiles()
-    ledger = ledger_stream(spark, folder, min(max(len(files) // _MIN_BATCHES, 1), _MAX_FILES_PER_BATCH))
-    useful = SharedPath(spark, folder).size() // _BYTES_PER_PARTITION + 1
-    with starting_with(spark, {_PARTITIONS: min(useful, int(spark.conf.get(_PARTITIONS)))}):
-        running = start(ledger, out_dir)
-    return running.finish()
-
-
-def _is_streamable(spark: SparkSession, folder: str, columns: Sequence[str]) -> bool:
-    """Whether there are several files, and they themselves hold the columns as declared."""
-    if not SharedPath(spark, folder).is_folder():
-        return False
-    stored = spark.read.parquet(folder, recursiveFileLookup=True)
-    as_declared = {(name, LEDGER.types[name]) for name in columns} <= set(stored.dtypes)
-    return as_declared and len(stored.inputFiles()) >= _MIN_BATCHES
-
-
-def _cut_into_files(ledger: DataFrame, out_dir: str) -> str:
-    """The folder of the files. Jobs that share ``out_dir`` share it if they read the same columns."""
-    inbox = StoredTable(ledger.sparkSession, child(out_dir, "inbox", "-".join(ledger.columns)), ledger.schema)
-    if not inbox.batches():
-        rows_per_file = math.ceil(ledger.count() / _MIN_BATCHES)
-        inbox.append(ledger, "replay", maxRecordsPerFile=rows_per_file)
-    return child(inbox.path, *inbox.folders())
+    folder = _Intake(spark, out_dir, columns).take_in(locate(spark, data_dir, LEDGER.name))
+    n_files = len(list_files(spark, folder).inputFiles())
+    files_per_batch = min(max(n_files // _REPLAY_BATCHES, 1), _MAX_FILES_PER_BATCH)
+    return start(ledger_stream(spark, folder, files_per_batch), out_dir).finish()
+
+
+class _Intake:
+    """The record of which ledger files the streams under one output folder have been given.
+
+    A folder of Parquet files that hold the columns as declared is streamed where it lies. Spark
+    cannot stream any other ledger, such as a single file, so its new files are copied to an inbox.
+    The first run settles which way it is. Jobs that read the same columns share the inbox.
+    """
+
+    def __init__(self, spark: SparkSession, out_dir: str, columns: Sequence[str]) -> None:
+        root = child(out_dir, "_intake", "-".join(columns))
+        self._spark, self._columns = spark, columns
+        self._files = StoredTable(spark, child(root, "files"), "path string, length bigint, modificationTime timestamp")
+        self._staging, self._inbox = child(root, "staging"), child(root, "inbox")
+
+    def take_in(self, source: Source) -> str:
+        """Record the source's new files, and return the folder to stream."""
+        present, held = list_files(self._spark, source.path), self._files.read()
+        earlier = self._files.last_commit()
+        if earlier and earlier.note["source"] != SharedPath(self._spark, source.path).uri():
+            raise SourceChanged(f"this output folder follows {earlier.note['source']}, not {source.path}")
+        if earlier and (changed := held.subtract(present).first()):
+            raise SourceChanged(f"{changed.path} was taken in, but has since changed or gone")
+
+        new = present.subtract(held) if earlier else present
+        paths = [file.path for file in new.select("path").collect()]
+        in_place = earlier.note["in_place"] if earlier else self._is_streamable(source, paths)
+        if paths:
+            batch = "in place" if in_place else self._stage(source, paths)
+            note = {"source": SharedPath(self._spark, source.path).uri(), "in_place": in_place}
+            self._files.append(new, batch, note)
+        return source.path if in_place else self._filled_inbox()
+
+    def _is_streamable(self, source: Source, paths: Sequence[str]) -> bool:
+        if not (source.is_parquet and SharedPath(self._spark, source.path).is_folder()):
+            return False
+        declared = {(name, LEDGER.types[name]) for name in self._columns}
+        return not paths or declared <= set(self._spark.read.parquet(source.path, recursiveFileLookup=True).dtypes)
+
+    def _stage(self, source: Source, paths: Sequence[str]) -> str:
+        """Copy the files' rows to where the stream cannot see them yet, as several files."""
+        rows = with_compact_date(read_source(self._spark, source, LEDGER, paths)).select(*self._columns)
+        folder = OwnFolder(self._spark, self._staging, "delivery-")
+        rows_per_file = math.ceil(rows.count() / _REPLAY_BATCHES)
+        rows.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(folder.path)
+        return folder.name
+
+    def _filled_inbox(self) -> str:
+        """Only recorded copies move into the inbox, so a copy cut short by a stop is never read."""
+        SharedPath(self._spark, self._inbox).make_folder()
+        for name in set(SharedPath(self._spark, self._staging).names()) & set(self._files.batches()):
+            staged, visible = (SharedPath(self._spark, child(folder, name)) for folder in (self._staging, self._inbox))
+            staged.rename_to(visible)
+        return self._inbox
