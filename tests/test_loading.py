@@ -1,13 +1,14 @@
 """Loads and merges: quarantines, repeats and restarts. The broken lines are made up for the tests."""
 
+import gzip
 from datetime import date
 
 import pytest
 
-from tests.builders import LEDGER_HEADER, numbered, write_tables
+from tests.builders import LEDGER_HEADER, numbered, record, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.stops import Stop, stop_before_commit
-from tidebook import defaults
+from tidebook import SourceChanged, defaults
 from tidebook.catalog import jobs
 from tidebook.crosscheck import crosscheck_sql
 from tidebook.operators.splits import load_batches
@@ -54,7 +55,8 @@ def test_a_stopped_job_resumes_without_losing_or_doubling(spark, awkward_dir, tm
 @pytest.mark.usefixtures("at_scale")
 @pytest.mark.parametrize("name", ["daily_fund_flow", "ledger_resumable_load", "ledger_rates_asof"])
 def test_even_headers_and_calendars_need_no_broadcast(spark, awkward_dir, monkeypatch, name):
-    monkeypatch.setattr("tidebook.operators.joins.fits_broadcast", lambda frame, allowance: False)
+    for module in ("operators.joins", "sources.lines"):
+        monkeypatch.setattr(f"tidebook.{module}.fits_broadcast", lambda frame, allowance: False)
     assert_matches_sql(jobs()[name](spark, awkward_dir), crosscheck_sql()[name], awkward_dir)
 
 
@@ -82,6 +84,40 @@ def test_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path, n
     assert table.batches() == ["3", "1", "2"]
 
 
+def test_a_second_load_does_not_open_listed_files(spark, tmp_path):
+    files = tmp_path / "ledger_lines.csv"
+    files.mkdir()
+    (files / "a.csv.gz").write_bytes(gzip.compress(f"{LEDGER_HEADER}\n1,20140801,,,,,,,,\n".encode()))
+    run_ledger_ingest(spark, tmp_path, tmp_path / "out")
+    (files / "a.csv.gz").write_text("no longer a readable archive")
+    (files / "b.csv").write_text(f"{LEDGER_HEADER}\n\n2,20140801,,,,,,,,\n")
+    for _ in range(2):
+        loaded = run_ledger_ingest(spark, tmp_path, tmp_path / "out").select("file_name", "line_no", "user_id")
+        assert_same_rows(loaded, [("a.csv.gz", 2, 1), ("b.csv", 3, 2)])
+
+
+def test_reruns_of_the_merges_take_in_new_records_once(spark, tmp_path):
+    rows, out_dir = [], tmp_path / "out"
+
+    def rerun(*load_times, cutoffs=defaults.LOAD_CUTOFFS):
+        for loaded in load_times:
+            rows.append(record(1, "20140701", balance=len(rows), purchase=10 ** len(rows), loaded=loaded))
+        data = write_tables(tmp_path / "data", ledger=rows)
+        (day,) = merges.run_daily_flow_merge(spark, data, out_dir, cutoffs=cutoffs).collect()
+        (account,) = merges.run_account_snapshot_merge(spark, data, out_dir, cutoffs=cutoffs).collect()
+        return day.daily_purchase, day.last_batch, day.n_late, account.balance
+
+    assert rerun("2014-07-02 00:00") == (1, 1, 0, 0)
+    assert rerun("2014-07-03 00:00", "2014-09-05 00:00") == (111, 3, 1, 2)
+    assert rerun("2014-10-05 00:00") == rerun() == (1111, 3, 2, 3)
+    assert merges.daily_flow_table(spark, out_dir).batches() == ["1", "1", "3", "3"]
+    assert rerun("2014-10-05 00:00") == (11111, 3, 3, 4)
+    assert rerun(cutoffs=[*defaults.LOAD_CUTOFFS, date(2014, 10, 1)]) == (11111, 4, 3, 4)
+    del rows[0]
+    with pytest.raises(SourceChanged):
+        rerun()
+
+
 def reasons(spark, path):
     return dict(spark.read.parquet(str(path)).select("line_text", "reason").collect())
 

@@ -1,26 +1,98 @@
 """Stored summaries of the ledger, brought up to date one load batch at a time.
 
-Both summaries merge with themselves, so a batch is reduced on its own and only that result meets
-the stored rows. History is never read again, and batches may come in any order.
+Both summaries merge with themselves, so new records are reduced on their own and only that result
+meets the stored rows. Batches may come in any order.
+
+Each commit notes which load times it covers in every batch, and how many records those held. A rerun
+applies just the records loaded since, so a true replay changes nothing. If the notes no longer fit,
+because records were back-dated or the cutoffs moved, the summary is built anew in one commit.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook import defaults
+from tidebook.errors import SourceChanged
 from tidebook.functions.balances import latest_balance
-from tidebook.functions.flows import totals_of
+from tidebook.functions.flows import flow_totals, totals_of
 from tidebook.operators.splits import load_batches
-from tidebook.plans.reports.standard import daily_flow
 from tidebook.sources.readers import read_ledger
 from tidebook.sources.records import dated, user_records
 from tidebook.storage.files import child
 from tidebook.storage.scratch import output_dir
 from tidebook.storage.stored_table import StoredTable
 
+# Takes the stored rows and some ledger rows with their ``batch``, and returns the new stored rows.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+# Records without a load time count as loaded before all others, at this microsecond in the year 1.
+_NO_TIME = -62_135_596_800_000_000
+
+
+class _Coverage(NamedTuple):
+    """The first and last load time, in microseconds, of the records merged from one batch."""
+
+    first: int
+    last: int
+    n_rows: int
+
+
+def _covered(table: StoredTable) -> dict[int, _Coverage]:
+    commit = table.last_commit()
+    return {int(batch): _Coverage(*values) for batch, values in commit.note.items()} if commit else {}
+
+
+def _survey(rows: DataFrame, covered: _Coverage | None = None) -> tuple[_Coverage, int]:
+    """What merging all the rows would cover, and how many of them are not later than ``covered``."""
+    time = F.coalesce(F.unix_micros("loaded_at"), F.lit(_NO_TIME))
+    is_old = time <= covered.last if covered else F.lit(False)
+    *coverage, n_old = rows.agg(F.min(time), F.max(time), F.count("*"), F.count_if(is_old)).first()
+    return _Coverage(*coverage), n_old
+
+
+def _merge_batch(table: StoredTable, rows: DataFrame, batch: int, combine: Combine) -> None:
+    covered = _covered(table)
+    own = covered.pop(batch, None)
+    offered, n_old = _survey(rows, own)
+    if not offered.n_rows:
+        return
+    if own and n_old > own.n_rows:
+        raise SourceChanged(f"batch {batch} has gained records with load times that were already merged")
+    for other, span in covered.items():
+        if span.first <= offered.last and offered.first <= span.last:
+            raise SourceChanged(f"batch {batch} overlaps the load times merged as batch {other}")
+    if offered.n_rows == n_old:
+        return
+    if own:
+        rows = rows.where(F.col("loaded_at") > F.timestamp_micros(F.lit(own.last)))
+        offered = _Coverage(own.first, offered.last, own.n_rows + offered.n_rows - n_old)
+    table.replace(combine(table.read(), rows.withColumn("batch", F.lit(batch))), batch, covered | {batch: offered})
+
+
+def _merge_ledger(table: StoredTable, ledger: DataFrame, cutoffs: Sequence[date], combine: Combine) -> None:
+    batches = load_batches(ledger, cutoffs)
+    try:
+        for batch, rows in batches.items():
+            _merge_batch(table, rows, batch, combine)
+    except SourceChanged:
+        spans = _covered(table).values()
+        _, n_old = _survey(ledger, max(spans))
+        if n_old < sum(span.n_rows for span in spans):
+            # Merged records have left the ledger, so a new summary would lose them.
+            raise
+        _rebuild(table, batches, combine)
+
+
+def _rebuild(table: StoredTable, batches: Mapping[int, DataFrame], combine: Combine) -> None:
+    covered = {batch: span for batch, rows in batches.items() if (span := _survey(rows)[0]).n_rows}
+    numbered = [rows.withColumn("batch", F.lit(batch)) for batch, rows in batches.items()]
+    table.replace(combine(table.read().limit(0), reduce(DataFrame.union, numbered)), "all", covered)
+
 
 def daily_flow_table(spark: SparkSession, out_dir: str) -> StoredTable:
     """The stored daily totals, with the batches that contributed to each date."""
@@ -30,27 +102,31 @@ def daily_flow_table(spark: SparkSession, out_dir: str) -> StoredTable:
 
 
 def merge_daily_flow(table: StoredTable, ledger_rows: DataFrame, batch: int) -> None:
-    """Add a batch to the daily totals, unless it was applied before.
+    """Add those records of a batch to the daily totals that were loaded after its last merge.
 
     A date's records are late if they come in a batch after the first that held the date.
     """
-    if table.has_batch(batch):
-        return
-    arrived = daily_flow(dated(ledger_rows)).withColumns(
-        {"first_batch": F.lit(batch), "last_batch": F.lit(batch), "n_late": F.lit(0)}
+    _merge_batch(table, ledger_rows, batch, _add_to_daily_flow)
+
+
+def _add_to_daily_flow(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    arrived = (
+        dated(rows)
+        .groupBy("report_date", F.col("batch").alias("first_batch"))
+        .agg(F.count("*").alias("n_rows"), *flow_totals("daily_"))
+        .withColumns({"last_batch": F.col("first_batch"), "n_late": F.lit(0)})
     )
-    merged = (
-        table.read()
-        .unionByName(arrived)
+    return (
+        stored.unionByName(arrived)
         .groupBy("report_date")
         .agg(
             *totals_of("n_rows", "daily_purchase", "daily_redeem"),
             F.min("first_batch").alias("first_batch"),
             F.max("last_batch").alias("last_batch"),
-            F.expr("sum(n_rows) - min_by(n_rows - n_late, first_batch) AS n_late"),
+            F.expr("collect_list(struct(first_batch AS batch, n_rows - n_late AS n_rows)) AS firsts"),
         )
+        .withColumn("n_late", F.expr("aggregate(firsts, n_rows, (n, f) -> n - IF(f.batch = first_batch, f.n_rows, 0))"))
     )
-    table.replace(merged, batch)
 
 
 def run_daily_flow_merge(
@@ -62,8 +138,7 @@ def run_daily_flow_merge(
 ) -> DataFrame:
     """Keep the stored daily flow totals current as new and late records arrive."""
     table = daily_flow_table(spark, output_dir(spark, out_dir))
-    for batch, rows in load_batches(read_ledger(spark, data_dir), cutoffs).items():
-        merge_daily_flow(table, rows, batch)
+    _merge_ledger(table, read_ledger(spark, data_dir), cutoffs, _add_to_daily_flow)
     return table.read()
 
 
@@ -74,21 +149,18 @@ def account_table(spark: SparkSession, out_dir: str) -> StoredTable:
 
 
 def merge_accounts(table: StoredTable, ledger_rows: DataFrame, batch: int) -> None:
-    """Apply a batch to the current balances. A late record for an earlier day does not win."""
-    if table.has_batch(batch):
-        return
-    arrived = (
-        user_records(ledger_rows.where("balance IS NOT NULL"))
-        .withColumn("first_date", F.col("report_date"))
-        .select(*table.schema.names)
-    )
-    merged = (
-        table.read()
-        .unionByName(arrived)
+    """Apply a batch's new records to the current balances. A late record for an earlier day does not win."""
+    _merge_batch(table, ledger_rows, batch, _apply_to_accounts)
+
+
+def _apply_to_accounts(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    arrived = user_records(rows.where("balance IS NOT NULL")).withColumn("first_date", F.col("report_date"))
+    return (
+        stored.unionByName(arrived.select(*stored.columns))
         .groupBy("user_id")
         .agg(F.min("first_date").alias("first_date"), latest_balance().alias("latest"))
+        .select("user_id", "first_date", "latest.*")
     )
-    table.replace(merged.select("user_id", "first_date", "latest.*"), batch)
 
 
 def run_account_snapshot_merge(
@@ -100,6 +172,5 @@ def run_account_snapshot_merge(
 ) -> DataFrame:
     """Keep a stored table of every user's first date, last date and current balance."""
     table = account_table(spark, output_dir(spark, out_dir))
-    for batch, rows in load_batches(read_ledger(spark, data_dir), cutoffs).items():
-        merge_accounts(table, rows, batch)
+    _merge_ledger(table, read_ledger(spark, data_dir), cutoffs, _apply_to_accounts)
     return table.read().selectExpr("user_id", "first_date", "report_date AS last_date", "balance")
