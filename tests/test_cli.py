@@ -10,9 +10,9 @@ from tidebook.cli import build_parser, main
 
 def test_options_take_the_types_of_the_parameters():
     parse = build_parser().parse_args
-    report = parse(["report_batch_run", "data", "--day", "2014-03-02", "--month", "2014-07", "--ranks", "2"])
+    report = parse("report_batch_run data --out-dir out --day 2014-03-02 --month 2014-07 --ranks 2".split())
     assert (report.day, report.month, report.ranks) == (date(2014, 3, 2), Period.month(2014, 7), 2)
-    assert parse(["holdout_split", "data", "--weights", "0.8", "0.2"]).weights == [0.8, 0.2]
+    assert parse("holdout_split data --out-dir out --weights 0.8 0.2".split()).weights == [0.8, 0.2]
 
 
 def test_help_lists_every_job_with_its_purpose(capsys):
@@ -27,6 +27,23 @@ def test_a_job_runs_and_its_result_is_stored_and_shown(spark, tiny_dir, tmp_path
     assert spark.read.parquet(str(tmp_path / "preview")).count() == 3
 
 
+def test_a_job_that_writes_needs_a_folder_for_it(capsys):
+    with pytest.raises(SystemExit):
+        main(["daily_fund_flow", "data"])
+    assert "--out-dir" in capsys.readouterr().err
+
+
+def test_inputs_and_views_may_have_any_names(spark, tmp_path):
+    (tmp_path / "march export.txt").write_text("user_id,report_date,balance\n1,20140301,250\n")
+    (tmp_path / "people").write_text("CITY,USER_ID\n100,1\n")
+    paths = f"ledger={tmp_path}/march export.txt", f"user_profiles={tmp_path}/people"
+    main(["city_average_balance", "--input", paths[0], "--input", paths[1], "--result", f"{tmp_path}/report"])
+    assert spark.read.parquet(f"{tmp_path}/report").collect() == [(100, 250.0)]
+    query = ["--views", f"folk={tmp_path}/people", "--statement", "SELECT city FROM folk"]
+    main(["sql_over_files", *query, "--result", f"{tmp_path}/answer"])
+    assert spark.read.parquet(f"{tmp_path}/answer").collect() == [("100",)]
+
+
 def test_a_refused_job_exits_with_the_reason(spark, tmp_path, capsys):
     with pytest.raises(SystemExit) as stop:
         main(["ledger_preview", str(tmp_path)])

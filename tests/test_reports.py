@@ -11,7 +11,7 @@ from tests.stops import Stop, stop_before_commit
 from tidebook import Period, SchemaMismatch
 from tidebook.plans.basics import daily_steps, totals
 from tidebook.plans.reports import delivered
-from tidebook.plans.reports.adhoc import query_tables, run_adhoc_sql
+from tidebook.plans.reports.adhoc import query_tables, query_views, run_adhoc_sql
 from tidebook.plans.reports.batch import run_report_batch_run
 from tidebook.sources.records import Star
 
@@ -119,6 +119,13 @@ def test_loaded_and_delivered_totals_line_up(spark, data):
     assert all((r.purchase, r.redeem) == (r.delivered_purchase, r.delivered_redeem) for r in rows)
 
 
+def test_only_days_that_are_both_loaded_and_delivered_are_lined_up(spark, tmp_path):
+    lines = [LEDGER_HEADER, "1,20140802,,,20,,,,2,", "1,20140803,,,30,,,,3,"]
+    loaded = [record(1, "20140801", purchase=1), record(1, "20140802", purchase=2, redeem=7)]
+    data = write_tables(tmp_path, ledger=loaded, ledger_lines=numbered({"a.csv": lines}))
+    assert daily_steps.run_join_series(spark, data).collect() == [(date(2014, 8, 2), 2, 7, 20, 2)]
+
+
 def commits(out_dir):
     return {report.name: len(list(report.glob("_commits/[0-9]*.json"))) for report in out_dir.iterdir()}
 
@@ -156,6 +163,16 @@ def test_own_sql_takes_subqueries_arguments_and_an_order(spark, data):
     assert not spark.catalog.tableExists("ledger")
 
 
+def test_own_views_of_files_are_text_under_each_files_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,Day\n1, 20140301\n"2,5",20140801,extra\n3\n')
+    (tmp_path / "b.csv").write_text("DAY,the note,ID\n20140832,,4\n")
+    statement = "SELECT f.*, h.id FROM files f LEFT JOIN held h ON f.id = string(h.id) AND f.day LIKE '201408%'"
+    result = query_views(spark, statement, {"files": tmp_path, "held": spark.range(9)})
+    assert result.columns == ["day", "id", "the note", "id"]
+    days = [(" 20140301", "1"), ("20140801", "2,5"), (None, "3")]
+    assert_same_rows(result, [*[(*row, None, None) for row in days], ("20140832", "4", None, 4)])
+
+
 def test_own_sql_can_only_query(spark, data):
     with pytest.raises(ParseException):
         run_adhoc_sql(spark, data, statement="DROP TABLE ledger")

@@ -1,10 +1,15 @@
-"""Analysts' own SQL over the four tables."""
+"""Analysts' own SQL over the four tables, or over any files and tables they name."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidebook.sources.records import Star, with_parsed_date
+from tidebook.sources.inputs import source_at
+from tidebook.sources.lines import as_text_table
+from tidebook.sources.readers import read_delivered, read_delivery
+from tidebook.sources.records import Star, with_compact_date, with_parsed_date
+from tidebook.sources.schemas import LEDGER_LINES, PROFILE_LINES
 
 MONTHLY_CITY_FLOWS = """
 WITH user_month AS (
@@ -30,30 +35,83 @@ FROM city_month LEFT JOIN market_month USING (month_start)
 ORDER BY month_start, city
 """
 
+HOLDERS_WHO_STAYED = """
+WITH accounts AS (
+    SELECT user_id, bool_or(report_date = '20140301') AS is_holder,
+           count_if(report_date LIKE '201408%') AS august_rows
+    FROM ledger WHERE report_date = '20140301' OR report_date LIKE '201408%'
+    GROUP BY user_id
+)
+SELECT city, count(*) AS n_holders, count_if(august_rows > 0) AS n_stayed, sum(august_rows) AS august_rows
+FROM accounts JOIN (SELECT DISTINCT user_id, city FROM profiles) USING (user_id)
+WHERE is_holder
+GROUP BY city
+"""
+
 
-def query_tables(
-    star: Star, statement: str, arguments: Mapping[str, object] | None = None
+def query_views(
+    spark: SparkSession,
+    statement: str,
+    views: Mapping[str, DataFrame | str],
+    arguments: Mapping[str, object] | None = None,
 ) -> DataFrame:
-    """Run one query over ``ledger``, ``user_profiles``, ``fund_yields`` and ``bank_rates``.
+    """Run one query over views that the caller names. ``arguments`` fills ``:name`` markers.
 
-    The tables have all their rows, with dates typed and null where they are not real. ``arguments``
-    fills ``:name`` markers. The names exist for this statement only, so they neither replace the
-    session's views nor let anything but a query through.
+    A view is a DataFrame, or the path of CSV files, whose values are then all text as delivered. The
+    names exist for this statement only, so they neither replace the session's views nor let anything
+    but a query through.
     """
+    if not views or not all(re.fullmatch(r"\w+", name) for name in views):
+        raise ValueError(f"expected views named with letters, digits and underscores, got {list(views)}")
     tables = {
-        "ledger": with_parsed_date(star.ledger),
-        "user_profiles": star.profiles,
-        "fund_yields": with_parsed_date(star.yields, "mfd_date"),
-        "bank_rates": with_parsed_date(star.rates, "mfd_date"),
+        f"view_{number}": view
+        if isinstance(view, DataFrame)
+        else as_text_table(read_delivered(spark, source_at(spark, view)))
+        for number, view in enumerate(views.values())
     }
-    names = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    names = ", ".join(f"`{name}` AS (SELECT * FROM {{{table}}})" for name, table in zip(views, tables))
     body = statement.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    spark = star.ledger.sparkSession
     return spark.sql(f"WITH {names}\n(\n{body}\n)", dict(arguments or {}), **tables)
 
 
+def query_tables(star: Star, statement: str, arguments: Mapping[str, object] | None = None) -> DataFrame:
+    """Run one query over ``ledger``, ``user_profiles``, ``fund_yields`` and ``bank_rates``.
+
+    The tables have all their rows, with dates typed and null where they are not real. ``date_text``
+    is the date as stored. Filter on that, as in ``date_text LIKE '201408%'``, and the scan skips the
+    other days.
+    """
+
+    def with_both_dates(table: DataFrame, column: str) -> DataFrame:
+        return with_parsed_date(with_compact_date(table.selectExpr("*", f"{column} AS date_text"), "date_text"), column)
+
+    views = {
+        "ledger": with_both_dates(star.ledger, "report_date"),
+        "user_profiles": star.profiles,
+        "fund_yields": with_both_dates(star.yields, "mfd_date"),
+        "bank_rates": with_both_dates(star.rates, "mfd_date"),
+    }
+    return query_views(star.ledger.sparkSession, statement, views, arguments)
+
+
 def run_adhoc_sql(
     spark: SparkSession, data_dir: str, *, statement: str = MONTHLY_CITY_FLOWS
 ) -> DataFrame:
     """Run an analyst's query; by default, monthly net inflow per city beside the market rates."""
     return query_tables(Star.read(spark, data_dir), statement)
+
+
+def run_sql_over_files(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    statement: str = HOLDERS_WHO_STAYED,
+    views: Mapping[str, DataFrame | str] | None = None,
+) -> DataFrame:
+    """Run an analyst's query on CSV files; by default, how many March holders were there in August.
+
+    Without ``views``, the delivered ledger and profile files are the views ``ledger`` and ``profiles``.
+    """
+    deliveries = {"ledger": LEDGER_LINES, "profiles": PROFILE_LINES}
+    views = views or {name: as_text_table(read_delivery(spark, data_dir, own)) for name, own in deliveries.items()}
+    return query_views(spark, statement, views)
