@@ -13,8 +13,8 @@ JOBS = jobs()
 def plan(spark, tiny_dir, configure, capsys):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
 
-    def explain(name):
-        JOBS[name](spark, tiny_dir).explain()
+    def explain(name, **options):
+        JOBS[name](spark, tiny_dir, **options).explain()
         return capsys.readouterr().out
 
     return explain
@@ -30,6 +30,20 @@ def test_periods_reach_the_scan(plan, name):
     assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(report_date,201", ledger_scan(plan(name)))
 
 
+@pytest.mark.parametrize(
+    ("condition", "pushed"),
+    [("= '20140301'", "EqualTo(report_date,20140301)"), ("LIKE '201408%'", "StringStartsWith(report_date,201408)")],
+)
+def test_an_analysts_day_or_month_reaches_the_scan(plan, condition, pushed):
+    statement = f"SELECT report_date, sum(balance) FROM ledger WHERE date_text {condition} GROUP BY ALL"
+    assert pushed in ledger_scan(plan("adhoc_sql", statement=statement))
+
+
+@pytest.mark.parametrize("name", ["ledger_running_net_flow", "balance_reconciliation"])
+def test_a_hot_account_is_set_aside_by_its_id_and_not_scanned_again(plan, at_scale, name):
+    assert "EqualNullSafe(user_id,900001)" in ledger_scan(plan(name))
+
+
 def test_a_salted_join_reads_only_the_columns_it_needs(plan, at_scale):
     text = plan("city_daily_balance")
     assert "_salt" in text and "Broadcast" not in text

@@ -1,11 +1,15 @@
 """Finding the keys that hold too many rows for one task."""
 
 import math
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tidebook.storage.scratch import materialize
+
 HOT_KEY_ROWS = "spark.tidebook.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = 50_000
 _SAMPLED_ROWS_AT_THRESHOLD = 100
@@ -25,26 +29,39 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     columns. At most one key per shuffle partition is listed, heaviest first; any other key holds
     less than an average task does. The answer only steers the plan and never changes a result.
     """
-    settings = rows.sparkSession.conf
-    threshold = int(settings.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
-    heaviest = (
-        rows.select(key_hash(keys).alias("hash"))
-        .sample(fraction=fraction, seed=0)
-        .groupBy("hash")
-        .agg((F.count("*") / (fraction * threshold)).alias("load"))
-        .where("load >= 1")
-        .orderBy(F.desc("load"))
-        .take(partitions)
-    )
-    return {key.hash: min(math.ceil(key.load) + 1, _PIECES_PER_PARTITION * partitions) for key in heaviest}
+    most = _PIECES_PER_PARTITION * _n_partitions(rows)
+    hot = _heaviest(rows.select(key_hash(keys).alias("hash")))
+    return {key.hash: min(math.ceil(key.load) + 1, most) for key in hot}
 
 
 def split_hot_rows(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of hot keys if there are any."""
-    hot = hot_keys(rows, keys)
+    """The rows of ordinary keys, and those of hot keys if there are any. Keys must be plain columns.
+
+    The hot rows are picked by their key values, which a scan can use to skip data, and are stored
+    once because every use of them takes several passes.
+    """
+    hot = _heaviest(rows.select(*keys))
     if not hot:
         return rows, None
-    is_hot = key_hash(keys).isin(*hot)
-    return rows.where(~is_hot), rows.where(is_hot)
+    matches = [reduce(operator.and_, [F.col(key).eqNullSafe(row[key]) for key in keys]) for row in hot]
+    while len(matches) > 1:
+        matches = [reduce(operator.or_, matches[at : at + 2]) for at in range(0, len(matches), 2)]
+    return rows.where(~matches[0]), materialize(rows.where(matches[0]))
+
+
+def _n_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _heaviest(keys: DataFrame) -> list[Row]:
+    """The hot ones among the distinct rows, each with its ``load`` as a multiple of the threshold."""
+    threshold = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
+    return (
+        keys.sample(fraction=fraction, seed=0)
+        .groupBy(*keys.columns)
+        .agg((F.count("*") / (fraction * threshold)).alias("load"))
+        .where("load >= 1")
+        .orderBy(F.desc("load"))
+        .take(_n_partitions(keys))
+    )
