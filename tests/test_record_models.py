@@ -1,10 +1,13 @@
 """Models trained on weighted cells behave as if trained on the single records."""
 
+import random
 from collections import Counter
 from datetime import date
 from statistics import fmean, pstdev
 
 import pytest
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
@@ -19,6 +22,7 @@ from tidebook.models.encoding import ONE_HOT_FEATURES, PROFILE_FEATURES, Feature
 from tidebook.models.learners import TrainingSet
 from tidebook.plans.basics import model_steps
 from tidebook.plans.forecasts import comparison, forests, holdout, record_models
+from tidebook.plans.quality import unusual
 from tidebook.sources.records import Star
 from tidebook.sources.schemas import PROFILE_COLUMNS, TENORS, YIELD
 
@@ -101,6 +105,21 @@ def test_the_linear_baseline_has_the_least_squares_fit(spark, request, folder):
     assert_same_rows(record_models.run_row_linear_model(spark, data), expected, 1e-7)
 
 
+def test_the_linear_unit_is_stored_whole_and_numbers_categories_by_records(spark, awkward_dir, tmp_path):
+    star = Star.read(spark, awkward_dir)
+    training = TrainingSet.of_records(star, ONE_HOT_FEATURES, ["purchase"], RECORD_TRAINING)
+    training.fit_linear("purchase").save(f"{tmp_path}/unit")
+    unit, expected = PipelineModel.load(f"{tmp_path}/unit"), linear_fits(awkward_dir)
+    scored = unit.transform(star.records(RECORD_TRAINING).dropna(subset=[LABEL]))
+    fits = [(row["user_id"], row["day"], row["fit"]) for row in expected]
+    assert_same_rows(scored.select("user_id", "report_date", "prediction"), fits, 1e-6)
+
+    indexers = [stage for stage in unit.stages if isinstance(stage, StringIndexerModel)]
+    for name, indexer in zip(ONE_HOT_FEATURES.one_hot, indexers, strict=True):
+        counts = Counter(sorted(row[name] for row in expected))
+        assert indexer.labels == [f"{name}={value}" for value, _ in counts.most_common()]
+
+
 def test_the_linear_fit_by_profile_group(spark, tiny_dir):
     groups = plain.grouped(linear_fits(tiny_dir), lambda row: (row["sex"], row["constellation"]))
     expected = [(*key, len(rows), fmean(row["fit"] for row in rows)) for key, rows in groups.items()]
@@ -192,6 +211,46 @@ def test_the_holdout_error_beats_the_mean_without_leaking(spark, small_dir, tmp_
     assert [len(file) for file in lines_of(tmp_path / "forecast_from_rates")] == [31]
 
 
+def test_the_holdout_forest_sees_exact_amounts_and_drops_rows_only_for_its_own_features(spark, tmp_path):
+    rng, days = random.Random(1), [f"201408{day:02d}" for day in range(1, 31)]
+    redemptions = [rng.randint(1_050_000, 1_240_000) for _ in range(20_000)]
+    rows = [record(1, rng.choice(days), 0, int(rng.gauss(amount, 50_000)), amount) for amount in redemptions]
+    data = write_tables(
+        tmp_path,
+        ledger=[*rows, record(1, "20140801", purchase=1_000_000, redeem=None)],
+        user_profiles=[profile(1, 5)],
+        fund_yields=[{"mfd_date": day, YIELD: rng.random()} for day in days],
+        bank_rates=[{"mfd_date": day, **{tenor: rng.random() for tenor in TENORS}} for day in days],
+    )
+    result = holdout.run_forest_holdout(spark, data).first()
+    assert result.n_rows == 20_000 and result.rmse < 0.75 * result.baseline_rmse
+    assert holdout.run_forest_holdout(spark, data, features=[YIELD]).first().n_rows == 20_001
+
+
+def test_a_purchase_is_unusual_if_both_stored_models_miss_it(spark, small_dir, tmp_path):
+    training = training_rows(small_dir, unusual.FEATURES)
+    slots = sorted({(name, row[name]) for row in training for name in unusual.FEATURES.one_hot})
+    later = training_rows(small_dir, unusual.FEATURES, period=HORIZON)
+    later = [row for row in later if all((name, row[name]) in slots for name in unusual.FEATURES.one_hot)]
+
+    def vector(row):
+        return [row[name] for name in unusual.FEATURES.numeric] + [row[name] == value for name, value in slots]
+
+    model = plain.least_squares([vector(row) for row in training], [row[LABEL] for row in training])
+    rows = unusual.run_unusual_purchases(spark, small_dir, tmp_path).collect()
+    shown = ("user_id", "day", *FLOWS.values())
+    fits = [(*[row[name] for name in shown], plain.predict(model, vector(row))) for row in later]
+    assert_same_rows([row[:5] for row in rows], fits, 1e-5)
+    errors = [row[LABEL] - plain.predict(model, vector(row)) for row in training]
+    assert rows[0].linear_rmse == pytest.approx(plain.rmse(errors))
+    mean = fmean(row[LABEL] for row in training)
+    assert plain.rmse(row[LABEL] - row.forest_fit for row in rows) < plain.rmse(row[LABEL] - mean for row in rows)
+    missed = [all(abs(row[LABEL] - row[f"{m}_fit"]) > 3 * row[f"{m}_rmse"] for m in unusual.MODELS) for row in rows]
+    assert [row.unusual for row in rows] == missed and any(missed)
+    with pytest.raises(NothingToTrainOn):
+        unusual.run_unusual_purchases(spark, small_dir, training=Period.month(2001, 1))
+
+
 def test_the_label_is_refused_as_a_feature(spark, tiny_dir):
     with pytest.raises(ValueError, match="must not be one of the features"):
         holdout.run_forest_holdout(spark, tiny_dir, features=[LABEL, YIELD])

@@ -47,6 +47,14 @@ def training_cells(
     return to_cells(star, records, features.categorical, flows).dropna(subset=features.names)
 
 
+def single_record_cells(records: DataFrame, features: FeatureSet, flow: str) -> DataFrame:
+    """The complete records, each as a cell of its own: for features such as amounts, which few share."""
+    amount = F.col(FLOWS[flow])
+    return records.dropna(subset=[FLOWS[flow], *features.names]).withColumns(
+        {"n_rows": F.lit(1), flow: amount.cast("double"), f"{flow}_sum": amount, f"{flow}_variance": F.lit(0.0)}
+    )
+
+
 def coarsen(cells: DataFrame, features: FeatureSet) -> DataFrame:
     """The cells of ``features`` from finer cells of both flows, without reading the records again."""
     statistics = [

@@ -1,5 +1,6 @@
-"""K-means over any number of points, iterating on a weighted grid instead of the points."""
+"""K-means over any number of points, with equal points merged into one weighted point."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -8,13 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.concurrency import map_concurrently
-from tidebook.storage.scratch import checkpoint
+from tidebook.storage.scratch import checkpoint, materialize
 
-# Cells per unit of a standardised coordinate, and the power of that at which doubles run out.
-_GRID_RESOLUTION = 16
-_FINEST_POWER = 13
-_MIN_CELLS_PER_CLUSTER = 20
-_GRID_PARTITIONS = 2
+_POINTS_PER_PARTITION = 200_000
 _STARTS = 6
 _SEEDING_STEPS = 5
 _MAX_ITERATIONS = 100
@@ -32,42 +29,21 @@ def standardised(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     ]
 
 
-def _cell(points: DataFrame, resolution: float | None) -> Column:
-    """The point's grid cell; the point itself without a resolution."""
-    if resolution is None:
-        return F.struct(*points.columns)
-    return F.struct(*[F.rint(F.col(axis) * resolution) + 0.0 for axis in points.columns])
-
-
-def _weighted_cells(points: DataFrame, resolution: float | None) -> DataFrame:
-    mean = array_to_vector(F.array(*[F.avg(axis) for axis in points.columns]))
-    cells = points.groupBy(_cell(points, resolution).alias("cell")).agg(
-        mean.alias("features"), F.count("*").alias("weight")
-    )
-    return checkpoint(cells.repartition(_GRID_PARTITIONS, "cell").sortWithinPartitions("cell"))
-
-
-def _finer_resolution(points: DataFrame, min_cells: int) -> float | None:
-    """The first of ever finer grids with ``min_cells`` cells; none if there are not that many points."""
-    resolutions = [float(_GRID_RESOLUTION**power) for power in range(2, _FINEST_POWER + 1)]
-    counts = points.agg(*[F.approx_count_distinct(_cell(points, r)) for r in resolutions]).first()
-    return next((r for r, n_cells in zip(resolutions, counts) if n_cells >= min_cells), None)
-
-
 def fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
     """Up to ``k`` centres for standardised points, one per row with a column per axis.
 
-    Every point counts toward the mean and weight of its grid cell, and the best of several starts
-    is kept. The grid is refined where it would leave too few cells to choose from.
+    The best of several starts is kept. The points are laid out by their values alone, so a seed gives
+    the same centres however they were partitioned.
     """
-    cells = _weighted_cells(points, _GRID_RESOLUTION)
-    if cells.count() < k * _MIN_CELLS_PER_CLUSTER:
-        cells = _weighted_cells(points, _finer_resolution(points, k * _MIN_CELLS_PER_CLUSTER))
-        if len(few := cells.take(k + 1)) <= k:
-            return [cell.features.toArray().tolist() for cell in few]
+    axes = points.columns
+    distinct = materialize(points.groupBy(*axes).agg(F.count("*").alias("weight")))
+    if (n_points := distinct.count()) <= k:
+        return [list(point) for point in distinct.select(*axes).take(k)]
+    laid_out = distinct.repartition(math.ceil(n_points / _POINTS_PER_PARTITION), *axes).sortWithinPartitions(*axes)
+    weighted = checkpoint(laid_out.select(array_to_vector(F.array(*axes)).alias("features"), "weight"))
 
     def fit(start: int) -> KMeansModel:
-        # One start picks cells at random, since only that is sure to find k distinct centres.
+        # One start picks points at random, since only that is sure to find k distinct centres.
         return KMeans(
             k=k,
             weightCol="weight",
@@ -76,7 +52,7 @@ def fit_centres(points: DataFrame, k: int, seed: int) -> list[list[float]]:
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
             seed=seed + start,
-        ).fit(cells)
+        ).fit(weighted)
 
     def shortfall(model: KMeansModel) -> tuple[int, float]:
         return k - sum(map(bool, model.summary.clusterSizes)), model.summary.trainingCost

@@ -4,13 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel, Transformer
-from pyspark.ml.feature import (
-    OneHotEncoder,
-    SQLTransformer,
-    StringIndexer,
-    StringIndexerModel,
-    VectorAssembler,
-)
+from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -44,19 +38,23 @@ ONE_HOT_FEATURES = FeatureSet(numeric=DAY_FEATURES, one_hot=("sex", "constellati
 RATE_FEATURES = FeatureSet(numeric=RATE_COLUMNS)
 
 
-def index_categories(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Number each column's non-null values from 0: most frequent first, ties in code point order.
-
-    Each row of ``groups`` stands for ``n_rows`` records. Free text can make any number of values,
-    so they are counted off in blocks.
-    """
+def _category_totals(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
     as_text = [F.col(name).cast("string").alias(name) for name in columns]
-    counts = (
+    return (
         groups.unpivot("n_rows", as_text, "feature", "category")
         .where("category IS NOT NULL")
         .groupBy("feature", "category")
         .agg(F.sum("n_rows").alias("n_rows"))
     )
+
+
+def index_categories(groups: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Number each column's non-null values from 0: most frequent first, ties in code point order.
+
+    Each row of ``groups`` stands for ``n_rows`` records. Free text can make any number of values,
+    so they are counted off in blocks.
+    """
+    counts = _category_totals(groups, columns)
     placed = running_totals(counts, ["feature"], [F.desc("n_rows"), "category"], {"place": F.lit(1)})
     return placed.selectExpr(*counts.columns, "int(place - 1) AS category_index")
 
@@ -71,8 +69,9 @@ def one_hot_slots(index: DataFrame) -> DataFrame:
 def fit_encoder(rows: DataFrame, features: FeatureSet) -> PipelineModel:
     """Learn from ``rows`` the stages that add a ``features`` vector.
 
-    Rows with a missing value or an unknown category are skipped. A one-hot feature with k values
-    takes k - 1 slots, its rarest value being all zeros.
+    Categories are numbered as by :func:`index_categories`, so each row needs its ``n_rows`` if there
+    are any. Rows with a missing value or an unknown category are skipped. A one-hot feature with k
+    values takes k - 1 slots, its rarest value being all zeros.
     """
     stages = _fit_indexer(rows, features.categorical) if features.categorical else []
     sizes = dict(zip(features.categorical, category_counts(stages)))
@@ -89,15 +88,15 @@ def _fit_indexer(rows: DataFrame, columns: Sequence[str]) -> list[Transformer]:
     # MLlib names vector slots after the categories and refuses empty text as a name.
     named = ", ".join(f"'{name}=' || string({name}) AS {name}_category" for name in columns)
     naming = SQLTransformer(statement=f"SELECT *, {named} FROM __THIS__")
-    indexer = StringIndexer(
-        inputCols=[f"{name}_category" for name in columns],
-        outputCols=[f"{name}_index" for name in columns],
-        handleInvalid="skip",
-    )
-    return [naming, indexer.fit(naming.transform(rows))]
+    totals = sorted(_category_totals(rows, columns).collect(), key=lambda row: (-row.n_rows, row.category))
+    labels = {name: [f"{name}={row.category}" for row in totals if row.feature == name] for name in columns}
+    indexers = [
+        StringIndexerModel.from_labels(labels[name], f"{name}_category", f"{name}_index", "skip") for name in columns
+    ]
+    return [naming, *indexers]
 
 
 def category_counts(stages: Sequence[Transformer]) -> list[int]:
     """How many values each categorical feature had when the stages were fitted."""
     indexers = [stage for stage in stages if isinstance(stage, StringIndexerModel)]
-    return [len(labels) for indexer in indexers for labels in indexer.labelsArray]
+    return [len(indexer.labels) for indexer in indexers]

@@ -24,9 +24,6 @@ N_TREES = 20
 MAX_DEPTH = 5
 N_BINS = 32
 
-# A model carries its categories to every executor, so their number is checked.
-MAX_CATEGORIES = 100_000
-
 _CELLS_PER_PARTITION = 20_000
 # The normal equations are solved directly. These only apply if features depend on each other, when
 # MLlib iterates on the same small matrix, and are set for that to be just as exact.
@@ -37,28 +34,29 @@ class TrainingSet:
     """Stored cells made ready for training, with the encoding learned from them.
 
     The cells are laid out by their content alone. A seed therefore gives the same forest however
-    the ledger was partitioned and whatever the size of the cluster.
+    the ledger was partitioned and whatever the size of the cluster. Single records are too many to
+    shuffle for that, so with ``as_stored`` they are read where they lie.
     """
 
-    def __init__(self, cells: DataFrame, features: FeatureSet) -> None:
+    def __init__(self, cells: DataFrame, features: FeatureSet, *, as_stored: bool = False) -> None:
         flows = [flow for flow in FLOWS if flow in cells.columns]
         summary = cells.agg(
             F.count("*").alias("n_cells"),
             F.sum("n_rows").alias("n_rows"),
             *[record_mean(flow).alias(flow) for flow in flows],
-            *[F.approx_count_distinct(name, 0.1).alias(name) for name in features.categorical],
         ).first()
         if not summary.n_cells:
             raise NothingToTrainOn("no record has a profile, quotes and all features and labels")
-        if sprawling := [name for name in features.categorical if summary[name] > MAX_CATEGORIES]:
-            raise ValueError(f"{sprawling} must be cleaned down to {MAX_CATEGORIES} categories")
         self.features = features
         self.n_rows: int = summary.n_rows
         self.means: dict[str, float] = {flow: summary[flow] for flow in flows}
         self.encoder = fit_encoder(cells, features)
-        content = ["report_date", *features.names, "n_rows", *flows]
-        laid_out = cells.repartition(math.ceil(summary.n_cells / _CELLS_PER_PARTITION), *content)
-        self.cells = checkpoint(self.encode(laid_out.sortWithinPartitions(*content)))
+        if as_stored:
+            self.cells = self.encode(cells)
+        else:
+            content = ["report_date", *features.names, "n_rows", *flows]
+            laid_out = cells.repartition(math.ceil(summary.n_cells / _CELLS_PER_PARTITION), *content)
+            self.cells = checkpoint(self.encode(laid_out.sortWithinPartitions(*content)))
 
     @classmethod
     def of_records(
@@ -67,6 +65,11 @@ class TrainingSet:
         """From the joined records in ``period`` that have every feature and flow, in one pass."""
         return cls(materialize(training_cells(star, features, flows, period)), features)
 
+    @property
+    def plain_cells(self) -> DataFrame:
+        """The cells without their encoding, as a fitted unit takes them."""
+        return self.cells.drop("features")
+
     def size(self, name: str) -> Column:
         """The number of training records, as a column."""
         return F.lit(self.n_rows).cast("bigint").alias(name)
@@ -79,9 +82,9 @@ class TrainingSet:
         """Add the ``features`` vector that the fitted models read, skipping rows that have none."""
         return self.encoder.transform(rows).select(*rows.columns, "features")
 
-    def with_encoder(self, model: Transformer) -> PipelineModel:
+    def with_encoder(self, *fitted: Transformer) -> PipelineModel:
         """The encoding and a fitted model as one unit, which can be stored and scores plain records."""
-        return PipelineModel([*self.encoder.stages, model])
+        return PipelineModel([*self.encoder.stages, *fitted])
 
     def fit_forest(
         self, flow: str, seed: int, max_depth: int = MAX_DEPTH, n_trees: int = N_TREES
@@ -97,7 +100,7 @@ class TrainingSet:
         ).fit(self.cells)
 
     def fit_linear(self, flow: str) -> PipelineModel:
-        """Unpenalised least squares for one record's ``flow``.
+        """Unpenalised least squares for one record's ``flow``, as one unit :meth:`with_encoder`.
 
         Features are centred first: a year near 2014 would otherwise cost half of the digits.
         """
@@ -105,7 +108,7 @@ class TrainingSet:
             StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False),
             LinearRegression(featuresCol="centred", labelCol=flow, weightCol="n_rows", **_SINGULAR_SOLVE),
         ]
-        return Pipeline(stages=stages).fit(self.cells)
+        return self.with_encoder(*Pipeline(stages=stages).fit(self.cells).stages)
 
 
 def score_all(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -113,12 +116,11 @@ def score_all(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
     A row with a missing feature or a category unseen in training stays, with no prediction.
     """
-    (indexer,) = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
+    indexers = [stage for stage in model.stages if isinstance(stage, StringIndexerModel)]
     (assembler,) = [stage for stage in model.stages if isinstance(stage, VectorAssembler)]
     tests = [f"NOT isnan(coalesce({name}, double('NaN')))" for name in assembler.getInputCols()]
-    for name, labels in zip(indexer.getOutputCols(), indexer.labelsArray):
-        tests.append(f"{name} < {len(labels)}")
-    keep_all = {indexer.handleInvalid: "keep", assembler.handleInvalid: "keep"}
+    tests += [f"{indexer.getOutputCol()} < {len(indexer.labels)}" for indexer in indexers]
+    keep_all = {stage.handleInvalid: "keep" for stage in [*indexers, assembler]}
     return (
         model.transform(rows, keep_all)
         .withColumn("scored", F.expr(" AND ".join(tests)))

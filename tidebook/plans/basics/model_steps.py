@@ -111,7 +111,7 @@ def run_fit_stages(
 ) -> DataFrame:
     """Fit encoders and a linear model as one unit, and show its fit per sex and star sign."""
     purchases = _purchases(spark, data_dir, ONE_HOT_FEATURES, training)
-    return _fit_by(purchases.fit_linear("purchase").transform(purchases.cells), *ONE_HOT_FEATURES.one_hot)
+    return _fit_by(purchases.fit_linear("purchase").transform(purchases.plain_cells), *ONE_HOT_FEATURES.one_hot)
 
 
 def run_fit_forest(

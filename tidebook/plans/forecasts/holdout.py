@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook import defaults
 from tidebook.concurrency import run_concurrently
 from tidebook.functions.flows import FLOWS
-from tidebook.models.cells import coarsen, record_rmse, record_variance, to_cells
+from tidebook.models.cells import record_rmse, single_record_cells, to_cells
 from tidebook.models.encoding import RATE_FEATURES, FeatureSet
 from tidebook.models.learners import TrainingSet
 from tidebook.operators.splits import TEST, TRAIN, holdout_side
@@ -22,40 +22,29 @@ from tidebook.storage.files import child
 from tidebook.storage.scratch import materialize, output_dir
 
 HOLDOUT_FEATURES = (FLOWS["redeem"], *RATE_COLUMNS)
-_STEPS_PER_DOUBLING = 4
 
 
-def _size_step(amount: str) -> Column:
-    """The amount's step on a logarithmic scale, which keeps its order and bounds the number of cells.
+def split_records(star: Star, features: FeatureSet, weights: Sequence[float], seed: int) -> DataFrame:
+    """The date, amounts and random ``side`` of every profiled record on a banking day.
 
-    A tree only compares a feature with a few thresholds, and these steps are finer than those.
+    They are stored, so a record's side is drawn once however often the sides are read.
     """
-    return F.expr(f"signum({amount}) * floor({_STEPS_PER_DOUBLING} * log2(1 + abs(double({amount}))))")
+    if FLOWS["purchase"] in features.names:
+        raise ValueError(f"the label {FLOWS['purchase']} must not be one of the features")
+    amounts = [name for name in MONEY_COLUMNS if name in (*FLOWS.values(), *features.names)]
+    ledger = star.ledger.withColumn("side", holdout_side(F.rand(seed), weights))
+    return materialize(star._replace(ledger=ledger).profiled(columns=()).select("report_date", "side", *amounts))
 
 
-def split_cells(
-    star: Star, features: Sequence[str], weights: Sequence[float], seed: int
-) -> tuple[DataFrame, FeatureSet]:
-    """The stored cells of each ``side`` of a random split of the complete joined records.
+def holdout_errors(records: DataFrame, features: FeatureSet, seed: int) -> DataFrame:
+    """One row: the sizes of the sides, and the test error of the forest and of the training mean.
 
-    ``features`` are amounts, rates or calendar parts. A record's side is drawn once, at the scan,
-    where a task that is run again sees the same rows in the same order.
+    The forest learns from the single records with their exact amounts. Only a missing label or
+    feature drops a record.
     """
-    if FLOWS["purchase"] in features:
-        raise ValueError(f"the label {FLOWS['purchase']} must not be one of the features")
-    amounts = [name for name in features if name in MONEY_COLUMNS]
-    steps = {f"{amount}_step": _size_step(amount) for amount in amounts}
-    ledger = star.ledger.dropna(subset=amounts).withColumn("side", holdout_side(F.rand(seed), weights))
-    records = star._replace(ledger=ledger).profiled(columns=()).withColumns(steps)
-    stepped = FeatureSet(numeric=tuple(f"{name}_step" if name in amounts else name for name in features))
-    cells = to_cells(star, records, ["side", *steps], list(FLOWS))
-    return materialize(cells.dropna(subset=stepped.names)), stepped
-
-
-def holdout_errors(cells: DataFrame, features: FeatureSet, seed: int) -> DataFrame:
-    """One row: the sizes of the sides, and the test error of the forest and of the training mean."""
-    training = TrainingSet(cells.where(F.col("side") == TRAIN), features)
-    n_rows, label_sd = cells.agg(F.sum("n_rows"), F.sqrt(record_variance("purchase"))).first()
+    cells = single_record_cells(records, features, "purchase")
+    training = TrainingSet(cells.where(F.col("side") == TRAIN), features, as_stored=True)
+    n_rows, label_sd = cells.agg(F.count("*"), F.stddev_pop("purchase")).first()
     unseen = training.encode(cells.where(F.col("side") == TEST))
     tested = training.fit_forest("purchase", seed).transform(unseen)
     return tested.agg(
@@ -81,16 +70,21 @@ def run_forest_holdout(
 ) -> DataFrame:
     """Measure on a holdout how well a forest predicts a purchase from the redemption and rates.
 
-    Also writes a forecast of ``horizon`` as a new CSV folder. Future redemptions are unknown, so
-    its forests use the rates alone, and learn from ``training`` only.
+    ``features`` are amounts, rates or calendar parts. Also writes a forecast of ``horizon`` as a new
+    CSV folder. Future redemptions are unknown, so its forests use the rates alone, and learn from
+    ``training`` only.
     """
     path = child(output_dir(spark, out_dir), "forecast_from_rates")
     require_absent(spark, path)
-    cells, stepped = split_cells(Star.read(spark, data_dir), features, weights, seed)
+    star, chosen = Star.read(spark, data_dir), FeatureSet(numeric=tuple(features))
+    records = split_records(star, chosen, weights, seed)
+
+    def measure() -> DataFrame:
+        return holdout_errors(materialize(star.with_day_features(records)), chosen, seed)
 
     def publish_forecast() -> None:
-        past = coarsen(cells.where(training.contains()), RATE_FEATURES)
-        publish_folder(forest_forecast(TrainingSet(past, RATE_FEATURES), horizon, seed), path)
+        past = to_cells(star, records.where(training.contains()), [], list(FLOWS)).dropna(subset=RATE_COLUMNS)
+        publish_folder(forest_forecast(TrainingSet(materialize(past), RATE_FEATURES), horizon, seed), path)
 
-    errors, _ = run_concurrently(spark, lambda: holdout_errors(cells, stepped, seed), publish_forecast)
+    errors, _ = run_concurrently(spark, measure, publish_forecast)
     return errors

@@ -27,7 +27,7 @@ def linear_baseline(star: Star, period: Period) -> DataFrame:
     training = TrainingSet.of_records(star, ONE_HOT_FEATURES, [LABEL], period)
     return (
         training.fit_linear(LABEL)
-        .transform(training.cells)
+        .transform(training.plain_cells)
         .groupBy("report_date")
         .agg(
             F.sum("n_rows").alias("n_rows"),
