@@ -107,11 +107,15 @@ class Fund:
 
     def gapless_series(self, rows: list[dict], period: Period) -> list[dict]:
         """Some records' totals on every day of a period, with the linear models' ``features``."""
+        return self.series_on(rows, days_of(period))
+
+    def series_on(self, rows: list[dict], days: Iterable[date]) -> list[dict]:
+        """Some records' totals on each of the given days, with the linear models' ``features``."""
         by_day = grouped(rows, lambda row: row["day"])
         return self._with_features(
             [
                 {"day": day, **{flow: sum(r[name] or 0 for r in by_day[day]) for flow, name in FLOWS.items()}}
-                for day in days_of(period)
+                for day in sorted(days)
             ]
         )
 

@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from tidebook import NothingToTrainOn, Period
 from tidebook.defaults import BACKTEST_MONTHS, DAILY_TRAINING, HORIZON
 from tidebook.functions.flows import FLOWS
 from tidebook.plans.basics import model_steps
-from tidebook.plans.forecasts import fund_wide, grouped
+from tidebook.plans.forecasts import by_size, fund_wide, grouped
 from tidebook.sources.records import Star
 
 TOLERANCE = 1e-7
@@ -63,6 +64,29 @@ def test_horizon_forecast(spark, data, tmp_path):
         fund_wide.run_forecast_linear_horizon(spark, data, tmp_path)
 
 
+def test_band_forecasts_add_up_to_the_funds(spark, data):
+    fund = plain.fund(data)
+    rows = plain.within(fund.dated, Period.through(DAILY_TRAINING.end))
+    sized = plain.grouped(plain.complete(rows, ["user_id", "balance"]), lambda row: row["user_id"])
+    sizes = {user: max(row["balance"] for row in own) for user, own in sized.items()}
+    bands = {user: 1 + 10 * sum(other < size for other in sizes.values()) // len(sizes) for user, size in sizes.items()}
+
+    def forecast(own):
+        series = fund.series_on(own, {row["day"] for row in rows})
+        return np.array(plain.forecast_day_by_day(fund, series, DAILY_TRAINING, 30))
+
+    fits = {band: forecast(own) for band, own in plain.grouped(rows, lambda row: bands.get(row["user_id"], 0)).items()}
+    per_unit = (forecast(rows) - sum(fits.values())) / sum(map(np.abs, fits.values()))
+    expected = [
+        (band, day, *values)
+        for band, fit in fits.items()
+        for day, values in zip(plain.days_of(HORIZON), np.hstack([fit, fit + np.abs(fit) * per_unit]).tolist())
+    ]
+    assert_same_rows(by_size.run_segment_forecast(spark, data), expected, 1e-6)
+    with pytest.raises(NothingToTrainOn):
+        by_size.run_segment_forecast(spark, data, training=Period.month(2001, 1), horizon=Period.month(2001, 2))
+
+
 def test_a_short_series_starts_the_horizon_from_its_mean(spark, tmp_path):
     purchases = [10, 40, 25, 70, None]
     rows = [record(1, f"2014081{n}", purchase=bought, redeem=n * n) for n, bought in enumerate(purchases)]

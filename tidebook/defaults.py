@@ -23,5 +23,6 @@ MIN_ACTIVE_DAYS = 5
 MIN_PURCHASE_DAYS = 10
 TOP_RANKS = 3
 N_SEGMENTS = 5
+SIZE_BANDS = 10
 HOLDOUT_WEIGHTS = (0.7, 0.3)
 SEED = 42

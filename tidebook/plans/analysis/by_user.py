@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tidebook import defaults
 from tidebook.functions.balances import latest_balance
 from tidebook.functions.flows import FLOWS, flow_totals, net_flow, totals_of
 from tidebook.operators.joins import lookup_join
@@ -93,8 +94,8 @@ def _band_floors(sizes: DataFrame, n_bands: int) -> list[tuple[int, int]]:
     return sorted(map(tuple, floors.collect()), reverse=True)
 
 
-def daily_flow_by_size(ledger: DataFrame, n_bands: int) -> DataFrame:
-    """Users and flows per day and band of account size, which is a user's greatest balance.
+def size_bands(ledger: DataFrame, n_bands: int) -> DataFrame:
+    """Every user's ``size_band``, where a user's size is their greatest balance.
 
     Bands from 1 hold equal shares of the users, except that equal sizes stay together. Users
     without any balance have band 0.
@@ -102,17 +103,21 @@ def daily_flow_by_size(ledger: DataFrame, n_bands: int) -> DataFrame:
     require_positive(n_bands=n_bands)
     sizes = materialize(user_records(ledger).groupBy("user_id").agg(F.max("balance").alias("size")))
     reached = [F.when(F.col("size") >= floor, band) for band, floor in _band_floors(sizes, n_bands)]
-    bands = sizes.select("user_id", F.coalesce(*reached, F.lit(0)).alias("size_band"))
+    return sizes.select("user_id", F.coalesce(*reached, F.lit(0)).alias("size_band"))
+
+
+def daily_flow_by_size(ledger: DataFrame, n_bands: int) -> DataFrame:
+    """Users and flows per day and band of account size."""
     return (
         user_days(ledger, *flow_totals())
-        .join(bands, "user_id")
+        .join(size_bands(ledger, n_bands), "user_id")
         .groupBy("report_date", "size_band")
         .agg(F.count("*").alias("n_users"), *totals_of(*FLOWS))
     )
 
 
 def run_daily_flow_by_user_size(
-    spark: SparkSession, data_dir: str, *, n_bands: int = 10
+    spark: SparkSession, data_dir: str, *, n_bands: int = defaults.SIZE_BANDS
 ) -> DataFrame:
     """Split daily flows into bands of account size, separating large holders from small."""
     return daily_flow_by_size(read_ledger(spark, data_dir), n_bands)

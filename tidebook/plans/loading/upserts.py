@@ -67,6 +67,11 @@ def run_profile_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
     return _store(merge, PROFILES, output_dir(spark, out_dir))
 
 
+def files_named(lines: DataFrame, name_start: str) -> DataFrame:
+    """The lines of the files, in any folder, whose own name starts in this way."""
+    return lines.where(F.col("file_name").rlike(f"(^|/){name_start}[^/]*$"))
+
+
 def merge_quotes(stored: DataFrame, lines: DataFrame) -> Merge:
     """Replace or add the whole row of every date with an accepted line.
 
@@ -88,8 +93,7 @@ def run_rates_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
     def update(feed: tuple[str, Table]) -> DataFrame:
         name_start, table = feed
-        own_lines = lines.where(F.col("file_name").rlike(f"(^|/){name_start}[^/]*$"))
-        merge = merge_quotes(read_table(spark, data_dir, table), own_lines)
+        merge = merge_quotes(read_table(spark, data_dir, table), files_named(lines, name_start))
         return _store(merge, table, out_dir).drop("outcome")
 
     yields, rates = map_concurrently(spark, update, QUOTE_FILES)
