@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.documents import KEY, attach, read_corpus_table
+from tidebook.llm.documents import KEY, attach, read_corpus_table, without_working_tables
 from tidebook.llm.positional_index import build_index, find_phrases, indexed_documents
 
 WINDOW_WORDS = 10
@@ -74,8 +74,11 @@ def _covered_length(spans: Column) -> Column:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The documents, unchanged, in which :func:`contamination` hits no word."""
-    found = find_phrases(build_index(docs), benchmark, window, slop)
-    return attach(docs, found.select(*KEY).distinct(), "left_anti")
+
+    def contaminated() -> DataFrame:
+        return find_phrases(build_index(docs), benchmark, window, slop).select(*KEY).distinct()
+
+    return attach(docs, without_working_tables(docs.sparkSession, contaminated), "left_anti")
 
 
 def run_decontamination(spark: SparkSession, data_dir: str, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:

@@ -1,19 +1,34 @@
 """Reading the corpus tables, and putting results beside the documents they belong to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidebook.sources.inputs import locate
+from tidebook.sources.readers import read_csv
+from tidebook.sources.writers import write_table
 from tidebook.storage.files import child
+from tidebook.storage.scratch import scratch_dir, scratch_scope
 
 # What identifies a document in the narrow tables that stand in for the texts.
 KEY = ("doc_id", "text_hash")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """The table ``NAME.parquet`` of a data folder, with all its columns."""
-    return spark.read.parquet(child(data_dir, f"{name}.parquet"))
+    """The table ``NAME.parquet`` or else ``NAME.csv`` of a data folder, with all its columns."""
+    source = locate(spark, data_dir, name)
+    if source.is_parquet:
+        return spark.read.parquet(source.path)
+    return read_csv(spark, source.path, infer_types=True, line_breaks=True)
+
+
+def without_working_tables(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store a small result, and remove the large scratch tables that computing it took."""
+    path = child(scratch_dir(spark), "rows")
+    with scratch_scope():
+        return write_table(compute(), path)
 
 
 def doc_id() -> Column:

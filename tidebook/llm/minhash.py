@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import bounds_of, combine, ranges, scramble, span_hashes, to_lists
-from tidebook.llm.documents import read_corpus_table
+from tidebook.llm.documents import read_corpus_table, without_working_tables
 from tidebook.llm.linking import first_of_each_group, similarity_groups
 from tidebook.llm.sets import Matcher, Sets, distinct_per_row
 from tidebook.llm.words import split_words
@@ -130,7 +130,8 @@ def drop_near_duplicates(
     docs: DataFrame, threshold: float = SIMILARITY, shingle_words: int = SHINGLE_WORDS
 ) -> DataFrame:
     """Exactly one row, unchanged, from each group of :func:`near_duplicates`."""
-    return first_of_each_group(docs, near_duplicates(docs, threshold, shingle_words))
+    groups = without_working_tables(docs.sparkSession, lambda: near_duplicates(docs, threshold, shingle_words))
+    return first_of_each_group(docs, groups)
 
 
 def run_near_duplicates(

@@ -78,7 +78,9 @@ def stretches_where(
             }
         )
 
-    decided = rows.mapInArrow(send, _PARCELS).groupBy("bucket").applyInArrow(decide, _PARCELS)
+    # What is settled early depends on the order of the rows, which a repeated task must find again.
+    sent = rows.sortWithinPartitions("rank", "variant").mapInArrow(send, _PARCELS)
+    decided = sent.groupBy("bucket").applyInArrow(decide, _PARCELS)
     return decided.groupBy("bucket").applyInArrow(gather, _STRETCHES)
 
 
