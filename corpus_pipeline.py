@@ -7,6 +7,7 @@ the columns they were given, so a column of any name passes through, and no rows
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidebook.cli import main
 from tidebook.llm.decontamination import drop_contaminated
 from tidebook.llm.documents import read_corpus_table
 from tidebook.llm.line_dedup import drop_repeated_lines
@@ -81,3 +82,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+if __name__ == "__main__":
+    main(offered={"run": run})
