@@ -40,6 +40,13 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_paragraphs_that_each_have_a_box(heading):
+    boxes = "".join(f"<div><p>{text}</p></div>" for text in (SECOND, "Short.", "Brief.", FIRST, SECOND))
+    page = f"<div><p>{NOISE}</p></div><div><{heading}>Title</{heading}>{boxes}</div><div><p>{NOISE}</p></div>"
+    assert main_text(page).removeprefix("Title\n") == f"{SECOND}\nShort.\nBrief.\n{FIRST}\n{SECOND}"
+
+
 def test_without_any_hint_the_text_runs_from_the_surge_to_the_dive():
     page = f"a<br>b<br>c<br>d<br>{FIRST}<br>e<div><div><p>f</p></div></div>"
     assert main_text(page) == f"c\nd\n{FIRST}\ne"

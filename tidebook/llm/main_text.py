@@ -117,10 +117,9 @@ def _stretches(lines: list[Line], block_lines: int, surge_chars: int) -> list[St
 
 
 def _headline(lines: list[Line], stretch: Stretch) -> int | None:
-    """The first main heading in the stretch, or else one just before it, perhaps above a byline."""
-    before = range(stretch.start - 1, max(stretch.start - 3, -1), -1)
-    places = [*range(stretch.start, stretch.dive), *[at for at in before if not lines[at].block.article]]
-    return next((at for at in places if lines[at].block.tag == "h1"), None)
+    """The first main heading in the stretch, or else the nearest before it that is no logo or teaser."""
+    before = [at for at in reversed(range(stretch.start)) if not (lines[at].n_links or lines[at].block.article)]
+    return next((at for at in [*range(stretch.start, stretch.dive), *before] if lines[at].block.tag == "h1"), None)
 
 
 def _weight(lines: list[Line], stretch: Stretch) -> tuple[bool, int]:
@@ -132,7 +131,10 @@ def _weight(lines: list[Line], stretch: Stretch) -> tuple[bool, int]:
 
 
 def _frame(stretch: list[Line], headline: Line | None) -> Element:
-    """The article element of the stretch, or the smallest box with most of its text and its headline."""
+    """The article element of the stretch, or the smallest box with most of its text and its headline.
+
+    A box around a single paragraph does not count, as some sites wrap every paragraph in one.
+    """
     longest = max(stretch, key=lambda line: len(line.text)).block
     if longest.article:
         return longest.article
@@ -141,7 +143,7 @@ def _frame(stretch: list[Line], headline: Line | None) -> Element:
     while 2 * (min(frame.end, end) - max(frame.start, start)) < end - start:
         frame = frame.box
     wider = frame
-    while headline and not wider.holds(headline.block):
+    while wider.parent and (longest.holds(wider) or headline and not wider.holds(headline.block)):
         wider = wider.box
     return wider if wider.parent else frame
 
