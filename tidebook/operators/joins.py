@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.operators.skew import hot_keys, key_hash
+from tidebook.storage.scratch import materialize
 
 # What any executor can hold: the allowance for tables that are tiny beside the rows they join.
 SMALL_TABLE_BYTES = 32 * 2**20
@@ -23,13 +24,25 @@ def fits_broadcast(frame: DataFrame, allowance: int = 0) -> bool:
 
     Spark's estimate ignores filters and aggregation, so a frame it deems too large is measured.
     """
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate <= max(threshold, allowance // _COMPRESSION):
+    if _looks_small(frame, allowance):
         return True
     overhead = _WORD_BYTES * (len(frame.columns) + 1)
     row_bytes = F.octet_length(F.struct("*").cast("string")) + overhead
-    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max(threshold, allowance)
+    return (frame.agg(F.sum(row_bytes)).first()[0] or 0) <= max(_broadcast_threshold(frame), allowance)
+
+
+def stored_unless_small(lookup: DataFrame) -> DataFrame:
+    """A lookup that is not computed from a large table twice, once to be measured and once to be joined."""
+    return lookup if _looks_small(lookup, SMALL_TABLE_BYTES) else materialize(lookup)
+
+
+def _broadcast_threshold(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(frame: DataFrame, allowance: int) -> bool:
+    estimate = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= max(_broadcast_threshold(frame), allowance // _COMPRESSION)
 
 
 def lookup_join(

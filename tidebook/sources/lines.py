@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidebook.functions.delimited import csv_fields, header_names, plain_fields, unquote
-from tidebook.operators.joins import SMALL_TABLE_BYTES, fits_broadcast, lookup_join
+from tidebook.operators.joins import SMALL_TABLE_BYTES, fits_broadcast, lookup_join, stored_unless_small
 from tidebook.operators.projection import with_column_once
 from tidebook.sources.schemas import IS_HEADER, LINE_COLUMNS
 from tidebook.storage.scratch import materialize
@@ -21,9 +21,9 @@ FIELD_COUNT = "field_count"
 
 
 def header_lines(lines: DataFrame) -> DataFrame:
-    """The ``file_name`` and ``line_text`` of every file's first line, stored so that they are sought once."""
+    """The ``file_name`` and ``line_text`` of every file's first line."""
     is_header = IS_HEADER if IS_HEADER in lines.columns else "line_no = 1"
-    return materialize(lines.where(is_header).select("file_name", "line_text"))
+    return stored_unless_small(lines.where(is_header).select("file_name", "line_text"))
 
 
 def drop_header_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
