@@ -72,12 +72,13 @@ def test_groups_that_span_many_blocks_lose_no_link(spark):
     assert_same_rows(groups.select(*GROUPS), components_by_all_pairs(rows, shingles, 85))
 
 
-def test_a_huge_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
+@pytest.mark.parametrize("n_edits", [1, 6], ids=["near each other", "near only the original"])
+def test_a_huge_group_of_near_copies_needs_no_pairs_of_blocks(spark, monkeypatch, n_edits):
     monkeypatch.delattr(linking._Linker, "_tiles")
     original = prose("original", 300)
-    docs = frame(spark, [(n, edited(original, n, 1)) for n in range(400)])
+    docs = frame(spark, [(400, original), *[(n, edited(original, n, n_edits)) for n in range(400)]])
     groups = linking.similarity_groups(docs, BitMinHash(), block_elements=20_000)
-    assert groups.groupBy("component_id").count().collect() == [(0, 400)]
+    assert groups.groupBy("component_id").count().collect() == [(0, 401)]
 
 
 def test_odd_rows(odd_docs):

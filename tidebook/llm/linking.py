@@ -1,9 +1,9 @@
 """Grouping documents whose sets are similar, without ever listing the pairs within a group.
 
 1. Documents with equal sets become one *node*, and nodes that share no bucket are done.
-2. The other nodes gather in *neighbourhoods*, named after the least node they share a bucket with.
-   A task links all nodes of a neighbourhood. A large one is cut into blocks, and the centres of the
-   groups found there meet in a further round, so a huge group of near copies costs linear time.
+2. The other nodes gather in *neighbourhoods*, named after the least node two buckets away.
+   A task links all nodes of a neighbourhood. A large one is cut into blocks, and the centres of its
+   largest groups then visit every block, so a huge group of near copies costs linear time.
 3. A bucket is still *open* if it spans both several blocks and several groups. Nodes with too many
    elements of their own to reach the threshold leave it. The rest are compared exactly, in tiles of
    two blocks each. No bucket is ever capped or skipped.
@@ -16,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import to_lists
@@ -32,6 +32,7 @@ BLOCK_ELEMENTS = 2**19
 
 # What a node weighs beside its elements. It bounds the number of nodes in a block of tiny sets.
 _NODE_WEIGHT = 256
+_VISITING_CENTRES = 4
 _SKETCH = "set_size long, digest binary, buckets array<long>, signature array<long>"
 
 
@@ -123,11 +124,13 @@ class _Linker:
         hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
         members = materialize(lookup_join(entries, materialize(hubs.where("hub < last").drop("last")), "bucket"))
 
-        homes = members.groupBy("node").agg(F.min("hub").alias("home"))
+        nearest = materialize(members.groupBy("node").agg(F.min("hub").alias("hub")))
+        homes = lookup_join(nearest, nearest.toDF("hub", "home"), "hub").drop("hub")
         wanted = nodes.join(homes, "node").select("first.doc_id", "first.text_hash", "*").drop("first", "digest")
         elements = text_function(partial(_elements, self._matcher), "elements array<long>")
         with_texts = attach(docs.select("doc_id", "text"), wanted, "inner")
         sets = materialize(with_texts.withColumn("elements", elements(text())["elements"]).drop("doc_id", "text"))
+        sets = sets.withColumn("precedence", F.lit(0))
 
         labels = self._link_neighbourhoods(sets)
         undecided = self._in_open_buckets(materialize(members.join(labels.drop("n_parts"), "node")))
@@ -150,13 +153,30 @@ class _Linker:
         return sized.withColumn("block", _block("home", F.pmod(F.xxhash64("node"), "n_parts")))
 
     def _link_neighbourhoods(self, sets: DataFrame) -> DataFrame:
-        labels = materialize(self._link(self._in_blocks(sets).withColumn("label", F.col("node"))))
-        # Every centre stands for two nodes or more, so each round has at most half as many as the last.
-        centres = labels.where("n_parts > 1 AND label != node").select(F.col("label").alias("node"))
-        if centres.isEmpty():
+        blocks = self._in_blocks(sets)
+        labels = materialize(self._link(blocks.withColumn("label", F.col("node"))))
+        divided = labels.where("n_parts > 1").select("node", "label")
+        if divided.isEmpty():
             return labels
-        next_round = materialize(sets.join(materialize(centres.distinct()), "node", "left_semi"))
-        return _relabelled(labels, self._link_neighbourhoods(next_round))
+
+        residents = materialize(blocks.where("n_parts > 1").join(divided, "node"))
+        largest_first = Window.partitionBy("home").orderBy(F.desc("precedence"), "node")
+        centres = (
+            residents.groupBy("home", F.col("label").alias("node"))
+            .agg(F.count("*").alias("precedence"))
+            .withColumn("place", F.row_number().over(largest_first))
+            .where(F.col("place") <= _VISITING_CENTRES)
+        )
+        visitors = (
+            residents.drop("precedence")
+            .join(materialize(centres.select("node", "precedence")), "node")
+            .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+            .withColumn("block", _block("home", F.col("block")))
+        )
+        links = self._link(residents.unionByName(visitors))
+        # A centre may get different labels in different blocks. A link lost by taking one leaves a bucket open.
+        changes = links.where("node != label").groupBy("node").agg(F.min("label").alias("label"))
+        return _relabelled(labels, materialize(changes))
 
     def _in_open_buckets(self, members: DataFrame) -> DataFrame:
         """The members of open buckets, each with the size of the bucket's ``smallest`` set."""

@@ -81,17 +81,18 @@ class _Overlaps:
 
 
 def link_sets(matcher: Matcher, tile: pa.Table) -> np.ndarray:
-    """For each row, the ``label`` of the most typical row among all that it is linked with.
+    """For each row, the ``label`` of the foremost row among all that it is linked with.
 
     Rows with one label count as linked already, and linked rows are never compared. Other pairs
     must have fitting sizes, share a bucket and have close signatures before their ``elements`` decide.
-    Typical rows go first, so a group of near copies closes around its original in a single sweep.
+    Rows go by descending ``precedence`` and then by how typical they are, so a group of near copies
+    closes around its original in a single sweep.
     """
     elements, buckets = _Overlaps(tile["elements"]), _Overlaps(tile["buckets"])
     signatures = from_lists(tile["signature"])[0].view(np.uint64).reshape(len(tile), -1)
     labels, sizes = tile["label"].to_numpy(), elements.sizes
     typicality = row_sums(np.bincount(elements.numbers)[elements.numbers], elements.bounds) / (sizes + sizes.mean())
-    order = np.lexsort([tile["node"].to_numpy(), -typicality])
+    order = np.lexsort([tile["node"].to_numpy(), -typicality, -tile["precedence"].to_numpy()])
 
     groups = np.empty(len(tile), np.int64)
     groups[order], group_labels = pd.factorize(labels[order])
