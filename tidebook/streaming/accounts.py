@@ -46,7 +46,8 @@ def start_active_users(
     arrivals = [f"first(IF(day = {day}, batch_time, NULL), TRUE)" for day in range(1, 32)]
     crossing = (
         user_records(ledger)
-        .select("user_id", month_start(), F.dayofmonth("report_date").alias("day"), F.expr(f"{batch_time} AS batch_time"))
+        .select("user_id", month_start(), F.dayofmonth("report_date").alias("day"))
+        .withColumn("batch_time", F.expr(batch_time))
         .groupBy("user_id", "month_start")
         .agg(F.expr(f"array_compact(array({', '.join(arrivals)})) AS arrivals"))
         .where(f"size(arrivals) >= {min_days} AND size(array_remove(arrivals, {batch_time})) < {min_days}")
