@@ -91,6 +91,12 @@ def test_odd_rows(odd_docs):
     assert_extras_survive(kept)
 
 
+def test_a_repeated_row_with_a_near_copy_is_not_multiplied(spark):
+    text = prose("repeated", 60)
+    groups = near_duplicates(frame(spark, [(2, text), (2, text), (1, f"{text} more")]))
+    assert_same_rows(groups.select("doc_id", "component_id"), [(2, 1), (2, 1), (1, 1)])
+
+
 def test_an_empty_table(no_docs):
     assert drop_near_duplicates(no_docs).collect() == []
 

@@ -124,14 +124,7 @@ class _Linker:
         hubs = entries.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last"))
         members = materialize(lookup_join(entries, materialize(hubs.where("hub < last").drop("last")), "bucket"))
 
-        nearest = materialize(members.groupBy("node").agg(F.min("hub").alias("hub")))
-        homes = lookup_join(nearest, nearest.toDF("hub", "home"), "hub").drop("hub")
-        wanted = nodes.join(homes, "node").select("first.doc_id", "first.text_hash", "*").drop("first", "digest")
-        elements = text_function(partial(_elements, self._matcher), "elements array<long>")
-        with_texts = attach(docs.select("doc_id", "text"), wanted, "inner")
-        sets = materialize(with_texts.withColumn("elements", elements(text())["elements"]).drop("doc_id", "text"))
-        sets = sets.withColumn("precedence", F.lit(0))
-
+        sets = self._full_sets(docs, nodes, members).withColumn("precedence", F.lit(0))
         labels = self._link_neighbourhoods(sets)
         undecided = self._in_open_buckets(materialize(members.join(labels.drop("n_parts"), "node")))
         if not undecided.isEmpty():
@@ -141,6 +134,17 @@ class _Linker:
         links = self._link(self._tiles(undecided).join(sets, "node"))
         return _relabelled(labels, connected_components(links))
 
+    def _full_sets(self, docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
+        """The nodes among ``members`` with their ``home`` and ``elements``, which only they will need."""
+        nearest = materialize(members.groupBy("node").agg(F.min("hub").alias("hub")))
+        homes = lookup_join(nearest, nearest.toDF("hub", "home"), "hub").drop("hub")
+        wanted = nodes.join(homes, "node").select("first.doc_id", "first.text_hash", "*").drop("first", "digest")
+        elements = text_function(partial(_elements, self._matcher), "elements array<long>")
+        with_texts = attach(docs.select("doc_id", "text"), wanted, "inner")
+        sets = materialize(with_texts.withColumn("elements", elements(text())["elements"]).drop("doc_id", "text"))
+        has_repeated_rows = sets.count() > nearest.count()
+        return materialize(sets.dropDuplicates(["node"])) if has_repeated_rows else sets
+
     def _link(self, sets: DataFrame) -> DataFrame:
         matcher = self._matcher
         schema = "node long, label long, block long, n_parts long"
