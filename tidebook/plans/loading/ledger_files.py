@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from tidebook.functions.dates import month_start, parse_compact_date
 from tidebook.functions.numbers import parse_integer, stable_draw
 from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tidebook.sources.inputs import Source
 from tidebook.sources.lines import (
     ACCEPTED,
     FIELD_COUNT,
@@ -17,7 +18,7 @@ from tidebook.sources.lines import (
     check_lines,
     rejected,
 )
-from tidebook.sources.readers import read_delivery
+from tidebook.sources.readers import locate_delivery, read_delivered
 from tidebook.sources.schemas import LEDGER_LINES, LINE_TYPES, MONEY_COLUMNS, RECORD_TYPES, ddl
 from tidebook.storage.files import OwnFolder, child
 from tidebook.storage.scratch import output_dir
@@ -74,13 +75,13 @@ class LedgerStore:
         """Load those of the offered files that the manifest does not list yet."""
         self._append(self._unlisted(lines))
 
-    def load_delivery(self, data_dir: str, share: float = 1.0) -> None:
+    def load_files(self, source: Source, share: float = 1.0) -> None:
         """Load the unlisted ones among a fixed ``share`` of the delivered files. No other CSV file is opened."""
 
         def choose(files: DataFrame) -> DataFrame:
             return self._unlisted(files.where(stable_draw(0, "file_name") < share))
 
-        self._append(read_delivery(self.spark, data_dir, LEDGER_LINES, choose))
+        self._append(read_delivered(self.spark, source, choose))
 
     def _unlisted(self, rows: DataFrame) -> DataFrame:
         if not self.manifest.last_commit():
@@ -107,9 +108,10 @@ class LedgerStore:
 def _load_all(spark: SparkSession, data_dir: str, out_dir: str | None, runs: int = 1) -> LedgerStore:
     """Offer the store an ever larger share of the files, and all of them in the last run."""
     require_positive(runs=runs)
+    source = locate_delivery(spark, data_dir, LEDGER_LINES)
     store = LedgerStore(spark, child(output_dir(spark, out_dir), "ledger"))
     for run in range(1, runs + 1):
-        store.load_delivery(data_dir, run / runs)
+        store.load_files(source, run / runs)
     return store
 
 

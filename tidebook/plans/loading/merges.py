@@ -47,7 +47,7 @@ def _covered(table: StoredTable) -> dict[int, _Coverage]:
     return {int(batch): _Coverage(*values) for batch, values in commit.note.items()} if commit else {}
 
 
-def _survey(rows: DataFrame, covered: _Coverage | None = None) -> tuple[_Coverage, int]:
+def _measure(rows: DataFrame, covered: _Coverage | None = None) -> tuple[_Coverage, int]:
     """What merging all the rows would cover, and how many of them are not later than ``covered``."""
     time = F.coalesce(F.unix_micros("loaded_at"), F.lit(_NO_TIME))
     is_old = time <= covered.last if covered else F.lit(False)
@@ -58,7 +58,7 @@ def _survey(rows: DataFrame, covered: _Coverage | None = None) -> tuple[_Coverag
 def _merge_batch(table: StoredTable, rows: DataFrame, batch: int, combine: Combine) -> None:
     covered = _covered(table)
     own = covered.pop(batch, None)
-    offered, n_old = _survey(rows, own)
+    offered, n_old = _measure(rows, own)
     if not offered.n_rows:
         return
     if own and n_old > own.n_rows:
@@ -81,7 +81,7 @@ def _merge_ledger(table: StoredTable, ledger: DataFrame, cutoffs: Sequence[date]
             _merge_batch(table, rows, batch, combine)
     except SourceChanged:
         spans = _covered(table).values()
-        _, n_old = _survey(ledger, max(spans))
+        _, n_old = _measure(ledger, max(spans))
         if n_old < sum(span.n_rows for span in spans):
             # Merged records have left the ledger, so a new summary would lose them.
             raise
@@ -89,7 +89,7 @@ def _merge_ledger(table: StoredTable, ledger: DataFrame, cutoffs: Sequence[date]
 
 
 def _rebuild(table: StoredTable, batches: Mapping[int, DataFrame], combine: Combine) -> None:
-    covered = {batch: span for batch, rows in batches.items() if (span := _survey(rows)[0]).n_rows}
+    covered = {batch: span for batch, rows in batches.items() if (span := _measure(rows)[0]).n_rows}
     numbered = [rows.withColumn("batch", F.lit(batch)) for batch, rows in batches.items()]
     table.replace(combine(table.read().limit(0), reduce(DataFrame.union, numbered)), "all", covered)
 

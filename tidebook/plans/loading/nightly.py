@@ -19,7 +19,7 @@ from tidebook.plans.loading.upserts import QUOTE_FILES, files_named, merge_quote
 from tidebook.sources.inputs import list_files, locate
 from tidebook.sources.readers import read_delivery, read_ledger, read_table
 from tidebook.sources.records import with_compact_date
-from tidebook.sources.schemas import LEDGER, LINE_COLUMNS, LINE_TYPES, RATE_LINES, ddl
+from tidebook.sources.schemas import LEDGER, LEDGER_LINES, LINE_COLUMNS, LINE_TYPES, RATE_LINES, ddl
 from tidebook.storage.files import child
 from tidebook.storage.scratch import materialize, output_dir
 from tidebook.storage.stored_table import StoredTable
@@ -32,7 +32,7 @@ def merged_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame
     appends just its own load.
     """
     store = LedgerStore(spark, child(out_dir, "ledger"))
-    store.load_delivery(data_dir)
+    store.load_files(locate(spark, data_dir, LEDGER_LINES.name))
     merged = StoredTable(spark, child(out_dir, "merged", LEDGER.name), ddl(LEDGER.types))
 
     def as_stored(rows: DataFrame) -> DataFrame:

@@ -113,5 +113,8 @@ def run_sql_over_files(
     Without ``views``, the delivered ledger and profile files are the views ``ledger`` and ``profiles``.
     """
     deliveries = {"ledger": LEDGER_LINES, "profiles": PROFILE_LINES}
-    views = views or {name: as_text_table(read_delivery(spark, data_dir, own)) for name, own in deliveries.items()}
+    views = views or {
+        name: as_text_table(read_delivery(spark, data_dir, delivery), delivery.table.types)
+        for name, delivery in deliveries.items()
+    }
     return query_views(spark, statement, views)

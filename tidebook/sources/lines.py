@@ -4,7 +4,7 @@ Deliveries differ in header case, column order and width, and repeat their heade
 Spark's CSV reader applies one header to all files, so here each line is joined to its own file's.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -90,15 +90,16 @@ def named_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.withColumns({name: F.expr(f"IF({name} = '', NULL, {name})") for name in columns})
 
 
-def as_text_table(lines: DataFrame) -> DataFrame:
+def as_text_table(lines: DataFrame, expected: Iterable[str] = ()) -> DataFrame:
     """The files' records with one text column for every name that any header has, in lower case.
 
     Values are as delivered but for their quotes. Empty and missing fields are null, extra ones are
-    ignored, and a file without a line 1 has no records.
+    ignored, and a file without a line 1 has no records. The ``expected`` columns are there in any case.
     """
     headers = header_lines(lines)
     named = headers.select(F.posexplode(header_names("line_text")).alias("place", "name")).where("name != ''")
     names = [name for _, name in sorted(row[::-1] for row in named.groupBy("name").min("place").collect())]
+    names += [name for name in expected if name not in names]
     places = F.array(*[F.array_position("names", name) - 1 for name in names]).cast("array<int>")
     records = with_csv_fields(lines, {"places": places}, headers).where("NOT is_filler AND places IS NOT NULL")
     picked = records.selectExpr(*[f"get(fields, places[{n}]) AS field_{n}" for n in range(len(names))])

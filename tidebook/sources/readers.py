@@ -132,12 +132,14 @@ def read_delivered(spark: SparkSession, source: Source, choose: FileChoice | Non
     return (choose(lines) if choose else lines).withColumn(IS_HEADER, F.col("line_no") == 1)
 
 
-def read_delivery(
-    spark: SparkSession, data_dir: str, delivery: Delivery, choose: FileChoice | None = None
-) -> DataFrame:
-    """Numbered lines from ``NAME.parquet``, or else from the files in ``NAME.csv`` or ``TABLE.csv``."""
-    source = locate(spark, data_dir, delivery.name, csv_of=delivery.table and delivery.table.name)
-    return read_delivered(spark, source, choose)
+def locate_delivery(spark: SparkSession, data_dir: str, delivery: Delivery) -> Source:
+    """``NAME.parquet``, or else the files in ``NAME.csv`` or ``TABLE.csv``."""
+    return locate(spark, data_dir, delivery.name, csv_of=delivery.table and delivery.table.name)
+
+
+def read_delivery(spark: SparkSession, data_dir: str, delivery: Delivery) -> DataFrame:
+    """The numbered lines of all the files of a delivery."""
+    return read_delivered(spark, locate_delivery(spark, data_dir, delivery))
 
 
 def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
