@@ -44,7 +44,8 @@ def contamination(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_W
 
     Null and empty texts have no words on either side. An item without an id hits words like any
     other but is not among ``item_ids``. Repeated items count once, and repeated documents each get
-    their row.
+    their row. Long texts are searched whole and other columns are ignored. An empty index gives no
+    rows, and an empty benchmark no hits.
     """
     found = (
         find_phrases(index, benchmark, window, slop)

@@ -27,7 +27,8 @@ def remove_repeated_lines(docs: DataFrame, window: int = WINDOW_LINES) -> DataFr
     and ``removed``: the cut spans as line numbers from 0, the end excluded.
 
     A null text stays null; it has no lines, nor has an empty one. Repeated rows do not cut each
-    other. Different texts under one id are ordered by their hash, and null ids come last.
+    other. Different texts under one id are ordered by their hash, and null ids come last. Long texts are
+    searched whole, other columns pass through unless a result replaces them, and no rows give no rows.
     """
     removed = F.coalesce("removed", F.expr(_NO_SPANS))
     line_feeds = F.octet_length(text()) - F.octet_length(F.replace(text(), F.lit("\n")))

@@ -40,7 +40,9 @@ def extract_main_text(pages: DataFrame, block_lines: int = BLOCK_LINES, surge_ch
 
     Menus, page headers, footers, sidebars, notices, adverts, forms, scripts and reader comments are
     left out. A page that is null, empty or has no other text gives an empty text. Broken markup is
-    read much as a browser would. Every row is handled on its own, whatever its other columns hold.
+    read much as a browser would, to the end of even the longest page, and of equally weighty stretches
+    the first wins. Every row is handled on its own, so repeats get equal texts and no rows give none.
+    Other columns, null or not, pass through unless a result replaces them.
     """
     require_positive(block_lines=block_lines, surge_chars=surge_chars)
     extract = text_function(partial(_extract, block_lines, surge_chars), "text string, n_chars long")

@@ -120,7 +120,8 @@ def near_duplicates(docs: DataFrame, threshold: float = SIMILARITY, shingle_word
     ``component_id``, and ``is_first`` for the one document that stands for the group.
 
     Null, empty and blank texts are each a group of their own. Repeated rows are in one group. A null
-    id counts as the largest, and a group without any id has a null ``component_id``.
+    id counts as the largest, and a group without any id has a null ``component_id``. Long texts are
+    compared whole, other columns are ignored, and no rows give no rows.
     """
     groups = similarity_groups(docs, BitMinHash(threshold, shingle_words))
     return groups.withColumnRenamed("set_size", "n_shingles")

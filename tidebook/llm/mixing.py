@@ -40,7 +40,8 @@ def plan_mix(
 
     Returns the key, ``source``, ``size`` in words, ``source_size``, ``target`` and ``copies``. Rows
     that repeat a key and source are one row here, with their number as ``n_rows``, and each gets that
-    many copies. Null is a source like any other. Texts without words get no copy. The result depends
+    many copies. Null is a source like any other. Null and wordless texts get no copy, and a long text
+    is taken whole or not at all. Other columns are ignored, and no rows give no rows. The result depends
     on the rows and the seed, but not on their order or partitioning.
     """
     require_positive(total_share=total_share, max_repeats=max_repeats)

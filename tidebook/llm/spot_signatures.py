@@ -126,7 +126,8 @@ def with_fingerprints(
     rule out a match.
 
     A fingerprint depends on nothing but its text. It is the sorted signatures in base64, eight
-    characters each. A text without words has the empty fingerprint, which is like only itself.
+    characters each. A null or wordless text has the empty fingerprint, which is like only itself. Long
+    texts are read whole, other columns pass through unless a result replaces them, and no rows give none.
     """
     fields = ["fingerprint string, n_signatures long, length_partition long"]
     fields += [f"{name}_fingerprint string, near_{name} double, matches_{name} boolean" for name in versions]

@@ -67,7 +67,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     ``n_removed``, and ``removed``: the cut spans as word positions from 0, the end excluded.
 
     Null, empty and short texts stay as they are. Repeats within one document, or among rows with the
-    same ``doc_id``, are not cut. Rows without an id rank as the largest possible id.
+    same ``doc_id``, are not cut. Rows without an id rank as the largest possible id. Long texts are
+    searched whole, other columns pass through unless a result replaces them, and no rows give no rows.
     """
     require_positive(window=window)
     text_bytes, unique_ids = docs.agg(
