@@ -66,7 +66,7 @@ def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type = np.int64) ->
     return sums
 
 
-def run_starts(*columns: np.ndarray) -> np.ndarray:
+def opens_run(*columns: np.ndarray) -> np.ndarray:
     """Whether each position is the first, or differs from the one before it in any column."""
     starts = np.zeros(len(columns[0]), bool)
     starts[:1] = True

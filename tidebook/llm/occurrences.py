@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tidebook.llm.arrays import combine, merge_spans, run_starts, scramble, to_lists
+from tidebook.llm.arrays import combine, merge_spans, opens_run, scramble, to_lists
 from tidebook.llm.batches import text_slices
 
 # The columns of a matrix of occurrences. RANK and VARIANT together identify the document.
@@ -67,7 +67,7 @@ def stretches_where(
 
     def gather(parcels: pa.Table) -> pa.Table:
         found = _merged(_unpack(parcels, settled=True))
-        firsts = np.flatnonzero(run_starts(found[:, RANK], found[:, VARIANT]))
+        firsts = np.flatnonzero(opens_run(found[:, RANK], found[:, VARIANT]))
         bounds = np.append(firsts, len(found))
         return pa.table(
             {
@@ -120,7 +120,7 @@ def _merged(occurrences: np.ndarray) -> np.ndarray:
 
 def _pack(occurrences: np.ndarray, buckets: np.ndarray, *, settled: bool) -> pa.RecordBatch:
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
-    firsts = np.flatnonzero(run_starts(buckets[order]))
+    firsts = np.flatnonzero(opens_run(buckets[order]))
     sizes = np.diff(firsts, append=len(order))
     as_bytes = occurrences.take(order, axis=0).view(np.uint8)
     codec = pa.Codec("zstd", 1)

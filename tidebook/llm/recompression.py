@@ -15,7 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tidebook.llm.arrays import combine, run_starts, span_hashes
+from tidebook.llm.arrays import combine, opens_run, span_hashes
 
 # Of the boundaries between different symbols, a round removes one in four.
 _GROWTH = 4 / 3
@@ -55,7 +55,7 @@ def recompress(words: np.ndarray, rounds: int) -> Parse:
 
 
 def _round(parse: Parse, number: int, n_words: int) -> Parse:
-    runs = np.flatnonzero(run_starts(parse.names))
+    runs = np.flatnonzero(opens_run(parse.names))
     names = parse.names[runs]
     # A run takes the side of the symbol it repeats, so its length cannot change its neighbours' fate.
     is_left = (names >> np.uint64(number) & np.uint64(1)).astype(bool)

@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 
-from tidebook.llm.arrays import bounds_of, from_lists, ranges, row_sums, rows_of, run_starts
+from tidebook.llm.arrays import bounds_of, from_lists, ranges, row_sums, rows_of, opens_run
 from tidebook.validation import require_share
 
 Counts = TypeVar("Counts", np.ndarray, Column)
@@ -35,7 +35,7 @@ def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> Sets:
     """The set of each row's values. The given array is sorted in place."""
     for row in Sets(values, bounds).rows():
         row.sort()
-    is_new = run_starts(values, rows_of(bounds))
+    is_new = opens_run(values, rows_of(bounds))
     return Sets(values[is_new], bounds_of(row_sums(is_new, bounds)))
 
 

@@ -19,7 +19,7 @@ from tidebook.llm.arrays import (
     ranges,
     row_sums,
     rows_of,
-    run_starts,
+    opens_run,
     span_hashes,
     to_lists,
 )
@@ -111,7 +111,7 @@ def _suspect_windows(window: int, batch: pa.RecordBatch) -> np.ndarray:
     (starts, bounds), (ends, _) = from_lists(batch["starts"]), from_lists(batch["ends"])
     places = ranges(starts + words.bounds[rows_of(bounds)], ends - starts)
     names = span_hashes(words.hashes(), places, places + window)
-    firsts = np.flatnonzero(run_starts(names, places - np.arange(len(places))))
+    firsts = np.flatnonzero(opens_run(names, places - np.arange(len(places))))
     return _occurrences(batch, words, names[firsts], places[firsts], np.diff(firsts, append=len(places)))
 
 
