@@ -1,4 +1,4 @@
-"""What the NumPy models share: flat parameter vectors, an optimizer, and averaging across tasks."""
+"""What the NumPy models share: samples, flat parameter vectors, an optimizer, and averaging across tasks."""
 
 import math
 from collections.abc import Sequence
@@ -13,6 +13,16 @@ CHANGES = "index long, change double"
 Shapes = Sequence[tuple[int, ...]]
 
 
+def bounded_sample(rows: DataFrame, limit: int, *keys: str) -> DataFrame:
+    """The ``limit`` rows with the least hash of their distinct ``keys``, in that order.
+
+    A generous cut on the hash comes first. Every partition would otherwise send ``limit`` rows to one task.
+    """
+    draw = F.xxhash64(*keys)
+    share = (2 * limit + 100) / max(rows.count(), 1)
+    return rows.where(draw <= (share - 0.5) * 2.0**64).orderBy(draw).limit(limit)
+
+
 def sigmoid(logits: np.ndarray) -> np.ndarray:
     """The logistic function, without overflow."""
     return 0.5 + 0.5 * np.tanh(0.5 * logits)

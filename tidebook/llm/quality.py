@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidebook.llm.arrays import combine, row_sums, rows_of, scramble
 from tidebook.llm.batches import Fields, text_function, text_slices
 from tidebook.llm.documents import doc_id, read_corpus_table, text, with_fields
-from tidebook.llm.learning import CHANGES, mean_change, sigmoid, weighted_change
+from tidebook.llm.learning import CHANGES, bounded_sample, mean_change, sigmoid, weighted_change
 from tidebook.llm.words import Words, split_words
 from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.storage.scratch import materialize
@@ -130,14 +130,13 @@ def train_classifier(
     """
     require_positive(max_examples=max_examples, n_features=n_features - 1, rounds=rounds, epochs=epochs)
     texts = docs.select(doc_id().alias("doc_id"), text().alias("text"))
-    chosen = (
+    labelled = (
         labels.groupBy(doc_id().alias("doc_id"))
         .agg(F.avg(F.col(label).cast("double")).alias("label"))
         .where(F.col("label").between(0, 1))
         .join(texts, "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"))
-        .limit(max_examples)
     )
+    chosen = bounded_sample(labelled, max_examples, "doc_id")
     examples = materialize(lookup_join(texts, materialize(chosen), "doc_id", allowance=SMALL_TABLE_BYTES).distinct())
     n_examples, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     turn = F.xxhash64("doc_id", "text")
