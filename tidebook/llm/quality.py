@@ -171,7 +171,8 @@ def _train_round(shards: DataFrame, state: np.ndarray, optimizer: Ftrl, epochs:
 def with_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Add the ``score`` from 0 to 1 of each whole text, and ``predicted``: 1 from ``min_score`` on, else 0.
 
-    Null and empty texts get the score of the model's constant term.
+    Null and empty texts get the score of the model's constant term. Equal texts get equal scores, however
+    long they are. Other columns pass through unless a result replaces them, and no rows give no rows.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
     score = text_function(partial(_score, weights, min_score), "score double, predicted int")
