@@ -10,6 +10,7 @@ their own. All others are classed by their last two bytes, which carry inflectio
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -136,11 +137,20 @@ def _count_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["word", "n"])
 
 
+def _most_frequent(counted: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """A histogram of the counts rules out the long tail first, so that it is not sent to one task."""
+    step = F.floor(4 * F.log2("n")).alias("step")
+    histogram = sorted(counted.groupBy(step).count().collect(), reverse=True)
+    totals = accumulate(n_words for _, n_words in histogram)
+    lowest = next((row.step for row, total in zip(histogram, totals) if total >= size), 0)
+    listed = counted.where(step >= lowest).orderBy(F.desc("n"), "word").limit(size).toArrow()
+    return listed["word"].to_numpy(), listed["n"].to_numpy().astype(np.float64)
+
+
 def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
     counted = texts.mapInArrow(_count_task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counted = materialize(counted)
-    listed = counted.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    words, counts = listed["word"].to_numpy(), listed["n"].to_numpy().astype(np.float64)
+    words, counts = _most_frequent(counted, size)
     tokens, types = np.zeros((2, _ENDING_CLASSES))
     by_ending = counted.groupBy(F.pmod("word", F.lit(_ENDING_CLASSES))).agg(F.sum("n"), F.count("*"))
     for ending, n_tokens, n_types in by_ending.collect():
