@@ -107,7 +107,8 @@ def train_language_model(
 def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``n_tokens``, ``pseudo_log_likelihood`` over all of them, and ``pseudo_perplexity`` per token.
 
-    A text without words has a log-likelihood of 0 and a null perplexity.
+    A null or wordless text has a log-likelihood of 0 and a null perplexity. Every row is scored on its own
+    and to its end. Other columns pass through unless a result replaces them, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model.vocabulary))
     fields = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
