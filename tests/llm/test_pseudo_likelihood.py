@@ -11,7 +11,12 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, assert_extras_survive, frame, stored_rows, words_of
 from tidebook.llm import pseudo_likelihood
-from tidebook.llm.pseudo_likelihood import run_pseudo_likelihood, train_language_model, with_pseudo_likelihood
+from tidebook.llm.pseudo_likelihood import (
+    pseudo_likelihoods,
+    run_pseudo_likelihood,
+    train_language_model,
+    with_pseudo_likelihood,
+)
 from tidebook.llm.window_network import WindowNetwork
 
 
@@ -48,12 +53,17 @@ def test_unseen_text_is_predicted_from_both_sides(spark):
 
 def test_the_words_of_a_class_share_its_probability_even_beyond_the_vocabulary(spark, tiny_dir):
     rows = stored_rows(tiny_dir)
+    rows += [rows[0], rows[0], (None, rows[1][1])]
     counts = Counter(word for _, text in rows for word in words_of(text, lower=True))
-    vocabulary = train_language_model(frame(spark, rows), vocabulary_size=500, rounds=1).vocabulary
-    assert vocabulary.counts.tolist() == [count for _, count in counts.most_common(500)]
-    _, classes, shares = vocabulary.encode(pseudo_likelihood._tokens(pa.array(list(counts)))[0])
+    docs = frame(spark, rows)
+    short, whole = (train_language_model(docs, vocabulary_size=size, rounds=1) for size in (2100, len(counts)))
+    assert short.vocabulary.counts.tolist() == [count for _, count in counts.most_common(2100)]
+    assert sum(count > 1 for _, count in counts.most_common()[2100:]) > 100
+
+    _, classes, shares, _ = whole.vocabulary.encode(pseudo_likelihood._tokens(pa.array(list(counts)))[0])
     totals = np.bincount(classes, shares)[np.bincount(classes) >= 50]
     assert len(totals) > 30 and np.all((totals > 0.97) & (totals <= 1))
+    assert_same_rows(pseudo_likelihoods(docs, short), pseudo_likelihoods(docs, whole).collect(), tolerance=1e-6)
 
 
 def test_the_samples_are_likelier_than_by_word_counts_alone(spark, small_dir):

@@ -6,6 +6,9 @@ log-probabilities is the document's score.
 The softmax is factored, so that a large vocabulary costs little: the network predicts a word's class,
 and the corpus counts say how likely the word is within it. The most frequent words are classes of
 their own. All others are classed by their last two bytes, which carry inflection and punctuation.
+
+Every word has its exact count. Tasks hold the counts of the most frequent words, and those of the
+long tail, which grows with the corpus, stay in a table and are joined.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,12 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import row_sums, rows_of, scramble
+from tidebook.llm.arrays import bounds_of, row_sums, rows_of, scramble, to_lists
 from tidebook.llm.batches import Fields, text_function, text_slices
-from tidebook.llm.documents import read_corpus_table, text, with_fields
+from tidebook.llm.documents import KEY, attach, keyed, read_corpus_table, text
 from tidebook.llm.learning import CHANGES, Adam, mean_change, weighted_change
 from tidebook.llm.window_network import WindowNetwork
 from tidebook.llm.words import split_words
+from tidebook.operators.joins import lookup_join
 from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive, require_share
 
@@ -42,31 +46,31 @@ _LEARNING_RATE = 0.01
 
 
 class Vocabulary(NamedTuple):
-    """The most frequent words in order with their counts, and what is known of all words by class.
-
-    ``rare_counts`` is the mean count of a class's words that are not listed.
-    """
+    """The most frequent words in order with their counts, and the count of all words in each class."""
 
     words: pd.Index
     counts: np.ndarray
     class_counts: np.ndarray
-    rare_counts: np.ndarray
 
-    def encode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each token's number as a network input, its class, and its share of that class."""
+    def encode(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each token's number as a network input, its class, its share of that class, and whether it is listed.
+
+        The share of an unlisted word is that of a single occurrence.
+        """
         ranks = self.words.get_indexer(tokens)
         listed = ranks >= 0
         inputs = np.where(listed & (ranks < _OWN_INPUTS), ranks, _OWN_INPUTS + (tokens & _ENDINGS - 1))
         classes = np.where(listed & (ranks < _OWN_CLASSES), ranks, _OWN_CLASSES + (tokens & _ENDING_CLASSES - 1))
-        counts = self.rare_counts[classes]
+        counts = np.ones(len(tokens))
         counts[listed] = self.counts[ranks[listed]]
-        return inputs, classes, counts / self.class_counts[classes]
+        return inputs, classes, counts / self.class_counts[classes], listed
 
 
 class LanguageModel(NamedTuple):
-    """A trained model, which can score any documents."""
+    """A trained model, which can score any documents. ``word_counts`` has the count ``n`` of every ``word``."""
 
     vocabulary: Vocabulary
+    word_counts: DataFrame
     network: WindowNetwork
     parameters: np.ndarray
 
@@ -86,11 +90,14 @@ def train_language_model(
     training hides a random ``masked_share`` of the words. The pass is cut into ``rounds``: in each,
     every task trains its own copy on a part of its documents, and the copies are averaged. The model
     thus repeats for the same partitioning and seed. Repeated rows count as often as they occur.
+
+    ``vocabulary_size`` is how many counts tasks hold. It trades memory against shuffle and moves no score.
     """
     require_positive(vocabulary_size=vocabulary_size, radius=radius, rounds=rounds)
     require_share(masked_share=masked_share)
     texts = docs.select(text().alias("text"))
-    vocabulary = _count_vocabulary(texts, vocabulary_size)
+    counted = materialize(texts.mapInArrow(_count_task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    vocabulary = _vocabulary(counted, max(vocabulary_size, _OWN_INPUTS))
     network = WindowNetwork(_BEYOND_THE_TEXT + 1, _OWN_CLASSES + _ENDING_CLASSES, radius)
     parameters = network.initial(vocabulary.class_counts / vocabulary.class_counts.sum(), seed)
 
@@ -101,18 +108,45 @@ def train_language_model(
         train = partial(_train_task, shared, network, parameters, masked_share, rate, (seed, number))
         change = mean_change(part.mapInArrow(train, CHANGES), len(parameters))
         parameters = parameters + change.astype(np.float32)
-    return LanguageModel(vocabulary, network, parameters)
+    return LanguageModel(vocabulary, counted, network, parameters)
 
 
-def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``n_tokens``, ``pseudo_log_likelihood`` over all of them, and ``pseudo_perplexity`` per token.
+def pseudo_likelihoods(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Per row: its key, ``n_tokens``, ``pseudo_log_likelihood`` over them all and ``pseudo_perplexity`` per token.
 
-    A null or wordless text has a log-likelihood of 0 and a null perplexity. Every row is scored on its own
-    and to its end. Other columns pass through unless a result replaces them, and no rows give no rows.
+    A null or wordless text has a log-likelihood of 0 and a null perplexity. A word that the model never
+    saw counts as seen once. Long texts are scored to their end, repeated rows each get their row, other
+    columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model.vocabulary))
-    fields = "n_tokens long, pseudo_log_likelihood double, pseudo_perplexity double"
-    return with_fields(docs, text_function(partial(_score, shared, model.network, model.parameters), fields)(text()))
+    fields = "n_tokens long, partial_score double, unlisted array<long>"
+    score = text_function(partial(_score, shared, model.network, model.parameters), fields)
+    scored = materialize(keyed(docs).select(*KEY, score("text").alias("score")).select(*KEY, "score.*"))
+    shared.destroy()
+
+    tails = _log_counts_of_unlisted(scored, model.word_counts)
+    total = F.col("partial_score") + F.zeroifnull("log_counts")
+    return attach(scored.drop("unlisted"), tails, text_hash=F.col("text_hash")).select(
+        *KEY,
+        "n_tokens",
+        total.alias("pseudo_log_likelihood"),
+        F.exp(-F.try_divide(total, "n_tokens")).alias("pseudo_perplexity"),
+    )
+
+
+def with_pseudo_likelihood(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add the :func:`pseudo_likelihoods`. Other columns pass through unless a result replaces them."""
+    return attach(docs, pseudo_likelihoods(docs, model).dropDuplicates(KEY))
+
+
+def _log_counts_of_unlisted(scored: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """What a document's score gains when its unlisted words get their true counts instead of 1."""
+    words = scored.select(*KEY, F.explode("unlisted").alias("word"))
+    # Decimal sums do not depend on the order of adding, so equal texts gain the same.
+    gains = lookup_join(words, word_counts.where("n > 1"), "word").select(*KEY, F.log("n").cast("decimal(8, 6)"))
+    # Rows that repeat a document each bring its words. A null gain per row tells how many they are.
+    entries = gains.toDF(*KEY, "gain").unionByName(scored.select(*KEY), allowMissingColumns=True)
+    return entries.groupBy(*KEY).agg((F.sum("gain") / F.count_if(F.isnull("gain"))).cast("double").alias("log_counts"))
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,23 +182,16 @@ def _most_frequent(counted: DataFrame, size: int) -> tuple[np.ndarray, np.ndarra
     return listed["word"].to_numpy(), listed["n"].to_numpy().astype(np.float64)
 
 
-def _count_vocabulary(texts: DataFrame, size: int) -> Vocabulary:
-    counted = texts.mapInArrow(_count_task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    counted = materialize(counted)
+def _vocabulary(counted: DataFrame, size: int) -> Vocabulary:
     words, counts = _most_frequent(counted, size)
-    tokens, types = np.zeros((2, _ENDING_CLASSES))
-    by_ending = counted.groupBy(F.pmod("word", F.lit(_ENDING_CLASSES))).agg(F.sum("n"), F.count("*"))
-    for ending, n_tokens, n_types in by_ending.collect():
-        tokens[ending], types[ending] = n_tokens, n_types
-
-    def of_listed(weights: np.ndarray) -> np.ndarray:
-        return np.bincount(words[: len(weights)] % _ENDING_CLASSES, weights, _ENDING_CLASSES)
-
+    # One more word in every class leaves room for words that the corpus does not have.
+    by_ending = np.ones(_ENDING_CLASSES)
+    for ending, n_tokens in counted.groupBy(F.pmod("word", F.lit(_ENDING_CLASSES))).sum("n").collect():
+        by_ending[ending] += n_tokens
     own = counts[:_OWN_CLASSES]
-    # One more rare word in every class leaves room for words that the corpus does not have.
-    class_counts = np.append(np.pad(own, (0, _OWN_CLASSES - len(own)), constant_values=1), tokens - of_listed(own) + 1)
-    rare_counts = (tokens - of_listed(counts) + 1) / (types - of_listed(np.ones_like(counts)) + 1)
-    return Vocabulary(pd.Index(words), counts, class_counts, np.append(np.ones(_OWN_CLASSES), rare_counts))
+    by_ending -= np.bincount(words[: len(own)] % _ENDING_CLASSES, own, _ENDING_CLASSES)
+    class_counts = np.append(np.pad(own, (0, _OWN_CLASSES - len(own)), constant_values=1), by_ending)
+    return Vocabulary(pd.Index(words), counts, class_counts)
 
 
 def _train_task(
@@ -180,7 +207,7 @@ def _train_task(
     optimizer, random, n_masked = Adam(parameters, rate), np.random.default_rng(seed), 0
     for batch in text_slices(batches):
         tokens, bounds = _tokens(batch["text"])
-        inputs, classes, _ = vocabulary.encode(tokens)
+        inputs, classes, _, _ = vocabulary.encode(tokens)
         masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < masked_share))
         contexts, hidden = _contexts(inputs, bounds, network.radius, masked), classes[masked]
         for first in range(0, len(masked), _TRAINING_BATCH):
@@ -192,18 +219,19 @@ def _train_task(
 
 def _score(shared: Broadcast, network: WindowNetwork, parameters: np.ndarray, texts: pa.Array) -> Fields:
     tokens, bounds = _tokens(texts)
-    inputs, classes, shares = Vocabulary(*shared.value).encode(tokens)
+    inputs, classes, shares, listed = Vocabulary(*shared.value).encode(tokens)
     contexts, scores = _contexts(inputs, bounds, network.radius, np.arange(len(tokens))), np.log(shares)
     for first in range(0, len(tokens), _SCORING_BATCH):
         step = slice(first, first + _SCORING_BATCH)
         scores[step] += network.log_probabilities(parameters, contexts[step], classes[step])
-    n_tokens, totals = np.diff(bounds), row_sums(scores, bounds, np.float64)
-    perplexity = np.ma.array(np.exp(-totals / np.maximum(n_tokens, 1)), mask=n_tokens == 0)
-    return {"n_tokens": n_tokens, "pseudo_log_likelihood": totals, "pseudo_perplexity": perplexity}
+    return {
+        "n_tokens": np.diff(bounds),
+        "partial_score": row_sums(scores, bounds, np.float64),
+        "unlisted": to_lists(tokens[~listed], bounds_of(~listed)[bounds]),
+    }
 
 
 def run_pseudo_likelihood(spark: SparkSession, data_dir: str, radius: int = 2, seed: int = 0) -> DataFrame:
     """Train a masked language model on all documents, and score each by its pseudo-likelihood."""
     docs = read_corpus_table(spark, data_dir)
-    scored = with_pseudo_likelihood(docs, train_language_model(docs, radius=radius, seed=seed))
-    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+    return pseudo_likelihoods(docs, train_language_model(docs, radius=radius, seed=seed)).drop("text_hash")
