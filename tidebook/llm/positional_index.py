@@ -112,8 +112,9 @@ def find_phrases(
     Returns the document's key, ``item_id``, and ``start`` and ``end`` as word positions from 0, the
     end excluded. Occurrences of one item that overlap or touch are one row.
 
-    The items are searched in blocks of about ``block_bytes``. Only one block at a time is in the
-    memory of a task, which gets the postings of that block's terms in one segment.
+    The items are searched in blocks of about ``block_bytes``, and a task gets the postings of one
+    block's terms in one segment. A block's matches are stored and the block is let go before the
+    next is read, so memory does not grow with the number of items.
     """
     require_positive(window=window, block_bytes=block_bytes)
     if slop < 0:
@@ -139,7 +140,9 @@ def _search(index: DataFrame, items: pa.Table, window: int, slop: int) -> DataFr
     item_type = from_arrow_schema(items.schema)["item_id"].dataType.simpleString()
     schema = f"doc_id long, text_hash long, item_id {item_type}, start long, end long"
     segments = postings.unionByName(index.where(F.isnotnull("first_word"))).groupBy("segment")
-    return segments.applyInArrow(search_segment, schema)
+    found = materialize(segments.applyInArrow(search_segment, schema))
+    shared.destroy()
+    return found
 
 
 def _phrases(items: pa.Table, window: int) -> Phrases:
