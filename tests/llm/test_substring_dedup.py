@@ -77,6 +77,13 @@ def test_runs_and_periods_are_cut_exactly(spark, monkeypatch, window):
     assert_same_rows(summary(remove_repeated_passages(frame(spark, rows), window)), by_all_windows(rows, window))
 
 
+def test_buckets_reached_in_several_shuffles_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(occurrences, "_FAN_OUT", 5)
+    rows = list(zip(np.random.default_rng(2).permutation(150).tolist(), repetitive_texts("relayed", 150)))
+    assert len(occurrences._levels(64)) == 3
+    assert_same_rows(summary(remove_repeated_passages(frame(spark, rows))), by_all_windows(rows))
+
+
 def test_spans_and_spacing_of_what_is_left(spark):
     rows = [(1, "x a b c y a b c"), (2, " p\n\nq a  b\tc r\n"), (3, "p q a b c"), (4, "A b c a b")]
     result = remove_repeated_passages(frame(spark, rows), 3).orderBy("doc_id").select("text", "removed").collect()

@@ -2,14 +2,20 @@
 
 A Spark row for each would cost several times its content. Occurrences are therefore the rows of an
 integer matrix, and are shuffled in compressed parcels, one for each bucket of names.
+
+The number of buckets grows with the corpus, but a task's buffer does not. So that parcels do not
+shrink to single rows, each shuffle divides them a few thousand ways at most, as in a radix sort.
 """
 
+import math
 from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
+from itertools import count
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from tidebook.llm.arrays import combine, merge_spans, opens_run, scramble, to_lists
 from tidebook.llm.batches import text_slices
@@ -19,6 +25,7 @@ NAME, RANK, VARIANT, START, LENGTH = range(5)
 
 _ROW_BYTES = 5 * 8
 _BUFFERED_ROWS = 500_000
+_FAN_OUT = 4096
 _PARCELS = "bucket long, settled boolean, n_rows long, packed binary"
 _STRETCHES = "rank long, variant long, starts array<long>, ends array<long>"
 
@@ -46,24 +53,35 @@ def stretches_where(
 
     ``rule`` is :func:`is_shared` or :func:`is_later`. What meets it within one task's buffer meets
     it in the corpus, and is settled there. Only a name's first occurrences in the buffer travel to
-    the name's bucket, so a passage that is in most documents does not swell any bucket.
+    the name's bucket, so a passage that is in most documents does not swell any bucket. The same is
+    done again wherever parcels are divided further.
     """
+    first, *finer = levels = _levels(n_buckets)
 
-    def by_document(occurrences: np.ndarray) -> pa.RecordBatch:
-        owners = combine(scramble(occurrences[:, RANK]), occurrences[:, VARIANT])
-        return _pack(occurrences, owners % n_buckets, settled=True)
+    def onward(pending: np.ndarray, here: int, level: int) -> Iterator[pa.RecordBatch]:
+        settled = rule(pending)
+        yield _pack(_merged(pending[settled]), here, level, settled=True)
+        yield _pack(pending[~settled | _is_witness(pending, settled)], here, level, settled=False)
 
     def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for buffer in _buffered(map(occurrences_in, text_slices(batches))):
-            settled = rule(buffer)
-            yield by_document(_merged(buffer[settled]))
-            pending = buffer[~settled | _is_witness(buffer, settled)]
-            yield _pack(pending, scramble(pending[:, NAME]) % n_buckets, settled=False)
+            yield from onward(buffer, int(_owners(buffer[:1])[0]) % levels[-1], first)
+
+    def divided(parcels: GroupedData, level: int) -> GroupedData:
+        def divide(parcels: pa.Table) -> pa.Table:
+            here = parcels["bucket"][0].as_py()
+            settled = _pack(_unpack(parcels, settled=True), here, level, settled=True)
+            return pa.Table.from_batches([settled, *onward(_unpack(parcels, settled=False), here, level)])
+
+        return parcels.applyInArrow(divide, _PARCELS).groupBy("bucket")
+
+    def in_buckets(parcels: DataFrame) -> GroupedData:
+        return reduce(divided, finer, parcels.groupBy("bucket"))
 
     def decide(parcels: pa.Table) -> pa.Table:
         pending = _unpack(parcels, settled=False)
         found = np.concatenate([_unpack(parcels, settled=True), pending[rule(pending)]])
-        return pa.Table.from_batches([by_document(found)])
+        return pa.Table.from_batches([_pack(found, parcels["bucket"][0].as_py(), first, settled=True)])
 
     def gather(parcels: pa.Table) -> pa.Table:
         found = _merged(_unpack(parcels, settled=True))
@@ -80,8 +98,19 @@ def stretches_where(
 
     # What is settled early depends on the order of the rows, which a repeated task must find again.
     sent = rows.sortWithinPartitions("rank", "variant").mapInArrow(send, _PARCELS)
-    decided = sent.groupBy("bucket").applyInArrow(decide, _PARCELS)
-    return decided.groupBy("bucket").applyInArrow(gather, _STRETCHES)
+    decided = in_buckets(sent).applyInArrow(decide, _PARCELS)
+    return in_buckets(decided).applyInArrow(gather, _STRETCHES)
+
+
+def _levels(n_buckets: int) -> list[int]:
+    """How many buckets are told apart after each shuffle. The last is at least ``n_buckets``."""
+    n_shuffles = next(n for n in count(1) if _FAN_OUT**n >= n_buckets)
+    ways = math.ceil(n_buckets ** (1 / n_shuffles))
+    return [ways**n for n in range(1, n_shuffles + 1)]
+
+
+def _owners(occurrences: np.ndarray) -> np.ndarray:
+    return combine(scramble(occurrences[:, RANK]), occurrences[:, VARIANT])
 
 
 def _is_witness(occurrences: np.ndarray, settled: np.ndarray) -> np.ndarray:
@@ -118,7 +147,9 @@ def _merged(occurrences: np.ndarray) -> np.ndarray:
     return unions
 
 
-def _pack(occurrences: np.ndarray, buckets: np.ndarray, *, settled: bool) -> pa.RecordBatch:
+def _pack(occurrences: np.ndarray, here: int, level: int, *, settled: bool) -> pa.RecordBatch:
+    """Parcels for the range of ``level`` buckets around ``here``: by document if settled, else by name."""
+    buckets = (_owners(occurrences) if settled else scramble(occurrences[:, NAME])) % level
     order = np.argsort(buckets.astype(np.min_scalar_type(buckets.max(initial=0))), kind="stable")
     firsts = np.flatnonzero(opens_run(buckets[order]))
     sizes = np.diff(firsts, append=len(order))
@@ -128,7 +159,7 @@ def _pack(occurrences: np.ndarray, buckets: np.ndarray, *, settled: bool) -> pa.
     packed = [codec.compress(as_bytes[at : at + n].T.tobytes(), asbytes=True) for at, n in zip(firsts, sizes)]
     return pa.record_batch(
         {
-            "bucket": buckets[order[firsts]].astype(np.int64),
+            "bucket": buckets[order[firsts]].astype(np.int64) + here // level * level,
             "settled": np.full(len(firsts), settled),
             "n_rows": sizes,
             "packed": pa.array(packed, pa.binary()),

@@ -13,16 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import (
-    from_lists,
-    merge_spans,
-    ranges,
-    row_sums,
-    rows_of,
-    opens_run,
-    span_hashes,
-    to_lists,
-)
+from tidebook.llm.arrays import from_lists, merge_spans, opens_run, ranges, row_sums, rows_of, span_hashes, to_lists
 from tidebook.llm.batches import Fields, text_function
 from tidebook.llm.documents import attach, doc_id, read_corpus_table, text, text_hash, with_fields
 from tidebook.llm.occurrences import is_later, is_shared, stretches_where
