@@ -13,11 +13,13 @@ from tests.llm.corpus import ODD_ROWS, assert_extras_survive, frame, prose, stor
 from tidebook.llm.documents import read_corpus_table
 from tidebook.llm.quality import (
     Ftrl,
+    drop_flagged,
     drop_low_quality,
     hashed_features,
     is_held_out,
     run_quality_scores,
     train_classifier,
+    train_on_toxic_labels,
     with_quality,
 )
 
@@ -79,6 +81,17 @@ def test_several_shards_of_a_bounded_sample_learn_together(spark, monkeypatch):
     assert sorted(row.doc_id for row in drop_low_quality(docs, model).collect()) == [n for n in range(300) if n % 3]
 
 
+def test_an_insult_is_flagged_in_a_text_of_any_length_despite_wrong_labels(spark, tmp_path):
+    # The insult is made up for the test. Documents 1 and 2 are labelled wrongly.
+    docs = frame(spark, [(n, prose(n, 40) + ("" if n % 5 else " snollygob")) for n in range(300)])
+    labels = [(n, int(n % 5 == 0 or n in (1, 2))) for n in range(300)]
+    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{tmp_path}/labels.parquet")
+    model = train_on_toxic_labels(docs, tmp_path)
+    long = prose("unseen", 20_000)
+    unseen = frame(spark, [(1, prose(1, 40)), (2, long), (3, None), (4, f"{long} SNOLLYGOB!"), (5, "you snollygob")])
+    assert sorted(row.doc_id for row in drop_flagged(unseen, model).collect()) == [1, 2, 3]
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     labels = labels_frame(spark, [(1, 0), (2, 0), (4, 0), (4, 1), (6, 1), (7, 1), (8, None), (None, 1), (99, 0)])
     model = train_classifier(odd_docs, labels)

@@ -3,9 +3,13 @@
 It is trained with FTRL-Proximal (McMahan and others, "Ad click prediction: a view from the
 trenches", 2013). Shards of the labelled documents learn side by side from a common state, and their
 states are averaged after each round. Scoring is one sparse dot product per document.
+
+Junk shows in what most of a text is like, and abuse in a few words anywhere in it. The n-grams are
+therefore weighed by their share for the ``quality`` label, and by mere presence for the ``toxic`` one.
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,7 +24,7 @@ from tidebook.llm.arrays import combine, row_sums, rows_of, scramble
 from tidebook.llm.batches import Fields, text_function, text_slices
 from tidebook.llm.documents import doc_id, read_corpus_table, text, with_fields
 from tidebook.llm.learning import CHANGES, bounded_sample, mean_change, sigmoid, weighted_change
-from tidebook.llm.words import Words, split_words
+from tidebook.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
 from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive
@@ -60,47 +64,63 @@ class Ftrl:
         state[1][features] = grown
 
 
-class QualityModel(NamedTuple):
-    """A weight for each hashed feature, and the number of documents that they were learned from."""
-
-    weights: np.ndarray
-    n_examples: int
-
-
 class Features(NamedTuple):
-    """Sparse vectors as two ragged arrays with the same bounds."""
+    """Sparse vectors as two ragged arrays with the same bounds. Feature 0 is the constant."""
 
     indexes: np.ndarray
     values: np.ndarray
     bounds: np.ndarray
 
 
+Featurizer = Callable[[pa.Array, int], Features]
+
+
+class QualityModel(NamedTuple):
+    """A weight for each hashed feature, and the number of documents that they were learned from."""
+
+    weights: np.ndarray
+    n_examples: int
+    features: Featurizer
+
+
 def hashed_features(texts: pa.Array, n_features: int) -> Features:
-    """Single words and pairs, both as spelled and as shapes. Feature 0 is the constant.
+    """Single words and pairs, both as spelled and as shapes.
 
     Shapes carry what is learned about case, punctuation and stutter over to unseen words. A value is
     the root of the feature's share of the words, so a text's length does not move its score.
     """
     words = split_words(texts)
-    rows, spellings = rows_of(words.bounds), words.hashes()
+    spellings = words.hashes()
+    shapes = _shapes(words, repeats=spellings == _previous(words, spellings))
+    indexes, counts, bounds = _gram_counts(words, [spellings, shapes], n_features)
+    values = np.sqrt(counts / np.maximum(words.counts, 1)[rows_of(bounds)])
+    values[bounds[:-1]] = 1
+    return Features(indexes, values, bounds)
+
 
-    def previous(tokens: np.ndarray) -> np.ndarray:
-        shifted = np.roll(tokens, 1)
-        shifted[words.bounds[:-1][words.counts > 0]] = 0
-        return shifted
+def presence_features(texts: pa.Array, n_features: int) -> Features:
+    """Single words and pairs without case or punctuation, each worth 1, so a long text cannot dilute one."""
+    words = split_words(texts, LETTERS_AND_DIGITS, lower=True)
+    indexes, _, bounds = _gram_counts(words, [words.hashes()], n_features)
+    return Features(indexes, np.ones(len(indexes)), bounds)
 
-    shapes = _shapes(words, repeats=spellings == previous(spellings))
-    grams = [gram for tokens in (spellings, shapes) for gram in (tokens, combine(previous(tokens), tokens))]
+
+def _gram_counts(words: Words, readings: list[np.ndarray], n_features: int) -> Features:
+    """How often each text has each hashed token and pair of tokens, in all readings of its words."""
+    grams = [gram for tokens in readings for gram in (tokens, combine(_previous(words, tokens), tokens))]
     slots = [((gram >> 32) * (n_features - 1) >> 32).view(np.int64) + 1 for gram in grams]
-    row_starts = np.arange(len(texts) + 1) * n_features
-    entries = np.concatenate([row_starts[:-1], *[row_starts[rows] + slot for slot in slots]])
+    row_starts = np.arange(len(words.bounds)) * n_features
+    offsets = row_starts[rows_of(words.bounds)]
+    entries = np.concatenate([row_starts[:-1], *[offsets + slot for slot in slots]])
     entries, counts = np.unique(entries, return_counts=True)
-
     bounds = entries.searchsorted(row_starts)
-    rows = rows_of(bounds)
-    values = np.sqrt(counts / np.maximum(words.counts, 1)[rows])
-    values[bounds[:-1]] = 1
-    return Features(entries - row_starts[rows], values, bounds)
+    return Features(entries - row_starts[rows_of(bounds)], counts, bounds)
+
+
+def _previous(words: Words, tokens: np.ndarray) -> np.ndarray:
+    shifted = np.roll(tokens, 1)
+    shifted[words.bounds[:-1][words.counts > 0]] = 0
+    return shifted
 
 
 def _shapes(words: Words, repeats: np.ndarray) -> np.ndarray:
@@ -117,6 +137,7 @@ def train_classifier(
     label: str = "quality",
     *,
     max_examples: int = MAX_EXAMPLES,
+    features: Featurizer = hashed_features,
     n_features: int = 2**18,
     rounds: int = 3,
     epochs: int = 3,
@@ -145,18 +166,20 @@ def train_classifier(
 
     state = np.zeros((2, n_features))
     for _ in range(rounds if n_examples else 0):
-        state = state + _train_round(shards, state, optimizer, epochs)
-    return QualityModel(optimizer.weights(*state).astype(np.float32), n_examples)
+        state = state + _train_round(shards, state, features, optimizer, epochs)
+    return QualityModel(optimizer.weights(*state).astype(np.float32), n_examples, features)
 
 
-def _train_round(shards: DataFrame, state: np.ndarray, optimizer: Ftrl, epochs: int) -> np.ndarray:
+def _train_round(
+    shards: DataFrame, state: np.ndarray, features: Featurizer, optimizer: Ftrl, epochs: int
+) -> np.ndarray:
     """The mean change that the shards make to the state."""
     shared = shards.sparkSession.sparkContext.broadcast(state)
 
     def learn(shard: pa.Table) -> pa.Table:
         own, examples = shared.value.copy(), []
         for batch in text_slices(shard.sort_by("turn").to_batches()):
-            indexes, values, bounds = hashed_features(batch["text"], own.shape[1])
+            indexes, values, bounds = features(batch["text"], own.shape[1])
             examples += zip(np.split(indexes, bounds[1:]), np.split(values, bounds[1:]), batch["label"].to_pylist())
         for _ in range(epochs):
             for example in examples:
@@ -175,22 +198,31 @@ def with_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SC
     long they are. Other columns pass through unless a result replaces them, and no rows give no rows.
     """
     weights = docs.sparkSession.sparkContext.broadcast(model.weights)
-    score = text_function(partial(_score, weights, min_score), "score double, predicted int")
+    score = text_function(partial(_score, weights, model.features, min_score), "score double, predicted int")
     return with_fields(docs, score(text()))
 
 
-def _score(weights: Broadcast, min_score: float, texts: pa.Array) -> Fields:
-    indexes, values, bounds = hashed_features(texts, len(weights.value))
+def _score(weights: Broadcast, features: Featurizer, min_score: float, texts: pa.Array) -> Fields:
+    indexes, values, bounds = features(texts, len(weights.value))
     scores = sigmoid(row_sums(weights.value[indexes] * values, bounds, np.float64))
     return {"score": scores, "predicted": (scores >= min_score).astype(np.int32)}
 
 
 def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
     """The documents, unchanged, that score at least ``min_score``. A model without examples rejects none."""
+    return _predicted_as(1, docs, model, min_score)
+
+
+def drop_flagged(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+    """Like :func:`drop_low_quality` for a label that marks a fault: those below ``min_score`` stay."""
+    return _predicted_as(0, docs, model, min_score)
+
+
+def _predicted_as(label: int, docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
     if not model.n_examples:
         return docs
     wrapped = docs.select(F.struct("*").alias("row"), "text")
-    return with_quality(wrapped, model, min_score).where("predicted = 1").select("row.*")
+    return with_quality(wrapped, model, min_score).where(F.col("predicted") == label).select("row.*")
 
 
 def is_held_out() -> Column:
@@ -204,6 +236,21 @@ def train_on_label_table(docs: DataFrame, data_dir: str, max_examples: int = MAX
     return train_classifier(docs, labels.where(~is_held_out()), max_examples=max_examples)
 
 
+def train_on_toxic_labels(docs: DataFrame, data_dir: str, max_examples: int = MAX_EXAMPLES) -> QualityModel:
+    """Like :func:`train_on_label_table` for the label ``toxic``. Without that column there are no examples.
+
+    The strong penalty leaves weight only on words that several toxic documents share, so that a wrong
+    label does not incriminate its document's words.
+    """
+    labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
+    if "toxic" not in labels.columns:
+        labels = labels.withColumn("toxic", F.lit(None))
+    sparse = Ftrl(alpha=3, beta=1, l1=27)
+    return train_classifier(
+        docs, labels, "toxic", max_examples=max_examples, features=presence_features, optimizer=sparse
+    )
+
+
 def run_quality_scores(
     spark: SparkSession, data_dir: str, min_score: float = MIN_SCORE, max_examples: int = MAX_EXAMPLES
 ) -> DataFrame:
