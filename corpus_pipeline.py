@@ -13,18 +13,20 @@ from tidebook.llm.documents import read_corpus_table
 from tidebook.llm.line_dedup import drop_repeated_lines
 from tidebook.llm.minhash import drop_near_duplicates
 from tidebook.llm.mixing import apply_mix, plan_mix
-from tidebook.llm.quality import drop_low_quality, train_on_label_table
+from tidebook.llm.quality import drop_flagged, drop_low_quality, train_on_label_table, train_on_toxic_labels
 from tidebook.sources.writers import write_table
 from tidebook.storage.files import OwnFolder, child
 from tidebook.storage.scratch import scratch_dir, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier scores below 0.7. Without usable labels, all stay.
+    """Drop the documents that the classifier scores below 0.7 for quality, or from 0.7 on as toxic.
 
-    Null and empty texts are scored like any other, and repeated rows share one fate.
+    A label without examples rejects nothing. Null and empty texts are scored like any other, and
+    repeated rows share one fate.
     """
-    return drop_low_quality(docs, train_on_label_table(docs, sf_dir))
+    well_written = drop_low_quality(docs, train_on_label_table(docs, sf_dir))
+    return drop_flagged(well_written, train_on_toxic_labels(docs, sf_dir))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
