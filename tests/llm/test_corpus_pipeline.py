@@ -12,6 +12,7 @@ from tidebook.storage.scratch import materialize
 
 CLEAN = {doc_id: lines(doc_id, 12) for doc_id in range(60)} | {60: prose("one line", 200)}
 JUNK = {doc_id: prose(doc_id, 90).upper().replace(" ", "!! ") for doc_id in range(100, 120)}
+TOXIC = {doc_id: f"{lines(doc_id, 12)} snollygob" for doc_id in range(61, 100)}
 EXACT_COPY, QUOTING, NEAR_COPY, LEAKING = 200, 201, 202, 203
 QUESTION = prose("question", 30)
 PLANTED = {
@@ -25,11 +26,12 @@ PLANTED = {
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(n, text, "en", f"source{n % 3}", len(text)) for n, text in (CLEAN | JUNK | PLANTED).items()]
+    rows = [(n, text, "en", f"source{n % 3}", len(text)) for n, text in (CLEAN | TOXIC | JUNK | PLANTED).items()]
     strings = dict.fromkeys(["text", "lang", "source"], pa.string())
+    labels = [(n, int(n not in JUNK), int(n in TOXIC)) for n in range(20, 115)]
     tables = {
         "documents": frame(spark, rows, doc_id=pa.int64(), **strings, n_chars=pa.int64()),
-        "labels": frame(spark, [(n, int(n < 100)) for n in range(20, 115)], doc_id=pa.int64(), quality=pa.int32()),
+        "labels": frame(spark, labels, doc_id=pa.int64(), quality=pa.int32(), toxic=pa.int32()),
         "benchmark": frame(spark, [(1, QUESTION)], item_id=pa.int64(), text=pa.string()),
     }
     for name, table in tables.items():
@@ -51,7 +53,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data, monkeypa
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     mixed = corpus_pipeline.run(spark, data)
     removed = [before.keys() - after.keys() for before, after in zip(seen, seen[1:])]
-    assert removed == [set(JUNK), {EXACT_COPY}, {NEAR_COPY}, {LEAKING}]
+    assert removed == [{*JUNK, *TOXIC}, {EXACT_COPY}, {NEAR_COPY}, {LEAKING}]
     assert seen[-1] == CLEAN | {QUOTING: lines("own", 9)}
 
     n_words = sum(len(words_of(text)) for text in seen[-1].values())
