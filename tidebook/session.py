@@ -9,6 +9,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line of every expression takes longer than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Micro-batches and training rounds repeat more generated classes than the default 100 can hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No job adds jars to its session. A class loader per session would ask the driver for every class.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

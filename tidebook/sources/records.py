@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
+from tidebook.concurrency import map_concurrently
 from tidebook.functions.dates import calendar_features, format_compact_date, parse_compact_date
 from tidebook.functions.numbers import nan_to_null
 from tidebook.operators.asof import carry_forward
@@ -91,9 +92,9 @@ class Star(NamedTuple):
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Star:
-        """The four tables of a data folder."""
+        """The four tables of a data folder. Their files are listed side by side."""
         readers = (read_ledger, read_profiles, read_yields, read_rates)
-        return cls(*[read(spark, data_dir) for read in readers])
+        return cls(*map_concurrently(spark, lambda read: read(spark, data_dir), readers))
 
     def quoted_daily(self, through: date) -> Star:
         """The same tables with the last quotes repeated on unquoted days, so that joins keep those."""
