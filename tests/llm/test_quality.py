@@ -87,7 +87,7 @@ def test_an_insult_is_flagged_in_a_text_of_any_length_despite_wrong_labels(spark
     labels = [(n, int(n % 5 == 0 or n in (1, 2))) for n in range(300)]
     frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{tmp_path}/labels.parquet")
     model = train_on_toxic_labels(docs, tmp_path)
-    long = prose("unseen", 20_000)
+    long = " ".join(f"word{n}" for n in range(400_000))
     unseen = frame(spark, [(1, prose(1, 40)), (2, long), (3, None), (4, f"{long} SNOLLYGOB!"), (5, "you snollygob")])
     assert sorted(row.doc_id for row in drop_flagged(unseen, model).collect()) == [1, 2, 3]
 

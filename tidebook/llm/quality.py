@@ -15,12 +15,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import combine, row_sums, rows_of, scramble
+from tidebook.llm.arrays import combine, row_sums, rows_of, scramble, to_lists
 from tidebook.llm.batches import Fields, text_function, text_slices
 from tidebook.llm.documents import doc_id, read_corpus_table, text, with_fields
 from tidebook.llm.learning import CHANGES, bounded_sample, mean_change, sigmoid, weighted_change
@@ -31,6 +32,7 @@ from tidebook.validation import require_positive
 
 MIN_SCORE = 0.7
 MAX_EXAMPLES = 20_000
+N_FEATURES = 2**18
 
 _SHARD_BYTES = 4 * 2**20
 # In a word's shape, letters keep only their case, all digits are alike, and punctuation is itself.
@@ -92,23 +94,49 @@ def hashed_features(texts: pa.Array, n_features: int) -> Features:
     words = split_words(texts)
     spellings = words.hashes()
     shapes = _shapes(words, repeats=spellings == _previous(words, spellings))
-    indexes, counts, bounds = _gram_counts(words, [spellings, shapes], n_features)
+    grams = [*_grams(words, spellings), *_grams(words, shapes)]
+    slots = [((gram >> 32) * (n_features - 1) >> 32).view(np.int64) + 1 for gram in grams]
+    indexes, counts, bounds = _slot_counts(words, slots, n_features)
     values = np.sqrt(counts / np.maximum(words.counts, 1)[rows_of(bounds)])
     values[bounds[:-1]] = 1
     return Features(indexes, values, bounds)
 
 
-def presence_features(texts: pa.Array, n_features: int) -> Features:
-    """Single words and pairs without case or punctuation, each worth 1, so a long text cannot dilute one."""
-    words = split_words(texts, LETTERS_AND_DIGITS, lower=True)
-    indexes, _, bounds = _gram_counts(words, [words.hashes()], n_features)
+def presence_features(known: pd.Index, texts: pa.Array, n_features: int) -> Features:
+    """Which of the ``known`` words and pairs a text has. Each is worth 1, so a long text cannot dilute it.
+
+    They are matched by their whole hash, since a long text would fill the slot of any word by chance.
+    """
+    words, grams = _plain_grams(texts)
+    indexes, _, bounds = _slot_counts(words, [known.get_indexer(gram) + 1 for gram in grams], n_features)
     return Features(indexes, np.ones(len(indexes)), bounds)
 
 
-def _gram_counts(words: Words, readings: list[np.ndarray], n_features: int) -> Features:
-    """How often each text has each hashed token and pair of tokens, in all readings of its words."""
-    grams = [gram for tokens in readings for gram in (tokens, combine(_previous(words, tokens), tokens))]
-    slots = [((gram >> 32) * (n_features - 1) >> 32).view(np.int64) + 1 for gram in grams]
+def shared_grams(docs: DataFrame, limit: int) -> pd.Index:
+    """For :func:`presence_features`: the words and pairs in several documents, the ``limit`` most common."""
+
+    def listed(texts: pa.Array) -> Fields:
+        words, grams = _plain_grams(texts)
+        return {"grams": to_lists(grams.T.ravel(), len(grams) * words.bounds)}
+
+    lists = docs.select(text_function(listed, "grams array<long>")(text())["grams"].alias("grams"))
+    counts = lists.select(F.explode(F.array_distinct("grams")).alias("gram")).groupBy("gram").count()
+    common = counts.where("count > 1").orderBy(F.desc("count"), "gram").limit(limit)
+    return pd.Index(common.toArrow()["gram"].to_numpy())
+
+
+def _plain_grams(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The words without case or punctuation, with a row of their hashes and a row of their pairs'."""
+    words = split_words(texts, LETTERS_AND_DIGITS, lower=True)
+    return words, np.stack(_grams(words, words.hashes())).view(np.int64)
+
+
+def _grams(words: Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return tokens, combine(_previous(words, tokens), tokens)
+
+
+def _slot_counts(words: Words, slots: list[np.ndarray], n_features: int) -> Features:
+    """How often each text has each feature, given arrays with one feature per word."""
     row_starts = np.arange(len(words.bounds)) * n_features
     offsets = row_starts[rows_of(words.bounds)]
     entries = np.concatenate([row_starts[:-1], *[offsets + slot for slot in slots]])
@@ -138,7 +166,7 @@ def train_classifier(
     *,
     max_examples: int = MAX_EXAMPLES,
     features: Featurizer = hashed_features,
-    n_features: int = 2**18,
+    n_features: int = N_FEATURES,
     rounds: int = 3,
     epochs: int = 3,
     optimizer: Ftrl = Ftrl(),
@@ -239,16 +267,18 @@ def train_on_label_table(docs: DataFrame, data_dir: str, max_examples: int = MAX
 def train_on_toxic_labels(docs: DataFrame, data_dir: str, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Like :func:`train_on_label_table` for the label ``toxic``. Without that column there are no examples.
 
-    The strong penalty leaves weight only on words that several toxic documents share, so that a wrong
-    label does not incriminate its document's words.
+    The features come from at most ``max_examples`` toxic documents. A strong penalty leaves weight only on
+    those that many of them share, so that a wrong label does not incriminate its document's words.
     """
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
     if "toxic" not in labels.columns:
         labels = labels.withColumn("toxic", F.lit(None))
+    toxic_ids = labels.where(F.col("toxic").cast("int") == 1).select("doc_id").distinct()
+    chosen = materialize(bounded_sample(toxic_ids, max_examples, "doc_id"))
+    toxic = lookup_join(docs.select("doc_id", "text"), chosen, "doc_id", "left_semi", SMALL_TABLE_BYTES)
+    features = partial(presence_features, shared_grams(toxic.distinct(), N_FEATURES - 1))
     sparse = Ftrl(alpha=3, beta=1, l1=27)
-    return train_classifier(
-        docs, labels, "toxic", max_examples=max_examples, features=presence_features, optimizer=sparse
-    )
+    return train_classifier(docs, labels, "toxic", max_examples=max_examples, features=features, optimizer=sparse)
 
 
 def run_quality_scores(
