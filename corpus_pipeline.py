@@ -20,10 +20,10 @@ from tidebook.storage.scratch import scratch_dir, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier scores below 0.7 for quality, or from 0.7 on as toxic.
+    """Drop the documents that the classifier scores below 0.7 for quality, or flags as toxic.
 
-    A label without examples rejects nothing. Null and empty texts are scored like any other, and
-    repeated rows share one fate.
+    The toxic threshold is chosen on a fold of the labels. A label without examples rejects nothing.
+    Null and empty texts are scored like any other, and repeated rows share one fate.
     """
     well_written = drop_low_quality(docs, train_on_label_table(docs, sf_dir))
     return drop_flagged(well_written, train_on_toxic_labels(docs, sf_dir))

@@ -92,6 +92,25 @@ def test_an_insult_is_flagged_in_a_text_of_any_length_despite_wrong_labels(spark
     assert sorted(row.doc_id for row in drop_flagged(unseen, model).collect()) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("shard_bytes", [20_000, 2**22])
+def test_many_rare_insults_are_flagged_however_the_labels_are_sharded(spark, tmp_path, monkeypatch, shard_bytes):
+    # The insults are made up for the test: one language has a single common one, the other thirty rare ones.
+    monkeypatch.setattr("tidebook.llm.quality._SHARD_BYTES", shard_bytes)
+    insults = {n: f"grummel{n // 10 % 30}" if n % 10 else "snollygob" for n in range(0, 3300, 5)}
+    rows = [(n, f"{prose(n, 20)} {insults.get(n, '')}", "de" if n % 2 else "en") for n in range(3300)]
+    docs = frame(spark, rows, doc_id=pa.int64(), text=pa.string(), lang=pa.string())
+    labels = [(n, int(n in insults)) for n in range(3000)]
+    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{tmp_path}/labels.parquet")
+    kept = drop_flagged(docs.where("doc_id >= 3000"), train_on_toxic_labels(docs, tmp_path))
+    assert sorted(row.doc_id for row in kept.collect()) == [n for n in range(3000, 3300) if n not in insults]
+
+
+@pytest.mark.parametrize("labels", [[(4, 1)], [(1, 0), (4, 0), (6, 1), (7, None)]])
+def test_toxic_labels_that_single_out_no_word_flag_nothing(spark, tmp_path, odd_docs, labels):
+    frame(spark, labels, doc_id=pa.int64(), toxic=pa.int32()).write.parquet(f"{tmp_path}/labels.parquet")
+    assert drop_flagged(odd_docs, train_on_toxic_labels(odd_docs, tmp_path)).count() == len(ODD_ROWS)
+
+
 def test_odd_rows_and_odd_labels(spark, odd_docs):
     labels = labels_frame(spark, [(1, 0), (2, 0), (4, 0), (4, 1), (6, 1), (7, 1), (8, None), (None, 1), (99, 0)])
     model = train_classifier(odd_docs, labels)

@@ -9,7 +9,7 @@ therefore weighed by their share for the ``quality`` label, and by mere presence
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -33,8 +33,14 @@ from tidebook.validation import require_positive
 MIN_SCORE = 0.7
 MAX_EXAMPLES = 20_000
 N_FEATURES = 2**18
+ROUNDS, EPOCHS = 3, 3
 
 _SHARD_BYTES = 4 * 2**20
+_TOXIC_PENALTIES = 1, 3, 9, 27
+_FOLDS = 4
+_UNTUNED_MARGIN = 1.0
+# Chance alone exceeds this log-likelihood ratio about once in a thousand times.
+_SIGNIFICANT = 5.4
 # In a word's shape, letters keep only their case, all digits are alike, and punctuation is itself.
 _SHAPE_OF_BYTE = np.arange(256, dtype=np.uint64)
 _SHAPE_OF_BYTE[ord("0") : ord("9") + 1] = ord("0")
@@ -51,6 +57,11 @@ class Ftrl:
     l1: float = 0.02
     l2: float = 0.01
 
+    def summed_over(self, n_shards: int) -> "Ftrl":
+        """The settings under which the mean of so many shards' states counts as the sum of their gradients."""
+        root = math.sqrt(n_shards)
+        return Ftrl(self.alpha * root, self.beta / root, self.l1 / n_shards, self.l2 / n_shards)
+
     def weights(self, leader: np.ndarray, squares: np.ndarray) -> np.ndarray:
         """The weights that minimise the regularised loss so far. Most are exactly zero."""
         shrunk = leader - np.clip(leader, -self.l1, self.l1)
@@ -78,11 +89,12 @@ Featurizer = Callable[[pa.Array, int], Features]
 
 
 class QualityModel(NamedTuple):
-    """A weight for each hashed feature, and the number of documents that they were learned from."""
+    """A weight per feature, the number of documents that they were learned from, and the score that means 1."""
 
     weights: np.ndarray
     n_examples: int
     features: Featurizer
+    threshold: float = MIN_SCORE
 
 
 def hashed_features(texts: pa.Array, n_features: int) -> Features:
@@ -112,17 +124,23 @@ def presence_features(known: pd.Index, texts: pa.Array, n_features: int) -> Feat
     return Features(indexes, np.ones(len(indexes)), bounds)
 
 
-def shared_grams(docs: DataFrame, limit: int) -> pd.Index:
-    """For :func:`presence_features`: the words and pairs in several documents, the ``limit`` most common."""
+def telling_grams(examples: DataFrame) -> pd.Index:
+    """For :func:`presence_features`: all words and pairs that go with the ``label`` 1 more than by chance."""
 
     def listed(texts: pa.Array) -> Fields:
         words, grams = _plain_grams(texts)
         return {"grams": to_lists(grams.T.ravel(), len(grams) * words.bounds)}
 
-    lists = docs.select(text_function(listed, "grams array<long>")(text())["grams"].alias("grams"))
-    counts = lists.select(F.explode(F.array_distinct("grams")).alias("gram")).groupBy("gram").count()
-    common = counts.where("count > 1").orderBy(F.desc("count"), "gram").limit(limit)
-    return pd.Index(common.toArrow()["gram"].to_numpy())
+    usual = examples.agg(F.avg("label")).first()[0]
+    if usual in (None, 0, 1):
+        return pd.Index([], np.int64)
+    lists = examples.select("label", text_function(listed, "grams array<long>")(text())["grams"].alias("grams"))
+    grams = lists.select("label", F.explode(F.array_distinct("grams")).alias("gram"))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("n"), F.avg("label").alias("share"))
+    n, share = F.col("n"), F.col("share")
+    ratio = n * (share * F.log(share / usual) + F.zeroifnull((1 - share) * F.log((1 - share) / (1 - usual))))
+    telling = counts.where((n * share > 1) & (share > usual) & (ratio > _SIGNIFICANT))
+    return pd.Index(np.sort(telling.select("gram").toArrow()["gram"].to_numpy()))
 
 
 def _plain_grams(texts: pa.Array) -> tuple[Words, np.ndarray]:
@@ -167,8 +185,8 @@ def train_classifier(
     max_examples: int = MAX_EXAMPLES,
     features: Featurizer = hashed_features,
     n_features: int = N_FEATURES,
-    rounds: int = 3,
-    epochs: int = 3,
+    rounds: int = ROUNDS,
+    epochs: int = EPOCHS,
     optimizer: Ftrl = Ftrl(),
 ) -> QualityModel:
     """Learn the column ``label`` of ``labels``, 0 or 1 by ``doc_id``, from the texts alone.
@@ -178,7 +196,16 @@ def train_classifier(
     of one id are averaged, and repeated documents count once. Without any example all weights are 0.
     """
     require_positive(max_examples=max_examples, n_features=n_features - 1, rounds=rounds, epochs=epochs)
-    texts = docs.select(doc_id().alias("doc_id"), text().alias("text"))
+    shards, n_examples = _shards(docs, labels, label, max_examples)
+    (weights,) = _train(shards, features, n_features, [optimizer], rounds if n_examples else 0, epochs)
+    return QualityModel(weights, n_examples, features)
+
+
+def _shards(
+    docs: DataFrame, labels: DataFrame, label: str, max_examples: int, *others: Column
+) -> tuple[DataFrame, int]:
+    """The examples, each with its ``shard`` and its ``turn`` in it, and their number."""
+    texts = docs.select(doc_id().alias("doc_id"), text().alias("text"), *others)
     labelled = (
         labels.groupBy(doc_id().alias("doc_id"))
         .agg(F.avg(F.col(label).cast("double")).alias("label"))
@@ -190,28 +217,33 @@ def train_classifier(
     n_examples, n_bytes = examples.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
     turn = F.xxhash64("doc_id", "text")
     shard = F.pmod(turn, F.lit(math.ceil((n_bytes or 1) / _SHARD_BYTES)))
-    shards = examples.select("text", "label", turn.alias("turn"), shard.alias("shard"))
+    return examples.withColumns({"turn": turn, "shard": shard}).drop("doc_id"), n_examples
+
 
-    state = np.zeros((2, n_features))
-    for _ in range(rounds if n_examples else 0):
-        state = state + _train_round(shards, state, features, optimizer, epochs)
-    return QualityModel(optimizer.weights(*state).astype(np.float32), n_examples, features)
+def _train(
+    shards: DataFrame, features: Featurizer, n_features: int, optimizers: Sequence[Ftrl], rounds: int, epochs: int
+) -> list[np.ndarray]:
+    """The weights that each optimizer learns."""
+    state = np.zeros((len(optimizers), 2, n_features))
+    for _ in range(rounds):
+        state = state + _train_round(shards, state, features, optimizers, epochs)
+    return [optimizer.weights(*own).astype(np.float32) for optimizer, own in zip(optimizers, state)]
 
 
 def _train_round(
-    shards: DataFrame, state: np.ndarray, features: Featurizer, optimizer: Ftrl, epochs: int
+    shards: DataFrame, state: np.ndarray, features: Featurizer, optimizers: Sequence[Ftrl], epochs: int
 ) -> np.ndarray:
-    """The mean change that the shards make to the state."""
+    """The mean change that the shards make to the state of each optimizer."""
     shared = shards.sparkSession.sparkContext.broadcast(state)
 
     def learn(shard: pa.Table) -> pa.Table:
         own, examples = shared.value.copy(), []
         for batch in text_slices(shard.sort_by("turn").to_batches()):
-            indexes, values, bounds = features(batch["text"], own.shape[1])
+            indexes, values, bounds = features(batch["text"], own.shape[-1])
             examples += zip(np.split(indexes, bounds[1:]), np.split(values, bounds[1:]), batch["label"].to_pylist())
-        for _ in range(epochs):
-            for example in examples:
-                optimizer.update(own, *example)
+        for optimizer, part in zip(optimizers, own):
+            for example in examples * epochs:
+                optimizer.update(part, *example)
         return pa.Table.from_batches([weighted_change(own - shared.value, len(examples))])
 
     change = mean_change(shards.groupBy("shard").applyInArrow(learn, CHANGES), state.size)
@@ -241,9 +273,9 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MI
     return _predicted_as(1, docs, model, min_score)
 
 
-def drop_flagged(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """Like :func:`drop_low_quality` for a label that marks a fault: those below ``min_score`` stay."""
-    return _predicted_as(0, docs, model, min_score)
+def drop_flagged(docs: DataFrame, model: QualityModel, min_score: float | None = None) -> DataFrame:
+    """Like :func:`drop_low_quality` for a fault: those below ``min_score``, by default the model's threshold, stay."""
+    return _predicted_as(0, docs, model, model.threshold if min_score is None else min_score)
 
 
 def _predicted_as(label: int, docs: DataFrame, model: QualityModel, min_score: float) -> DataFrame:
@@ -267,18 +299,69 @@ def train_on_label_table(docs: DataFrame, data_dir: str, max_examples: int = MAX
 def train_on_toxic_labels(docs: DataFrame, data_dir: str, max_examples: int = MAX_EXAMPLES) -> QualityModel:
     """Like :func:`train_on_label_table` for the label ``toxic``. Without that column there are no examples.
 
-    The features come from at most ``max_examples`` toxic documents. A strong penalty leaves weight only on
-    those that many of them share, so that a wrong label does not incriminate its document's words.
+    Features and penalty are judged on the evidence of all examples together, so more labels teach rarer
+    words. The penalty and the threshold are chosen on a fold of the examples, where the recall in each
+    ``lang``, if there is such a column, counts alike. The model then learns from that fold too.
+    A text without any telling word or pair is never flagged.
     """
+    require_positive(max_examples=max_examples)
     labels = read_corpus_table(docs.sparkSession, data_dir, "labels").where(~is_held_out())
     if "toxic" not in labels.columns:
         labels = labels.withColumn("toxic", F.lit(None))
-    toxic_ids = labels.where(F.col("toxic").cast("int") == 1).select("doc_id").distinct()
-    chosen = materialize(bounded_sample(toxic_ids, max_examples, "doc_id"))
-    toxic = lookup_join(docs.select("doc_id", "text"), chosen, "doc_id", "left_semi", SMALL_TABLE_BYTES)
-    features = partial(presence_features, shared_grams(toxic.distinct(), N_FEATURES - 1))
-    sparse = Ftrl(alpha=3, beta=1, l1=27)
-    return train_classifier(docs, labels, "toxic", max_examples=max_examples, features=features, optimizer=sparse)
+    language = (F.col("lang") if "lang" in docs.columns else F.lit(None)).cast("string").alias("lang")
+    shards, n_examples = _shards(docs, labels, "toxic", max_examples, language)
+    if not n_examples:
+        return QualityModel(np.zeros(N_FEATURES, np.float32), 0, hashed_features)
+    in_fold = F.pmod(F.xxhash64("turn"), F.lit(_FOLDS)) == 0
+    penalty, margin = _tune(shards.where(~in_fold), shards.where(in_fold))
+    features, (weights,) = _train_on_presence(shards, [penalty])
+    return QualityModel(weights, n_examples, features, float(sigmoid(float(weights[0]) + margin)))
+
+
+def _train_on_presence(shards: DataFrame, penalties: Sequence[float]) -> tuple[Featurizer, list[np.ndarray]]:
+    """The features, and their weights under each penalty."""
+    known = telling_grams(shards)
+    features = partial(presence_features, known)
+    n_shards = max(shards.select("shard").distinct().count(), 1)
+    optimizers = [Ftrl(beta=1, l1=penalty).summed_over(n_shards) for penalty in penalties]
+    return features, _train(shards, features, len(known) + 1, optimizers, ROUNDS, EPOCHS)
+
+
+def _tune(training: DataFrame, fold: DataFrame) -> tuple[float, float]:
+    """The penalty that does best on the fold, and by what margin over the constant term a logit flags a text."""
+    features, candidates = _train_on_presence(training, _TOXIC_PENALTIES)
+
+    def weigh(texts: pa.Array) -> Fields:
+        indexes, _, bounds = features(texts, len(candidates[0]))
+        sums = [row_sums(weights[indexes] * (indexes > 0), bounds, np.float64) for weights in candidates]
+        return {"evidence": np.transpose(sums).tolist()}
+
+    weighed = text_function(weigh, "evidence array<double>")(text())["evidence"].alias("evidence")
+    rows = fold.select("label", "lang", weighed).collect()
+    toxic, languages = np.array([row.label for row in rows]), np.array([row.lang or "" for row in rows])
+    evidence = np.reshape([row.evidence for row in rows], (len(rows), len(candidates)))
+    merits, margins = zip(*[_best_margin(own, toxic, languages) for own in evidence.T])
+    best = np.argmax(merits)
+    return _TOXIC_PENALTIES[best], margins[best]
+
+
+def _best_margin(evidence: np.ndarray, toxic: np.ndarray, languages: np.ndarray) -> tuple[float, float]:
+    """The best harmonic mean of the precision and the languages' mean recall, and the margin that gives it."""
+    levels, level = np.unique(np.append(evidence.clip(min=0), 0), return_inverse=True)
+    if not toxic[evidence > 0].any():
+        return 0, _UNTUNED_MARGIN
+
+    def above_each_level(values: np.ndarray) -> np.ndarray:
+        return np.bincount(level[:-1], values)[:0:-1].cumsum()[::-1]
+
+    language = np.unique(languages, return_inverse=True)[1]
+    n_toxic = np.bincount(language, toxic)
+    recall = above_each_level(toxic / np.where(n_toxic, n_toxic, 1)[language]) / np.count_nonzero(n_toxic)
+    precision = above_each_level(toxic) / above_each_level(np.ones(len(toxic)))
+    # Rounding keeps the order of the rows from breaking ties.
+    merits = np.round(2 * precision * recall / np.maximum(precision + recall, 1e-12), 9)
+    best = merits.argmax()
+    return merits[best], float(levels[best : best + 2].mean())
 
 
 def run_quality_scores(
