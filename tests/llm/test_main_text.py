@@ -47,6 +47,27 @@ def test_paragraphs_that_each_have_a_box(heading):
     assert main_text(page).removeprefix("Title\n") == f"{SECOND}\nShort.\nBrief.\n{FIRST}\n{SECOND}"
 
 
+@pytest.mark.parametrize("paragraph", ["<p>{}</p>", "<div><p>{}</p></div>"])
+def test_a_short_teaser_with_a_headline_loses_to_a_long_story(paragraph):
+    texts = [prose(n, 60) for n in range(8)]
+    teaser = f"<article><h1>Other</h1><p>{NOISE}</p></article>"
+    story = f"<div>{''.join(map(paragraph.format, texts))}</div>"
+    assert main_text(teaser + story) == main_text(story + teaser) == "\n".join(texts)
+
+
+@pytest.mark.parametrize("last", [SECOND, prose(4, 900)], ids=len)
+def test_a_story_split_over_sibling_articles_is_kept_whole(last):
+    parts = [f"<h1>Title</h1><p>{FIRST}</p>", f"<h2>Part</h2><p>{SECOND}</p>", f"<p>{last}</p>"]
+    others = [f'<h2><a href="/next">Next</a></h2><p>{NOISE}</p>', f"<h1>Other</h1><p>{NOISE}</p>"]
+    page = "".join(f"<article>{part}</article>" for part in parts + others)
+    assert main_text(page) == f"Title\n{FIRST}\nPart\n{SECOND}\n{last}"
+
+
+def test_the_surge_and_the_dive_also_hold_within_an_article():
+    page = f"<article>a<br>b<br>c<br>d<br>{FIRST}<br>e<div><div><p>f</p></div></div></article>"
+    assert main_text(page) == f"c\nd\n{FIRST}\ne"
+
+
 def test_without_any_hint_the_text_runs_from_the_surge_to_the_dive():
     page = f"a<br>b<br>c<br>d<br>{FIRST}<br>e<div><div><p>f</p></div></div>"
     assert main_text(page) == f"c\nd\n{FIRST}\ne"

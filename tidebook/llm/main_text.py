@@ -5,6 +5,7 @@ lines between them. A *line block* is a sliding window of lines, and its length
 The lengths *surge* where prose begins and *dive* to nothing where it ends. What lies between is kept.
 """
 
+from collections import Counter
 from functools import partial
 from itertools import groupby, pairwise
 from typing import NamedTuple
@@ -25,14 +26,19 @@ SURGE_CHARS = 120
 _BLANKS_PER_EDGE = 2
 _MENU_LINK_SHARE = 0.7
 _HINT_FACTOR = 3
+_HEADINGS = "h1", "h2", "h3", "h4", "h5", "h6"
 
 
 class Stretch(NamedTuple):
-    """The lines from ``start`` up to the ``dive``. ``surge`` is the first in a long enough block, if any."""
+    """The lines from ``start`` up to the ``dive``. ``surge`` is the first in a long enough block, if any.
+
+    ``peak`` is the length of its longest block.
+    """
 
     start: int
     surge: int | None
     dive: int
+    peak: int
 
 
 def extract_main_text(pages: DataFrame, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
@@ -55,28 +61,26 @@ def _extract(block_lines: int, surge_chars: int, pages: pa.Array) -> Fields:
 
 
 def main_text(page: str, block_lines: int = BLOCK_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    """The text from the first surge to the last dive within the box of the page's weightiest stretch.
+    """The text from the first surge to the last dive within the page's weightiest box.
 
-    It starts earlier if a headline or the beginning of an article element leads up to that surge.
+    It starts earlier if a headline leads up to that surge. An article element multiplies the weight of
+    its text by a fixed factor, and if it wins forms one box with the siblings that continue it.
     """
     lines = _without_menus(visible_lines(page))
     if not lines:
         return ""
     stretches = _stretches(lines, block_lines, surge_chars)
-    main = max(stretches, key=partial(_weight, lines))
-    headline = _headline(lines, main)
-    frame = _frame(lines[main.start : main.dive], None if headline is None else lines[headline])
+    main = _weightiest(lines, stretches)
+    story = _story(lines, _article(lines[main.start : main.dive]))
+    headline = _headline(lines, main, story)
+    frame = _frame(lines[main.start : main.dive], None if headline is None or story else lines[headline])
+    inside = [line.block.article in story if story else frame.holds(line.block) for line in lines]
 
-    def in_frame(stretch: Stretch) -> bool:
-        return any(frame.holds(line.block) for line in lines[stretch.start : stretch.dive])
-
-    prose = [stretch for stretch in stretches if stretch == main or stretch.surge is not None and in_frame(stretch)]
-    if frame.article:
-        start = prose[0].start
-    else:
-        start = next(place for place in (headline, prose[0].surge, prose[0].start) if place is not None)
-    span = range(start, prose[-1].dive)
-    return "\n".join(lines[at].text for at in span if at == headline or frame.holds(lines[at].block))
+    prose = [own for own in stretches if own == main or own.surge is not None and any(inside[own.start : own.dive])]
+    start = next(place for place in (headline, prose[0].surge, prose[0].start) if place is not None)
+    if story and prose[0].surge is not None:
+        start = min(start, prose[0].surge)
+    return "\n".join(lines[at].text for at in range(start, prose[-1].dive) if at == headline or inside[at])
 
 
 def _without_menus(lines: list[Line]) -> list[Line]:
@@ -94,14 +98,12 @@ def _is_link_line(line: Line) -> bool:
 
 
 def _edges_between(one: Line, other: Line, limit: int) -> int:
-    """How many layout boxes end or begin between two lines, up to ``limit``. An article is one box."""
-    if one.block.article and one.block.article is other.block.article:
-        return 0
+    """How many layout boxes end or begin between two lines, up to ``limit``."""
     edges = 0
     for box, beyond in ((one.block.box, other.block), (other.block.box, one.block)):
         while edges < limit and not box.holds(beyond):
-            box, edges = box.box, edges + (limit if box.article else 1)
-    return min(edges, limit)
+            box, edges = box.box, edges + 1
+    return edges
 
 
 def _stretches(lines: list[Line], block_lines: int, surge_chars: int) -> list[Stretch]:
@@ -115,31 +117,83 @@ def _stretches(lines: list[Line], block_lines: int, surge_chars: int) -> list[St
     surges = np.append(rows.searchsorted(np.flatnonzero(blocks >= surge_chars)), len(lines))
     starts = [0, *dives[:-1]]
     firsts = surges[surges.searchsorted(starts)].tolist()
-    return [Stretch(start, surge if surge < dive else None, dive) for start, surge, dive in zip(starts, firsts, dives)]
+    peaks = np.maximum.reduceat(blocks, rows[starts]).astype(int).tolist()
+    return [
+        Stretch(start, surge if surge < dive else None, dive, peak)
+        for start, surge, dive, peak in zip(starts, firsts, dives, peaks)
+    ]
 
 
-def _headline(lines: list[Line], stretch: Stretch) -> int | None:
+def _headline(lines: list[Line], stretch: Stretch, story: set[Element]) -> int | None:
     """The first main heading in the stretch, or else the nearest before it that is no logo or teaser."""
-    before = [at for at in reversed(range(stretch.start)) if not (lines[at].n_links or lines[at].block.article)]
+
+    def leads(line: Line) -> bool:
+        return line.block.article in story or not (line.n_links or line.block.article)
+
+    before = [at for at in reversed(range(stretch.start)) if leads(lines[at])]
     return next((at for at in [*range(stretch.start, stretch.dive), *before] if lines[at].block.tag == "h1"), None)
 
 
-def _weight(lines: list[Line], stretch: Stretch) -> tuple[bool, int]:
-    """An article element with a headline wins. Otherwise text counts, and more so with one of the two."""
+def _weightiest(lines: list[Line], stretches: list[Stretch]) -> Stretch:
+    """The stretches that surge within one box count together, and the weightiest of them stands for all."""
+    weights = {stretch: _weight(lines, stretch) for stretch in stretches}
+    groups = {own: own if own.surge is None else _frame(lines[own.start : own.dive], None) for own in stretches}
+    totals = Counter()
+    for stretch, group in groups.items():
+        totals[group] += weights[stretch]
+    return max(stretches, key=lambda stretch: (totals[groups[stretch]], weights[stretch]))
+
+
+def _weight(lines: list[Line], stretch: Stretch) -> int:
+    """Unlinked wording, or at most one block of it without a surge. An article element and a headline multiply it."""
     own = lines[stretch.start : stretch.dive]
-    in_article, has_headline = own[0].block.article is not None, any(line.block.tag == "h1" for line in own)
-    n_chars = sum(len(line.text) - line.link_chars for line in own)
-    return in_article and has_headline, n_chars * _HINT_FACTOR ** (in_article + has_headline)
+    in_article, has_headline = _article(own) is not None, any(line.block.tag == "h1" for line in own)
+    n_chars = sum(map(_wording, own))
+    if stretch.surge is None:
+        n_chars = min(n_chars, stretch.peak)
+    return n_chars * _HINT_FACTOR ** (in_article + has_headline)
+
+
+def _wording(line: Line) -> int:
+    return len(line.text) - line.link_chars if any(map(str.isalnum, line.text)) else 0
+
+
+def _article(stretch: list[Line]) -> Element | None:
+    """The article element with at least half of the stretch's wording, if any."""
+    sizes = Counter()
+    for line in stretch:
+        sizes[line.block.article] += _wording(line)
+    article, size = sizes.most_common(1)[0]
+    return article if 2 * size >= sizes.total() else None
+
+
+def _story(lines: list[Line], article: Element | None) -> set[Element]:
+    """The article element and the siblings that are parts of the same story.
+
+    A heading that ranks with a story's own begins another story, and a linked heading marks a teaser.
+    """
+    if not article:
+        return set()
+    stories, story_rank = [], 0
+    siblings = (line for line in lines if line.block.article and line.block.article.parent is article.parent)
+    for part, own in groupby(siblings, lambda line: line.block.article):
+        headings = [line for line in own if line.block.tag in _HEADINGS]
+        if part is not article and headings and _is_link_line(headings[0]):
+            continue
+        rank = min((_HEADINGS.index(line.block.tag) for line in headings), default=len(_HEADINGS))
+        if not stories or headings and rank <= story_rank:
+            stories.append(set())
+            story_rank = rank
+        stories[-1].add(part)
+    return next(story for story in stories if article in story)
 
 
 def _frame(stretch: list[Line], headline: Line | None) -> Element:
-    """The article element of the stretch, or the smallest box with most of its text and its headline.
+    """The smallest box with most of the stretch's text and its headline.
 
     A box around a single paragraph does not count, as some sites wrap every paragraph in one.
     """
     longest = max(stretch, key=lambda line: len(line.text)).block
-    if longest.article:
-        return longest.article
     start, end = stretch[0].block.start, stretch[-1].block.end
     frame = longest.box
     while 2 * (min(frame.end, end) - max(frame.start, start)) < end - start:
