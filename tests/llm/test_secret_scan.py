@@ -82,6 +82,13 @@ def test_unseen_findings_are_told_apart_by_string_and_context(spark, model):
     assert model.recall >= 0.98 and len(found & planted) >= 0.97 * len(found | planted)
 
 
+def test_every_assigned_value_is_a_candidate_but_no_free_standing_word():
+    for value in ("correcthorsebatterystaple", "Dragonfly", "QWERTYUIOPAS", "hunter2"):
+        for lead, tail in (("pwd=", ""), ("passphrase: ", " and"), ("password = '", "'")):
+            assert secret_scan.candidates(lead + value + tail) == [(len(lead), len(lead) + len(value))]
+        assert secret_scan.candidates(f"the {value} of") == []
+
+
 @pytest.mark.parametrize("min_recall", [0.9, 0.99])
 def test_probabilities_are_calibrated_and_the_threshold_keeps_the_recall(min_recall):
     rng = np.random.default_rng(1)
