@@ -18,6 +18,7 @@ from tidebook.llm.pseudo_likelihood import (
     with_pseudo_likelihood,
 )
 from tidebook.llm.window_network import WindowNetwork
+from tidebook.llm.word_network import Masked, WordNetwork
 
 
 def paired_words(seed, n_pairs):
@@ -66,6 +67,29 @@ def test_the_words_of_a_class_share_its_probability_even_beyond_the_vocabulary(s
     assert_same_rows(pseudo_likelihoods(docs, short), pseudo_likelihoods(docs, whole).collect(), tolerance=1e-6)
 
 
+def test_rarer_words_with_one_ending_are_told_apart_by_their_context(spark):
+    def pairs(seed, shift=0):
+        return " ".join(f"a{n}ing b{(n + shift) % 40}ing" for n in random.Random(seed).choices(range(40), k=200))
+
+    commoner = " ".join(f"w{n}" for n in range(2100))
+    rows = [(n, pairs(n)) for n in range(60)] + [(n, f"{commoner} {n}") for n in range(60, 460)]
+    model = train_language_model(frame(spark, rows).coalesce(1), masked_share=1)
+    unseen = frame(spark, [(1, pairs("unseen")), (2, pairs("unseen", shift=1))])
+    fluent, swapped = (row.pseudo_perplexity for row in sorted(with_pseudo_likelihood(unseen, model).collect()))
+    assert 2 * fluent < swapped
+
+
+def test_all_leaves_and_lone_classes_share_a_probability_of_one():
+    rng = np.random.default_rng(0)
+    counts = rng.integers(1, 99, (2, 8))
+    network = WordNetwork.over(WindowNetwork(n_inputs=9, n_classes=3, embedding=3, hidden=4), counts.ravel(), 3)
+    parameters = rng.normal(0, 0.7, len(network.initial(np.full(3, 1 / 3), 0)))
+    contexts = np.tile(rng.integers(0, 9, 4), (17, 1))
+    gains = network.log_gains(parameters, Masked(contexts, contexts, np.repeat(range(3), [1, 8, 8]), np.arange(-1, 16)))
+    assert np.exp(gains) @ np.append(1, counts / counts.sum(axis=1, keepdims=True)) == pytest.approx(1)
+    assert len(set(gains)) == 17
+
+
 def test_the_samples_are_likelier_than_by_word_counts_alone(spark, small_dir):
     counts = Counter(word for _, text in stored_rows(small_dir) for word in words_of(text, lower=True))
     by_counts = sum(count * math.log(count) for count in counts.values()) - counts.total() * math.log(counts.total())

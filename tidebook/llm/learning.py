@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHANGES = "index long, change double"
+BLOCK_CHANGES = "block long, weight double, change binary"
+
+_BLOCK = 8192
 
 Shapes = Sequence[tuple[int, ...]]
 
@@ -66,6 +69,23 @@ class Adam:
         self._parameters -= size * self._mean / (np.sqrt(self._square) + 1e-8)
 
 
+class RowAdagrad:
+    """Adagrad with one rate per row. It updates in place the used rows of a float32 table of even width."""
+
+    def __init__(self, table: np.ndarray, rate: float) -> None:
+        self._table, self._rate = table, rate
+        self._squares = np.ones(len(table), table.dtype)
+
+    def step(self, rows: np.ndarray, vectors: np.ndarray, factors: np.ndarray | float = 1) -> None:
+        """Move against the gradient of each ``table[rows[..., i]]``, which is ``factors[..., i] * vectors[i]``."""
+        np.add.at(self._squares, rows.ravel(), (factors * factors * np.einsum("rw,rw->r", vectors, vectors)).ravel())
+        steps = np.einsum("...r,rw->...rw", -self._rate * factors / np.sqrt(self._squares[rows]), vectors)
+        # Scattering costs by the element, so pairs of numbers are added as one complex number.
+        pairs = self._table.view(np.complex64)
+        places = rows.reshape(-1, 1) * pairs.shape[1] + np.arange(pairs.shape[1])
+        np.add.at(pairs.reshape(-1), places.ravel(), steps.ravel().view(np.complex64))
+
+
 def weighted_change(change: np.ndarray, weight: float) -> pa.RecordBatch:
     """One task's change to a vector, as sparse rows for :func:`mean_change`. The weight comes last."""
     weighted = np.append(change.ravel().astype(np.float64), 1) * weight
@@ -79,3 +99,24 @@ def mean_change(changes: DataFrame, size: int) -> np.ndarray:
     total = np.zeros(size + 1)
     total[sums["index"].to_numpy()] = sums["change"].to_numpy()
     return total[:-1] / (total[-1] or 1)
+
+
+def block_change(change: np.ndarray, weight: float) -> pa.RecordBatch:
+    """One task's change to most of a long vector, as half-precision blocks for :func:`mean_block_change`."""
+    blocks = [part.tobytes() for part in np.split(change.astype(np.float16), range(_BLOCK, len(change), _BLOCK))]
+    return pa.record_batch({"block": np.arange(len(blocks)), "weight": [float(weight)] * len(blocks), "change": blocks})
+
+
+def mean_block_change(changes: DataFrame, size: int) -> np.ndarray:
+    """Like :func:`mean_change` for the rows of :func:`block_change`."""
+
+    def average(block: pa.Table) -> pa.Table:
+        weights = block["weight"].to_numpy()
+        parts = np.stack([np.frombuffer(part, np.float16) for part in block["change"].to_pylist()])
+        mean = (weights @ parts / (weights.sum() or 1)).astype(np.float32)
+        return pa.table({"block": block["block"][:1], "change": [mean.tobytes()]})
+
+    total = np.zeros(size, np.float32)
+    for block, change in changes.groupBy("block").applyInArrow(average, "block long, change binary").collect():
+        total[block * _BLOCK : (block + 1) * _BLOCK] = np.frombuffer(change, np.float32)
+    return total

@@ -4,13 +4,16 @@ Each word in turn is hidden and predicted from its neighbours on both sides. The
 log-probabilities is the document's score.
 
 The softmax is factored, so that a large vocabulary costs little: the network predicts a word's class,
-and the corpus counts say how likely the word is within it. The most frequent words are classes of
+and then the turns that lead to the word in a tree of that class. The most frequent words are classes of
 their own. All others are classed by their last two bytes, which carry inflection and punctuation.
+The trees' leaves and the embeddings of spellings are reached by independent hashes, and grow in number
+with the root of the vocabulary. Words that meet in a leaf share its probability by their counts.
 
 Every word has its exact count. Tasks hold the counts of the most frequent words, and those of the
 long tail, which grows with the corpus, stay in a table and are joined.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate
@@ -26,8 +29,9 @@ from pyspark.sql import functions as F
 from tidebook.llm.arrays import bounds_of, row_sums, rows_of, scramble, to_lists
 from tidebook.llm.batches import Fields, text_function, text_slices
 from tidebook.llm.documents import KEY, attach, keyed, read_corpus_table, text
-from tidebook.llm.learning import CHANGES, Adam, mean_change, weighted_change
+from tidebook.llm.learning import BLOCK_CHANGES, Adam, RowAdagrad, block_change, mean_block_change
 from tidebook.llm.window_network import WindowNetwork
+from tidebook.llm.word_network import Masked, WordNetwork
 from tidebook.llm.words import split_words
 from tidebook.operators.joins import lookup_join
 from tidebook.storage.scratch import materialize
@@ -42,7 +46,9 @@ _OWN_INPUTS, _ENDINGS = 2048, 1024
 _BEYOND_THE_TEXT = _OWN_INPUTS + _ENDINGS
 _COUNTED_BYTES = 16 * 2**20
 _TRAINING_BATCH, _SCORING_BATCH = 256, 1024
-_LEARNING_RATE = 0.01
+_LEARNING_RATE, _ROW_RATE_FACTOR = 0.01, 20
+_LEAF_SHIFT, _SPELLING_SHIFT = 10, 36
+_LEAVES_PER_ROOT = 16
 
 
 class Vocabulary(NamedTuple):
@@ -71,7 +77,7 @@ class LanguageModel(NamedTuple):
 
     vocabulary: Vocabulary
     word_counts: DataFrame
-    network: WindowNetwork
+    network: WordNetwork
     parameters: np.ndarray
 
 
@@ -98,7 +104,7 @@ def train_language_model(
     texts = docs.select(text().alias("text"))
     counted = materialize(texts.mapInArrow(_count_task, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
     vocabulary = _vocabulary(counted, max(vocabulary_size, _OWN_INPUTS))
-    network = WindowNetwork(_BEYOND_THE_TEXT + 1, _OWN_CLASSES + _ENDING_CLASSES, radius)
+    network = _network(counted, vocabulary, radius)
     parameters = network.initial(vocabulary.class_counts / vocabulary.class_counts.sum(), seed)
 
     shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
@@ -106,8 +112,7 @@ def train_language_model(
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == number)
         rate = _LEARNING_RATE * (1 - number / rounds)
         train = partial(_train_task, shared, network, parameters, masked_share, rate, (seed, number))
-        change = mean_change(part.mapInArrow(train, CHANGES), len(parameters))
-        parameters = parameters + change.astype(np.float32)
+        parameters = parameters + mean_block_change(part.mapInArrow(train, BLOCK_CHANGES), len(parameters))
     return LanguageModel(vocabulary, counted, network, parameters)
 
 
@@ -194,9 +199,39 @@ def _vocabulary(counted: DataFrame, size: int) -> Vocabulary:
     return Vocabulary(pd.Index(words), counts, class_counts)
 
 
+def _network(counted: DataFrame, vocabulary: Vocabulary, radius: int) -> WordNetwork:
+    depth = max(1, int(_LEAVES_PER_ROOT * math.sqrt(counted.count()) / _ENDING_CLASSES).bit_length())
+    ending = F.pmod("word", F.lit(_ENDING_CLASSES))
+    leaf = ending * 2**depth + F.pmod(F.shiftright("word", _LEAF_SHIFT), F.lit(2**depth))
+    sharing = counted.where(~F.col("word").isin(vocabulary.words[:_OWN_CLASSES].tolist()))
+    sums = sharing.groupBy(leaf.alias("leaf")).agg(F.sum("n").alias("n")).toArrow()
+    # Each class's room for unknown words is spread over its leaves.
+    leaf_counts = np.full(_ENDING_CLASSES << depth, 0.5**depth)
+    leaf_counts[sums["leaf"].to_numpy()] += sums["n"].to_numpy()
+    window = WindowNetwork(_BEYOND_THE_TEXT + 1, _OWN_CLASSES + _ENDING_CLASSES, radius)
+    return WordNetwork.over(window, leaf_counts, depth)
+
+
+def _masked(
+    network: WordNetwork,
+    tokens: np.ndarray,
+    bounds: np.ndarray,
+    inputs: np.ndarray,
+    classes: np.ndarray,
+    places: np.ndarray,
+) -> Masked:
+    """What the network needs to predict the tokens at the places."""
+    low_bits = 2**_SPELLING_SHIFT - 1
+    neighbours = _contexts(tokens & ~low_bits | inputs, bounds, network.window.radius, places)
+    contexts = neighbours & low_bits
+    twigs = tokens[places] >> _LEAF_SHIFT & 2**network.depth - 1
+    leaves = np.maximum(classes[places] - _OWN_CLASSES << network.depth | twigs, -1)
+    return Masked(contexts, neighbours >> _SPELLING_SHIFT & len(network.odds) - 1, classes[places], leaves)
+
+
 def _train_task(
     shared: Broadcast,
-    network: WindowNetwork,
+    network: WordNetwork,
     start: np.ndarray,
     masked_share: float,
     rate: float,
@@ -204,26 +239,25 @@ def _train_task(
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     vocabulary, parameters = Vocabulary(*shared.value), start.copy()
-    optimizer, random, n_masked = Adam(parameters, rate), np.random.default_rng(seed), 0
+    dense, *tables = network.split(parameters)
+    optimizers = Adam(dense, rate), *[RowAdagrad(table, _ROW_RATE_FACTOR * rate) for table in tables]
+    random, n_masked = np.random.default_rng(seed), 0
     for batch in text_slices(batches):
         tokens, bounds = _tokens(batch["text"])
         inputs, classes, _, _ = vocabulary.encode(tokens)
         masked = random.permutation(np.flatnonzero(random.random(len(tokens)) < masked_share))
-        contexts, hidden = _contexts(inputs, bounds, network.radius, masked), classes[masked]
-        for first in range(0, len(masked), _TRAINING_BATCH):
-            step = slice(first, first + _TRAINING_BATCH)
-            optimizer.step(network.gradient(parameters, contexts[step], hidden[step]))
+        for words in _masked(network, tokens, bounds, inputs, classes, masked).batches(_TRAINING_BATCH):
+            network.learn(parameters, words, optimizers)
         n_masked += len(masked)
-    yield weighted_change(parameters - start, n_masked)
+    if n_masked:
+        yield block_change(parameters - start, n_masked)
 
 
-def _score(shared: Broadcast, network: WindowNetwork, parameters: np.ndarray, texts: pa.Array) -> Fields:
+def _score(shared: Broadcast, network: WordNetwork, parameters: np.ndarray, texts: pa.Array) -> Fields:
     tokens, bounds = _tokens(texts)
     inputs, classes, shares, listed = Vocabulary(*shared.value).encode(tokens)
-    contexts, scores = _contexts(inputs, bounds, network.radius, np.arange(len(tokens))), np.log(shares)
-    for first in range(0, len(tokens), _SCORING_BATCH):
-        step = slice(first, first + _SCORING_BATCH)
-        scores[step] += network.log_probabilities(parameters, contexts[step], classes[step])
+    batches = _masked(network, tokens, bounds, inputs, classes, np.arange(len(tokens))).batches(_SCORING_BATCH)
+    scores = np.log(shares) + np.concatenate([[], *[network.log_gains(parameters, words) for words in batches]])
     return {
         "n_tokens": np.diff(bounds),
         "partial_score": row_sums(scores, bounds, np.float64),

@@ -42,31 +42,53 @@ class WindowNetwork:
 
     def log_probabilities(self, parameters: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The log-probability of each class, given its row of input numbers."""
-        _, _, logits = self._forward(parameters, contexts)
+        return self.log_softmax(self.forward(parameters, contexts)[2], classes)
+
+    @staticmethod
+    def log_softmax(logits: np.ndarray, classes: np.ndarray) -> np.ndarray:
+        """The log-probability of one class per column. The logits are overwritten."""
         chosen = logits[classes, np.arange(len(classes))]
         return chosen - np.log(np.exp(logits, out=logits).sum(axis=0))
 
     def gradient(self, parameters: np.ndarray, contexts: np.ndarray, classes: np.ndarray) -> np.ndarray:
         """The gradient of the mean negative log-probability."""
+        return self.backward(parameters, contexts, classes, self.forward(parameters, contexts))[0]
+
+    def backward(
+        self,
+        parameters: np.ndarray,
+        contexts: np.ndarray,
+        classes: np.ndarray,
+        forward: tuple[np.ndarray, ...],
+        by_hidden: np.ndarray | float = 0,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients of the parameters and of the embedded contexts. ``by_hidden`` is that of any further loss."""
         table, inner, _, outer, _ = layers(parameters, self._shapes)
-        embedded, hidden, logits = self._forward(parameters, contexts)
+        embedded, hidden, logits = forward
         by_logit = np.exp(logits, out=logits)
         by_logit /= by_logit.sum(axis=0)
         by_logit[classes, np.arange(len(classes))] -= 1
         by_logit /= len(classes)
-        by_hidden = outer.T @ by_logit * (hidden > 0)
-        return flatten(
-            embedding_gradient(table, contexts, by_hidden.T @ inner),
+        by_hidden = (by_hidden + outer.T @ by_logit) * (hidden > 0)
+        by_embedded = by_hidden.T @ inner
+        gradient = flatten(
+            embedding_gradient(table, contexts, by_embedded),
             by_hidden @ embedded,
             by_hidden.sum(axis=1),
             by_logit @ hidden.T,
             by_logit.sum(axis=1),
         )
+        return gradient, by_embedded
+
+    def forward(
+        self, parameters: np.ndarray, contexts: np.ndarray, added: np.ndarray | float = 0
+    ) -> tuple[np.ndarray, ...]:
+        """The embedded contexts plus ``added``, the hidden layer and the logits.
 
-    def _forward(self, parameters: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Activations have one column per example, which lets the softmax work on long rows."""
+        Activations have one column per example, which lets the softmax work on long rows.
+        """
         table, inner, inner_bias, outer, outer_bias = layers(parameters, self._shapes)
-        embedded = table.take(contexts, axis=0).reshape(len(contexts), inner.shape[1])
+        embedded = (table.take(contexts, axis=0) + added).reshape(len(contexts), inner.shape[1])
         hidden = np.maximum(inner @ embedded.T + inner_bias, 0)
         logits = outer @ hidden
         logits += outer_bias
