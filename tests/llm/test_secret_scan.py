@@ -103,11 +103,21 @@ def test_the_report_lists_spans_in_code_points(spark, tmp_path):
     text = f"🌱 AKIA{'X' * 14} token = '{'ab12' * 5}'"
     frame(spark, [(1, text), (2, None)]).write.parquet(f"{tmp_path}/documents.parquet")
     findings_frame(spark, map(finding, range(30))).write.parquet(f"{tmp_path}/findings.parquet")
-    spans = {1: "access:2:20,assign:30:50,hex:30:50", 2: ""}
+    spans = {1: "access:2:20,assign:21:50,hex:30:50", 2: ""}
     expected = [(n, *[2 - n] * 3, hashlib.sha256(own.encode()).hexdigest(), own, 0) for n, own in spans.items()]
     assert_same_rows(run_secret_scan(spark, tmp_path), expected)
 
 
+def test_an_assignment_is_reported_from_its_name_and_only_its_value_is_masked(spark, model):
+    # The second text's hexadecimal run ends in the first letter of the name.
+    texts = [f'🌱 "API_KEY": "{"x" * 12}"', f"{'0' * 15}apikey=AKIA{'X' * 14}", f"password = {'x' * 11}"]
+    spans = ["assign:3:26", "hex:0:16,assign:15:40,access:22:40", ""]
+    scanned = scan_for_secrets(frame(spark, enumerate(texts)), model._replace(threshold=2))
+    expected = [(n, hashlib.sha256(own.encode()).hexdigest(), own) for n, own in enumerate(spans)]
+    assert_same_rows(secret_scan.secret_report(scanned).select("doc_id", "base_sha256", "spans"), expected)
+    assert scanned.where("doc_id = 0").first().redacted == '🌱 "API_KEY": "[SECRET]"'
+
+
 def test_secrets_are_masked_to_the_end_of_a_long_text(spark, model):
     text = f"{LONG} password={'ab12' * 5} and auth: {random_token(3)} ok"
     assert scan_for_secrets(frame(spark, [(1, text)]), model).first().redacted == (
