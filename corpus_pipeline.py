@@ -16,7 +16,7 @@ from tidebook.llm.mixing import apply_mix, plan_mix
 from tidebook.llm.quality import drop_flagged, drop_low_quality, train_on_label_table, train_on_toxic_labels
 from tidebook.sources.writers import write_table
 from tidebook.storage.files import OwnFolder, child
-from tidebook.storage.scratch import scratch_dir, scratch_scope
+from tidebook.storage.scratch import materialize, scratch_dir, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,7 +25,8 @@ def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     The toxic threshold is chosen on a fold of the labels. A label without examples rejects nothing.
     Null and empty texts are scored like any other, and repeated rows share one fate.
     """
-    well_written = drop_low_quality(docs, train_on_label_table(docs, sf_dir))
+    # Chained in one task, the two filters would each hold a Python worker and a batch of texts at once.
+    well_written = materialize(drop_low_quality(docs, train_on_label_table(docs, sf_dir)))
     return drop_flagged(well_written, train_on_toxic_labels(docs, sf_dir))
 
 

@@ -61,6 +61,11 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, data, monkeypa
     assert_same_rows(shares, [("source0", 5 / 8), ("source1", 2 / 8), ("source2", 1 / 8)], tolerance=0.01)
 
 
+def test_a_task_of_the_quality_stage_needs_one_python_worker(spark, data, capsys):
+    corpus_pipeline.filter_by_quality(spark, read_corpus_table(spark, data), data).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_and_columns_pass_through_all_stages(spark, data, odd_docs, tmp_path):
     read_corpus_table(spark, data, "labels").limit(0).write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus_table(spark, data, "benchmark").write.parquet(f"{tmp_path}/benchmark.parquet")
