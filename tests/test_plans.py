@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.builders import record, write_tables
 from tidebook.catalog import jobs
 
 JOBS = jobs()
@@ -70,6 +72,14 @@ def test_shuffles_are_few_and_all_work_stays_in_the_jvm(plan, name, shuffles):
     assert not re.search("Python|Cartesian|NestedLoop", text)
 
 
+def test_more_records_to_reconcile_make_more_tasks_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tidebook.plans.quality.cleaning._RECORDS_PER_PARTITION", 100, raising=False)
+    data = write_tables(tmp_path, ledger=[record(user, "20140801", 1, prev_balance=0) for user in range(4000)])
+    tasks = JOBS["balance_reconciliation"](spark, data).groupBy(F.spark_partition_id()).count()
+    sizes = [n for _, n in tasks.collect()]
+    assert sum(sizes) == 4000 and max(sizes) < 150
+
+
 def test_leaders_are_picked_before_the_shuffle(plan, monkeypatch):
     monkeypatch.setattr("tidebook.operators.ranking.materialize", lambda frame: frame)
     assert re.search(r"WindowGroupLimit \[city#\d+, _piece.*Partial", plan("city_top_users"))

@@ -1,5 +1,7 @@
 """Removing re-sent records, and finding balances that do not add up."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from tidebook.storage.scratch import output_dir
 _AMOUNTS = ("prev_balance", "balance", *FLOWS.values())
 _RECONCILED = ("user_id", "report_date", *_AMOUNTS)
 _BOOKING_ORDER = ("report_date", "loaded_at", *_AMOUNTS)
+_RECORDS_PER_PARTITION = 250_000
 
 
 def _first_deliveries(rows: DataFrame, identity: tuple[str, ...]) -> DataFrame:
@@ -56,8 +59,11 @@ def reconcile_balances(ledger: DataFrame) -> DataFrame:
     """
     rows = user_records(ledger.dropna(subset=_AMOUNTS)).select(*_RECONCILED, "loaded_at")
     ordinary, hot = split_hot_rows(rows, ["user_id"])
-    # Partitioned by user up front, deduplication and the window share one shuffle.
-    records = _first_deliveries(ordinary.repartition("user_id"), _RECONCILED).withColumn(
+    # Partitioned by user up front, deduplication and the window share one shuffle. Both hold a whole
+    # partition at many times its shuffled size, so the number of partitions follows that of the records.
+    n_cores = ledger.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(math.ceil(ledger.count() / _RECORDS_PER_PARTITION), n_cores)
+    records = _first_deliveries(ordinary.repartition(n_partitions, "user_id"), _RECONCILED).withColumn(
         "carried", F.lag("balance").over(Window.partitionBy("user_id").orderBy(*_BOOKING_ORDER))
     )
     if hot is not None:
