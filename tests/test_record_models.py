@@ -8,7 +8,7 @@ from statistics import fmean, pstdev
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.regression import DecisionTreeRegressor
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests import brute_force as plain
@@ -38,6 +38,20 @@ def known_categories(rows, training):
     return [row for row in rows if all(row[name] in seen[name] for name in seen)]
 
 
+@pytest.fixture
+def forest_partitions(monkeypatch):
+    """For each forest that is fitted with 300 records per partition, the sizes of its partitions."""
+    monkeypatch.setattr("tidebook.models.learners._RECORDS_PER_PARTITION", 300, raising=False)
+    sizes, fit = [], RandomForestRegressor.fit
+
+    def watched(forest, rows):
+        sizes.append([n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()])
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    return sizes
+
+
 def test_a_tree_on_cells_is_the_tree_on_records(spark, tiny_dir):
     features = FeatureSet(numeric=("month", "weekday"), one_hot=("sex", "constellation"))
     star = Star.read(spark, tiny_dir)
@@ -227,6 +241,13 @@ def test_the_holdout_forest_sees_exact_amounts_and_drops_rows_only_for_its_own_f
     assert holdout.run_forest_holdout(spark, data, features=[YIELD]).first().n_rows == 20_001
 
 
+def test_the_expected_purchase_forest_reads_every_record_in_bounded_tasks(spark, tiny_dir, forest_partitions):
+    first, again = (unusual.run_unusual_purchases(spark, tiny_dir).select("user_id", "forest_fit") for _ in range(2))
+    assert sum(forest_partitions[0]) == len(training_rows(tiny_dir, unusual.FEATURES))
+    assert max(forest_partitions[0]) < 400
+    assert_same_rows(first, again.collect())
+
+
 def test_a_purchase_is_unusual_if_both_stored_models_miss_it(spark, small_dir, tmp_path):
     training = training_rows(small_dir, unusual.FEATURES)
     slots = sorted({(name, row[name]) for row in training for name in unusual.FEATURES.one_hot})

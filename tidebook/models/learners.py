@@ -25,6 +25,8 @@ MAX_DEPTH = 5
 N_BINS = 32
 
 _CELLS_PER_PARTITION = 20_000
+_RECORDS_PER_PARTITION = 250_000
+_PLACE = "_place"
 # The normal equations are solved directly. These only apply if features depend on each other, when
 # MLlib iterates on the same small matrix, and are set for that to be just as exact.
 _SINGULAR_SOLVE = {"tol": 1e-16, "maxIter": 10_000}
@@ -34,8 +36,8 @@ class TrainingSet:
     """Stored cells made ready for training, with the encoding learned from them.
 
     The cells are laid out by their content alone. A seed therefore gives the same forest however
-    the ledger was partitioned and whatever the size of the cluster. Single records are too many to
-    shuffle for that, so with ``as_stored`` they are read where they lie.
+    the ledger was partitioned and whatever the size of the cluster. Single records repeat too often for
+    that, so with ``as_stored`` they are read where they lie, unless a forest's task would get too many.
     """
 
     def __init__(self, cells: DataFrame, features: FeatureSet, *, as_stored: bool = False) -> None:
@@ -48,6 +50,7 @@ class TrainingSet:
         if not summary.n_cells:
             raise NothingToTrainOn("no record has a profile, quotes and all features and labels")
         self.features = features
+        self._may_crowd = as_stored and summary.n_cells > _RECORDS_PER_PARTITION
         self.n_rows: int = summary.n_rows
         self.means: dict[str, float] = {flow: summary[flow] for flow in flows}
         self.encoder = fit_encoder(cells, features)
@@ -97,7 +100,23 @@ class TrainingSet:
             maxDepth=max_depth,
             maxBins=max([N_BINS, *category_counts(self.encoder.stages)]),
             seed=seed,
-        ).fit(self.cells)
+        ).fit(self._forest_cells())
+
+    def _forest_cells(self) -> DataFrame:
+        """The cells in partitions of bounded size, in an order that is the same in every run.
+
+        Files are split by their bytes. A record takes a few of those, but hundreds in the cache that
+        a forest reads on every pass, so a split of ordinary size is far too much for one task.
+        """
+        if not self._may_crowd:
+            return self.cells
+        sizes = self.cells.groupBy(F.spark_partition_id()).count()
+        n_cells, most = sizes.agg(F.sum("count"), F.max("count")).first()
+        if most <= _RECORDS_PER_PARTITION:
+            return self.cells
+        n_partitions = max(math.ceil(n_cells / _RECORDS_PER_PARTITION), self.cells.rdd.getNumPartitions())
+        placed = self.plain_cells.withColumn(_PLACE, F.monotonically_increasing_id())
+        return self.encode(placed.repartition(n_partitions, _PLACE).sortWithinPartitions(_PLACE).drop(_PLACE))
 
     def fit_linear(self, flow: str) -> PipelineModel:
         """Unpenalised least squares for one record's ``flow``, as one unit :meth:`with_encoder`.
