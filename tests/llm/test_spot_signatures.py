@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_ROWS, SHARED, assert_extras_survive, components_by_all_pairs, edited, frame, prose
+from tidebook.llm import linking
 from tidebook.llm.spot_signatures import COMMON_WORDS, SpotSigs, fingerprint_groups, run_fingerprints, with_fingerprints
 
 
@@ -61,6 +62,21 @@ def test_groups_are_those_of_all_pairs(spark):
     assert_same_rows(groups, components_by_all_pairs(rows, signatures, 80))
 
 
+def test_a_passage_in_every_text_brings_no_unrelated_texts_together(spark, monkeypatch):
+    monkeypatch.delattr(linking._Linker, "_tiles")
+    texts = [f"{prose('notice', 60)} {edited(prose(n // 2, 100), n, n % 2)}" for n in range(120)]
+    rows = list(enumerate(texts))
+    groups = linking.similarity_groups(frame(spark, rows), SpotSigs(), block_elements=3000)
+    assert_same_rows(groups.select("doc_id", "set_size", "component_id"), components_by_all_pairs(rows, signatures, 80))
+
+
+def test_sets_right_at_the_threshold_are_grouped(spark):
+    sizes = [("a", 5), ("a", 4), ("b", 100), ("b", 80), ("b", 64), ("c", 100), ("c", 79)]
+    texts = [" ".join(f"the {name}{n} x z" for n in range(size)) for name, size in sizes]
+    groups = fingerprint_groups(frame(spark, enumerate(texts))).select("doc_id", "component_id")
+    assert_same_rows(groups, list(enumerate([0, 0, 2, 2, 2, 5, 6])))
+
+
 def test_odd_rows(odd_docs):
     result = with_fingerprints(odd_docs, same=F.col("text"), shared=F.lit(SHARED), nothing=F.lit(None))
     expected = [

@@ -1,6 +1,6 @@
 """Grouping documents whose sets are similar, without ever listing the pairs within a group.
 
-1. Documents with equal sets become one *node*, and nodes that share no bucket are done.
+1. Documents with equal sets become one *node*. Nodes that the matcher prunes or that share no bucket are done.
 2. The other nodes gather in *neighbourhoods*, named after the least node two buckets away.
    A task links all nodes of a neighbourhood. A large one is cut into blocks, and the centres of its
    largest groups then visit every block, so a huge group of near copies costs linear time.
@@ -23,7 +23,7 @@ from tidebook.llm.arrays import to_lists
 from tidebook.llm.batches import Fields, text_function
 from tidebook.llm.components import connected_components
 from tidebook.llm.documents import KEY, attach, doc_id, keyed, text, text_hash, unused_name
-from tidebook.llm.sets import Matcher, link_sets
+from tidebook.llm.sets import Matcher, link_sets, private_counts
 from tidebook.operators.joins import lookup_join
 from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive
@@ -53,7 +53,7 @@ def similarity_groups(docs: DataFrame, matcher: Matcher, block_elements: int = B
         .agg(F.min(rank).alias("first"), *[F.first(name).alias(name) for name in ("buckets", "signature")])
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labels = _Linker(matcher, block_elements).labels(docs, nodes)
+    labels = _Linker(matcher, block_elements).labels(docs, matcher.prune(nodes))
 
     linked = materialize(nodes.join(labels, "node").select("digest", "first", "label"))
     leaders = materialize(linked.groupBy("label").agg(F.min("first").alias("leader")))
@@ -138,6 +138,8 @@ class _Linker:
         """The nodes among ``members`` with their ``home`` and ``elements``, which only they will need."""
         nearest = materialize(members.groupBy("node").agg(F.min("hub").alias("hub")))
         homes = lookup_join(nearest, nearest.toDF("hub", "home"), "hub").drop("hub")
+        if "elements" in nodes.columns:
+            return materialize(nodes.join(homes, "node").drop("first", "digest"))
         wanted = nodes.join(homes, "node").select("first.doc_id", "first.text_hash", "*").drop("first", "digest")
         elements = text_function(partial(_elements, self._matcher), "elements array<long>")
         with_texts = attach(docs.select("doc_id", "text"), wanted, "inner")
@@ -194,15 +196,7 @@ class _Linker:
 
         This is what empties the large buckets of documents that merely share some boilerplate.
         """
-        private = (
-            sets.join(members.select("node").distinct(), "node", "left_semi")
-            .select("node", F.explode("elements").alias("element"))
-            .groupBy("element")
-            .agg(F.min("node").alias("node"), F.count("*").alias("n_sets"))
-            .where("n_sets = 1")
-            .groupBy("node")
-            .agg(F.count("*").alias("n_private"))
-        )
+        private = private_counts(sets.join(members.select("node").distinct(), "node", "left_semi"))
         n_private = F.zeroifnull("n_private")
         shareable = F.col("set_size") - n_private
         able = self._matcher.reaches(shareable, n_private + F.greatest("smallest", shareable))

@@ -1,19 +1,24 @@
 """Texts as sets of hashes, and exact Jaccard links among the sets that one task holds."""
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from fractions import Fraction
 from typing import NamedTuple, TypeVar
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tidebook.llm.arrays import bounds_of, from_lists, ranges, row_sums, rows_of, opens_run
 from tidebook.validation import require_share
 
 Counts = TypeVar("Counts", np.ndarray, Column)
 
+_ELEMENTS_PER_PARTITION = 2_000_000
+
 
 class Sets(NamedTuple):
     """A ragged array with one sorted set per row."""
@@ -39,6 +44,35 @@ def distinct_per_row(values: np.ndarray, bounds: np.ndarray) -> Sets:
     return Sets(values[is_new], bounds_of(row_sums(is_new, bounds)))
 
 
+def private_counts(sets: DataFrame) -> DataFrame:
+    """Each ``node`` that has ``elements`` which no other has, with their number as ``n_private``.
+
+    Most elements occur once, so a table of all that a task reads would be huge and save little. Frequent
+    ones collapse batch by batch instead, and the number of partitions follows the sum of ``set_size``.
+    """
+    n_elements = sets.agg(F.sum("set_size")).first()[0] or 0
+    n_cores = sets.sparkSession.sparkContext.defaultParallelism
+    return (
+        sets.select("node", "elements")
+        .mapInArrow(_distinct_in_batches, "element long, node long, n_sets long")
+        .repartition(max(math.ceil(n_elements / _ELEMENTS_PER_PARTITION), n_cores), "element")
+        .groupBy("element")
+        .agg(F.min("node").alias("node"), F.sum("n_sets").alias("n_sets"))
+        .where("n_sets = 1")
+        .groupBy("node")
+        .agg(F.count("*").alias("n_private"))
+    )
+
+
+def _distinct_in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        values, bounds = from_lists(batch["elements"])
+        numbers, distinct = pd.factorize(values)
+        holders = np.empty(len(distinct), np.int64)
+        holders[numbers] = batch["node"].to_numpy()[rows_of(bounds)]
+        yield pa.record_batch({"element": distinct, "node": holders, "n_sets": np.bincount(numbers)})
+
+
 class Matcher(ABC):
     """A way to turn texts into sets, and to propose the pairs that may reach a Jaccard threshold."""
 
@@ -58,6 +92,13 @@ class Matcher(ABC):
     def sketch(self, sets: Sets) -> tuple[pa.ListArray, np.ndarray]:
         """Each set's buckets, of which similar sets share one, and a matrix of signature words."""
 
+    def prune(self, nodes: DataFrame) -> DataFrame:
+        """The sketches of all distinct sets, less the nodes and ``buckets`` that no link depends on.
+
+        The result may bring its ``elements`` along, which saves reading the texts again.
+        """
+        return nodes
+
     def may_reach(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which of the other signatures are close enough to be worth an exact comparison."""
         return np.ones(len(others), bool)

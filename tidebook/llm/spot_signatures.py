@@ -6,6 +6,7 @@ set of signatures, and likeness is the Jaccard similarity of two such sets.
 
 Two sets can only be alike if their sizes are. Sizes are therefore cut into partitions such that only
 equal or adjacent ones can match, and all other pairs are pruned without a look at their signatures.
+Within a partition a set is indexed by its rarest signatures only, so stock phrases propose no pairs.
 """
 
 import base64
@@ -19,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidebook.llm.arrays import bounds_of, combine, ranges, row_sums, rows_of, to_lists
+from tidebook.llm.arrays import bounds_of, combine, row_sums, rows_of, to_lists
 from tidebook.llm.batches import Fields, text_function
 from tidebook.llm.documents import read_corpus_table, text, with_fields
 from tidebook.llm.linking import similarity_groups
-from tidebook.llm.sets import Matcher, Sets, distinct_per_row
+from tidebook.llm.sets import Matcher, Sets, distinct_per_row, private_counts
 from tidebook.llm.words import LETTERS_AND_DIGITS, split_words
+from tidebook.operators.joins import SMALL_TABLE_BYTES, lookup_join
+from tidebook.storage.scratch import materialize
 from tidebook.validation import require_positive
 
 # Articles, prepositions, conjunctions and auxiliaries of English, German, French and Spanish.
@@ -58,6 +61,8 @@ class SpotSigs(Matcher):
         super().__init__(threshold)
         require_positive(chain=chain, distance=distance)
         self.chain, self.distance = chain, distance
+        # The margin keeps rounding from separating two sizes that are exactly at the threshold.
+        self._partition_width = 1e-9 - math.log(self.threshold)
         self._anchors = split_words(pa.array(anchors, pa.string()), LETTERS_AND_DIGITS, lower=True).hashes()
 
     def sets(self, texts: pa.Array) -> Sets:
@@ -82,20 +87,35 @@ class SpotSigs(Matcher):
 
     def partitions(self, sizes: np.ndarray) -> np.ndarray:
         """The partition of each set size. Sets that reach the threshold are at most one apart."""
-        # The margin keeps rounding from separating two sizes that are exactly at the threshold.
-        return (np.log(np.maximum(sizes, 1)) / (1e-9 - math.log(self.threshold))).astype(np.int64)
+        return (np.log(np.maximum(sizes, 1)) / self._partition_width).astype(np.int64)
 
     def sketch(self, sets: Sets) -> tuple[pa.ListArray, np.ndarray]:
-        """An inverted index over each set's partition and the next, pruned to the set's first signatures.
-
-        A set that lacks all of those has lost too many to reach the threshold.
+        """An inverted index over all signatures. Only the whole corpus tells which of them to :meth:`prune`."""
+        return to_lists(sets.values.view(np.int64), sets.bounds), np.empty((len(sets.sizes), 0), np.uint64)
+
+    def prune(self, nodes: DataFrame) -> DataFrame:
+        """The sets that share enough signatures to match, indexed in their partition and the next."""
+        sets = nodes.withColumnRenamed("buckets", "elements")
+        size = F.col("set_size")
+        counted = sets.select("node", size).join(private_counts(sets), "node", "left")
+        able = materialize(counted.where(self.reaches(size - F.zeroifnull("n_private"), size)).select("node"))
+        sets = materialize(lookup_join(sets, able, "node", allowance=SMALL_TABLE_BYTES))
+        return materialize(sets.join(self._index_by_rarest(sets), "node"))
+
+    def _index_by_rarest(self, sets: DataFrame) -> DataFrame:
+        """Each node's ``buckets``, from so many of its rarest signatures that no set without them can match it.
+
+        All sets rank signatures alike, so two that match both index the rarest one that they share.
         """
-        n_needed = -(-sets.sizes * self.threshold.numerator // self.threshold.denominator)
-        n_indexed = np.minimum(sets.sizes - n_needed + 1, sets.sizes)
-        indexed = sets.values[ranges(sets.bounds[:-1], n_indexed)]
-        partition = np.repeat(self.partitions(sets.sizes), n_indexed)
-        buckets = combine(indexed[:, None], partition[:, None] + [0, 1]).view(np.int64).ravel()
-        return to_lists(buckets, bounds_of(2 * n_indexed)), np.empty((len(n_indexed), 0), np.uint64)
+        entries = sets.select("node", "set_size", F.explode("elements").alias("element"))
+        counts = materialize(entries.groupBy("element").count().where("count > 1"))
+        rarest_first = F.sort_array(F.collect_list(F.struct("count", "element")))["element"]
+        ranked = lookup_join(entries, counts, "element").groupBy("node", "set_size").agg(rarest_first.alias("shared"))
+        size = F.col("set_size")
+        indexed = F.filter("shared", lambda _, place: self.reaches((F.size("shared") - place).cast("long"), size))
+        partition = F.floor(F.log(size) / self._partition_width)
+        buckets = F.transform(indexed, lambda own: F.array(F.xxhash64(own, partition), F.xxhash64(own, partition + 1)))
+        return ranked.select("node", F.flatten(buckets).alias("buckets"))
 
     def compare(self, these: Sets, those: Sets, *, pruned: bool) -> tuple[np.ndarray, np.ndarray]:
         """Row by row, the likeness of two sets and whether it reaches the threshold.
