@@ -241,6 +241,13 @@ def test_the_holdout_forest_sees_exact_amounts_and_drops_rows_only_for_its_own_f
     assert holdout.run_forest_holdout(spark, data, features=[YIELD]).first().n_rows == 20_001
 
 
+def test_the_holdout_forest_reads_its_whole_side_in_bounded_tasks(spark, tiny_dir, forest_partitions):
+    result = holdout.run_forest_holdout(spark, tiny_dir).first()
+    sizes = max(forest_partitions, key=sum)
+    assert sum(sizes) == result.n_train == result.n_rows - result.n_test
+    assert max(sizes) < 400
+
+
 def test_the_expected_purchase_forest_reads_every_record_in_bounded_tasks(spark, tiny_dir, forest_partitions):
     first, again = (unusual.run_unusual_purchases(spark, tiny_dir).select("user_id", "forest_fit") for _ in range(2))
     assert sum(forest_partitions[0]) == len(training_rows(tiny_dir, unusual.FEATURES))
