@@ -2,9 +2,11 @@
 
 import os
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import awkward_tables
 from tests.builders import profile, record, write_rows, write_tables
@@ -194,3 +196,46 @@ def test_rows_that_cannot_land_are_set_aside_unchanged(spark, deliver, tmp_path)
     assert landing.start_ledger_dedup(stream, tmp_path).finish().count() == 1
     set_aside = spark.read.parquet(str(tmp_path / "unusable_records"))
     assert_same_rows(set_aside.select("user_id", "report_date"), unusable)
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_lookup(request, monkeypatch):
+    """Run a test once for each way in which a batch's hashes can meet the stored ones."""
+    if request.param == "shuffled":
+        request.getfixturevalue("at_scale")
+        monkeypatch.setattr("tidebook.streaming.landing.SMALL_TABLE_BYTES", 0)
+
+
+def test_a_batch_is_never_read_just_to_plan_its_lookup(spark, either_lookup, deliver, tmp_path, monkeypatch):
+    deliver(record(1, "20140801"), record(2, "20140802"))
+    stream = deliver(record(1, "20140801"), record(3, "20140802"))
+    with monkeypatch.context() as patch:
+        patch.setattr(type(stream), "collect", Mock(side_effect=AssertionError("a pass that stores nothing")))
+        landed = landing.start_ledger_dedup(stream, tmp_path).finish()
+    assert_same_rows(landed.select("user_id"), [(1,), (2,), (3,)])
+
+
+def test_the_first_batch_lands_without_a_copy(deliver, tmp_path, monkeypatch):
+    monkeypatch.delattr("tidebook.streaming.landing.materialize")
+    assert landing.start_ledger_dedup(deliver(*[record(1, "20140801")] * 2), tmp_path).finish().count() == 1
+
+
+def test_odd_records_land_once_across_empty_and_repeated_batches(either_lookup, deliver, tmp_path):
+    # Made-up records with nulls, memos that nearly agree, and dates at the edges of the calendar.
+    odd = [record(1, "20140801", None, None, None, memo=memo) for memo in (None, "", " ", "a", "A")]
+    odd += [record(2, day) for day in ("00010101", "15821004", "99991231")]
+    unusable = [record(None, "20140801"), record(1, None)]
+    resent = [record(2, "15821004", loaded="2014-10-02 00:00"), record(2, "15821004", 1)]
+    batches = [[], odd * 2, unusable, odd, resent]
+    for rows in batches:
+        stream = deliver(*rows)
+    landed = landing.start_ledger_dedup(stream, tmp_path).finish().drop(landing.ROW_HASH)
+    data = write_tables(tmp_path / "data", ledger=sum(batches, []))
+    assert_matches_sql(landed, crosscheck_sql()["stream_ledger_dedup"], data)
+
+
+def test_records_that_only_share_a_hash_both_land(either_lookup, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda first, *others: F.col(first))
+    deliver(record(1, "20140801", 1))
+    stream = deliver(record(1, "20140801", 1), record(1, "20140801", 2), record(1, "20140802", 3))
+    assert_same_rows(landing.start_ledger_dedup(stream, tmp_path).finish().select("balance"), [(1,), (2,), (3,)])

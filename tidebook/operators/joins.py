@@ -46,19 +46,33 @@ def _looks_small(frame: DataFrame, allowance: int) -> bool:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner", allowance: int = 0
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    allowance: int = 0,
+    *,
+    lookup_bytes: int | None = None,
+    may_be_skewed: bool = True,
 ) -> DataFrame:
     """Join ``rows`` to a table with few rows per key, without piling a hot key on one task.
 
     A lookup that passes :func:`fits_broadcast` is broadcast and ``rows`` is not shuffled at all.
     Beyond that size the join is salted. Filter ``rows`` first: filters do not pass through a salt.
+
+    Measuring the lookup and finding the hot keys each take a pass. A caller saves the first by giving
+    ``lookup_bytes``, the most that the lookup can hold, and the second if ``rows`` cannot be skewed.
     """
     if how not in _ROW_PRESERVING_JOINS:
         raise ValueError(f"a lookup join is one of {_ROW_PRESERVING_JOINS}, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup, allowance):
+    if lookup_bytes is None:
+        is_small = fits_broadcast(lookup, allowance)
+    else:
+        is_small = lookup_bytes <= max(_broadcast_threshold(lookup), allowance)
+    if is_small:
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    return _salted_join(rows, lookup, keys, how) if may_be_skewed else rows.join(lookup, keys, how)
 
 
 def calendar_join(rows: DataFrame, days: DataFrame, how: str, on: str = "report_date") -> DataFrame:

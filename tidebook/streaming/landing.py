@@ -1,6 +1,9 @@
 """Landing a ledger stream in a table with every record once."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidebook.functions.dates import is_one_of_days, parse_compact_date
@@ -15,6 +18,8 @@ from tidebook.streaming.sinks import RunningStream, maintain, set_aside
 from tidebook.streaming.source import replay_ledger
 
 ROW_HASH = "row_hash"
+# What one hash takes in a broadcast table, with its row's overhead.
+_HASH_BYTES = 40
 
 
 def start_ledger_dedup(ledger: DataFrame, out_dir: str, every: str | None = None) -> RunningStream:
@@ -31,7 +36,8 @@ def start_ledger_dedup(ledger: DataFrame, out_dir: str, every: str | None = None
     unusable = with_column_once(ledger, "is_usable", is_usable).where("NOT is_usable")
 
     def land(rows: DataFrame, batch: int) -> None:
-        table.append(_new_records(materialize(rows), table.read()).sortWithinPartitions("report_date"), batch)
+        new = _new_records(rows, table.read()) if table.last_commit() else rows.distinct()
+        table.append(new.sortWithinPartitions("report_date"), batch)
 
     queries = [
         maintain(table, records, "append", land, every),
@@ -40,19 +46,28 @@ def start_ledger_dedup(ledger: DataFrame, out_dir: str, every: str | None = None
     return RunningStream(table, queries)
 
 
-def _new_records(offered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct offered rows that are not stored yet; null equals null.
+def _stage(rows: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """The rows in scratch space, and the values of some aggregates over them, from one pass."""
+    seen = Observation()
+    staged = materialize(rows.observe(seen, *[figure.alias(name) for name, figure in figures.items()]))
+    return staged, seen.get
+
+
+def _new_records(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct rows that are not stored yet; null equals null.
 
     Files are in date order, so the scan skips all but the batch's own days. Of those it takes only the
     hashes at first. Whole rows are compared just where a hash matches, which is for true repeats.
+    The table holds every record once, so none of its hashes is a hot key.
     """
-    days = [day for (day,) in offered.select("report_date").distinct().collect()]
-    nearby = stored.where(is_one_of_days("report_date", days))
-
-    def matching(rows: DataFrame, others: DataFrame) -> DataFrame:
-        return lookup_join(rows, others.select(ROW_HASH).distinct(), ROW_HASH, "left_semi", SMALL_TABLE_BYTES)
-
-    known = matching(nearby, materialize(matching(nearby.select(ROW_HASH), offered)))
+    matching = partial(lookup_join, on=ROW_HASH, how="left_semi", allowance=SMALL_TABLE_BYTES, may_be_skewed=False)
+    size = F.count("*") * _HASH_BYTES
+    # The days come as text, since observed dates pass through Java's calendar, which shifts some.
+    offered, batch = _stage(rows, size=size, days=F.collect_set("report_date").cast("array<string>"))
+    nearby = stored.where(is_one_of_days("report_date", [date.fromisoformat(day) for day in batch["days"]]))
+    shared = matching(nearby.select(ROW_HASH), offered.select(ROW_HASH).distinct(), lookup_bytes=batch["size"])
+    repeated, repeats = _stage(shared, size=size)
+    known = matching(nearby, repeated, lookup_bytes=repeats["size"])
     return (
         offered.withColumn("is_known", F.lit(False))
         .unionByName(known.withColumn("is_known", F.lit(True)))
