@@ -135,6 +135,29 @@ def test_a_user_is_announced_with_the_fifth_day_and_only_then(deliver, tmp_path)
     assert announced(1) == announced(2, 3) == [(date(2014, 8, 1), 1)]
 
 
+def test_announcing_keeps_one_number_for_all_days_of_a_month(spark, deliver, tmp_path):
+    running = accounts.start_active_users(deliver(*[record(1, f"201408{day:02d}") for day in range(1, 32)]), tmp_path)
+    running.finish()
+    checkpoint = f"{running.table.path}/_checkpoint"
+    operators = [row.operatorId for row in spark.read.format("state-metadata").load(checkpoint).collect()]
+    states = [spark.read.format("statestore").load(checkpoint, operatorId=n).collect() for n in operators]
+    assert {(len(rows), len(rows[0].value)) for rows in states} == {(1, 1)}
+
+
+def test_repeats_nulls_and_late_days_announce_each_month_once(deliver, tmp_path):
+    def announced(*rows):
+        stream = deliver(*[record(*row) for row in rows])
+        return sorted(accounts.start_active_users(stream, tmp_path, min_days=2).finish().collect())
+
+    july, august = (date(2014, 7, 1), 1), (date(2014, 8, 1), 1)
+    # Made-up rows without a user or a real date.
+    unusable = [(None, "20140801"), (None, "20140802"), (1, None), (1, ""), (1, "20140832"), (1, "2014-08-02")]
+    assert announced() == announced((1, "20140731"), (1, "20140831"), (1, "20140831"), *unusable) == []
+    assert announced((1, "20140831"), (1, "20130801"), (2, "20140801")) == []
+    assert announced((1, "20140801")) == announced((1, "20140801"), (1, "20140831")) == [august]
+    assert announced((1, "20140701"), (1, "20140802")) == [july, august]
+
+
 def test_a_reversal_takes_a_user_off_the_leaderboard(spark, deliver, tmp_path):
     data = write_tables(tmp_path / "data", user_profiles=[profile(1, 5), profile(2, 5)])
     profiles = read_profiles(spark, data)

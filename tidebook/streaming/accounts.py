stream_active_users: keep one aggregate per user and month, not 31

Symptom: Counting each user's days in a month took 493 CPU seconds per GB.
Evidence: Every row updated 31 first-arrival aggregates, and their 62 fields were shuffled, merged and stored for every user and month; building and storing them took about three quarters of the task time.
Fix: Count the days with distinct_days_of_month and announce each month once with a streaming dropDuplicates. The state changes, so Spark refuses an older checkpoint: replay such a stream into a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 787 -> 546 s, shuffle 0.25 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 143 -> 102 MB; at 6 GB of input CPU 1944 -> 1160 s, shuffle 1.44 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.65 GB, longest task 24 -> 7 s, peak JVM execution memory of a task 604 -> 103 MB; with hot keys, at 1 GB of input CPU 763 -> 612 s, shuffle 0.22 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 143 -> 102 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidebook import defaults
 from tidebook.functions.balances import latest_balance
-from tidebook.functions.dates import month_start
+from tidebook.functions.dates import distinct_days_of_month, month_start
 from tidebook.functions.flows import FLOWS, totals_of
 from tidebook.operators.ranking import top_ranks
 from tidebook.periods import Period
@@ -35,23 +35,20 @@ def start_active_users(
 ) -> RunningStream:
     """Append each user and month once, in the batch that brings their ``min_days``-th day.
 
-    For each day of a user's month, the state holds the time of the batch that first brought it. That
-    tells how many days the user had before this batch, so earlier announcements are never read.
+    The state holds the days of each user's month, and which of those months have been announced, so
+    earlier announcements are never read.
     """
     require_positive(min_days=min_days)
     spark = ledger.sparkSession
     table = StoredTable(spark, child(out_dir, "announced_users"), "month_start date, user_id bigint")
-    # In a stream this is the batch's own time, which Spark restores when it repeats the batch.
-    batch_time = "unix_millis(current_timestamp())"
-    arrivals = [f"first(IF(day = {day}, batch_time, NULL), TRUE)" for day in range(1, 32)]
-    crossing = (
+    active = (
         user_records(ledger)
-        .select("user_id", month_start(), F.dayofmonth("report_date").alias("day"))
-        .withColumn("batch_time", F.expr(batch_time))
-        .groupBy("user_id", "month_start")
-        .agg(F.expr(f"array_compact(array({', '.join(arrivals)})) AS arrivals"))
-        .where(f"size(arrivals) >= {min_days} AND size(array_remove(arrivals, {batch_time})) < {min_days}")
+        .groupBy("user_id", month_start())
+        .agg(distinct_days_of_month().alias("active_days"))
+        .where(F.col("active_days") >= min_days)
     )
+    # With the keys in the other order this is a stage of its own. Spark cannot update both states in one task.
+    crossing = active.select("month_start", "user_id").dropDuplicates()
     with large_state(spark):
         return RunningStream(table, [maintain(table, crossing, "update", table.append, every)])
 
