@@ -116,6 +116,21 @@ def test_redemptions_draw_on_the_oldest_purchases_and_never_on_later_ones(run):
     assert_same_rows(result, [(1, *[august(day) if day else None for day in row[:2]], *row[2:]) for row in expected])
 
 
+@pytest.mark.parametrize("copies", [2, 100], ids=["ordinary", "hot"])
+def test_a_days_records_make_one_lot_and_one_redemption(run, at_scale, copies):
+    flows = [(1, 0, 3), (1, 5, None), (1, -7, 1), (2, None, None), (3, 0, 2), (3, 1, 2), (4, 0, 1), (5, 6, -2)]
+    # Made-up rows without a user or a real date.
+    unusable = [record(None, "20140801", 0, 9), record(1, None, 0, 9), record(1, "20140832", 0, 0, 9)]
+    rows = [record(1, f"2014080{day}", 0, *own) for day, *own in flows] + unusable
+    result = run("holding_periods", {"ledger": rows * copies + [record(2, "20140801")]}).drop("user_id", "held_days")
+    expected = [(1, 1, 4), (1, 3, 1), (3, 3, 1), (0, 3, 2), (0, 4, 1), (5, 0, 6)]
+    assert_same_rows(result, [(*[august(day) if day else None for day in days], n * copies) for *days, n in expected])
+
+
+def test_an_empty_ledger_has_no_holding_periods(run):
+    assert run("holding_periods", {}).isEmpty()
+
+
 def test_holding_periods_are_those_of_a_queue(spark, awkward_dir):
     expected = []
     for user, rows in plain.grouped(plain.fund(awkward_dir).user_records, lambda row: row["user_id"]).items():

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import record, write_tables
 from tidebook.catalog import jobs
+from tidebook.operators.skew import HOT_KEY_ROWS
 
 JOBS = jobs()
 
@@ -46,6 +47,13 @@ def test_a_hot_account_is_set_aside_by_its_id_and_not_scanned_again(plan, at_sca
     assert "EqualNullSafe(user_id,900001)" in ledger_scan(plan(name))
 
 
+@pytest.mark.parametrize("limit", [HOT_KEY_ROWS, "spark.sql.windowExec.buffer.in.memory.threshold"])
+def test_only_a_hot_account_is_summed_by_day_before_its_lots_are_matched(plan, configure, limit):
+    configure({limit: "200"})
+    ordinary, hot, _ = plan("holding_periods").split("FileScan")
+    assert "partial_sum" in hot and "partial_sum" not in ordinary
+
+
 def test_a_salted_join_reads_only_the_columns_it_needs(plan, at_scale):
     text = plan("city_daily_balance")
     assert "_salt" in text and "Broadcast" not in text
@@ -62,6 +70,7 @@ def test_a_salted_join_reads_only_the_columns_it_needs(plan, at_scale):
         ("ledger_running_net_flow", 1),
         ("balance_reconciliation", 1),
         ("city_daily_balance", 1),
+        ("holding_periods", 1),
         ("user_lag_features", 2),
         ("user_forecast_horizon", 2),
     ],

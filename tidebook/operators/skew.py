holding_periods: shuffle ordinary accounts once instead of twice

Symptom: Matching redemptions to purchases shuffled 93 MB for a ledger of 0.07 GB.
Evidence: Summing by user and day shuffled 48 MB but hardly reduced the rows, as most accounts have one record a day; the windows then shuffled another 45 MB by user.
Fix: Send the records that move money straight to the shuffle by user and let the windows total each day. Only accounts too large for a window's buffer, found by hot_keys, are summed by day first.
Effect: at 1 GB of input CPU 373 -> 268 s, shuffle 1.00 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.65 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 1337 -> 913 s, shuffle 6.13 -> 2.74 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 3.81 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 368 -> 283 s, shuffle 0.83 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.61 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -22,15 +22,16 @@ def key_hash(keys: Sequence[Column | str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+def hot_keys(rows: DataFrame, keys: Sequence[str], most_rows: float = math.inf) -> dict[int, int]:
     """For the hash of each hot key, the number of pieces its rows should be cut into.
 
     A key is hot from about ``spark.tidebook.hotKeyRows`` rows, judged on a sample of the key
     columns. At most one key per shuffle partition is listed, heaviest first; any other key holds
     less than an average task does. The answer only steers the plan and never changes a result.
+    A caller that can take fewer rows of one key than the setting allows says so with ``most_rows``.
     """
     most = _PIECES_PER_PARTITION * _n_partitions(rows)
-    hot = _heaviest(rows.select(key_hash(keys).alias("hash")))
+    hot = _heaviest(rows.select(key_hash(keys).alias("hash")), most_rows)
     return {key.hash: min(math.ceil(key.load) + 1, most) for key in hot}
 
 
@@ -53,9 +54,9 @@ def _n_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _heaviest(keys: DataFrame) -> list[Row]:
+def _heaviest(keys: DataFrame, most_rows: float = math.inf) -> list[Row]:
     """The hot ones among the distinct rows, each with its ``load`` as a multiple of the threshold."""
-    threshold = int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+    threshold = min(int(keys.sparkSession.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS))), most_rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_THRESHOLD / threshold)
     return (
         keys.sample(fraction=fraction, seed=0)

@@ -1,12 +1,17 @@
 """How long money stays in the fund: redemptions matched to the oldest remaining purchases."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidebook.functions.flows import FLOWS
 from tidebook.operators.series import by_date, to_date_of
+from tidebook.operators.skew import hot_keys, key_hash
 from tidebook.plans.analysis.grains import user_days
 from tidebook.sources.readers import read_ledger
+from tidebook.sources.records import user_records
+
+# A user with more rows than this takes a sorter of their own in every window.
+_WINDOW_ROWS = "spark.sql.windowExec.buffer.in.memory.threshold"
 
 
 def holding_periods(ledger: DataFrame) -> DataFrame:
@@ -18,15 +23,13 @@ def holding_periods(ledger: DataFrame) -> DataFrame:
     No queue is played through. A user's purchases lie end to end on one line of money, and so do the
     matched redemptions. Each stretch between two neighbouring ends is then one row.
     """
-    flows = [F.sum(F.greatest(amount, F.lit(0))).alias(flow) for flow, amount in FLOWS.items()]
-    so_far = to_date_of("user_id")
-    shortfall = F.greatest(F.max(F.col("redeemed") - F.col("bought")).over(so_far), F.lit(0))
+    to_end_of_day = by_date("user_id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    shortfall = F.greatest(F.max(F.col("redeemed") - F.col("bought")).over(to_date_of("user_id")), F.lit(0))
     ends = (
-        user_days(ledger, *flows)
-        .where("purchase > 0 OR redeem > 0")
-        .withColumns({"bought": F.sum("purchase").over(so_far), "redeemed": F.sum("redeem").over(so_far)})
+        _movements(ledger)
+        .withColumns({"bought": F.sum("purchase").over(to_end_of_day), "redeemed": F.sum("redeem").over(to_end_of_day)})
         .withColumn("shortfall", shortfall)
-        .withColumn("unmatched", F.col("shortfall") - F.lag("shortfall", default=0).over(by_date("user_id")))
+        .withColumns({"purchase": _rise("bought"), "redeem": _rise("redeemed"), "unmatched": _rise("shortfall")})
         .selectExpr(
             "user_id",
             """stack(3, purchase,           bought,               report_date, NULL,
@@ -47,6 +50,25 @@ def holding_periods(ledger: DataFrame) -> DataFrame:
     return matched.withColumn("held_days", F.datediff("redeem_date", "purchase_date"))
 
 
+def _movements(ledger: DataFrame) -> DataFrame:
+    """The ``purchase`` and ``redeem`` of the records that move money, safe to bring together by user.
+
+    An ordinary account has about one record a day, so summing its days first would take a shuffle that
+    reduces next to nothing. Only hot accounts, which would overfill a window, are summed beforehand.
+    """
+    amounts = {flow: F.greatest(amount, F.lit(0)) for flow, amount in FLOWS.items()}
+    moving = ledger.where(F.greatest(*FLOWS.values()) > 0)
+    most_rows = int(ledger.sparkSession.conf.get(_WINDOW_ROWS))
+    is_hot = key_hash(["user_id"]).isin(*hot_keys(ledger, ["user_id"], most_rows))
+    hot = user_days(moving.where(is_hot), *[F.sum(amount).alias(flow) for flow, amount in amounts.items()])
+    return user_records(moving.where(~is_hot)).withColumns(amounts).select(*hot.columns).union(hot)
+
+
+def _rise(total: str) -> Column:
+    """What a day adds to a user's end-of-day total, on the day's first row; 0 on its other rows."""
+    return F.col(total) - F.lag(total, default=0).over(by_date("user_id"))
+
+
 def run_holding_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every user's redemptions to their oldest purchases, to show how long money is held."""
     return holding_periods(read_ledger(spark, data_dir))
